@@ -3,37 +3,39 @@
 Joining queries to documents on their terms is quadratic in the common terms. When that join would
 be much larger than its inputs, the search proves most of it unnecessary:
 
-1. The heaviest postings of a query's heaviest terms suggest a few documents. The k-th best of
-   their true scores is a bar that every result must reach.
-2. Take the rarest term that a query and a document share. Their score is at most that term's
-   product plus what the commoner terms can add, which the two vectors' remaining lengths limit
-   (Cauchy-Schwarz), as do those terms' peak weights.
-3. Postings are grouped into blocks of like weight. Only the blocks, and then the postings, whose
-   bound reaches the bar give candidates, and only candidates are scored.
+1. Documents are dealt into shards of bounded size, and each term's peak weight in each shard is
+   noted. A term's k-th highest peak shows a score that k documents attain: a bar that every result
+   of a query with that term must reach.
+2. A query goes only to the shards in which one of its terms can reach the bar with the help of the
+   commoner terms.
+3. A task scores a bounded number of queries against one shard (see ``shard_scoring``), and the
+   shards' best documents are merged.
 
 The ideas are those of MaxScore (Turtle and Flood, 1995), block-max indexes (Ding and Suel, 2011)
 and L2AP (Anastasiu and Karypis, 2014). Both ways return the same rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from retailmart.functions.evaluation import once
 from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
-from retailmart.workspace import in_parallel, materialize
+from retailmart.operators.shard_scoring import score_shard
+from retailmart.workspace import materialize
 
 # The plain join is used while it has at most this many rows per input row, or is small anyway.
 PLAIN_JOIN_GROWTH = 8
-PLAIN_JOIN_ROWS = 10_000_000
+PLAIN_JOIN_ROWS = 5_000_000
 
-_SUGGESTING_TERMS = 5
-_POSTINGS_PER_BLOCK = 64
-_MOST_BANDS = 64
+# The postings in a shard, and the query terms that one task brings to it.
+ENTRIES_PER_TASK = 2_000_000
 
-# Half a unit of the ranking precision, and the room left for floating-point error around it.
-_HALF_UNIT = 0.5 * 10**-SCORE_DECIMALS
-_SLACK = 1e-12
+# Scores this close to the bar may still tie with it once they are rounded.
+_TIE_MARGIN = 2 * 10**-SCORE_DECIMALS
 
 
 def top_matches(
@@ -41,139 +43,120 @@ def top_matches(
     postings: DataFrame,
     k: int,
     min_score: float = 0.0,
-    prune: bool | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best documents among those with a positive score of ``min_score`` or more.
 
     ``queries`` has (``query``, ``term``, ``weight``) and ``postings`` (``doc``, ``term``,
     ``weight``); both are read more than once. Documents have positive weights and at most unit
-    length. A negative query weight counts against the documents that hold the term. ``prune``
-    overrides the choice of method. Returns ``query``, ``doc``, ``score`` and ``rank``, with ties
-    going to the least ``doc``.
+    length. A negative query weight counts against the documents that hold the term. Giving
+    ``shards`` forces the sharded search. Returns ``query``, ``doc``, ``score`` and ``rank``, with
+    ties going to the least ``doc``.
     """
     asked = queries.groupBy("term").agg(F.count("*").alias("askers"))
-    terms = materialize(
-        lookup(postings, asked, "term")
-        .groupBy("term", "askers")
-        .agg(F.count("*").alias("holders"), F.max("weight").alias("peak"))
-    )
-    if prune is None:
-        prune = _join_is_large(terms)
-    relevant = lookup(postings, terms, "term")
-    if prune:
-        scores = _pruned_scores(lookup(queries, terms, "term"), relevant, k, min_score)
+    shards = shards or _shards_needed(asked, postings)
+    if shards:
+        relevant = lookup(postings, asked, "term", "left_semi")
+        scores = _sharded_scores(queries, relevant, k, float(min_score), shards)
     else:
-        scores = _joined_scores(queries, relevant)
-    return _best(scores, k, min_score)
-
-
-def _join_is_large(terms: DataFrame) -> bool:
-    askers, holders = F.col("askers").cast("double"), F.col("holders")
-    joined, inputs = terms.agg(F.sum(askers * holders), F.sum(askers + holders)).first()
-    return joined is not None and joined > max(PLAIN_JOIN_GROWTH * inputs, PLAIN_JOIN_ROWS)
-
-
-def _best(scores: DataFrame, k: int, min_score: float = 0.0) -> DataFrame:
+        scores = (
+            postings.join(queries.withColumnRenamed("weight", "asked"), "term")
+            .groupBy("query", "doc")
+            .agg(F.sum(F.col("asked") * F.col("weight")).alias("score"))
+        )
     reaching = scores.where((F.col("score") > 0) & (F.col("score") >= min_score))
     return top_per_group(reaching, ["query"], [best_first("score"), "doc"], k)
 
 
-def _joined_scores(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    return (
-        postings.join(queries.select("query", "term", F.col("weight").alias("asked")), "term")
-        .groupBy("query", "doc")
-        .agg(F.sum(F.col("asked") * F.col("weight")).alias("score"))
-    )
+def _shards_needed(asked: DataFrame, postings: DataFrame) -> int:
+    """The shards that the postings of the asked terms fill, or 0 if the plain join will do."""
+    askers, holders = F.col("askers").cast("double"), F.col("count")
+    terms = postings.groupBy("term").count().join(asked, "term")
+    pairs, asking, held = terms.agg(F.sum(askers * holders), F.sum(askers), F.sum(holders)).first()
+    if pairs is None or pairs <= max(PLAIN_JOIN_GROWTH * (asking + held), PLAIN_JOIN_ROWS):
+        return 0
+    return ceil(held / ENTRIES_PER_TASK)
 
 
-def _pruned_scores(queries: DataFrame, postings: DataFrame, k: int, min_score: float) -> DataFrame:
-    query_vectors, doc_vectors = in_parallel(
-        queries.sparkSession,
-        lambda: materialize(_vectors(queries, "query")),
-        lambda: materialize(_without_spare_copies(_vectors(postings, "doc"), k)),
-    )
-    suggested = _suggestions(_entries(query_vectors, "query"), _entries(doc_vectors, "doc"), k)
-    bars = (
-        _best(_true_scores(suggested, query_vectors, doc_vectors), k, min_score)
-        .where(F.col("rank") == k)
-        .select("query", F.round("score", SCORE_DECIMALS).alias("bar"), F.col("doc").alias("rival"))
-    )
-    with_bars = query_vectors.join(bars, "query", "left").fillna({"bar": float(min_score)})
-    candidates = _candidates(
-        _entries(with_bars, "query", "bar", "rival"), _entries(doc_vectors, "doc")
-    )
-    return _true_scores(candidates, query_vectors, doc_vectors)
+def _sharded_scores(
+    queries: DataFrame, postings: DataFrame, k: int, min_score: float, shards: int
+) -> DataFrame:
+    queries, postings = (rows.withColumn("term", F.xxhash64("term")) for rows in (queries, postings))
+    documents = _without_spare_copies(_vectors(postings, "doc"), k)
+    documents = documents.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int"))
+    asking = _vectors(queries, "query")
+    if shards > k:
+        documents = materialize(documents)
+        asking = asking.join(_routes(queries, documents, k, min_score), "query")
+    else:
+        # So few shards give no bar, and each of them may hold a result.
+        every_shard = F.explode(F.lit(list(range(shards))))
+        asking = asking.withColumn("shard", every_shard).withColumn("bar", F.lit(min_score))
+    return _score_in_tiles(materialize(asking), documents, k, shards)
 
 
 def _vectors(weights: DataFrame, owner: str) -> DataFrame:
-    """One row per text with its ``entries``, which are no more than the words the text had.
-
-    An entry's ``rest`` is the length of the vector over the commoner terms, and its ``reach`` the
-    most that those terms can score against any document. Terms become 64-bit hashes.
-    """
-    commoner = (
-        Window.partitionBy(owner)
-        .orderBy(F.desc("holders"), "term")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    gain = F.greatest("weight", F.lit(0.0))
-    bounds = {
-        "rest": F.sqrt(F.coalesce(F.sum(gain * gain).over(commoner), F.lit(0.0))),
-        "reach": F.coalesce(F.sum(gain * F.col("peak")).over(commoner), F.lit(0.0)),
-    }
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight", "holders", *bounds)))
-    hashed = weights.withColumn("term", F.xxhash64("term"))
-    return hashed.withColumns(bounds).groupBy(owner).agg(entries.alias("entries"))
+    """One row per text with its ``entries``, which are no more than the words the text had."""
+    return weights.groupBy(owner).agg(F.collect_list(F.struct("term", "weight")).alias("entries"))
 
 
-def _entries(vectors: DataFrame, *columns: str) -> DataFrame:
-    return vectors.select(*columns, F.inline("entries"))
-
-
-def _without_spare_copies(doc_vectors: DataFrame, k: int) -> DataFrame:
+def _without_spare_copies(documents: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie for every query, so only the first ``k`` of them can ever be results."""
-    contents = F.xxhash64("entries.term", "entries.weight")
-    copies = top_per_group(doc_vectors.withColumn("contents", contents), ["contents"], ["doc"], k)
-    return copies.select(doc_vectors.columns)
-
+    hashed = documents.withColumn("contents", F.xxhash64(F.sort_array("entries")))
+    return top_per_group(hashed, ["contents"], ["doc"], k).select(documents.columns)
 
-def _suggestions(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """Some good documents for each query. Poor ones only lower the bar, which loses no result."""
-    heaviest_terms = top_per_group(queries, ["query"], [F.desc("weight"), "term"], _SUGGESTING_TERMS)
-    heaviest_docs = top_per_group(postings, ["term"], [best_first("weight"), "doc"], 2 * k)
-    return _best(_joined_scores(heaviest_terms, heaviest_docs), 2 * k).select("query", "doc")
 
-
-def _candidates(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    """Every (``query``, ``doc``) that may rank as high as the ``rival`` that set the ``bar``."""
-    asked, asked_rest, reach = F.col("asked"), F.col("asked_rest"), F.col("reach")
-    hopeful = queries.withColumnsRenamed({"weight": "asked", "rest": "asked_rest"}).where(
-        (asked > 0) & (F.hypot(asked, asked_rest) >= F.col("bar") - _HALF_UNIT - _SLACK)
+def _routes(queries: DataFrame, documents: DataFrame, k: int, min_score: float) -> DataFrame:
+    """Each ``query`` with its ``bar`` and every ``shard`` in which a document may reach it."""
+    weight, peak = F.col("weight"), F.col("peak")
+    peaks = materialize(
+        documents.select("shard", F.inline("entries"))
+        .groupBy("term", "shard")
+        .agg(F.max(weight).alias("peak"), F.count("*").alias("holders"))
+    )
+    limits = (
+        top_per_group(peaks, ["term"], [peak.desc(), "shard"], k)
+        .groupBy("term")
+        .agg(
+            F.max(peak).alias("highest"),
+            F.max(F.when(F.col("rank") == k, peak)).alias("attained"),
+            F.sum("holders").alias("commonness"),
+        )
     )
-    margin = asked * F.col("weight") + F.least(asked_rest * F.col("rest"), reach) - F.col("bar")
-    wins_ties = F.col("rival").isNull() | (F.col("doc") <= F.col("rival"))
-    promising = (margin >= -_HALF_UNIT - _SLACK) & ((margin >= _HALF_UNIT - _SLACK) | wins_ties)
-
-    blocked = postings.select("term", _block().alias("block"), "doc", "weight", "rest")
-    # A block stands in for its postings with the best of each of their properties.
-    blocks = blocked.groupBy("term", "block").agg(
-        F.min("doc").alias("doc"), F.max("weight").alias("weight"), F.max("rest").alias("rest")
+    commonest_first = Window.partitionBy("query").orderBy(F.desc("commonness"), "term")
+    commoner = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A negative weight could pull a document below the score that its peak suggests.
+    attained = F.when(F.min(weight).over(whole) >= 0, F.max(weight * F.col("attained")).over(whole))
+    reach = F.sum(F.when(weight > 0, weight * F.col("highest"))).over(commoner)
+    bounded = lookup(queries, limits, "term").withColumns(
+        {"bar": F.greatest(attained, F.lit(min_score)), "reach": F.coalesce(reach, F.lit(0.0))}
     )
-    probes = lookup(hopeful, blocks, "term", where=promising).drop("doc", "weight", "rest")
-    found = lookup(probes, blocked, ["term", "block"], where=promising)
-    return found.select("query", "doc").distinct()
+    may_reach = (weight > 0) & (weight * peak + F.col("reach") >= F.col("bar") - _TIE_MARGIN)
+    return lookup(bounded, peaks, "term", where=may_reach).select("query", "shard", "bar").distinct()
 
 
-def _block() -> Column:
-    """A cell of a grid over weight and remaining length, finer for terms with more postings."""
-    bands = F.least(F.ceil(F.sqrt(F.col("holders") / _POSTINGS_PER_BLOCK)), F.lit(_MOST_BANDS))
-    return F.floor(F.col("weight") * bands) * (bands + 1) + F.floor(F.col("rest") * bands)
+def _score_in_tiles(asking: DataFrame, documents: DataFrame, k: int, shards: int) -> DataFrame:
+    """Copy each shard into tiles that share its queries: enough for its load and for the cluster."""
+    cores = asking.sparkSession.sparkContext.defaultParallelism
+    for_load = F.ceil(F.sum(F.size("entries")) / ENTRIES_PER_TASK)
+    tiles = asking.groupBy("shard").agg(F.greatest(for_load, F.lit(ceil(cores / shards))))
+    dealt = lookup(asking, tiles.toDF("shard", "tiles"), "shard").withColumn(
+        "tile", F.pmod(F.xxhash64("query"), F.col("tiles"))
+    )
+    copied = lookup(documents, tiles.toDF("shard", "copies"), "shard").withColumn(
+        "tile", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    )
+    # With partitions to spare, two tiles rarely hash to the same task.
+    left, right = (
+        side.drop("tiles", "copies")
+        .repartition(8 * max(cores, shards), "shard", "tile")
+        .groupBy("shard", "tile")
+        for side in (dealt, copied)
+    )
 
+    def score_tile(tile_queries: pa.Table, tile_documents: pa.Table) -> pa.Table:
+        return score_shard(tile_queries, tile_documents, k, SCORE_DECIMALS)
 
-def _true_scores(pairs: DataFrame, query_vectors: DataFrame, doc_vectors: DataFrame) -> DataFrame:
-    weights = F.map_from_arrays("entries.term", "entries.weight")
-    with_query = lookup(pairs, query_vectors.select("query", weights.alias("asked")), "query")
-    with_both = lookup(with_query, doc_vectors.select("doc", weights.alias("held")), "doc")
-    shared = F.array_intersect(F.map_keys("held"), F.map_keys("asked"))
-    score = F.aggregate(shared, F.lit(0.0), lambda s, t: s + F.col("asked")[t] * F.col("held")[t])
-    return with_both.select("query", "doc", once(score).alias("score"))
+    scores = StructType([asking.schema["query"], documents.schema["doc"]]).add("score", "double")
+    return left.cogroup(right).applyInArrow(score_tile, scores.toNullable())

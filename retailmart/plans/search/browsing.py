@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.text import title
-from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import best_first, top_per_group, with_position
 from retailmart.operators.similarity import top_matches
 from retailmart.plans.search.index import SearchIndex
 from retailmart.sources.documents import doc_id
-from retailmart.workspace import materialize
 
 
 def list_documents(corpus: DataFrame) -> DataFrame:
@@ -30,25 +28,11 @@ def keywords(index: SearchIndex, per_document: int = 5) -> DataFrame:
 
 
 def related(index: SearchIndex, per_document: int = 3, min_score: float = 0.3) -> DataFrame:
-    """Each document's most similar others, exactly: ``related_id``, ``rank`` and ``score``.
-
-    Copies have the same neighbours, so one of them searches for all.
-    """
+    """Each document's most similar others, exactly: ``related_id``, ``rank`` and ``score``."""
     weights = index.weights().withColumn("doc", doc_id("doc"))
-    originals = materialize(_originals(index))
-    searching = originals.where(F.col("doc_id") == F.col("query")).select("query")
-    queries = weights.withColumnRenamed("doc", "query").join(searching, "query", "left_semi")
+    queries = weights.withColumnRenamed("doc", "query")
     # One match more than wanted makes up for a document finding itself.
-    matches = top_matches(queries, weights, per_document + 1, min_score).drop("rank")
-    others = lookup(originals, matches, "query", where=F.col("doc") != F.col("doc_id"))
-    best = top_per_group(others, ["doc_id"], [best_first("score"), "doc"], per_document)
-    return best.select("doc_id", F.col("doc").alias("related_id"), "rank", "score")
-
-
-def _originals(index: SearchIndex) -> DataFrame:
-    """Each ``doc_id`` with, as ``query``, the first document that has the same term counts."""
-    contents = index.postings.groupBy(doc_id("path").alias("doc_id")).agg(
-        F.bit_xor(F.xxhash64("term", "term_count")).alias("contents")
-    )
-    firsts = contents.groupBy("contents").agg(F.min("doc_id").alias("query"))
-    return lookup(contents, firsts, "contents").drop("contents")
+    matches = top_matches(queries, weights, per_document + 1, min_score)
+    others = matches.where(F.col("doc") != F.col("query"))
+    best = top_per_group(others, ["query"], [best_first("score"), "doc"], per_document)
+    return best.select("query", "doc", "rank", "score").toDF("doc_id", "related_id", "rank", "score")
