@@ -105,5 +105,7 @@ def _quoted(text: Column) -> Column:
         return F.when(piece.rlike(f"[{_PLAIN}]"), piece).otherwise(F.coalesce(short[piece], units))
 
     pieces = F.regexp_extract_all(text, F.lit(f"[{_PLAIN}]+|[^{_PLAIN}]"), 0)
-    escaped = F.when(text.rlike(f"[^{_PLAIN}]"), F.array_join(F.transform(pieces, escape), ""))
-    return F.concat(F.lit('"'), escaped.otherwise(text), F.lit('"'))
+    escaped = F.array_join(F.transform(pieces, escape), "")
+    # Matching the whole text is many times faster than searching it for an offending character.
+    is_plain = text.rlike(rf"\A[{_PLAIN}]*+\z")
+    return F.concat(F.lit('"'), F.when(is_plain, text).otherwise(escaped), F.lit('"'))

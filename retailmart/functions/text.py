@@ -22,6 +22,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def percent_decode(url_part: Column | str) -> Column:
+    """A file's name or path as it was before it became part of a URL. A plus sign stays one."""
+    return F.url_decode(F.replace(url_part, F.lit("+"), F.lit("%2B")))
+
+
 def terms(text: Column | str) -> Column:
     """The lower-cased terms of a text in order, repeats included."""
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)

@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.joins import complete, lookup, union_all
+from retailmart.operators.joins import complete, lookup, spread, union_all
 from retailmart.operators.ranking import top_per_group
 from retailmart.workspace import materialize
 
@@ -101,20 +101,21 @@ class Baskets:
         """
         links = materialize(self._ordinary_meetings().groupBy("item", "other").count())
         weights = self.members().groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
-        nodes = materialize(self._partner_counts(links).join(weights, "item").where("weight > 0"))
+        nodes = materialize(weights.where(F.col("weight") > 0))
         even_share = 1 / max(nodes.count(), 1)
 
         scores = nodes.withColumn("score", F.lit(even_share))
+        score = (1 - damping) * even_share + damping * F.sum("received")
         for _ in range(iterations):
             offers = scores.select("item", (F.col("score") / F.col("weight")).alias("offer"))
-            score = (1 - damping) * even_share + damping * F.sum("received")
-            updated = self._receipts(offers, links).groupBy("item").agg(score.alias("score"))
-            scores = materialize(updated.join(nodes, "item"))
-        return scores.select("item", "partners", "score")
+            receipts = self._receipts(offers, links).groupBy("item")
+            scores = materialize(receipts.agg(F.sum("weight").alias("weight"), score.alias("score")))
+        return self._partner_counts(links).join(scores.drop("weight"), "item")
 
     def _ordinary_meetings(self) -> DataFrame:
         return (
-            self.ordinary.withColumn("item", F.explode("items"))
+            spread(self.ordinary)
+            .withColumn("item", F.explode("items"))
             .select("basket", "item", F.explode("items").alias("other"))
             .where(F.col("item") != F.col("other"))
         )
@@ -165,16 +166,20 @@ class Baskets:
         return parts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
     def _receipts(self, offers: DataFrame, links: DataFrame) -> DataFrame:
-        """What items receive if each gives its ``offer`` to every other in each of its baskets."""
-        receipts = lookup(links, offers, "item").select(
-            F.col("other").alias("item"), (F.col("offer") * F.col("count")).alias("received")
-        )
-        if self.large is None:
-            return receipts
-        members = lookup(self.large, offers, "item")
-        totals = members.groupBy("basket").agg(F.sum("offer").alias("total"))
-        from_others = (F.col("total") - F.col("offer")).alias("received")
-        return receipts.unionByName(lookup(members, totals, "basket").select("item", from_others))
+        """What items receive if each gives its ``offer`` to every other in each of its baskets.
+
+        ``weight`` counts the offers that make up each amount ``received``.
+        """
+        offer, weight = F.col("offer"), F.col("count")
+        receipts = lookup(links, offers, "item").select("other", offer * weight, weight)
+        if self.large is not None:
+            members = lookup(self.large, offers, "item")
+            totals = members.groupBy("basket").agg(F.sum(offer).alias("total"))
+            from_others = lookup(members, totals, "basket").select(
+                "item", F.col("total") - offer, F.col("size") - 1
+            )
+            receipts = receipts.union(from_others)
+        return receipts.toDF("item", "received", "weight")
 
 
 def _frequent(occurrences: DataFrame, keys: list[str], min_baskets: int) -> DataFrame:

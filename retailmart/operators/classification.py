@@ -21,18 +21,22 @@ _WORD_SMOOTHING = 1.0
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
     """Fit a logistic regression and return it as an expression over the same ``features``.
 
-    Without examples of both outcomes, every row gets the smoothed overall rate.
+    Equal examples are counted first, so the optimizer's passes read each of them once. Without
+    examples of both outcomes, every row gets the smoothed overall rate.
     """
+    inputs = {f"feature_{place}": value.cast("double") for place, value in enumerate(features)}
     training = materialize(
-        examples.select(
-            array_to_vector(F.array(*(x.cast("double") for x in features))).alias("features"),
-            F.col(outcome).cast("double").alias("label"),
-        )
+        examples.withColumns(inputs)
+        .groupBy(*inputs, F.col(outcome).cast("double").alias("label"))
+        .count()
+        .select(array_to_vector(F.array(*inputs)).alias("features"), "label", "count")
     )
-    rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, rows):
-        return F.lit((positives + 1) / (rows + 2))
-    model = LogisticRegression(regParam=_PENALTY_EXAMPLES / rows, tol=1e-4).fit(training)
+    outcomes = dict(training.groupBy("label").agg(F.sum("count")).collect())
+    rows = sum(outcomes.values())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1.0, 0) + 1) / (rows + 2))
+    regression = LogisticRegression(regParam=_PENALTY_EXAMPLES / rows, tol=1e-4, weightCol="count")
+    model = regression.fit(training)
     weighted = (x * float(weight) for x, weight in zip(features, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 

@@ -1,4 +1,4 @@
-"""Joins and unions that the other operators and the jobs share."""
+"""Joins, unions and ways to spread rows that the other operators and the jobs share."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NUMBERS_PER_PIECE = 4096
+
 
 def lookup(
     rows: DataFrame,
@@ -43,3 +45,20 @@ def complete(rows: DataFrame, *columns: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``. Tasks share a long range."""
+    starts = F.sequence(first, last, F.lit(_NUMBERS_PER_PIECE))
+    pieces = rows.where(first <= last).withColumn(name, F.explode(starts))
+    numbers = F.sequence(name, F.least(F.col(name) + _NUMBERS_PER_PIECE - 1, last))
+    return pieces.repartition(_cores(rows)).withColumn(name, F.explode(numbers))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out a scan whose files are too small to fill the cores."""
+    return scan if scan.rdd.getNumPartitions() >= _cores(scan) else scan.repartition(_cores(scan))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -20,31 +20,32 @@ def upsert(
     keys: list[str],
     run: int | None = None,
     obsolete: DataFrame | None = None,
+    known_unique: bool = False,
 ) -> None:
     """Insert the batch into a partitioned table, replacing the stored rows with the same keys.
 
     Null keys equal each other. Stored rows whose keys occur in ``obsolete`` go in the same step.
+    A batch that repeats a key is refused; one just grouped by its keys is ``known_unique`` and
+    needs no check.
+
     A row may move to another partition, so a scan of the stored keys finds the partitions that
     lose a row. Only those are rewritten; rows for other partitions are appended.
     """
-    # A stateful stream commits its state only if the batch is read, so that comes before any exit.
-    batch = materialize(batch)
     if table.includes(run):
         return
-    if not table.exists():
-        require_unique(batch, keys)
+    if not table.partitions():
+        if not known_unique:
+            require_unique(batch, keys)
         table.replace(batch, run)
         return
 
+    batch = materialize(batch)
     replaced = batch.select(keys)
     if obsolete is not None:
         replaced = replaced.unionByName(obsolete.select(keys))
     losing = lookup(table.read(), replaced, keys, "left_semi", match_nulls=True)
-    _, found = in_parallel(
-        table.spark,
-        lambda: require_unique(batch, keys),
-        losing.select(table.partition_by).distinct().collect,
-    )
+    checks = [] if known_unique else [lambda: require_unique(batch, keys)]
+    found, *_ = in_parallel(table.spark, losing.select(table.partition_by).distinct().collect, *checks)
     partitions = {row[table.partition_by] for row in found}
     kept = lookup(table.read(partitions), replaced, keys, "left_anti", match_nulls=True)
     table.replace_partitions(partitions, kept.unionByName(batch), run)
@@ -56,9 +57,12 @@ def superseding(
     """The batch rows whose key is new, or that beat the stored row in the ``order`` columns."""
     if not table.exists():
         return batch
+    # While the batch's keys are few enough to broadcast, the table is scanned but not shuffled.
+    batch = materialize(batch)
     offered, stored = F.struct(*order), F.col("_stored")
-    held = table.read().select(key, offered.alias("_stored"))
-    return lookup(batch, held, key, "left_anti", stored <= offered if least_wins else stored >= offered)
+    rivals = lookup(table.read(), batch.select(key), key, "left_semi")
+    holds_out = stored <= offered if least_wins else stored >= offered
+    return lookup(batch, rivals.select(key, offered.alias("_stored")), key, "left_anti", holds_out)
 
 
 def add_counts(table: Table, counts: DataFrame, keys: list[str], run: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.operators.graph import linked_groups
-from retailmart.operators.joins import complete
+from retailmart.operators.joins import complete, explode_range
 from retailmart.operators.ranking import with_position
 from retailmart.workspace import materialize
 
@@ -55,13 +55,12 @@ def audience_overlaps(events: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(_user_number(), _SKETCH_BITS).alias("users"))
     )
     types = with_position(sketches, "event_type")
-    earlier = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
-    later = types.where(F.col("position") > 1).withColumn("position", earlier)
+    later = types.toDF("type_b", "users_b", "position_b")
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
-        later.toDF("type_b", "users_b", "position")
-        .join(types.toDF("type_a", "users_a", "position"), "position")
+        explode_range(later, "position_a", F.lit(1), F.col("position_b") - 1)
+        .join(types.toDF("type_a", "users_a", "position_a"), "position_a")
         .select(
             "type_a",
             "type_b",

@@ -1,8 +1,9 @@
-"""Landing: parse raw log lines once, so that later jobs read typed columns of the days they need."""
+"""Landing: parse raw log lines once, so that later jobs read typed columns of chosen days."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.operators.joins import spread
 from retailmart.sources.event_logs import (
     ACCEPTED,
     BAD_TIME,
@@ -19,7 +20,7 @@ EVENT_COLUMNS = ("event_id", "user_id", "event_type", "session_id", "event_ts",
 def parse_for_routing(lines: DataFrame) -> DataFrame:
     """Parse lines once for several outputs. The text of accepted lines is no longer needed."""
     line = F.when(F.col("outcome") != ACCEPTED, F.col("line"))
-    return materialize(parse_log_lines(lines).withColumn("line", line).drop("timestamp"))
+    return materialize(parse_log_lines(spread(lines)).withColumn("line", line).drop("timestamp"))
 
 
 def typed_events(parsed: DataFrame, *outcomes: str) -> DataFrame:
@@ -35,7 +36,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def land_events(lines: DataFrame, root: str) -> DataFrame:
     """Replace the event table at ``root``, divided by day, with every event, dated or not."""
-    events = typed_events(parse_log_lines(lines), ACCEPTED, MISSING_TIME, BAD_TIME)
+    events = typed_events(parse_log_lines(spread(lines)), ACCEPTED, MISSING_TIME, BAD_TIME)
     return publish(events, root, "event_date")
 
 

@@ -18,7 +18,7 @@ from retailmart.plans.events import (
 )
 from retailmart.sources.event_logs import EVENT_FIELDS, with_event_time, write_log_lines
 from retailmart.sources.exports import export_sorted_json
-from retailmart.sources.metric_files import metric_records, read_metrics, report_malformed
+from retailmart.sources.metric_files import read_metrics
 from retailmart.sources.raw import read_raw
 from retailmart.sources.tables import publish
 from retailmart.workspace import scratch_path
@@ -62,12 +62,12 @@ def metrics_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived metrics files as typed rows."""
-    return metric_records(_metric_lines(spark, data_dir))
+    return summary.list_metrics(read_raw(spark, data_dir, "metric_lines"))
 
 
 def metrics_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, events by type and the date range of each archived metrics file."""
-    return summary.summarize_files(_metric_lines(spark, data_dir))
+    return summary.summarize_files(read_raw(spark, data_dir, "metric_lines"))
 
 
 def event_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +167,3 @@ def _log_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "logs")
     write_log_lines(read_raw(spark, data_dir, "event_lines"), folder)
     return folder
-
-
-def _metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_raw(spark, data_dir, "metric_lines")
-    report_malformed(lines)
-    return lines

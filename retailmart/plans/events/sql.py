@@ -38,6 +38,33 @@ SELECT event_ts::date AS event_date, record ->> 'event_type' AS event_type,
 FROM parsed WHERE outcome <> 'blank' GROUP BY ALL
 """
 
+EXACT_SUMMARY_OF_LOG_LINES = f"""
+SELECT coalesce(sum(event_count), 0) AS total_events, count(DISTINCT reported) AS event_types,
+    coalesce(sum(event_count) FILTER (reported = 'unknown'), 0) AS unknown_events,
+    min(event_date) AS start_date, max(event_date) AS end_date,
+    coalesce(sum(unique_users), 0) AS daily_unique_users_sum
+FROM (
+    SELECT *, coalesce(nullif(event_type, ''), 'unknown') AS reported
+    FROM ({EXACT_METRICS_OF_LOG_LINES})
+)
+"""
+
+EXACT_METRICS_AFTER_RERUN = f"""
+WITH {TIMED_EVENTS}
+SELECT event_date, event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
+FROM timed WHERE landed_at < '2025-04-02' OR event_date = '2025-04-01' GROUP BY ALL
+"""
+
+EXACT_USERS_BY_PERIOD = f"""
+WITH {TIMED_EVENTS}
+SELECT period,
+    CASE period WHEN 'week' THEN date_trunc('week', event_date)
+        WHEN 'month' THEN date_trunc('month', event_date) END::date AS period_start,
+    event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
+FROM timed, (VALUES ('week'), ('month'), ('all')) AS periods (period)
+WHERE event_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 METRICS_LISTING = rf"""
 WITH records AS (
     SELECT line_id, prefix, {json_object("line")} AS record,

@@ -1,13 +1,16 @@
-"""Summaries of published metrics files.
+"""Listings and summaries of published metrics files. Malformed lines are skipped and reported.
 
 ``daily_unique_users_sum`` adds up the files' rows, so it counts a user once per day and type.
 For true unique users over a longer period, see ``audience``.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import strict_date
+from retailmart.operators.joins import spread
 from retailmart.plans.events.metrics import run_daily_metrics
 from retailmart.sources.metric_files import (
     DEFAULT_PREFIX,
@@ -15,13 +18,20 @@ from retailmart.sources.metric_files import (
     metrics_location,
     parse_metric_lines,
     read_metric_lines,
-    report_malformed,
 )
+from retailmart.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 # The type under which records without one are reported.
 UNKNOWN_TYPE = "unknown"
 
 
+def list_metrics(lines: DataFrame) -> DataFrame:
+    """The typed records among rows that have a ``line``, with those rows' other columns."""
+    return metric_records(_parse_and_report(lines))
+
+
 def summarize(records: DataFrame) -> DataFrame:
     """One row for one file's records, also if there are none.
 
@@ -59,7 +69,7 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("prefix")
     event_type = F.when(F.col("is_record"), _reported_type())
     return (
-        _totals(parse_metric_lines(lines), event_type, "prefix")
+        _totals(_parse_and_report(lines), event_type, "prefix")
         .select(
             "prefix",
             "event_type",
@@ -76,10 +86,8 @@ def summarize_files(lines: DataFrame) -> DataFrame:
 
 
 def published_records(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The records published under a prefix, after reporting any malformed lines."""
-    lines = read_metric_lines(spark, metrics_location(folder, prefix))
-    report_malformed(lines)
-    return metric_records(lines)
+    """The records published under a prefix; none if nothing has been published there."""
+    return list_metrics(read_metric_lines(spark, metrics_location(folder, prefix)))
 
 
 def summarize_published(
@@ -97,6 +105,14 @@ def run_logs_to_summary(
     return headline(published_records(spark, output_folder, prefix))
 
 
+def _parse_and_report(lines: DataFrame) -> DataFrame:
+    parsed = materialize(parse_metric_lines(spread(lines)))
+    count, example = parsed.agg(F.count("malformed_line"), F.min("malformed_line")).first()
+    if count:
+        log.warning("Skipping %d malformed metric lines, such as %.120r", count, example)
+    return parsed
+
+
 def _reported_type() -> Column:
     return F.when(F.col("event_type") != "", F.col("event_type")).otherwise(UNKNOWN_TYPE)
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant, to_micros
-from retailmart.operators.joins import complete
+from retailmart.operators.joins import complete, lookup
 from retailmart.operators.merge import upsert
 from retailmart.operators.ranking import greatest_per_key
 from retailmart.plans.retail.models import FACT_COLUMNS, order_totals, with_order_date
 from retailmart.sources.tables import Table
-from retailmart.workspace import scratch_scope
+from retailmart.workspace import materialize, scratch_scope
 
 # The mark of a table that has no dated order.
 EARLIEST_MARK = date(1900, 1, 1)
@@ -39,9 +39,9 @@ class OrderFact:
         """Replace the whole table."""
         self.table.replace(_with_month(facts), run)
 
-    def merge(self, facts: DataFrame, run: int | None = None) -> None:
+    def merge(self, facts: DataFrame, run: int | None = None, known_unique: bool = False) -> None:
         """Insert or replace by ``order_id``. A batch that holds an order twice is refused."""
-        upsert(self.table, _with_month(facts), ["order_id"], run)
+        upsert(self.table, _with_month(facts), ["order_id"], run, known_unique=known_unique)
 
     def mark(self, lookback_days: int = 0) -> date:
         """The first order date that the next incremental run takes."""
@@ -83,7 +83,8 @@ class OrderFact:
 
 def latest_states(changes: DataFrame) -> DataFrame:
     """Each order's latest change, with a typed date."""
-    return with_order_date(greatest_per_key(complete(changes, "order_id"), "order_id", CHANGE_ORDER))
+    latest = greatest_per_key(complete(changes, "order_id"), "order_id", CHANGE_ORDER)
+    return with_order_date(latest)
 
 
 def latest_facts(changes: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -114,14 +115,17 @@ def _latest_facts_since(changes: DataFrame, order_items: DataFrame, mark: date)
     """The facts whose latest state is dated from the mark on.
 
     The date cannot filter the changes themselves, since a later change may correct it. But such an
-    order has some change with such a date, and those changes' range of ids can filter both scans.
-    Where ids grow with time, that skips most of the files.
+    order has some change with such a date, so only those orders' changes and lines are shuffled.
+    Where ids grow with time, their range also lets both scans skip most of the files.
     """
     is_recent = F.col("order_date") >= mark
-    recent = with_order_date(changes.where(F.col("order_date") >= mark.isoformat())).where(is_recent)
-    lowest, highest = recent.agg(F.min("order_id"), F.max("order_id")).first()
-    in_range = F.col("order_id").between(lowest, highest)
-    return latest_facts(changes.where(in_range), order_items.where(in_range)).where(is_recent)
+    maybe_recent = with_order_date(changes.where(F.col("order_date") >= mark.isoformat()))
+    ids = materialize(maybe_recent.where(is_recent).select("order_id").distinct())
+    in_range = F.col("order_id").between(*ids.agg(F.min("order_id"), F.max("order_id")).first())
+    changes, order_items = (
+        lookup(rows.where(in_range), ids, "order_id", "left_semi") for rows in (changes, order_items)
+    )
+    return latest_facts(changes, order_items).where(is_recent)
 
 
 def _with_month(facts: DataFrame) -> DataFrame:

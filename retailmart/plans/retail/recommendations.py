@@ -1,31 +1,29 @@
-"""Product recommendations: customers who favour this also bought that.
+"""Product recommendations: what sells best among the customers with the same taste.
 
-A customer's taste is described by a few favourite products, and the model tells what the fans of
-each product go on to buy. Work grows with the number of purchases: neither a customer's products
-are paired with each other nor customers with the catalogue, as matrix factorisation would need to
-rank its recommendations.
+Label propagation over the purchases sorts customers into taste segments. Each segment has a chart
+of all its products, and so has the shop as a whole. A customer gets the best entries of their two
+charts that they have not bought. Work grows with the number of purchases: neither a customer's
+products are paired with each other nor customers with the catalogue, as matrix factorisation
+would need to rank its recommendations.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.joins import complete, lookup
-from retailmart.operators.ranking import best_first, top_per_group, with_position
-from retailmart.workspace import in_parallel, materialize
+from retailmart.operators.joins import complete, explode_range, lookup
+from retailmart.operators.ranking import SCORE_DECIMALS, top_per_group, with_position
+from retailmart.workspace import materialize
 
-# The model's size: the products that describe a customer, and those remembered for a product.
-FAVOURITES = 10
-FOLLOW_UPS = 30
+_PASSES = 2
 
-# How much taste counts against overall popularity, and the evidence at which it is half trusted.
-_TASTE_WEIGHT = 2.0
+# The weighted purchases at which a segment's own chart is half trusted.
 _HALF_TRUST = 5.0
 
 
 def purchases(orders: DataFrame, order_items: DataFrame, before: date) -> DataFrame:
-    """Each ``customer_id`` and ``product_id`` with the number of earlier ``orders`` joining them."""
+    """Each ``customer_id`` and ``product_id`` with the number of earlier ``orders`` of it."""
     earlier = complete(orders, "customer_id").where(F.col("order_date") < before)
     buyers = earlier.select("order_id", "customer_id").distinct()
     contents = complete(order_items, "product_id").select("order_id", "product_id").distinct()
@@ -38,53 +36,86 @@ def purchases(orders: DataFrame, order_items: DataFrame, before: date) -> DataFr
 
 def recommend(bought: DataFrame, per_customer: int = 10) -> DataFrame:
     """For each customer in ``purchases``, the best products that only others have bought."""
-    bought = materialize(bought)
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    bestsellers, breadth, all_purchases = in_parallel(
-        bought.sparkSession,
-        lambda: materialize(with_position(buyers, F.desc("buyers"), "product_id")),
-        lambda: materialize(bought.groupBy("customer_id").agg(F.count("*").alias("products"))),
-        bought.count,
+    links = _with_degrees(bought)
+    segments = _taste_segments(links)
+    charts = with_position(_charts(links, segments), "segment", F.desc("score"), "product_id")
+    extents = charts.groupBy("segment").agg(
+        F.min("position").alias("top"), F.max("position").alias("bottom")
     )
-    # Among this many bestsellers there are enough that the customer has not bought.
-    positions = F.sequence(F.lit(1), F.col("products") + per_customer)
-    popular = lookup(breadth.withColumn("position", F.explode(positions)), bestsellers, "position")
+    readers = segments.withColumn("segment", F.explode(F.array("segment", F.lit(None))))
+    # This far down a chart there are enough products that the customer has not bought.
+    enough = F.least("bottom", F.col("top") + F.col("products") + per_customer - 1)
+    reading = lookup(readers, extents, "segment", match_nulls=True)
+    positions = explode_range(reading, "position", F.col("top"), enough)
     candidates = (
-        _by_taste(bought, bestsellers, breadth)
-        .unionByName(popular.select("customer_id", "product_id", F.lit(0.0).alias("taste")))
+        lookup(positions.select("customer_id", "position"), charts, "position")
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("taste").alias("taste"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-    )
-    score = _TASTE_WEIGHT * F.col("taste") * all_purchases + F.col("buyers")
-    best = top_per_group(
-        lookup(candidates, bestsellers, "product_id"),
-        ["customer_id"],
-        [score.cast("float").desc(), "product_id"],
-        per_customer,
+        .agg(F.max("score").alias("score"))
+        .join(links, ["customer_id", "product_id"], "left_anti")
     )
+    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], per_customer)
     return best.select("customer_id", "rank", "product_id")
 
 
-def _by_taste(bought: DataFrame, bestsellers: DataFrame, breadth: DataFrame) -> DataFrame:
-    """What each of a customer's favourites suggests, as its part of the customer's ``taste``."""
-    rated = lookup(bought, bestsellers, "product_id")
-    favourites = materialize(
-        top_per_group(rated, ["customer_id"], [F.desc("orders"), "position"], FAVOURITES)
-        .join(breadth, "customer_id")
-        .select("customer_id", F.col("product_id").alias("favourite"), "products")
+def _with_degrees(bought: DataFrame) -> DataFrame:
+    """Add the customer's number of ``products`` and the product's number of ``buyers``."""
+    bought = materialize(bought)
+    breadth = bought.groupBy("customer_id").agg(F.count("*").alias("products"))
+    reach = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    return materialize(lookup(lookup(bought, breadth, "customer_id"), reach, "product_id"))
+
+
+def _taste_segments(links: DataFrame) -> DataFrame:
+    """Each customer's ``segment``, which starts as their most distinctive favourite product.
+
+    In each pass products join the segment that buys them most, and customers follow their products.
+    """
+    orders = F.col("orders")
+    customer = ["customer_id", "products"]
+    favourite = F.max(F.struct(orders, -F.col("buyers"), "product_id"))["product_id"]
+    segments = materialize(links.groupBy(customer).agg(favourite.alias("segment")))
+    for _ in range(_PASSES):
+        homes = _elect(_with_segment(links, segments), ["product_id"], orders * _evidence())
+        # A product that every segment buys has a small majority, and so little say.
+        voting = lookup(links, homes, "product_id")
+        segments = _elect(voting, customer, orders * F.col("majority"))
+    return segments
+
+
+def _elect(ballots: DataFrame, voter: list[str], votes: Column) -> DataFrame:
+    """Each voter's leading ``segment`` and its ``majority``, the share of the votes that it got."""
+    winner = F.max(F.struct(F.round("votes", SCORE_DECIMALS), "segment"))["segment"]
+    return materialize(
+        ballots.groupBy(*voter, "segment")
+        .agg(F.sum(votes).alias("votes"))
+        .groupBy(voter)
+        .agg(winner.alias("segment"), (F.max("votes") / F.sum("votes")).alias("majority"))
     )
-    # A customer who buys everything says little about what goes together.
-    evidence = (
-        lookup(bought, favourites, "customer_id", where=F.col("product_id") != F.col("favourite"))
-        .groupBy("favourite", "product_id")
-        .agg(F.sum(1 / F.sqrt("products")).alias("evidence"))
+
+
+def _charts(links: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each ``segment``'s products by ``score``. The null segment is the whole shop.
+
+    A score is the product's buyers, plus those it would have if everyone bought like the segment.
+    """
+    sales = materialize(
+        _with_segment(links, segments)
+        .groupBy("segment", "product_id", "buyers")
+        .agg(F.sum(_evidence()).alias("evidence"))
     )
-    totals = evidence.groupBy("favourite").agg(F.sum("evidence").alias("total"))
-    follow_ups = top_per_group(
-        evidence, ["favourite"], [best_first("evidence"), "product_id"], FOLLOW_UPS
-    ).join(totals, "favourite")
+    totals = sales.groupBy("segment").agg(F.sum("evidence").alias("total"))
     share = F.col("evidence") / (F.col("total") + _HALF_TRUST)
-    return lookup(favourites, follow_ups, "favourite").select(
-        "customer_id", "product_id", (share / F.least("products", F.lit(FAVOURITES))).alias("taste")
+    by_taste = lookup(sales, totals, "segment").select(
+        "segment", "product_id", (F.ceil(share * links.count()) + F.col("buyers")).alias("score")
     )
+    overall = sales.select("product_id", F.col("buyers").alias("score")).distinct()
+    return by_taste.unionByName(overall, allowMissingColumns=True)
+
+
+def _with_segment(links: DataFrame, segments: DataFrame) -> DataFrame:
+    return lookup(links, segments.select("customer_id", "segment"), "customer_id")
+
+
+def _evidence() -> Column:
+    """A customer who buys everything says little about what goes together."""
+    return 1 / F.sqrt("products")

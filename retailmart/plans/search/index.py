@@ -5,7 +5,7 @@ N documents of which df hold the term. Each text's weights are then scaled to un
 the dot product of two texts is their cosine similarity.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 from uuid import uuid4
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.text import terms
 from retailmart.operators.joins import lookup
+from retailmart.sources.documents import corpus_of
 from retailmart.sources.files import Location
 from retailmart.sources.manifests import commit_manifest, newest_manifest
+from retailmart.sources.raw import read_raw
 from retailmart.sources.tables import Table, publish
 from retailmart.workspace import in_parallel, materialize
 
@@ -79,7 +81,7 @@ class SearchIndex:
         if not manifest:
             raise FileNotFoundError(f"No search index has been published at {root}")
         folder = f"{root}/{manifest['release']}"
-        return cls(**{name: Table(spark, f"{folder}/{name}").read() for name in manifest["tables"]})
+        return cls(*(Table(spark, f"{folder}/{table.name}").read() for table in fields(cls)))
 
     @classmethod
     def build(cls, corpus: DataFrame, stop_words: DataFrame, root: str) -> Self:
@@ -123,7 +125,7 @@ class SearchIndex:
         known_terms = publish(vocabulary(counted, corpus_size), f"{folder}/vocabulary")
         postings = publish(weigh(counted, "path", known_terms), f"{folder}/postings")
         index = cls(documents, ignored, known_terms, postings)
-        commit_manifest(location, {"version": version, "release": release, "tables": [*vars(index)]})
+        commit_manifest(location, {"version": version, "release": release})
         return index
 
     def weights(self) -> DataFrame:
@@ -141,3 +143,9 @@ class SearchIndex:
             F.count("*").alias("terms"), F.max("norm").alias("norm")
         )
         return self.documents.join(sizes, "path", "left").fillna(0)
+
+
+def index_raw_documents(spark: SparkSession, raw_folder: str, root: str) -> SearchIndex:
+    """Build the index at ``root`` from the raw tables of documents and stop words."""
+    corpus = corpus_of(read_raw(spark, raw_folder, "doc_files"))
+    return SearchIndex.build(corpus, read_raw(spark, raw_folder, "stop_words"), root)

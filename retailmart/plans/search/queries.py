@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant, utc
 from retailmart.plans.search import browsing, retrieval, semantic, topics
-from retailmart.plans.search.index import SearchIndex, term_counts, vocabulary
-from retailmart.sources.documents import doc_id, documents
+from retailmart.plans.search.index import SearchIndex, index_raw_documents, term_counts, vocabulary
+from retailmart.sources.documents import corpus_of, doc_id
 from retailmart.sources.raw import read_raw
 from retailmart.workspace import scratch_path
 
@@ -14,12 +14,6 @@ from retailmart.workspace import scratch_path
 FIRST_BUILD_AT = utc("2025-04-01")
 
 
-def build_index(spark: SparkSession, data_dir: str) -> SearchIndex:
-    """Index all documents in a scratch folder."""
-    stop_words = read_raw(spark, data_dir, "stop_words")
-    return SearchIndex.build(_corpus(spark, data_dir), stop_words, scratch_path(spark, "index"))
-
-
 def doc_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searchable documents in corpus order."""
     return browsing.list_documents(_corpus(spark, data_dir))
@@ -27,7 +21,7 @@ def doc_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index and return the weight of every term in every document."""
-    postings = build_index(spark, data_dir).postings
+    postings = _index(spark, data_dir).postings
     return postings.select(doc_id("path").alias("doc_id"), "term", "term_count", "weight")
 
 
@@ -36,8 +30,8 @@ def tfidf_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_raw(spark, data_dir, "doc_files")
     is_older = F.col("modified_at") < instant(FIRST_BUILD_AT)
     stop_words, root = read_raw(spark, data_dir, "stop_words"), scratch_path(spark, "index")
-    SearchIndex.build(documents(files.where(is_older)), stop_words, root)
-    refreshed = SearchIndex.refresh(documents(files.where(~is_older)), root)
+    SearchIndex.build(corpus_of(files.where(is_older)), stop_words, root)
+    refreshed = SearchIndex.refresh(corpus_of(files.where(~is_older)), root)
     return refreshed.describe().select(doc_id("path").alias("doc_id"), "added", "terms", "norm")
 
 
@@ -57,7 +51,8 @@ def search_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid request with ranked documents, titles and snippets."""
     requests = read_raw(spark, data_dir, "search_requests")
-    return retrieval.search(build_index(spark, data_dir), _corpus(spark, data_dir), requests)
+    stop_words, root = read_raw(spark, data_dir, "stop_words"), scratch_path(spark, "index")
+    return retrieval.run_search(_corpus(spark, data_dir), requests, root, stop_words)
 
 
 def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,25 +64,29 @@ def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's five most telling terms."""
-    return browsing.keywords(build_index(spark, data_dir))
+    return browsing.keywords(_index(spark, data_dir))
 
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three similar documents for each document."""
-    return browsing.related(build_index(spark, data_dir))
+    return browsing.related(_index(spark, data_dir))
 
 
 def doc_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents grouped into twelve topics."""
-    return topics.cluster_topics(build_index(spark, data_dir))
+    return topics.cluster_topics(_index(spark, data_dir))
 
 
 def semantic_doc_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the documents nearest in meaning that hold none of its words."""
-    index = build_index(spark, data_dir)
+    index = _index(spark, data_dir)
     requests = read_raw(spark, data_dir, "search_requests")
     return semantic.search_by_meaning(index, semantic.learn_meanings(index), requests)
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents(read_raw(spark, data_dir, "doc_files"))
+    return corpus_of(read_raw(spark, data_dir, "doc_files"))
+
+
+def _index(spark: SparkSession, data_dir: str) -> SearchIndex:
+    return index_raw_documents(spark, data_dir, scratch_path(spark, "index"))

@@ -8,7 +8,7 @@ from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import best_first, top_per_group
 from retailmart.operators.similarity import top_matches
 from retailmart.plans.search.index import SearchIndex, term_counts
-from retailmart.sources.documents import doc_id
+from retailmart.sources.documents import doc_id, english_stop_words, read_corpus
 from retailmart.workspace import in_parallel, materialize
 
 # The limits on a request: the shortest query, and the usual and greatest number of results.
@@ -45,7 +45,23 @@ def distinct_queries(valid: DataFrame) -> DataFrame:
 def deal_results(valid: DataFrame, results: DataFrame) -> DataFrame:
     """Give each valid request as many of its query's ranked results as it asked for."""
     wanted = F.col("rank") <= F.col("effective_k")
-    return lookup(valid.select("request_id", "query", "effective_k"), results, "query", where=wanted)
+    asking = valid.select("request_id", "query", "effective_k")
+    return lookup(asking, results, "query", where=wanted)
+
+
+def run_search(
+    corpus: DataFrame | str,
+    requests: DataFrame,
+    index_root: str,
+    stop_words: DataFrame | None = None,
+) -> DataFrame:
+    """Index a corpus or a folder of Markdown files once, and ``search`` it for all requests."""
+    spark = requests.sparkSession
+    if isinstance(corpus, str):
+        corpus = read_corpus(spark, corpus)
+    if stop_words is None:
+        stop_words = english_stop_words(spark)
+    return search(SearchIndex.build(corpus, stop_words, index_root), corpus, requests)
 
 
 def search(index: SearchIndex, corpus: DataFrame, requests: DataFrame) -> DataFrame:
@@ -62,11 +78,11 @@ def search(index: SearchIndex, corpus: DataFrame, requests: DataFrame) -> DataFr
         lambda: index.documents.orderBy("path").take(MAX_RESULTS),
     )
     first_paths = F.lit([row.path for row in first_documents]).cast("array<string>")
-    fillers = queries.select("query", F.explode(first_paths).alias("doc"), F.lit(0.0).alias("score"))
+    fillers = queries.select("query", F.explode(first_paths).alias("doc"))
     scores = (
         _hits(index, queries, MAX_RESULTS)
         .drop("rank")
-        .unionByName(fillers)
+        .unionByName(fillers.withColumn("score", F.lit(0.0)))
         .repartition("query")
         .groupBy("query", F.col("doc").alias("path"))
         .agg(F.max("score").alias("score"))

@@ -36,7 +36,8 @@ def cluster_topics(index: SearchIndex, topics: int = 12, seed: int = 0) -> DataF
             predictionCol="topic",
         )
         assigned = k_means.fit(vectors).transform(vectors)
-    members = weights.join(materialize(assigned.select("doc", "topic")), "doc")
+    labelled = materialize(assigned.select("doc", "contents", "topic"))
+    members = weights.join(_fill_empty_topics(labelled, topics).drop("contents"), "doc")
 
     centres = materialize(members.groupBy("topic", "term").agg(F.sum("weight").alias("pull")))
     lengths = centres.groupBy("topic").agg(F.sqrt(F.sum(F.col("pull") ** 2)).alias("length"))
@@ -52,14 +53,29 @@ def cluster_topics(index: SearchIndex, topics: int = 12, seed: int = 0) -> DataF
     )
 
 
+def _fill_empty_topics(labelled: DataFrame, topics: int) -> DataFrame:
+    """Give each topic that k-means left empty one set of equal documents that another can spare."""
+    anchors = dict(labelled.groupBy("topic").agg(F.min("contents")).collect())
+    empty = [topic for topic in range(topics) if topic not in anchors]
+    if not empty:
+        return labelled
+    spare = labelled.where(~F.col("contents").isin(list(anchors.values()))).select("contents")
+    topic = F.col("topic")
+    for row, free in zip(spare.distinct().orderBy("contents").take(len(empty)), empty):
+        topic = F.when(F.col("contents") == row.contents, free).otherwise(topic)
+    return labelled.withColumn("topic", topic)
+
+
 def _hashed_vectors(weights: DataFrame) -> DataFrame:
+    """Each ``doc`` with its ``features`` and a hash of them as ``contents``."""
+    features = _sparse_vector(F.col("cells.index"), F.col("cells.value"))
     return (
         weights.repartition("doc")
         .groupBy("doc", F.pmod(F.hash("term"), F.lit(DIMENSIONS)).alias("index"))
-        .agg(F.sum("weight").alias("value"))
+        .agg(F.sum("weight").cast("float").alias("value"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("cells"))
-        .select("doc", _sparse_vector(F.col("cells.index"), F.col("cells.value")).alias("features"))
+        .select("doc", features.alias("features"), F.xxhash64("cells").alias("contents"))
     )
 
 

@@ -4,22 +4,23 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.functions.text import strip
+from retailmart.functions.text import percent_decode, strip
 from retailmart.sources.files import Location
 
 SUFFIX = ".md"
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``content`` of each UTF-8 Markdown file directly in ``folder``."""
+def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and stripped ``text`` of each UTF-8 Markdown file directly in ``folder``."""
     location = Location(spark.sparkContext, folder)
     pattern = f"*{SUFFIX}"
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    # A recursive lookup stops Spark from taking subfolders for partitions; they are left out below.
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    texts = reader.text(folder, wholetext=True)
     url_path = F.parse_url("_metadata.file_path", F.lit("PATH"))
     relative = F.substr(url_path, F.lit(len(location.url_path()) + 2))
     files = texts.where(~relative.contains("/")).select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("value").alias("content"),
+        percent_decode(relative).alias("path"), F.col("value").alias("content")
     )
     # Spark's readers pass over empty files and over names that start with "_" or ".".
     passed_over = [
@@ -27,11 +28,13 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
         for name, size in location.file_sizes(pattern).items()
         if size == 0 or name.startswith(("_", "."))
     ]
-    return files.union(spark.createDataFrame(passed_over, files.schema)) if passed_over else files
+    if passed_over:
+        files = files.union(spark.createDataFrame(passed_over, files.schema))
+    return corpus_of(files)
 
 
-def documents(files: DataFrame) -> DataFrame:
-    """``path`` and stripped ``text`` of the files that belong to the corpus."""
+def corpus_of(files: DataFrame) -> DataFrame:
+    """Like ``read_corpus``, for a folder that is held as rows of ``path`` and ``content``."""
     path = F.col("path")
     top_level = files.where(path.endswith(SUFFIX) & ~path.contains("/"))
     return top_level.select("path", strip("content").alias("text"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.evaluation import once
 from retailmart.functions.json_text import json_object
-from retailmart.functions.text import strip
+from retailmart.functions.text import percent_decode, strip
 from retailmart.functions.times import event_time, utc_day
 
 # Every field is read as text, because collectors log some ids as numbers.
@@ -68,4 +68,4 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+    return text.select(percent_decode("_metadata.file_name"), "value").toDF("file_name", "line")

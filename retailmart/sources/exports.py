@@ -7,8 +7,13 @@ from retailmart.functions.json_text import canonical_json
 from retailmart.sources.tables import Table
 
 
+def sorted_json_lines(rows: DataFrame) -> DataFrame:
+    """Each row as a ``line`` of ASCII JSON with sorted keys and explicit nulls."""
+    return rows.select(canonical_json(F.struct("*"), rows.schema).alias("line"))
+
+
 def export_sorted_json(rows: DataFrame, root: str) -> DataFrame:
-    """Replace the export at ``root`` with one key-sorted JSON line per row, and read it back."""
+    """Replace the export at ``root`` with the rows' sorted JSON lines, and read it back."""
     export = Table(rows.sparkSession, root, file_format="text")
-    export.replace(rows.select(canonical_json(F.struct("*"), rows.schema).alias("line")))
+    export.replace(sorted_json_lines(rows))
     return export.read()

@@ -1,7 +1,5 @@
 """Published daily metrics: JSON lines under ``<folder>/<prefix>``."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,8 +10,6 @@ from retailmart.functions.text import strip
 from retailmart.sources.files import Location
 from retailmart.sources.tables import Table, no_rows
 
-log = logging.getLogger(__name__)
-
 # Where readers expect the metrics: the default prefix, and the stable name under a prefix.
 DEFAULT_PREFIX = "aggregates"
 METRICS_NAME = "metrics_by_day.jsonl"
@@ -50,37 +46,24 @@ def read_metric_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def parse_metric_lines(lines: DataFrame) -> DataFrame:
-    """Add the four metric fields, ``is_record`` and ``is_malformed`` to rows with a ``line``."""
+    """Replace ``line`` by the four metric fields, ``is_record`` and any ``malformed_line``."""
     record = F.col("record")
     return lines.withColumn("record", once(json_object("line", METRIC_FIELDS))).select(
-        *lines.columns,
+        *(name for name in lines.columns if name != "line"),
         "record.event_date",
         "record.event_type",
         json_integer(record["event_count"]).alias("event_count"),
         json_integer(record["unique_users"]).alias("unique_users"),
         record.isNotNull().alias("is_record"),
-        (record.isNull() & (strip("line") != "")).alias("is_malformed"),
+        F.when(record.isNull() & (strip("line") != ""), F.col("line")).alias("malformed_line"),
     )
 
 
-def metric_records(lines: DataFrame) -> DataFrame:
-    """One typed row for each line that is a JSON object."""
-    return parse_metric_lines(lines).where("is_record").drop("line", "is_record", "is_malformed")
+def metric_records(parsed: DataFrame) -> DataFrame:
+    """One typed row for each parsed line that is a JSON object."""
+    return parsed.where("is_record").drop("is_record", "malformed_line")
 
 
 def read_metrics(spark: SparkSession, location: str) -> DataFrame:
     """The metrics at ``location`` as typed rows."""
-    return metric_records(read_metric_lines(spark, location))
-
-
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor a JSON object, which every reader skips."""
-    return parse_metric_lines(lines).where("is_malformed").select(lines.columns)
-
-
-def report_malformed(lines: DataFrame) -> int:
-    """Log a warning if there are malformed lines, and return their number."""
-    count, example = malformed_lines(lines).agg(F.count("*"), F.min("line")).first()
-    if count:
-        log.warning("Skipping %d malformed metric lines, such as %.120r", count, example)
-    return count
+    return metric_records(parse_metric_lines(read_metric_lines(spark, location)))

@@ -101,6 +101,10 @@ class Table:
         kept = [f for f in self._manifest.folders if _partition_of(f) not in partitions]
         self._write(rows, kept, run)
 
+    def compact(self) -> None:
+        """Rewrite the small files that many appends leave behind."""
+        self.replace(self.read().hint("rebalance"))
+
     def superseded_folders(self) -> list[str]:
         """Writes that the current version does not use, for a retention policy to expire."""
         used = {folder.partition("/")[0] for folder in self._manifest.folders}

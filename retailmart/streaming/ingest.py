@@ -20,6 +20,8 @@ DELIVERY_ORDER = ("landed_at", "timestamp", "user_id", "event_type", "session_id
 class LogIngestStream(StreamJob):
     """Routes (``file_name``, ``line``) to an event table or a quarantine, and tallies each file."""
 
+    source_table = "event_lines"
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         parsed, outcome = parse_for_routing(batch), F.col("outcome")
         tallies = parsed.groupBy("file_name").agg(
@@ -69,11 +71,10 @@ class EventDedupStream(StreamJob):
         events = self._events()
         earliest = least_per_key(complete(batch, "event_id"), "event_id", DELIVERY_ORDER)
         news = superseding(events, earliest, "event_id", DELIVERY_ORDER, least_wins=True)
+        by_day = news.withColumn("landed_on", utc_day("landed_at"))
         in_parallel(
             self.spark,
-            lambda: upsert(
-                events, news.withColumn("landed_on", utc_day("landed_at")), ["event_id"], batch_id
-            ),
+            lambda: upsert(events, by_day, ["event_id"], batch_id, known_unique=True),
             lambda: self._without_id().append(batch.where(F.col("event_id").isNull()), batch_id),
         )
 

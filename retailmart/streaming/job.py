@@ -16,12 +16,19 @@ _BEFORE_FIRST_BATCH = -1
 class StreamJob(ABC):
     """Keeps tables under ``root`` current from a stream, with its checkpoint beside them."""
 
+    # The raw table whose rows the job takes.
+    source_table = "raw_events"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def for_raw_tables(cls, spark: SparkSession, raw_folder: str, root: str) -> Self:
+        """The job with any standing inputs that it needs taken from a folder of raw tables."""
+        return cls(spark, root)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before the merge."""
         return stream

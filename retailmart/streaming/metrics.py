@@ -10,7 +10,7 @@ from retailmart.plans.events.metrics import METRIC_KEYS, daily_metrics
 from retailmart.sources.event_logs import with_event_time
 from retailmart.sources.tables import Table
 from retailmart.streaming.job import StreamJob
-from retailmart.workspace import in_parallel
+from retailmart.workspace import in_parallel, materialize
 
 # A day closes this long after it ends.
 GRACE_SECONDS = DAY
@@ -29,8 +29,9 @@ class DailyMetricsStream(StreamJob):
         return daily_metrics(with_event_time(stream))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("event_month", F.trunc("event_date", "month"))
-        upsert(self._metrics(), changed, METRIC_KEYS, batch_id)
+        # Spark commits its state only if the batch is read, even one that the table already has.
+        changed = materialize(batch).withColumn("event_month", F.trunc("event_date", "month"))
+        upsert(self._metrics(), changed, METRIC_KEYS, batch_id, known_unique=True)
 
     def read(self) -> DataFrame:
         return self._metrics().read().drop("event_month")

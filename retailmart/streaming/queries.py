@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmart.plans.retail.customer_history import CUSTOMER_RULES, numbered
-from retailmart.plans.search.queries import build_index
-from retailmart.sources.raw import read_raw, stream_raw
+from retailmart.sources.raw import stream_raw
 from retailmart.streaming.ingest import EventDedupStream, LogIngestStream
+from retailmart.streaming.job import StreamJob
 from retailmart.streaming.metrics import ClosedDaysStream, DailyMetricsStream
 from retailmart.streaming.retail import CustomerHistoryStream, OrderUpsertStream
 from retailmart.streaming.search import SearchAnswersStream
@@ -15,57 +15,51 @@ from retailmart.workspace import scratch_path
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics, kept from a stream of events."""
-    job = DailyMetricsStream(spark, scratch_path(spark, "daily_metrics"))
-    return job.catch_up(stream_raw(spark, data_dir, "raw_events")).read()
+    return _consume(DailyMetricsStream, spark, data_dir)
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's events that arrived before it closed, and those that arrived after."""
-    job = ClosedDaysStream(spark, scratch_path(spark, "closed_days"))
-    return job.catch_up(stream_raw(spark, data_dir, "raw_events")).read()
+    return _consume(ClosedDaysStream, spark, data_dir)
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines of each log file."""
-    job = LogIngestStream(spark, scratch_path(spark, "log_ingest"))
-    return job.catch_up(stream_raw(spark, data_dir, "event_lines")).read()
+    return _consume(LogIngestStream, spark, data_dir)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, as it was first delivered."""
-    job = EventDedupStream(spark, scratch_path(spark, "event_dedup"))
-    return job.catch_up(stream_raw(spark, data_dir, "raw_events")).read()
+    return _consume(EventDedupStream, spark, data_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, cut at pauses of more than 30 minutes."""
-    job = UserSessionsStream(spark, scratch_path(spark, "user_sessions"))
-    return job.catch_up(stream_raw(spark, data_dir, "raw_events")).read()
+    return _consume(UserSessionsStream, spark, data_dir)
 
 
 def stream_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the page views of the half hour before."""
-    job = PurchaseAttributionStream(spark, scratch_path(spark, "attribution"))
-    return job.catch_up(stream_raw(spark, data_dir, "raw_events")).read()
+    return _consume(PurchaseAttributionStream, spark, data_dir)
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, kept from a stream of order changes."""
-    items = read_raw(spark, data_dir, "raw_order_items")
-    job = OrderUpsertStream(spark, scratch_path(spark, "orders"), items)
-    return job.catch_up(stream_raw(spark, data_dir, "order_loads")).read()
+    return _consume(OrderUpsertStream, spark, data_dir)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history with numbered versions, kept from a stream of extracts."""
-    job = CustomerHistoryStream(spark, scratch_path(spark, "customers"))
-    history = job.catch_up(stream_raw(spark, data_dir, "customer_extracts")).read()
-    return numbered(history).select(
+    return numbered(_consume(CustomerHistoryStream, spark, data_dir)).select(
         "customer_id", "version", *CUSTOMER_RULES.tracked, "valid_from", "valid_to"
     )
 
 
 def stream_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best document for each request in a stream."""
-    job = SearchAnswersStream(spark, scratch_path(spark, "answers"), build_index(spark, data_dir))
-    return job.catch_up(stream_raw(spark, data_dir, "search_requests")).read()
+    return _consume(SearchAnswersStream, spark, data_dir)
+
+
+def _consume(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind.for_raw_tables(spark, data_dir, scratch_path(spark, "stream"))
+    return job.catch_up(stream_raw(spark, data_dir, job.source_table)).read()

@@ -1,5 +1,7 @@
 """The order fact and the customer history, kept current from streams of source rows."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from retailmart.operators.merge import superseding
 from retailmart.plans.retail.customer_history import CustomerHistory, by_end_day, by_extract_day
 from retailmart.plans.retail.models import FACT_COLUMNS, order_totals
 from retailmart.plans.retail.order_fact import CHANGE_ORDER, OrderFact, latest_states
+from retailmart.sources.raw import read_raw
 from retailmart.sources.tables import Table
 from retailmart.streaming.job import StreamJob
 from retailmart.workspace import in_parallel, materialize
@@ -17,16 +20,23 @@ from retailmart.workspace import in_parallel, materialize
 class OrderUpsertStream(StreamJob):
     """Keeps every order at its latest change, however late or out of order changes arrive."""
 
+    source_table = "order_loads"
+
     def __init__(self, spark: SparkSession, root: str, order_items: DataFrame) -> None:
         super().__init__(spark, root)
         self.order_items = order_items
 
+    @classmethod
+    def for_raw_tables(cls, spark: SparkSession, raw_folder: str, root: str) -> Self:
+        return cls(spark, root, read_raw(spark, raw_folder, "raw_order_items"))
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         fact = self._fact()
-        news = materialize(superseding(fact.table, latest_states(batch), "order_id", CHANGE_ORDER))
+        latest = latest_states(batch.drop("loaded_at"))
+        news = materialize(superseding(fact.table, latest, "order_id", CHANGE_ORDER))
         lines = lookup(self.order_items, news, "order_id", "left_semi")
         facts = news.join(order_totals(lines), "order_id")
-        fact.merge(facts.select(*FACT_COLUMNS, *CHANGE_ORDER), batch_id)
+        fact.merge(facts.select(*FACT_COLUMNS, *CHANGE_ORDER), batch_id, known_unique=True)
 
     def read(self) -> DataFrame:
         return self._fact().read().drop("change_id")
@@ -43,6 +53,8 @@ class CustomerHistoryStream(StreamJob):
     from the versions that were open then. Usually that is just the newest extract.
     """
 
+    source_table = "customer_extracts"
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         extracts = Table(self.spark, f"{self.root}/extracts", "extracted_on")
         history = CustomerHistory(self.spark, self.root)

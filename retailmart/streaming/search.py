@@ -1,8 +1,10 @@
 """A log of the best answer to every search request."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retailmart.plans.search.index import SearchIndex
+from retailmart.plans.search.index import SearchIndex, index_raw_documents
 from retailmart.plans.search.retrieval import best_answers
 from retailmart.sources.tables import Table
 from retailmart.streaming.job import StreamJob
@@ -11,10 +13,16 @@ from retailmart.streaming.job import StreamJob
 class SearchAnswersStream(StreamJob):
     """Answers a stream of requests from one release of a stored index."""
 
+    source_table = "search_requests"
+
     def __init__(self, spark: SparkSession, root: str, index: SearchIndex) -> None:
         super().__init__(spark, root)
         self.index = index
 
+    @classmethod
+    def for_raw_tables(cls, spark: SparkSession, raw_folder: str, root: str) -> Self:
+        return cls(spark, root, index_raw_documents(spark, raw_folder, f"{root}/index"))
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self._answers().append(best_answers(self.index, batch), batch_id)
 

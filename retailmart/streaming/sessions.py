@@ -48,7 +48,7 @@ class UserSessionsStream(StreamJob):
             spans = spans.unionByName(reopened)
         sessions = merge_spans(spans, ["user_id"], SESSION_GAP_SECONDS)
         by_day = sessions.withColumn("ended_on", utc_day("ended_at"))
-        upsert(table, by_day, ["user_id", "started_at"], batch_id, obsolete=reopened)
+        upsert(table, by_day, ["user_id", "started_at"], batch_id, reopened, known_unique=True)
 
     def read(self) -> DataFrame:
         return self._sessions().read().drop("ended_on")
@@ -88,7 +88,7 @@ class PurchaseAttributionStream(StreamJob):
         in_parallel(
             self.spark,
             lambda: touches.append(batch, batch_id),
-            lambda: upsert(self._purchases(), _attribute(known), keys, batch_id),
+            lambda: upsert(self._purchases(), _attribute(known), keys, batch_id, known_unique=True),
         )
 
     def read(self) -> DataFrame:
@@ -102,15 +102,15 @@ class PurchaseAttributionStream(StreamJob):
 
 
 def _within_reach(sessions: Table, spans: DataFrame) -> DataFrame:
-    """The stored sessions that lie within the gap of their user's new activity."""
-    reach = spans.groupBy("user_id").agg(
+    """The stored sessions that lie within the gap of a day's new activity of their user."""
+    reach = spans.groupBy("user_id", utc_day("started_at").alias("day")).agg(
         seconds_after(F.min("started_at"), -SESSION_GAP_SECONDS).alias("reach_from"),
         seconds_after(F.max("ended_at"), SESSION_GAP_SECONDS).alias("reach_to"),
     )
     first_day = spans.agg(utc_day(F.min("started_at"))).first()[0] or date.max
-    recent = sessions.read({day for day in sessions.partitions() if first_day - day <= timedelta(1)})
+    days = {day for day in sessions.partitions() if first_day - day <= timedelta(1)}
     near = (F.col("ended_at") >= F.col("reach_from")) & (F.col("started_at") <= F.col("reach_to"))
-    return lookup(recent, reach, "user_id", "left_semi", near)
+    return lookup(sessions.read(days), reach, "user_id", "left_semi", near)
 
 
 def _attribute(touches: DataFrame) -> DataFrame:
