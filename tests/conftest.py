@@ -1,22 +1,51 @@
-"""One Spark session for all tests."""
+"""One Spark session for all tests, and the folders of raw tables that they share."""
 
 import pytest
 
 from retailmart.session import build_session
+from tests.odd_rows import odd_tables
+from tests.support import data_dir, write_raw
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     """A local session in a time zone far from UTC, on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            # The tests run too briefly for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_folder():
+    """The smallest sample of the shop's tables."""
+    return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory):
+    """Small tables made of nulls, repeats, ties and dirty text."""
+    return write_raw(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory):
+    """Tables without rows."""
+    return write_raw(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def folder(request):
+    """Each folder of raw tables in turn."""
+    return request.getfixturevalue(f"{request.param}_folder")

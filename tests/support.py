@@ -1,18 +1,23 @@
 """Helpers for building small inputs and for comparing results with DuckDB."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from retailmart.sources.files import Location
 from retailmart.sources.raw import SCHEMAS
 
 
@@ -76,8 +81,13 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """The result has exactly these rows in any order; floats agree to nine digits."""
-    actual, expected = rows_of(result), in_order(expected)
+    """The result has exactly these rows in any order."""
+    assert_equal_rows(rows_of(result), expected)
+
+
+def assert_equal_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """Both hold the same rows in any order; floats agree to nine digits."""
+    actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), (got, wanted)
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
@@ -89,6 +99,40 @@ def assert_same(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     assert_rows(result, expected.fetchall())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been collected, the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_before_commit(table: str = "") -> Iterator[None]:
+    """Make the block fail when it has written a table's files but not yet published them."""
+    create_text = Location.create_text
+
+    def stop(location: Location, text: str) -> None:
+        if f"{table}/versions/" in location.url:
+            raise RuntimeError("stopped by the test")
+        create_text(location, text)
+
+    with patch.object(Location, "create_text", stop), pytest.raises(Exception, match="stopped by"):
+        yield
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC).replace(tzinfo=None)
