@@ -2,11 +2,12 @@
 
 Take the rarest term that a query and a document share. Their score is at most that term's product
 plus what the commoner terms can add, which the two vectors' remaining lengths limit
-(Cauchy-Schwarz), as do those terms' peak weights. Only documents whose bound reaches the k-th best
-score known so far are scored. The bound is tried on blocks of like postings first.
+(Cauchy-Schwarz), as do those terms' peak weights. Only documents whose bound reaches a score that
+k others attain are scored. The bound is tried on blocks of like postings first.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,14 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_POSTINGS_PER_BLOCK = 16
-_NO_MATCHES = np.empty(0, np.int64), np.empty(0)
+_QUERIES_AT_A_TIME = 64
+_POSTINGS_PER_BLOCK = 48
+
+# Following up a candidate takes about as long as adding up this many postings.
+_CANDIDATE_COST = 50
+
+# Parallel arrays of query numbers, document numbers and scores, ordered by query and document.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def score_shard(queries: pa.Table, documents: pa.Table, k: int, decimals: int) -> pa.Table:
@@ -25,117 +32,149 @@ def score_shard(queries: pa.Table, documents: pa.Table, k: int, decimals: int) -
     Both tables hold vectors as ``entries`` of ``term`` and ``weight``. Scores rank at the given
     number of decimals, and ties go to the least ``doc``.
     """
-    documents, found = documents.sort_by("doc"), [_NO_MATCHES]
-    if len(documents) and len(queries):
-        shard = _Shard(*_flatten(documents))
-        offsets, terms, weights = _flatten(queries)
-        places = shard.places(terms)
-        found = [
-            shard.best(places[start:end], weights[start:end], bar, k, decimals)
-            for start, end, bar in zip(offsets, offsets[1:], queries["bar"].to_numpy())
-        ]
-    docs, scores = zip(*found)
-    askers = np.repeat(np.arange(len(docs)), [len(best) for best in docs])
-    return pa.table(
-        {
-            "query": queries["query"].take(askers),
-            "doc": documents["doc"].take(np.concatenate(docs)),
-            "score": np.concatenate(scores),
-        }
-    )
+    documents = documents.sort_by("doc")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(documents):
+        shard = _Shard(documents)
+        for start in range(0, len(queries), _QUERIES_AT_A_TIME):
+            batch = queries.slice(start, _QUERIES_AT_A_TIME)
+            for askers, docs, scores in shard.matches(batch, k, margin=2 * 10.0**-decimals):
+                best, _ = _top(askers, scores.round(decimals), k)
+                found.append((start + askers[best], docs[best], scores[best]))
+    askers, docs, scores = map(np.concatenate, zip(*found))
+    columns = [queries["query"].take(askers), documents["doc"].take(docs), scores]
+    return pa.table(columns, names=["query", "doc", "score"])
+
+
+class _Vectors:
+    """The entries of numbered sparse vectors, each vector's in order of their terms' places."""
+
+    def __init__(self, count: int, owners: np.ndarray, places: np.ndarray, weights: np.ndarray):
+        order = np.argsort(owners << 32 | places)
+        self.count = count
+        self.owners, self.places, self.weights = owners[order], places[order], weights[order]
+        self.offsets = np.searchsorted(self.owners, np.arange(count + 1))
+
+    def sums_before(self, values: np.ndarray) -> np.ndarray:
+        """For each entry, the sum over its vector's earlier entries, plus room for rounding."""
+        running = np.append(0, values.cumsum())
+        return running[:-1] - running[self.offsets[self.owners]] + 1e-12 * running[-1]
 
 
 class _Shard:
-    """Documents numbered from 0, over terms that are numbered by place, the commonest first."""
+    """Documents and their postings. Terms are numbered by place, the commonest first."""
 
-    def __init__(self, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+    def __init__(self, documents: pa.Table) -> None:
+        owners, terms, weights = _entries(documents)
         self._terms, codes, holders = np.unique(terms, return_inverse=True, return_counts=True)
-        self._term_places = np.argsort(np.argsort(-holders, kind="stable"))
-        docs = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        by_doc = np.argsort(docs * len(holders) + self._term_places[codes])
-        codes, weights = codes[by_doc], weights[by_doc]
-        self._offsets, self._places, self._weights = offsets, self._term_places[codes], weights
-        squares = _sums_before(weights**2)
-        rests = np.sqrt(squares - squares[offsets[docs]])
-
-        # A block is a cell of a grid over weight and remaining length, heaviest first.
-        bands = np.ceil(np.sqrt(holders[codes] / _POSTINGS_PER_BLOCK))
-        cells = np.floor(abs(1 - weights) * bands) * (bands + 1) + np.floor(rests * bands)
-        blocks = self._places * (cells.max() + 1) + cells
+        self._places = np.argsort(np.argsort(-holders, kind="stable"))
+        self._docs = docs = _Vectors(len(documents), owners, self._places[codes], weights)
+        rests = np.sqrt(docs.sums_before(docs.weights**2))
+
+        # A block is a cell of its term's grid over weight and remaining length, heaviest first.
+        bands = np.ceil(np.sqrt(np.bincount(docs.places) / _POSTINGS_PER_BLOCK))[docs.places]
+        cells = np.floor(abs(1 - docs.weights) * bands) * (bands + 1) + np.floor(rests * bands)
+        blocks = docs.places * (cells.max() + 1) + cells
         order = np.argsort(blocks)
         starts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
-        self._holders = docs[order]
-        self._postings = weights[order], rests[order]
+        self._holders = docs.owners[order]
+        self._postings = docs.weights[order], rests[order]
         self._blocks = [np.maximum.reduceat(values, starts) for values in self._postings]
-        self._block_offsets = np.append(starts, len(order))
-        self._term_offsets = np.append(0, np.bincount(self._places[order[starts]]).cumsum())
-        self._peaks = np.maximum.reduceat(self._blocks[0], self._term_offsets[:-1])
-        self._asked = np.zeros(len(holders))
-
-    def places(self, terms: np.ndarray) -> np.ndarray:
-        """Each term's place, or -1 if no document holds it."""
-        nearest = np.searchsorted(self._terms[:-1], terms)
-        return np.where(self._terms[nearest] == terms, self._term_places[nearest], -1)
-
-    def best(
-        self, places: np.ndarray, weights: np.ndarray, bar: float, k: int, decimals: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """One query's best documents and their scores."""
-        held = places.argsort()[np.count_nonzero(places < 0) :]
-        if not len(held):
-            return _NO_MATCHES
-        places, weights = places[held], weights[held]
-        gains = np.maximum(weights, 0)
-
-        # The heaviest postings of the most promising term show what score is attainable.
-        leading = places[(gains * self._peaks[places]).argmax()]
-        start, end = self._block_offsets[self._term_offsets[leading : leading + 2]]
-        attained = np.sort(self._scores(self._holders[start:end][: 4 * k], places, weights))
-        bar = max(bar, attained[-k] if len(attained) >= k else 0) - 2 * 10.0**-decimals
-
-        docs = self._candidates(places, gains, bar)
-        scores = self._scores(docs, places, weights)
-        reaching = np.flatnonzero(scores >= bar)
-        best = reaching[np.argsort(-scores[reaching].round(decimals), kind="stable")[:k]]
-        return docs[best], scores[best]
-
-    def _candidates(self, places: np.ndarray, gains: np.ndarray, bar: float) -> np.ndarray:
-        """Every document whose bound reaches the bar, narrowing terms to blocks to postings."""
-        rest, reach = np.sqrt(_sums_before(gains**2)), _sums_before(gains * self._peaks[places])
-        entries = np.flatnonzero((gains > 0) & (np.hypot(gains, rest) >= bar))
-        found = places[entries]
-        levels = (self._term_offsets, self._blocks), (self._block_offsets, self._postings)
-        for offsets, (weights, rests) in levels:
-            parents, found = _members(offsets, found)
+        self._block_postings = np.append(starts, len(order))
+        self._term_blocks = np.append(0, np.bincount(docs.places[order[starts]]).cumsum())
+        self._term_postings = self._block_postings[self._term_blocks]
+        self._peaks = np.maximum.reduceat(self._blocks[0], self._term_blocks[:-1])
+
+    def matches(self, batch: pa.Table, k: int, margin: float) -> Iterator[Matches]:
+        """At least all documents that come within ``margin`` of their query's bar and k-th best."""
+        queries = self._known_terms(batch)
+        owners, places, gains = queries.owners, queries.places, np.maximum(queries.weights, 0)
+        bars = np.maximum(batch["bar"].to_numpy(), self._attained(queries, k)) - margin
+        rest = np.sqrt(queries.sums_before(gains**2))
+        reach, bar = queries.sums_before(gains * self._peaks[places]), bars[owners]
+
+        def narrow(entries, groups, offsets, weights, rests):
+            parents, found = _ranges(offsets[groups], offsets[groups + 1])
             entries = entries[parents]
             commoner = np.minimum(rest[entries] * rests[found], reach[entries])
-            promising = gains[entries] * weights[found] + commoner >= bar
-            entries, found = entries[promising], found[promising]
-        docs = np.sort(self._holders[found])
-        return docs[np.diff(docs, prepend=-1) > 0]
-
-    def _scores(self, docs: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        self._asked[places] = weights
-        parents, held = _members(self._offsets, docs)
-        products = self._asked[self._places[held]] * self._weights[held]
-        self._asked[places] = 0
-        return np.bincount(parents, products).astype(float)
+            promising = np.flatnonzero(gains[entries] * weights[found] + commoner >= bar[entries])
+            return entries[promising], found[promising]
 
-
-def _flatten(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The offsets at which the vectors begin and end, and all their terms and weights."""
+        entries = np.flatnonzero((gains > 0) & (np.hypot(gains, rest) >= bar))
+        entries, blocks = narrow(entries, places[entries], self._term_blocks, *self._blocks)
+        # For a query of common terms alone the bound proves little, and adding up is quicker.
+        left = np.bincount(owners[entries], _sizes(self._block_postings, blocks), queries.count)
+        held = np.bincount(owners, _sizes(self._term_postings, places), queries.count)
+        is_broad = left * _CANDIDATE_COST > held + self._docs.count
+        for asker in np.flatnonzero(is_broad):
+            yield self._add_up(queries, asker, k, bars[asker], margin)
+
+        kept = ~is_broad[owners[entries]]
+        entries, blocks = entries[kept], blocks[kept]
+        entries, postings = narrow(entries, blocks, self._block_postings, *self._postings)
+        pairs = np.unique(owners[entries] * self._docs.count + self._holders[postings])
+        askers, docs = np.divmod(pairs, self._docs.count)
+        scores = self._scores(queries, askers, docs)
+        reaching = scores >= bars[askers]
+        yield askers[reaching], docs[reaching], scores[reaching]
+
+    def _known_terms(self, batch: pa.Table) -> _Vectors:
+        owners, terms, weights = _entries(batch)
+        codes = np.searchsorted(self._terms[:-1], terms)
+        known = self._terms[codes] == terms
+        return _Vectors(len(batch), owners[known], self._places[codes[known]], weights[known])
+
+    def _attained(self, queries: _Vectors, k: int) -> np.ndarray:
+        """Each query's k-th best score among the heaviest postings of its most promising term."""
+        leading, _ = _top(queries.owners, queries.weights * self._peaks[queries.places], 1)
+        starts, ends = (self._term_postings[queries.places[leading] + end] for end in (0, 1))
+        parents, postings = _ranges(starts, np.minimum(ends, starts + 4 * k))
+        askers = queries.owners[leading][parents]
+        scores = self._scores(queries, askers, self._holders[postings])
+        _, kth = _top(askers, scores, k)
+        return np.bincount(askers[kth], scores[kth], queries.count)
+
+    def _scores(self, queries: _Vectors, askers: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The true score of each pair, through a table of the few terms that the queries have."""
+        columns = np.zeros(len(self._terms), np.int32)
+        columns[queries.places] = np.arange(len(queries.places)) + 1
+        asked = np.zeros((queries.count, len(queries.places) + 1))
+        asked[queries.owners, columns[queries.places]] = queries.weights
+        pairs, held = _ranges(self._docs.offsets[docs], self._docs.offsets[docs + 1])
+        products = asked[askers[pairs], columns[self._docs.places[held]]] * self._docs.weights[held]
+        return np.bincount(pairs, products)
+
+    def _add_up(self, queries: _Vectors, asker: int, k: int, bar: float, margin: float) -> Matches:
+        totals = np.zeros(self._docs.count)
+        for entry in range(*queries.offsets[asker : asker + 2]):
+            held = slice(*self._term_postings[queries.places[entry] :][:2])
+            np.add.at(totals, self._holders[held], queries.weights[entry] * self._postings[0][held])
+        docs = np.flatnonzero(totals > max(bar, 0))
+        if len(docs) > k:
+            docs = docs[totals[docs] >= np.partition(totals[docs], -k)[-k] - margin]
+        return np.full(len(docs), asker), docs, totals[docs]
+
+
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, term and weight of every entry."""
     entries = vectors["entries"].combine_chunks()
     terms, weights = (field.to_numpy() for field in entries.flatten().flatten())
-    return np.append(0, np.cumsum(entries.value_lengths())), terms, weights
+    return np.arange(len(entries)).repeat(entries.value_lengths()), terms, weights
+
+
+def _sizes(offsets: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return offsets[groups + 1] - offsets[groups]
 
 
-def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every member of the groups: which of ``groups`` it is in, and its own position."""
-    ends = offsets[groups + 1]
-    sizes = ends - offsets[groups]
-    parents = np.arange(len(groups)).repeat(sizes)
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in the ranges: the number of its range, and the position itself."""
+    sizes = ends - starts
+    parents = np.arange(len(sizes)).repeat(sizes)
     return parents, np.arange(len(parents)) + (ends - sizes.cumsum())[parents]
 
 
-def _sums_before(values: np.ndarray) -> np.ndarray:
-    return np.concatenate(([0.0], values[:-1].cumsum()))
+def _top(groups: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sorted group has its k greatest values, and its k-th. Ties go to the earlier."""
+    order = np.lexsort((-values, groups))
+    ranks = np.arange(1, len(groups) + 1) - np.searchsorted(groups, groups)
+    return order[ranks <= k], order[ranks == k]

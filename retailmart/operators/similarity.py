@@ -18,7 +18,7 @@ and L2AP (Anastasiu and Karypis, 2014). Both ways return the same rows.
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ def top_matches(
     ``shards`` forces the sharded search. Returns ``query``, ``doc``, ``score`` and ``rank``, with
     ties going to the least ``doc``.
     """
-    asked = queries.groupBy("term").agg(F.count("*").alias("askers"))
+    asked = materialize(queries.groupBy("term").agg(F.count("*").alias("askers")))
     shards = shards or _shards_needed(asked, postings)
     if shards:
         relevant = lookup(postings, asked, "term", "left_semi")
@@ -137,26 +137,27 @@ def _routes(queries: DataFrame, documents: DataFrame, k: int, min_score: float)
 
 
 def _score_in_tiles(asking: DataFrame, documents: DataFrame, k: int, shards: int) -> DataFrame:
-    """Copy each shard into tiles that share its queries: enough for its load and for the cluster."""
+    """Copy each shard into tiles that share its queries, enough for its load and for the cores."""
     cores = asking.sparkSession.sparkContext.defaultParallelism
+    for_cores = min(cores, 2 * cores // shards)
     for_load = F.ceil(F.sum(F.size("entries")) / ENTRIES_PER_TASK)
-    tiles = asking.groupBy("shard").agg(F.greatest(for_load, F.lit(ceil(cores / shards))))
-    dealt = lookup(asking, tiles.toDF("shard", "tiles"), "shard").withColumn(
-        "tile", F.pmod(F.xxhash64("query"), F.col("tiles"))
-    )
-    copied = lookup(documents, tiles.toDF("shard", "copies"), "shard").withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    )
-    # With partitions to spare, two tiles rarely hash to the same task.
-    left, right = (
-        side.drop("tiles", "copies")
-        .repartition(8 * max(cores, shards), "shard", "tile")
-        .groupBy("shard", "tile")
-        for side in (dealt, copied)
-    )
+    needed = F.greatest(for_load, F.lit(for_cores)).cast("int")
+    tiles = materialize(asking.groupBy("shard").agg(needed.alias("tiles")))
+
+    def in_tiles(vectors: DataFrame, copy: Column) -> GroupedData:
+        return (
+            lookup(vectors, tiles, "shard")
+            .withColumn("tile", copy)
+            .withColumn("tile", F.col("tile") * shards + F.col("shard"))
+            .drop("shard", "tiles")
+            .repartitionById(2 * cores + shards, "tile")
+            .groupBy("tile")
+        )
 
     def score_tile(tile_queries: pa.Table, tile_documents: pa.Table) -> pa.Table:
         return score_shard(tile_queries, tile_documents, k, SCORE_DECIMALS)
 
+    dealt = in_tiles(asking, F.pmod(F.hash("query"), F.col("tiles")))
+    copied = in_tiles(documents, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     scores = StructType([asking.schema["query"], documents.schema["doc"]]).add("score", "double")
-    return left.cogroup(right).applyInArrow(score_tile, scores.toNullable())
+    return dealt.cogroup(copied).applyInArrow(score_tile, scores.toNullable())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retailmart.functions.times import instant, strict_date, utc
 from retailmart.plans.events import (
     audience,
+    audits,
     engagement,
     landing,
     metrics,
@@ -103,6 +104,21 @@ def error_rate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.error_incidents(_events(spark, data_dir))
 
 
+def unique_users_estimate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's estimated unique users are from the exact ones."""
+    return audits.estimate_errors(_events(spark, data_dir))
+
+
+def event_redeliveries_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's arrivals repeat or contradict an earlier delivery."""
+    return audits.redeliveries(read_raw(spark, data_dir, "raw_events"))
+
+
+def event_log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that occur in the logs, including those that no job reads."""
+    return audits.field_census(read_raw(spark, data_dir, "event_lines"))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logged session."""
     return sessions.summarize_sessions(_events(spark, data_dir))

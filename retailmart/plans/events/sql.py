@@ -25,6 +25,9 @@ PARSED_LINES = f"""parsed AS (
     FROM (SELECT *, {json_object("line")} AS record FROM event_lines)
 )"""
 
+DELIVERY_ORDER = """landed_at, "timestamp" NULLS FIRST, user_id NULLS FIRST, event_type NULLS FIRST,
+    session_id NULLS FIRST"""
+
 DAILY_METRICS_EXACT = f"""
 WITH {TIMED_EVENTS}
 SELECT event_date, event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
@@ -155,6 +158,32 @@ FROM (SELECT *, slot - row_number() OVER (ORDER BY slot) AS run FROM bad)
 GROUP BY run HAVING count(*) >= 3
 """
 
+EVENT_REDELIVERIES_DAILY = f"""
+WITH {TIMED_EVENTS},
+deliveries AS (
+    SELECT landed_at::date AS landed_on,
+        CASE WHEN event_id IS NULL THEN 'without_id'
+            WHEN row_number() OVER same_id = 1 THEN 'new'
+            WHEN said IS NOT DISTINCT FROM first_value(said) OVER same_id THEN 'repeated'
+            ELSE 'conflicting' END AS kind
+    FROM (SELECT *, ["timestamp", user_id, event_type, session_id] AS said FROM timed)
+    WINDOW same_id AS (PARTITION BY event_id ORDER BY {DELIVERY_ORDER})
+)
+SELECT landed_on, count(*) FILTER (kind = 'new') AS new,
+    count(*) FILTER (kind = 'repeated') AS repeated,
+    count(*) FILTER (kind = 'conflicting') AS conflicting,
+    count(*) FILTER (kind = 'without_id') AS without_id
+FROM deliveries GROUP BY 1
+"""
+
+EVENT_LOG_FIELD_CENSUS = f"""
+WITH {PARSED_LINES}
+SELECT field, field IN ('event_id', 'user_id', 'event_type', 'timestamp', 'session_id') AS declared,
+    count(DISTINCT line_id) AS lines, {in_utc("min(landed_at)")} AS first_at,
+    {in_utc("max(landed_at)")} AS last_at
+FROM (SELECT line_id, landed_at, unnest(json_keys(record)) AS field FROM parsed) GROUP BY 1
+"""
+
 SESSION_SUMMARY = f"""
 WITH {TIMED_EVENTS},
 visits AS (

@@ -78,28 +78,16 @@ def open_marts(spark: SparkSession, output_folder: str) -> tuple[DataFrame, Data
 
 def measure_models(built: dict[str, DataFrame]) -> DataFrame:
     """Each model's rows, distinct and null keys, and total amount. The first column is the key."""
-    key, rows = F.col("key"), F.col("rows")
-    return (
-        union_all(_keyed_rows(name, model) for name, model in built.items())
-        .groupBy("model", "key")
-        .agg(F.sum(rows).alias("rows"), total("amount").alias("amount"))
-        .groupBy("model")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.count(key).alias("distinct_keys"),
-            F.sum(F.when(key.isNull(), rows)).alias("null_keys"),
-            total("amount").alias("total_amount"),
-        )
-    )
-
-
-def _keyed_rows(name: str, model: DataFrame) -> DataFrame:
-    """A model's keys and amounts, plus a weightless row so that an empty model appears too."""
-    amount = F.col("order_amount") if "order_amount" in model.columns else F.lit(None).cast(MONEY)
-    weightless = model.sparkSession.range(1, numPartitions=1).toDF("rows")
-    return (
-        model.select(model.columns[0], amount, F.lit(1))
-        .toDF("key", "amount", "rows")
-        .unionByName(weightless, allowMissingColumns=True)
-        .withColumn("model", F.lit(name))
+    return union_all(_measure(name, model) for name, model in built.items())
+
+
+def _measure(name: str, model: DataFrame) -> DataFrame:
+    key = F.col(model.columns[0])
+    amount = total("order_amount") if "order_amount" in model.columns else F.lit(None).cast(MONEY)
+    return model.agg(
+        F.lit(name).alias("model"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(key).alias("distinct_keys"),
+        F.count_if(key.isNull()).alias("null_keys"),
+        amount.alias("total_amount"),
     )

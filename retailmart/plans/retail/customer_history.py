@@ -24,8 +24,8 @@ class CustomerHistory:
 
     def __init__(self, spark: SparkSession, root: str, rules: HistoryRules = CUSTOMER_RULES):
         self.rules = rules
-        self.versions = Table(spark, f"{root}/history", "ends_on")
-        self.quarantine = Table(spark, f"{root}/quarantine", "extracted_on")
+        self.versions = Table(spark, f"{root}/history", "ends_on", rebalance=False)
+        self.quarantine = Table(spark, f"{root}/quarantine", "extracted_on", rebalance=False)
 
     def read(self) -> DataFrame:
         """Every version."""

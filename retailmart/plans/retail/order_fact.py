@@ -24,6 +24,9 @@ EARLIEST_MARK = date(1900, 1, 1)
 # Of an order's changes, the greatest in these columns is its latest.
 CHANGE_ORDER = ("updated_at", "change_id")
 
+# Ids are scattered if their range has room for this many times as many.
+_SCATTERED = 50
+
 
 class OrderFact:
     """The fact table at ``root``, divided by month so that merges leave old months alone."""
@@ -115,17 +118,19 @@ def _latest_facts_since(changes: DataFrame, order_items: DataFrame, mark: date)
     """The facts whose latest state is dated from the mark on.
 
     The date cannot filter the changes themselves, since a later change may correct it. But such an
-    order has some change with such a date, so only those orders' changes and lines are shuffled.
-    Where ids grow with time, their range also lets both scans skip most of the files.
+    order has some change with such a date. Where ids grow with time, the range of those orders' ids
+    lets both scans skip most of the files. Where they are scattered, a semi-join picks them out.
     """
     is_recent = F.col("order_date") >= mark
     maybe_recent = with_order_date(changes.where(F.col("order_date") >= mark.isoformat()))
-    ids = materialize(maybe_recent.where(is_recent).select("order_id").distinct())
-    in_range = F.col("order_id").between(*ids.agg(F.min("order_id"), F.max("order_id")).first())
-    changes, order_items = (
-        lookup(rows.where(in_range), ids, "order_id", "left_semi") for rows in (changes, order_items)
-    )
-    return latest_facts(changes, order_items).where(is_recent)
+    ids = complete(maybe_recent.where(is_recent), "order_id").select("order_id")
+    lowest, highest, count = ids.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
+    in_range = F.col("order_id").between(lowest, highest)
+    sources = [changes.where(in_range), order_items.where(in_range)]
+    if count and highest - lowest > _SCATTERED * count:
+        wanted = materialize(ids.distinct())
+        sources = [lookup(rows, wanted, "order_id", "left_semi") for rows in sources]
+    return latest_facts(*sources).where(is_recent)
 
 
 def _with_month(facts: DataFrame) -> DataFrame:

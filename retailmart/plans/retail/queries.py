@@ -15,6 +15,7 @@ from retailmart.plans.retail import (
     customer_history,
     customers,
     models,
+    order_changes,
     products,
     quality,
     recommendations,
@@ -234,7 +235,17 @@ def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast orders move between statuses."""
-    return sales.status_durations(read_raw(spark, data_dir, "order_loads"))
+    return order_changes.status_durations(read_raw(spark, data_dir, "order_loads"))
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders stood in each status, day by day."""
+    return order_changes.daily_backlog(read_raw(spark, data_dir, "order_loads"))
+
+
+def order_lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of order changes that merges catch for each number of days they look back."""
+    return order_changes.lookback_coverage(read_raw(spark, data_dir, "order_loads"))
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,17 @@
 """The sales dashboard's reports."""
 
-from fractions import Fraction
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.money import MONEY, line_amount, total_or_zero
-from retailmart.functions.times import seconds_between, utc_day
 from retailmart.operators.joins import complete, lookup
-from retailmart.operators.ranking import exact_quantiles, top_per_group
-from retailmart.operators.sequences import HOT_KEY_ROWS, hot_keys, with_previous
-from retailmart.plans.retail.order_fact import CHANGE_ORDER
-from retailmart.workspace import materialize
+from retailmart.operators.ranking import top_per_group
 
 # The cube's dimensions, with what each adds to ``rollup_level`` when it is left out.
 CUBE_DIMENSIONS = {"month": 4, "state": 2, "category": 1}
+_CUBE_LEVELS = range(2 ** len(CUBE_DIMENSIONS))
 
 # A quantile's position is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -46,7 +43,9 @@ def dashboard_cube(
     """Orders, units and revenue by month, state and category, with every subtotal.
 
     Each customer and product counts with one value, its least, so repeated dimension rows multiply
-    nothing. Orders and lines are both reduced to their dimensions before they meet.
+    nothing. Orders and lines are both reduced to their dimensions before they meet. In each cell one
+    row stands for its order, which makes distinct orders additive: the subtotals come from the
+    finest cells, where ``cube`` would copy every line eight times.
     """
     states = customers.groupBy("customer_id").agg(F.min("state").alias("state"))
     categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
@@ -60,26 +59,44 @@ def dashboard_cube(
         .groupBy("order_id", "category")
         .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
     )
-    # Unlike ``cube``, a generator keeps the rows partitioned by order. Each order is therefore
-    # reduced to one row per cell where it lies, and counting distinct orders needs no shuffle.
+    finest = (
+        _with_counting_levels(placed, ["month", "state"], "placed_counts")
+        .join(_with_counting_levels(sold, ["category"], "sold_counts"), "order_id")
+        .withColumn("counts", F.col("placed_counts").bitwiseAND(F.col("sold_counts")))
+        .groupBy(*CUBE_DIMENSIONS, "counts")
+        .agg(
+            F.count("*").alias("orders"),
+            *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("units", "revenue")),
+        )
+    )
     level = F.col("rollup_level")
-    cell = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_DIMENSIONS.items()}
+    cell = [
+        F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in CUBE_DIMENSIONS.items()
+    ]
     return (
-        placed.join(sold, "order_id")
-        .repartition("order_id")
-        .withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(cell))))))
-        .withColumns(cell)
-        .groupBy("order_id", level, *cell)
-        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("units", "revenue")))
+        finest.withColumn("rollup_level", F.explode(F.lit(list(_CUBE_LEVELS))))
         .groupBy(level, *cell)
         .agg(
-            F.count("*").alias("orders"),
+            F.sum(F.col("orders") * F.bit_get("counts", level)).alias("orders"),
             F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
             total_or_zero("revenue").alias("revenue"),
         )
     )
 
 
+def _with_counting_levels(rows: DataFrame, dimensions: list[str], name: str) -> DataFrame:
+    """Add a bit for each rollup level at which the row is the first of its order in its cell."""
+    levels_keeping = Counter()
+    for level in _CUBE_LEVELS:
+        levels_keeping[tuple(d for d in dimensions if not level & CUBE_DIMENSIONS[d])] += 1 << level
+    bits = F.lit(levels_keeping.pop(tuple(dimensions)))
+    for kept, levels in levels_keeping.items():
+        place = F.row_number().over(Window.partitionBy("order_id", *kept).orderBy(*dimensions))
+        bits += F.when(place == 1, levels).otherwise(0)
+    return rows.repartition("order_id").withColumn(name, bits)
+
+
 def top_products(
     orders: DataFrame, order_items: DataFrame, products: DataFrame, per_category: int = 10
 ) -> DataFrame:
@@ -113,33 +130,3 @@ def amount_quantiles(facts: DataFrame) -> DataFrame:
             *(amounts[place].alias(name) for place, name in enumerate(quantiles)),
         )
     )
-
-
-def status_durations(order_loads: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """How often orders move from one status to another, and how long they stayed in the first."""
-    columns = ["order_id", "status", *CHANGE_ORDER]
-    changes = complete(order_loads, *columns).select(columns)
-    hot = hot_keys(changes, "order_id", hot_rows)
-    slices = [utc_day("updated_at"), F.struct("updated_at", F.shiftright("change_id", 16))]
-
-    entered = (
-        with_previous(changes, "order_id", CHANGE_ORDER, hot, slices)
-        .where(~F.col("previous.status").eqNullSafe(F.col("status")))
-        .drop("previous")
-    )
-    histogram = materialize(
-        complete(with_previous(entered, "order_id", CHANGE_ORDER, hot, slices), "previous")
-        .groupBy(
-            F.col("previous.status").alias("from_status"),
-            F.col("status").alias("to_status"),
-            seconds_between("previous.updated_at", "updated_at").alias("seconds"),
-        )
-        .count()
-    )
-    move = ["from_status", "to_status"]
-    time_spent = F.sum(F.col("seconds").cast("double") * F.col("count"))
-    totals = histogram.groupBy(move).agg(
-        F.sum("count").alias("moves"), (time_spent / F.sum("count")).alias("mean_seconds")
-    )
-    quantiles = {"median_seconds": Fraction(1, 2), "max_seconds": Fraction(1)}
-    return totals.join(exact_quantiles(histogram, move, "seconds", quantiles), move)

@@ -341,6 +341,43 @@ SELECT from_status, to_status, count(*) AS moves, avg(lasted) AS mean_seconds,
 FROM steps WHERE to_status IS NOT NULL GROUP BY 1, 2
 """
 
+ORDER_BACKLOG_DAILY = f"""
+WITH changes AS (
+    SELECT *, {in_utc("updated_at")}::date AS changed_on FROM order_loads
+    WHERE order_id IS NOT NULL AND status IS NOT NULL AND updated_at IS NOT NULL
+),
+standing AS (
+    SELECT "day", order_id, status
+    FROM (SELECT changed_on AS "day" FROM changes UNION SELECT changed_on - 1 FROM changes)
+    JOIN changes ON changed_on <= "day"
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY "day", order_id ORDER BY updated_at DESC, change_id DESC
+    )
+)
+SELECT "day", status, count(*) - count(yesterday) AS entered, count(*) - count(today) AS departed,
+    count(today) AS orders
+FROM (SELECT *, true AS today FROM standing)
+FULL JOIN (SELECT * REPLACE ("day" + 1 AS "day"), true AS yesterday FROM standing)
+    USING ("day", order_id, status)
+WHERE "day" IN (SELECT changed_on FROM changes) GROUP BY 1, 2 HAVING entered + departed > 0
+"""
+
+ORDER_LOOKBACK_COVERAGE = f"""
+WITH dated AS (
+    SELECT loaded_at, {leading_date("order_date")} AS ordered_on FROM order_loads
+    WHERE order_id IS NOT NULL
+),
+lags AS (
+    SELECT (SELECT max(ordered_on) FROM dated e WHERE e.loaded_at < d.loaded_at) - ordered_on AS lag
+    FROM dated d
+),
+needs AS (
+    SELECT greatest(lag, 0)::int AS lookback_days, count(*) AS changes
+    FROM lags WHERE lag IS NOT NULL GROUP BY 1
+)
+SELECT *, sum(changes) OVER (ORDER BY lookback_days) / sum(changes) OVER () AS covered FROM needs
+"""
+
 CUSTOMER_VALUE_SCORES = f"""
 WITH {_FACTS},
 buyers AS (

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant, utc
-from retailmart.plans.search import browsing, retrieval, semantic, topics
+from retailmart.plans.search import browsing, retrieval, semantic, spelling, topics
 from retailmart.plans.search.index import SearchIndex, index_raw_documents, term_counts, vocabulary
 from retailmart.sources.documents import corpus_of, doc_id
 from retailmart.sources.raw import read_raw
-from retailmart.workspace import scratch_path
+from retailmart.workspace import materialize, scratch_path
 
 # Documents saved from this time on reach the index by a refresh.
 FIRST_BUILD_AT = utc("2025-04-01")
@@ -62,6 +62,13 @@ def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.unanswered(read_raw(spark, data_dir, "search_requests"), known, stop_words)
 
 
+def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known term that each unknown word in the requests probably stands for."""
+    known = materialize(search_vocabulary(spark, data_dir))
+    requests = read_raw(spark, data_dir, "search_requests")
+    return spelling.suggest_spellings(requests, known, read_raw(spark, data_dir, "stop_words"))
+
+
 def doc_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's five most telling terms."""
     return browsing.keywords(_index(spark, data_dir))

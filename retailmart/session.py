@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs with many runs or passes repeat their plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -17,6 +17,9 @@ EVENT_FIELDS = {
     "session_id": "string",
 }
 
+# Of the rows with one event id, the least in these columns is the first delivery.
+DELIVERY_ORDER = ("landed_at", "timestamp", "user_id", "event_type", "session_id")
+
 # What can become of a log line.
 BLANK = "blank"
 MALFORMED = "malformed"

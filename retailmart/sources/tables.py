@@ -43,6 +43,9 @@ class Table:
     An instance shows the version that was current when it was made, plus its own writes. Every
     write takes an optional ``run``, a number that grows from run to run. It is stored with the
     rows, and a write whose run the table already includes does nothing, which makes retries safe.
+
+    Rebalancing gives a small partition one file and splits a large one among many tasks. A table
+    whose writes touch only a few partitions can spare itself that shuffle.
     """
 
     def __init__(
@@ -51,10 +54,12 @@ class Table:
         root: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.partition_by = partition_by
         self._format = file_format
+        self._rebalance = rebalance
         self._root = Location(spark.sparkContext, root)
         self._manifest = Manifest(**newest_manifest(self._root))
 
@@ -138,9 +143,9 @@ class Table:
         if self.partition_by is None:
             rows.write.save(target.url, self._format)
             return [folder]
-        # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(target.url, self._format, partitionBy=self.partition_by)
+        if self._rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.save(target.url, self._format, partitionBy=self.partition_by)
         return [f"{folder}/{name}" for name in target.names() if "=" in name]
 
 

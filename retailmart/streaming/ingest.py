@@ -8,14 +8,18 @@ from retailmart.operators.joins import complete
 from retailmart.operators.merge import add_counts, superseding, upsert
 from retailmart.operators.ranking import least_per_key
 from retailmart.plans.events.landing import parse_for_routing, rejected_lines, typed_events
-from retailmart.sources.event_logs import ACCEPTED, BAD_TIME, BLANK, MALFORMED, MISSING_TIME
+from retailmart.sources.event_logs import (
+    ACCEPTED,
+    BAD_TIME,
+    BLANK,
+    DELIVERY_ORDER,
+    MALFORMED,
+    MISSING_TIME,
+)
 from retailmart.sources.tables import Table
 from retailmart.streaming.job import StreamJob
 from retailmart.workspace import in_parallel
 
-# Of the rows with one event id, the least in these columns is the event.
-DELIVERY_ORDER = ("landed_at", "timestamp", "user_id", "event_type", "session_id")
-
 
 class LogIngestStream(StreamJob):
     """Routes (``file_name``, ``line``) to an event table or a quarantine, and tallies each file."""

@@ -1,6 +1,6 @@
 """What the streaming queries return once all rows are consumed, stated in DuckDB SQL."""
 
-from retailmart.plans.events.sql import PARSED_LINES, TIMED_EVENTS
+from retailmart.plans.events.sql import DELIVERY_ORDER, PARSED_LINES, TIMED_EVENTS
 from retailmart.plans.retail.sql import HISTORY, LATEST_ORDER_FACTS
 from retailmart.plans.search.sql import SCORED_REQUESTS
 
@@ -24,11 +24,7 @@ STREAM_EVENT_DEDUP = f"""
 WITH {TIMED_EVENTS}
 SELECT event_id, user_id, event_type, "timestamp", session_id, landed_at
 FROM timed WHERE event_id IS NOT NULL
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY event_id
-    ORDER BY landed_at, "timestamp" NULLS FIRST, user_id NULLS FIRST, event_type NULLS FIRST,
-        session_id NULLS FIRST
-)
+QUALIFY 1 = row_number() OVER (PARTITION BY event_id ORDER BY {DELIVERY_ORDER})
 """
 
 STREAM_USER_SESSIONS = f"""

@@ -9,7 +9,7 @@ from retailmart.plans.events import audience, queries, sql
 from retailmart.plans.retail import queries as retail
 from retailmart.plans.retail import sql as retail_sql
 from retailmart.streaming import queries as streaming
-from tests.support import duck, rows_of
+from tests.support import assert_rows, duck, rows_of
 
 
 def assert_estimates(result, exact, share, at_least):
@@ -30,6 +30,16 @@ def test_daily_metrics_in_batch_and_stream(spark, folder):
     assert_estimates(streaming.stream_daily_metrics(spark, folder), exact, 0.25, 3)
 
 
+def test_the_audit_sets_the_published_estimates_against_the_exact_counts(spark, folder):
+    published = {row[:2]: row[3] for row in rows_of(queries.daily_metrics_approx(spark, folder))}
+    expected = [
+        (day, kind, users, published[day, kind], published[day, kind] / users - 1)
+        for day, kind, _, users in duck(folder).sql(sql.DAILY_METRICS_EXACT).fetchall()
+        if users
+    ]
+    assert_rows(queries.unique_users_estimate_audit(spark, folder), expected)
+
+
 def test_daily_metrics_of_log_lines(spark, folder):
     exact = duck(folder).sql(sql.EXACT_METRICS_OF_LOG_LINES).fetchall()
     assert_estimates(queries.daily_event_metrics_job(spark, folder), exact, 0.25, 3)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant
 from retailmart.operators.merge import DuplicateKeyError
-from retailmart.plans.retail import build, quality, queries, sales, sql
+from retailmart.plans.retail import build, order_changes, quality, queries, sql
 from retailmart.plans.retail.customer_history import CUSTOMER_RULES, CustomerHistory
 from retailmart.plans.retail.order_fact import EARLIEST_MARK, OrderFact
 from retailmart.sources.raw import read_raw
@@ -171,5 +171,5 @@ def test_an_age_exactly_at_a_limit_is_within_it(spark):
 
 
 def test_status_durations_are_the_same_when_orders_are_sliced(spark, odd_folder):
-    result = sales.status_durations(read_raw(spark, odd_folder, "order_loads"), hot_rows=3)
+    result = order_changes.status_durations(read_raw(spark, odd_folder, "order_loads"), hot_rows=3)
     assert_same(result, duck(odd_folder).sql(sql.ORDER_STATUS_DURATIONS))

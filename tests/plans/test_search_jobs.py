@@ -2,12 +2,13 @@
 
 from collections import Counter, defaultdict
 from math import hypot
+from os.path import commonprefix
 from random import Random
 from statistics import fmean
 
 import pytest
 
-from retailmart.plans.search import queries, retrieval, semantic, sql, topics
+from retailmart.plans.search import queries, retrieval, semantic, spelling, sql, topics
 from retailmart.plans.search.index import SearchIndex
 from tests.support import (
     assert_equal_rows,
@@ -74,6 +75,32 @@ def test_a_refresh_equals_a_rebuild_and_appears_all_at_once(spark, tmp_path):
         assert_rows(refreshed.documents, [(path, path in arrivals) for path in NOTES | arrivals])
 
 
+def one_edit_apart(a, b):
+    common = len(commonprefix([a, b]))
+    a, b = a[common:], b[common:]
+    return a[1:] in (b, b[1:]) or b in (b[:1] + a, a[:2][::-1] + a[2:])
+
+
+def test_spelling_suggestions_equal_comparing_every_pair_of_words(spark, folder):
+    def stated(statement):
+        return duck(folder).sql(f"WITH {sql.SCORED_REQUESTS} {statement}").fetchall()
+
+    known, expected = dict(stated("SELECT term, df FROM vocabulary ORDER BY df DESC, term")), []
+    for term, requests in stated("SELECT term, count(*) FROM request_counts GROUP BY 1"):
+        if term not in known:
+            best = next((other for other in known if one_edit_apart(term, other)), None)
+            expected.append((term, requests, best, known.get(best)))
+    assert_rows(queries.search_spelling_suggestions(spark, folder), expected)
+
+
+def test_each_kind_of_typo_is_corrected(spark, tmp_path):
+    index = index_of(spark, NOTES, tmp_path)
+    expected = dict.fromkeys(["dsk", "disks", "dísk", "idsk", "diks"], "disk") | {"desks": None}
+    requests = frame(spark, REQUESTS, [(1, " ".join(["disk", *expected]), 3)])
+    result = spelling.suggest_spellings(requests, index.vocabulary, index.stop_words)
+    assert_rows(result.select("term", "suggestion"), expected.items())
+
+
 def test_meaning_finds_the_document_on_the_subject_that_lacks_the_word(spark, tmp_path):
     index = index_of(spark, NOTES, tmp_path)
     requests = frame(spark, REQUESTS, [(1, "disk", 3), (2, "Refund", 3), (3, "unheard", 3)])
