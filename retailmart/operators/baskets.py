@@ -105,11 +105,11 @@ class Baskets:
         even_share = 1 / max(nodes.count(), 1)
 
         scores = nodes.withColumn("score", F.lit(even_share))
-        score = (1 - damping) * even_share + damping * F.sum("received")
+        score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
         for _ in range(iterations):
             offers = scores.select("item", (F.col("score") / F.col("weight")).alias("offer"))
             receipts = self._receipts(offers, links).groupBy("item")
-            scores = materialize(receipts.agg(F.sum("weight").alias("weight"), score.alias("score")))
+            scores = materialize(receipts.agg(F.sum("weight").alias("weight"), score))
         return self._partner_counts(links).join(scores.drop("weight"), "item")
 
     def _ordinary_meetings(self) -> DataFrame:

@@ -45,7 +45,8 @@ def upsert(
         replaced = replaced.unionByName(obsolete.select(keys))
     losing = lookup(table.read(), replaced, keys, "left_semi", match_nulls=True)
     checks = [] if known_unique else [lambda: require_unique(batch, keys)]
-    found, *_ = in_parallel(table.spark, losing.select(table.partition_by).distinct().collect, *checks)
+    find_partitions = losing.select(table.partition_by).distinct().collect
+    found, *_ = in_parallel(table.spark, find_partitions, *checks)
     partitions = {row[table.partition_by] for row in found}
     kept = lookup(table.read(partitions), replaced, keys, "left_anti", match_nulls=True)
     table.replace_partitions(partitions, kept.unionByName(batch), run)

@@ -60,7 +60,9 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    sizes = numbered.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("end"))
+    sizes = numbered.groupBy("_range").agg(
+        F.count("*").alias("size"), F.max("_serial").alias("end")
+    )
     offset = F.sum("size").over(Window.orderBy("_range")) - F.col("end")
     placed = numbered.join(F.broadcast(sizes.select("_range", offset.alias("_offset"))), "_range")
     return placed.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias("position"))

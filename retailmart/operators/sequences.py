@@ -50,7 +50,9 @@ def with_previous(
         before = F.lag("last").over(Window.partitionBy(*scope).orderBy("first"))
         paired = spans.select(key, "first.*", before.alias("previous"))
         parts.append(complete(paired, "previous") if depth else paired)
-        spans = spans.groupBy(*scope).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        spans = spans.groupBy(*scope).agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
     return union_all(parts)
 
 

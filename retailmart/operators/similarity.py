@@ -81,7 +81,8 @@ def _shards_needed(asked: DataFrame, postings: DataFrame) -> int:
 def _sharded_scores(
     queries: DataFrame, postings: DataFrame, k: int, min_score: float, shards: int
 ) -> DataFrame:
-    queries, postings = (rows.withColumn("term", F.xxhash64("term")) for rows in (queries, postings))
+    hashed = {"term": F.xxhash64("term")}
+    queries, postings = queries.withColumns(hashed), postings.withColumns(hashed)
     documents = _without_spare_copies(_vectors(postings, "doc"), k)
     documents = documents.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int"))
     asking = _vectors(queries, "query")
@@ -133,7 +134,8 @@ def _routes(queries: DataFrame, documents: DataFrame, k: int, min_score: float)
         {"bar": F.greatest(attained, F.lit(min_score)), "reach": F.coalesce(reach, F.lit(0.0))}
     )
     may_reach = (weight > 0) & (weight * peak + F.col("reach") >= F.col("bar") - _TIE_MARGIN)
-    return lookup(bounded, peaks, "term", where=may_reach).select("query", "shard", "bar").distinct()
+    routes = lookup(bounded, peaks, "term", where=may_reach)
+    return routes.select("query", "shard", "bar").distinct()
 
 
 def _score_in_tiles(asking: DataFrame, documents: DataFrame, k: int, shards: int) -> DataFrame:

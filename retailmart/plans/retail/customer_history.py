@@ -99,7 +99,7 @@ def locate_orders(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Add the city and state that each order's customer had when the order's day began."""
     versions = history.select("customer_id", "valid_from", "valid_to", "city", "state")
     located = lookup(facts, versions, "customer_id", "left", valid_at(utc_midnight("order_date")))
-    return located.select(*facts.columns, F.col("valid_from").alias("version_from"), "city", "state")
+    return located.drop("valid_to").withColumnRenamed("valid_from", "version_from")
 
 
 def _successive() -> WindowSpec:

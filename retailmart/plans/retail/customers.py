@@ -91,10 +91,10 @@ def repeat_purchases(orders: DataFrame, today: date, horizon_days: int = 28) ->
 
     def customers_on(day: date) -> DataFrame:
         age = F.datediff(F.lit(day), "order_date")
-        earlier = F.when(age > 0, age)
+        earlier, in_horizon = F.when(age > 0, age), age.between(1 - horizon_days, 0)
         return (
             dated.groupBy("customer_id", "order_id")
-            .agg(F.min(earlier).alias("age"), F.bool_or(age.between(1 - horizon_days, 0)).alias("due"))
+            .agg(F.min(earlier).alias("age"), F.bool_or(in_horizon).alias("due"))
             .groupBy("customer_id")
             .agg(
                 F.count("age").alias("past_orders"),

@@ -12,7 +12,15 @@ from retailmart.functions.times import leading_date
 from retailmart.operators.joins import complete, lookup
 from retailmart.operators.ranking import greatest_per_key
 
-CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "email", "city", "state", "signup_date")
+CUSTOMER_COLUMNS = (
+    "customer_id",
+    "first_name",
+    "last_name",
+    "email",
+    "city",
+    "state",
+    "signup_date",
+)
 PRODUCT_COLUMNS = ("product_id", "product_name", "category")
 ORDER_KEYS = ("order_id", "customer_id", "order_date", "status")
 FACT_COLUMNS = (*ORDER_KEYS, "order_amount")

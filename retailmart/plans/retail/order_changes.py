@@ -81,7 +81,8 @@ def lookback_coverage(order_loads: DataFrame) -> DataFrame:
     # The windows see one row per load and one per day.
     days = materialize(dated.groupBy("loaded_at", "order_date").count())
     earlier_loads = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.groupBy("loaded_at").agg(F.max(F.max("order_date")).over(earlier_loads).alias("mark"))
+    loads = days.groupBy("loaded_at").agg(F.max("order_date").alias("newest"))
+    marks = loads.withColumn("mark", F.max("newest").over(earlier_loads))
     needed = F.greatest(F.datediff("mark", "order_date"), F.lit(0))
     changes = F.sum("changes")
     return (

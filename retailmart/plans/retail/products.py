@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from retailmart.functions.text import terms
 from retailmart.operators.baskets import Baskets
 from retailmart.operators.classification import leave_one_out_labels
-from retailmart.operators.joins import complete, lookup
+from retailmart.operators.joins import complete, lookup, spread
 from retailmart.operators.ranking import top_per_group
 from retailmart.workspace import materialize
 
@@ -60,7 +60,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
             F.array_distinct(terms(F.min("product_name"))).alias("words"),
         )
     )
-    predicted = catalogue.join(leave_one_out_labels(catalogue, "product_id"), "product_id", "left")
-    return predicted.select(
-        "product_id", F.col("label").alias("category"), F.col("predicted").alias("predicted_category")
+    predictions = leave_one_out_labels(spread(catalogue), "product_id")
+    return catalogue.join(predictions, "product_id", "left").select(
+        "product_id",
+        F.col("label").alias("category"),
+        F.col("predicted").alias("predicted_category"),
     )

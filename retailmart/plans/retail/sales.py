@@ -43,8 +43,8 @@ def dashboard_cube(
     """Orders, units and revenue by month, state and category, with every subtotal.
 
     Each customer and product counts with one value, its least, so repeated dimension rows multiply
-    nothing. Orders and lines are both reduced to their dimensions before they meet. In each cell one
-    row stands for its order, which makes distinct orders additive: the subtotals come from the
+    nothing. Orders and lines are both reduced to their dimensions before they meet. In each cell
+    one row stands for its order, which makes distinct orders additive: the subtotals come from the
     finest cells, where ``cube`` would copy every line eight times.
     """
     states = customers.groupBy("customer_id").agg(F.min("state").alias("state"))

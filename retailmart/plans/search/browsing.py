@@ -35,4 +35,6 @@ def related(index: SearchIndex, per_document: int = 3, min_score: float = 0.3) -
     matches = top_matches(queries, weights, per_document + 1, min_score)
     others = matches.where(F.col("doc") != F.col("query"))
     best = top_per_group(others, ["query"], [best_first("score"), "doc"], per_document)
-    return best.select("query", "doc", "rank", "score").toDF("doc_id", "related_id", "rank", "score")
+    return best.select(
+        F.col("query").alias("doc_id"), F.col("doc").alias("related_id"), "rank", "score"
+    )

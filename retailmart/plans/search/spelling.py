@@ -13,7 +13,9 @@ from retailmart.plans.search.retrieval import valid_requests
 from retailmart.workspace import materialize
 
 
-def suggest_spellings(requests: DataFrame, vocabulary: DataFrame, stop_words: DataFrame) -> DataFrame:
+def suggest_spellings(
+    requests: DataFrame, vocabulary: DataFrame, stop_words: DataFrame
+) -> DataFrame:
     """Each unknown ``term`` of the valid requests, with its ``requests`` and a ``suggestion``.
 
     The suggestion is one added, dropped or changed character away, or one swap of neighbours. Among
@@ -41,7 +43,7 @@ def suggest_spellings(requests: DataFrame, vocabulary: DataFrame, stop_words: Da
 
 
 def _patterns(terms: DataFrame, with_swaps: bool = False) -> DataFrame:
-    """Repeat each term with every ``pattern`` that has a wildcard put in or in place of a letter."""
+    """Repeat each term with every ``pattern`` that adds a wildcard or puts one for a letter."""
     place, wildcard = F.col("place"), F.lit("*")
     head = F.left("term", place)
 

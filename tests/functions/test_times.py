@@ -36,7 +36,7 @@ def test_dates_are_strict_but_may_lead_a_longer_text(spark):
         ("2024-01-26", day, day),
         ("2024-01-26 10:00:00", None, day),
         ("2024-01-26x", None, day),
-        *((text, None, None) for text in ("2024-1-26", "26.01.2024", "2024-02-30", "2024", "", None)),
+        *((bad, None, None) for bad in ("2024-1-26", "26.01.2024", "2024-02-30", "2024", "", None)),
     ]
     texts = frame(spark, "text string", [row[:1] for row in expected])
     parsed = texts.select("text", times.strict_date("text"), times.leading_date("text"))

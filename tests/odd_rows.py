@@ -34,7 +34,7 @@ DATES = [
 ]
 STATUSES = ["NEW", "NEW", "SHIPPED", "SHIPPED", "RETURNED", "new", " NEW", None]
 EMAILS = ["a@shop.test", " A@Shop.test ", "b@shop.test", "junk", "", None]
-WORDS = ["disk", "Disk", "full", "queue", "naïve", "сервер", "磁盘", "err_42", "x", "the", "of", "3.5"]
+WORDS = "disk Disk full queue naïve сервер 磁盘 err_42 x the of 3.5".split()
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -124,7 +124,8 @@ def _metric_line(random: Random) -> str:
         "event_count": random.choice([0, 3, 7, -2, 2**40, 2**70, 2.5, "9", None]),
         "unique_users": random.choice([1, 2, True, None]),
     }
-    return _damaged(random, json.dumps(dict(random.sample([*fields.items()], random.randint(3, 4)))))
+    present = random.sample([*fields.items()], random.randint(3, 4))
+    return _damaged(random, json.dumps(dict(present)))
 
 
 def _damaged(random: Random, line: str) -> str:
@@ -173,4 +174,5 @@ def _documents(random: Random) -> list[tuple]:
 def _request(random: Random, number: int) -> tuple:
     odd = ["disk full", " DISK ", "secret", " Secret", "the of", "??", "  ", "x", "", None]
     query = random.choice([random.choice(odd), _text(random, random.randint(1, 4))])
-    return number, query, random.choice([None, None, 1, 5, 10, 0, 11]), datetime(2025, 4, 1, 0, number)
+    k = random.choice([None, None, 1, 5, 10, 0, 11])
+    return number, query, k, datetime(2025, 4, 1, 0, number)

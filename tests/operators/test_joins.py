@@ -25,7 +25,7 @@ def test_a_lookup_returns_what_a_join_returns(spark, how):
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
-    rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "x")
     totals = rows.groupBy("key").count()
     result = lookup(rows, totals, "key").groupBy("key").agg(F.max(F.col("x") % F.col("count")))
     with configured(spark, AS_IF_LARGE):

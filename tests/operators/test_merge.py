@@ -21,14 +21,15 @@ def merge(table, *rows):
 
 
 def test_a_row_may_move_and_only_partitions_that_lose_rows_are_rewritten(table):
-    merge(table, (1, JANUARY, "old"), (2, JANUARY, "old"), (3, FEBRUARY, "old"), (None, None, "old"))
+    staying = [(2, JANUARY, "old"), (3, FEBRUARY, "old")]
+    merge(table, (1, JANUARY, "old"), (None, None, "old"), *staying)
     february_files = set(table.read({FEBRUARY}).inputFiles())
 
     batch = [(1, FEBRUARY, "new"), (4, MARCH, "new"), (None, MARCH, "new")]
     merge(table, *batch)
     assert february_files < set(table.read({FEBRUARY}).inputFiles())
     merge(table, *batch)
-    assert_rows(table.read(), [*batch, (2, JANUARY, "old"), (3, FEBRUARY, "old")])
+    assert_rows(table.read(), batch + staying)
 
 
 @pytest.mark.parametrize("stored", [[], [(1, JANUARY, "old")]])

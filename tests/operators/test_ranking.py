@@ -28,7 +28,8 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark):
     }
     fractions = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     counts = [(name, *pair) for name, values in groups.items() for pair in Counter(values).items()]
-    histogram = frame(spark, "name string, value bigint, count bigint", [*counts, ("wide", None, 9)])
+    counts.append(("wide", None, 9))
+    histogram = frame(spark, "name string, value bigint, count bigint", counts)
     expected = [
         (name, *(sorted(values)[ceil(q * len(values)) - 1] for q in fractions.values()))
         for name, values in groups.items()

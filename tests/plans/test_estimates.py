@@ -75,7 +75,8 @@ def test_audience_overlap(spark, folder):
 
 def test_heavy_users(spark, folder):
     weeks = defaultdict(list)
-    for week, user in timed(folder, "SELECT date_trunc('week', event_date)::date, user_id FROM timed"):
+    visits = "SELECT date_trunc('week', event_date)::date, user_id FROM timed"
+    for week, user in timed(folder, visits):
         if week is not None and user is not None:
             weeks[week].append(user)
     reported = {row[:2]: row[2:] for row in rows_of(queries.heavy_users(spark, folder))}
@@ -114,4 +115,4 @@ def test_order_amount_quantiles(spark, folder):
         assert quantiles == sorted(quantiles)
         for q, value in zip((0.5, 0.9, 0.99), quantiles):
             ordered = enumerate(sorted(groups[month, status]), 1)
-            assert value in [x for place, x in ordered if abs(place - q * facts) <= 0.002 * facts + 1]
+            assert value in [x for n, x in ordered if abs(n - q * facts) <= 0.002 * facts + 1]

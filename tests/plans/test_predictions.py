@@ -122,7 +122,8 @@ def test_every_product_gets_a_known_category(spark, folder):
 
 
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, larger_folder):
-    rows = [row for row in rows_of(retail.product_category_prediction(spark, larger_folder)) if row[1]]
+    result = retail.product_category_prediction(spark, larger_folder)
+    rows = rows_of(result.where("category IS NOT NULL"))
     commonest = max(Counter(category for _, category, _ in rows).values()) / len(rows)
     assert fmean(category == predicted for _, category, predicted in rows) > commonest + 0.2
 
@@ -146,7 +147,8 @@ def test_customers_get_ten_products_that_only_others_bought(spark, folder):
     assert advice.keys() <= before.keys()
     for customer, own in before.items():
         eligible = set().union(*before.values()) - own
-        assert len(advice[customer]) == len(eligible & {*advice[customer]}) == min(10, len(eligible))
+        given = advice[customer]
+        assert len(given) == len(eligible.intersection(given)) == min(10, len(eligible))
 
 
 def test_recommendations_beat_the_bestsellers(spark, larger_folder):

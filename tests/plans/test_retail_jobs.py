@@ -70,7 +70,8 @@ def test_the_build_measures_ten_queryable_models(spark, folder):
         amounts = [row[4] for row in rows if has_amount and row[4] is not None]
         total = sum(amounts) if amounts else None
         assert figures == [len(keys), len({*keys} - {None}), keys.count(None), total]
-    assert_same(spark.table("customers_with_email_view"), duck(folder).sql(sql.CUSTOMERS_WITH_EMAIL))
+    view = spark.table("customers_with_email_view")
+    assert_same(view, duck(folder).sql(sql.CUSTOMERS_WITH_EMAIL))
 
 
 def test_a_missing_column_stops_the_build_before_it_writes(spark, tmp_path):

@@ -11,14 +11,16 @@ from tests.support import assert_rows, frame
 
 def test_a_raw_table_takes_its_declared_columns_and_types(spark, tmp_path):
     schema = "category string, extra int, PRODUCT_ID int, product_name string"
-    frame(spark, schema, [("Home", 0, 7, "kettle")]).write.parquet(f"{tmp_path}/raw_products.parquet")
+    delivered = frame(spark, schema, [("Home", 0, 7, "kettle")])
+    delivered.write.parquet(f"{tmp_path}/raw_products.parquet")
     products = read_raw(spark, str(tmp_path), "raw_products")
     assert products.dtypes[0] == ("product_id", "bigint")
     assert_rows(products, [(7, "kettle", "Home")])
 
 
 def test_a_malformed_log_line_is_an_event_without_fields_unless_dropped(spark, tmp_path):
-    (tmp_path / "day 1+2%.jsonl").write_bytes(b'{"user_id": 7}\r\n\n \t\n{"user_id": \n{"user_id":\r8}')
+    lines = b'{"user_id": 7}\r\n\n \t\n{"user_id": \n{"user_id":\r8}'
+    (tmp_path / "day 1+2%.jsonl").write_bytes(lines)
     assert_rows(read_events(spark, str(tmp_path)).select("user_id"), [("7",), (None,), ("8",)])
     assert_rows(read_events(spark, str(tmp_path), True).select("user_id"), [("7",), ("8",)])
     names = read_log_lines(spark, str(tmp_path)).select("file_name").distinct()
@@ -39,8 +41,9 @@ def test_slashes_around_a_prefix_do_not_matter():
 
 def test_the_corpus_is_every_markdown_file_at_the_top_level(spark, tmp_path):
     folder = tmp_path / "team docs"
-    corpus = {"a.md": "é\r\nb", "it's 100% a+b.md": "c", "empty.md": "", "_index.md": "d", ".md": "e"}
-    others = {"a.MD": "x", "a.md.bak": "x", "old/b.md": "x", "year=2020/c.md": "x", "d.md/e.md": "x"}
+    corpus = {"a.md": "é\r\nb", "it's 100% a+b.md": "c"}
+    corpus |= {"empty.md": "", "_index.md": "d", ".md": "e"}
+    others = dict.fromkeys(["a.MD", "a.md.bak", "old/b.md", "year=2020/c.md", "d.md/e.md"], "x")
     for name, content in (corpus | others).items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(f" {content}\n".encode() if content else b"")
