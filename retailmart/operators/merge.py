@@ -29,7 +29,8 @@ def upsert(
     needs no check.
 
     A row may move to another partition, so a scan of the stored keys finds the partitions that
-    lose a row. Only those are rewritten; rows for other partitions are appended.
+    lose a row. Only those are rewritten; rows for other partitions are appended. The scan skips
+    files by the first key, which should therefore be a day or an id that grows with time.
     """
     if table.includes(run):
         return
@@ -43,7 +44,8 @@ def upsert(
     replaced = batch.select(keys)
     if obsolete is not None:
         replaced = replaced.unionByName(obsolete.select(keys))
-    losing = lookup(table.read(), replaced, keys, "left_semi", match_nulls=True)
+    nearby = _in_range(table, replaced, keys[0])
+    losing = lookup(nearby, replaced, keys, "left_semi", match_nulls=True)
     checks = [] if known_unique else [lambda: require_unique(batch, keys)]
     find_partitions = losing.select(table.partition_by).distinct().collect
     found, *_ = in_parallel(table.spark, find_partitions, *checks)
@@ -61,7 +63,7 @@ def superseding(
     # While the batch's keys are few enough to broadcast, the table is scanned but not shuffled.
     batch = materialize(batch)
     offered, stored = F.struct(*order), F.col("_stored")
-    rivals = lookup(table.read(), batch.select(key), key, "left_semi")
+    rivals = lookup(_in_range(table, batch, key), batch.select(key), key, "left_semi")
     holds_out = stored <= offered if least_wins else stored >= offered
     return lookup(batch, rivals.select(key, offered.alias("_stored")), key, "left_anti", holds_out)
 
@@ -80,3 +82,9 @@ def require_unique(batch: DataFrame, keys: list[str]) -> None:
     example = counts.where(F.col("count") > 1).agg(F.min(F.struct(*keys))).first()[0]
     if example is not None:
         raise DuplicateKeyError(f"The batch holds {example.asDict()} more than once")
+
+
+def _in_range(table: Table, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that the batch's keys may match, as a filter that reaches the scan."""
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.read().where(F.col(key).between(lowest, highest) | F.col(key).isNull())

@@ -34,6 +34,9 @@ PLAIN_JOIN_ROWS = 5_000_000
 # The postings in a shard, and the query terms that one task brings to it.
 ENTRIES_PER_TASK = 2_000_000
 
+# Up to this many shards, working out where a query need not go costs more than it saves.
+FEW_SHARDS = 16
+
 # Scores this close to the bar may still tie with it once they are rounded.
 _TIE_MARGIN = 2 * 10**-SCORE_DECIMALS
 
@@ -86,11 +89,10 @@ def _sharded_scores(
     documents = _without_spare_copies(_vectors(postings, "doc"), k)
     documents = documents.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int"))
     asking = _vectors(queries, "query")
-    if shards > k:
+    if shards > FEW_SHARDS:
         documents = materialize(documents)
         asking = asking.join(_routes(queries, documents, k, min_score), "query")
     else:
-        # So few shards give no bar, and each of them may hold a result.
         every_shard = F.explode(F.lit(list(range(shards))))
         asking = asking.withColumn("shard", every_shard).withColumn("bar", F.lit(min_score))
     return _score_in_tiles(materialize(asking), documents, k, shards)

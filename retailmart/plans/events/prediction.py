@@ -1,6 +1,7 @@
 """Predictions from the event log: which sessions will buy, and how many events to expect."""
 
 from datetime import date, datetime
+from statistics import fmean, geometric_mean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ SIGNAL_TYPES = (
 
 _WEEK = 7
 
+# A faster weekly change in traffic is not expected to last.
+_LASTING_GROWTH = 1.1
+
 
 def purchase_propensity(
     events: DataFrame, learn_before: datetime, opening_seconds: int = 2 * MINUTE
@@ -50,8 +54,9 @@ def purchase_propensity(
 def forecast_volume(events: DataFrame, first_day: date, history_weeks: int = 4) -> DataFrame:
     """The ``forecast`` and ``actual`` daily count of each known type for a week from ``first_day``.
 
-    A forecast is the type's level times the weekday's part in the whole site's recent traffic. The
-    level is a median over the last week, so a day of lost events or a burst does not carry over.
+    A forecast is the type's level times the site's expected traffic. The level is a median over the
+    last week, so a day of lost events does not carry over, and traffic is gauged by each day's
+    busiest type, so neither does a burst of errors.
     """
     # Days are counted from the first day. All older history folds into one day before the weeks
     # that are used, where it still makes a type known.
@@ -63,23 +68,19 @@ def forecast_volume(events: DataFrame, first_day: date, history_weeks: int = 4)
         .count()
         .where(F.col("day") < _WEEK)
     )
-    weekday_totals = (
-        counts.where(F.col("day").between(oldest, -1))
-        .groupBy(F.pmod("day", F.lit(_WEEK)))
-        .agg(F.sum("count"))
-    )
-    traffic = dict(weekday_totals.collect())
+    busiest = counts.where(F.col("day").between(oldest, -1)).groupBy("day").agg(F.max("count"))
+    traffic = _expected_traffic(dict(busiest.collect()))
 
     def count_on(day: Column | int) -> Column:
         return F.coalesce(F.col("counts")[day], F.lit(0))
 
-    level = _median([count_on(weekday - _WEEK) / total for weekday, total in traffic.items()])
-    weekdays = F.lit([float(traffic.get(weekday, 0)) for weekday in range(_WEEK)])
+    level = _median([count_on(past) / usual for past, usual in traffic.items() if past < 0])
+    coming = F.lit([traffic.get(ahead, 0.0) for ahead in range(_WEEK)])
     return (
         counts.groupBy("event_type")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"))
         .where(F.array_min(F.map_keys("counts")) < 0)
-        .select("*", F.posexplode(weekdays).alias("day", "traffic"))
+        .select("*", F.posexplode(coming).alias("day", "traffic"))
         .select(
             "event_type",
             F.date_add(F.lit(first_day), F.col("day")).alias("event_date"),
@@ -89,6 +90,17 @@ def forecast_volume(events: DataFrame, first_day: date, history_weeks: int = 4)
     )
 
 
+def _expected_traffic(seen: dict[int, int]) -> dict[int, float]:
+    """For the week before and from day 0: the mean of the same weekdays, moved along the trend."""
+    changes = [count / seen[day - _WEEK] for day, count in seen.items() if day - _WEEK in seen]
+    growth = min(max(geometric_mean(changes or [1]), 1 / _LASTING_GROWTH), _LASTING_GROWTH)
+    expected = {}
+    for day in range(-_WEEK, _WEEK):
+        if alike := [other for other in seen if (day - other) % _WEEK == 0]:
+            expected[day] = fmean(seen[d] * growth ** ((day - d) / _WEEK) for d in alike)
+    return expected
+
+
 def _median(values: list[Column]) -> Column:
     if not values:
         return F.lit(0.0)

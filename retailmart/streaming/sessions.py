@@ -44,11 +44,12 @@ class UserSessionsStream(StreamJob):
         table, reopened = self._sessions(), None
         if table.exists():
             spans = materialize(spans)
-            reopened = materialize(_within_reach(table, spans).select(spans.columns))
-            spans = spans.unionByName(reopened)
+            reopened = materialize(_within_reach(table, spans))
+            spans = spans.unionByName(reopened.drop("ended_on"))
         sessions = merge_spans(spans, ["user_id"], SESSION_GAP_SECONDS)
         by_day = sessions.withColumn("ended_on", utc_day("ended_at"))
-        upsert(table, by_day, ["user_id", "started_at"], batch_id, reopened, known_unique=True)
+        keys = ["ended_on", "user_id", "started_at"]
+        upsert(table, by_day, keys, batch_id, obsolete=reopened, known_unique=True)
 
     def read(self) -> DataFrame:
         return self._sessions().read().drop("ended_on")

@@ -39,7 +39,7 @@ def weights(spark, owner, vectors):
     return frame(spark, f"{owner} string, term string, weight double", rows)
 
 
-@pytest.mark.parametrize("shards", [None, 1, 12], ids=["joined", "one shard", "routed"])
+@pytest.mark.parametrize("shards", [None, 2, 20], ids=["joined", "few shards", "routed"])
 @pytest.mark.parametrize(("k", "min_score"), [(1, 0), (10, 0), (4, 0.71)])
 def test_every_method_finds_the_true_best(spark, shards, k, min_score):
     queries, postings = weights(spark, "query", QUERIES), weights(spark, "doc", DOCUMENTS)
@@ -49,12 +49,12 @@ def test_every_method_finds_the_true_best(spark, shards, k, min_score):
 
 def test_a_large_join_is_sharded_and_busy_shards_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PLAIN_JOIN_ROWS", 0)
-    monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 500)
+    monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 200)
     queries, postings = weights(spark, "query", QUERIES), weights(spark, "doc", DOCUMENTS)
     assert_rows(similarity.top_matches(queries, postings, 3), brute_force(3, 0))
 
 
-@pytest.mark.parametrize("shards", [None, 1, 12])
+@pytest.mark.parametrize("shards", [None, 2, 20])
 def test_no_documents_give_no_matches(spark, shards):
     queries, postings = weights(spark, "query", QUERIES), weights(spark, "doc", {})
     assert_rows(similarity.top_matches(queries, postings, 3, shards=shards), [])
