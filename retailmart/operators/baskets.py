@@ -64,7 +64,7 @@ class Baskets:
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """``item``, ``other`` and their shared ``baskets``, in both directions."""
-        return _frequent(self._meetings(min_baskets), ["item", "other"], min_baskets)
+        return _count_pairs(self._meetings(min_baskets), min_baskets)
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """The sorted ``items`` and ``baskets`` of every frequent set of 2 to ``max_size`` items.
@@ -74,7 +74,7 @@ class Baskets:
         never has to combine all of its partners with each other.
         """
         meetings = self._meetings(min_baskets)
-        pairs = materialize(_least_connected_first(self.frequent_pairs(min_baskets)))
+        pairs = materialize(_least_connected_first(materialize(self.frequent_pairs(min_baskets))))
         found = [pairs.select(F.array("item", "other").alias("items"), "baskets")]
         holders = lookup(meetings, pairs, ["item", "other"]).select(
             "basket", F.array("item").alias("head"), "last"
@@ -99,7 +99,7 @@ class Baskets:
 
         Items without partners are left out.
         """
-        links = materialize(self._ordinary_meetings().groupBy("item", "other").count())
+        links = materialize(_count_pairs(self._ordinary_meetings(), 1))
         weights = self.members().groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
         nodes = materialize(weights.where(F.col("weight") > 0))
         even_share = 1 / max(nodes.count(), 1)
@@ -158,7 +158,7 @@ class Baskets:
         if self.large is None:
             return links.groupBy("item").agg(F.count("*").alias("partners"))
         largest, in_large = self._spare_largest(1)
-        met = links.drop("count").unionByName(in_large.drop("basket")).distinct()
+        met = links.drop("baskets").unionByName(in_large.drop("basket")).distinct()
         elsewhere = self._probe(lookup(met, largest, "item", "left"), "left_anti")
         parts = largest.select("item", (F.col("size") - 1).alias("partners")).unionByName(
             elsewhere.select("item", F.lit(1).alias("partners"))
@@ -170,7 +170,7 @@ class Baskets:
 
         ``weight`` counts the offers that make up each amount ``received``.
         """
-        offer, weight = F.col("offer"), F.col("count")
+        offer, weight = F.col("offer"), F.col("baskets")
         receipts = lookup(links, offers, "item").select("other", offer * weight, weight)
         if self.large is not None:
             members = lookup(self.large, offers, "item")
@@ -187,6 +187,14 @@ def _frequent(occurrences: DataFrame, keys: list[str], min_baskets: int) -> Data
     return counts.where(F.col("baskets") >= min_baskets)
 
 
+def _count_pairs(meetings: DataFrame, min_baskets: int) -> DataFrame:
+    """Count one direction of each pair, which halves the shuffle, and return both."""
+    item, other = F.col("item"), F.col("other")
+    directions = F.array(F.struct(item, other), F.struct(other.alias("item"), item.alias("other")))
+    counted = _frequent(meetings.where(item < other), ["item", "other"], min_baskets)
+    return counted.select(F.inline(directions), "baskets")
+
+
 def _least_connected_first(pairs: DataFrame) -> DataFrame:
     """Keep the direction of each pair that ends in the item with more partners, as ``last``."""
     place = F.struct(F.count("*").alias("partners"), "item")

@@ -69,13 +69,18 @@ def superseding(
 
 
 def add_counts(table: Table, counts: DataFrame, keys: list[str], run: int) -> None:
-    """Add one run's counts to a table of running totals, exactly once."""
+    """Add one run's counts to a small table of running totals, exactly once."""
     if table.exists():
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-        counts = table.read().unionByName(counts).groupBy(keys).agg(*sums)
+        counts = summed(table.read().unionByName(counts), keys)
     table.replace(counts, run)
 
 
+def summed(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key with the sums of all other columns."""
+    sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+    return counts.groupBy(keys).agg(*sums)
+
+
 def require_unique(batch: DataFrame, keys: list[str]) -> None:
     """Raise ``DuplicateKeyError`` if two rows have the same keys."""
     counts = batch.groupBy(keys).count()

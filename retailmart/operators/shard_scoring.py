@@ -29,8 +29,8 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 def score_shard(queries: pa.Table, documents: pa.Table, k: int, decimals: int) -> pa.Table:
     """Each ``query`` with the ``doc`` and ``score`` of its ``k`` best that reach its ``bar``.
 
-    Both tables hold vectors as ``entries`` of ``term`` and ``weight``. Scores rank at the given
-    number of decimals, and ties go to the least ``doc``.
+    Both tables hold vectors as ``entries`` of an integer ``term`` and a ``weight``. Scores rank at
+    the given number of decimals, and ties go to the least ``doc``.
     """
     documents = documents.sort_by("doc")
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]

@@ -11,6 +11,7 @@ from retailmart.functions.money import in_cents, line_amount, total
 from retailmart.functions.times import leading_date
 from retailmart.operators.joins import complete, lookup
 from retailmart.operators.ranking import greatest_per_key
+from retailmart.operators.sequences import HOT_KEY_ROWS, hot_keys
 
 CUSTOMER_COLUMNS = (
     "customer_id",
@@ -79,14 +80,18 @@ def order_totals(order_items: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(total(line_amount()).alias("order_amount"))
 
 
-def enrich_orders(staged_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def enrich_orders(
+    staged_orders: DataFrame, order_items: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """The orders that have lines, with their amount in dollars and in cents.
 
     The result is that of joining orders to lines and summing, so an order row that occurs twice
     doubles its amount. Lines are totalled first, so that the join never multiplies rows.
     """
+    # Unless an order id is hot, one shuffle of each table serves the join and both aggregates.
+    join = lookup if hot_keys(staged_orders, "order_id", hot_rows) else DataFrame.join
     return (
-        lookup(staged_orders, order_totals(order_items), "order_id")
+        join(staged_orders, order_totals(order_items), "order_id")
         .groupBy(*ORDER_KEYS)
         .agg(total("order_amount").alias("order_amount"))
         .withColumn("order_amount_cents", in_cents(F.col("order_amount")))

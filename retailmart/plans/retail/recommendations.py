@@ -1,10 +1,10 @@
 """Product recommendations: what sells best among the customers with the same taste.
 
 Label propagation over the purchases sorts customers into taste segments. Each segment has a chart
-of all its products, and so has the shop as a whole. A customer gets the best entries of their two
-charts that they have not bought. Work grows with the number of purchases: neither a customer's
-products are paired with each other nor customers with the catalogue, as matrix factorisation
-would need to rank its recommendations.
+of all its products, and a customer gets its best entries that they have not bought. Where it may
+run out, the whole shop's chart competes too. Work grows with the number of purchases: neither a
+customer's products are paired with each other nor customers with the catalogue, as matrix
+factorisation would need to rank its recommendations.
 """
 
 from datetime import date
@@ -42,11 +42,13 @@ def recommend(bought: DataFrame, per_customer: int = 10) -> DataFrame:
     extents = charts.groupBy("segment").agg(
         F.min("position").alias("top"), F.max("position").alias("bottom")
     )
-    readers = segments.withColumn("segment", F.explode(F.array("segment", F.lit(None))))
     # This far down a chart there are enough products that the customer has not bought.
-    enough = F.least("bottom", F.col("top") + F.col("products") + per_customer - 1)
-    reading = lookup(readers, extents, "segment", match_nulls=True)
-    positions = explode_range(reading, "position", F.col("top"), enough)
+    top, bottom = F.col("top"), F.col("bottom")
+    enough = top + F.col("products") + per_customer - 1
+    own = lookup(segments, extents, "segment")
+    short = own.where(bottom < enough).withColumn("segment", F.lit(None)).drop("top", "bottom")
+    reading = own.unionByName(lookup(short, extents, "segment", match_nulls=True))
+    positions = explode_range(reading, "position", top, F.least(bottom, enough))
     candidates = (
         lookup(positions.select("customer_id", "position"), charts, "position")
         .groupBy("customer_id", "product_id")

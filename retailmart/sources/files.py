@@ -32,10 +32,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
-    def is_file(self) -> bool:
-        """Whether there is a file here."""
-        return self._file_system.isFile(self._path)
-
     def names(self) -> list[str]:
         """The folder's entries in order, or none if it is absent."""
         if not self.exists():
@@ -44,7 +40,9 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The sizes of the folder's own files whose names match a glob pattern."""
+        """The size of this file, or of each file directly in this folder, whose name matches."""
+        if not self.exists():
+            return {}
         matches = getattr(self._context._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         entries = self._file_system.listStatus(self._path, matches)
         return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}

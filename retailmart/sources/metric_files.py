@@ -36,11 +36,11 @@ def publish_metrics(metrics: DataFrame, location: str) -> None:
 
 
 def read_metric_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of published metrics or of a plain JSON-lines file; none if nothing is there."""
+    """The lines of published metrics or of plain JSON-lines files; none if nothing is there."""
     published = Table(spark, location, file_format="text")
     if published.exists():
         return published.read()
-    if Location(spark.sparkContext, location).is_file():
+    if Location(spark.sparkContext, location).file_sizes("*"):
         return spark.read.text(location, lineSep="\n").toDF("line")
     return no_rows(spark, StructType().add("line", "string"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.times import utc_day
 from retailmart.operators.joins import complete
-from retailmart.operators.merge import add_counts, superseding, upsert
+from retailmart.operators.merge import summed, superseding, upsert
 from retailmart.operators.ranking import least_per_key
 from retailmart.plans.events.landing import parse_for_routing, rejected_lines, typed_events
 from retailmart.sources.event_logs import (
@@ -39,11 +39,11 @@ class LogIngestStream(StreamJob):
             self.spark,
             lambda: self._events().append(typed_events(parsed, ACCEPTED), batch_id),
             lambda: self._quarantine().append(rejected_lines(parsed), batch_id),
-            lambda: add_counts(self._files(), tallies, ["file_name"], batch_id),
+            lambda: self._tallies().append(tallies, batch_id),
         )
 
     def read(self) -> DataFrame:
-        return self._files().read()
+        return summed(self._tallies().read(), ["file_name"])
 
     def read_events(self) -> DataFrame:
         """The accepted events."""
@@ -53,8 +53,8 @@ class LogIngestStream(StreamJob):
         """The malformed and untimed lines."""
         return self._quarantine().read()
 
-    def _files(self) -> Table:
-        return Table(self.spark, f"{self.root}/files")
+    def _tallies(self) -> Table:
+        return Table(self.spark, f"{self.root}/tallies")
 
     def _events(self) -> Table:
         return Table(self.spark, f"{self.root}/events", "event_date")

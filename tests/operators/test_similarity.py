@@ -1,12 +1,15 @@
 """Top matches against scoring every query with every document."""
 
+from functools import cache
 from math import hypot
 from random import Random
+from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
-from retailmart.operators import similarity
-from tests.support import assert_rows, frame
+from retailmart.operators import shard_scoring, similarity
+from tests.support import assert_equal_rows, assert_rows, frame
 
 
 def vector(random, terms):
@@ -23,12 +26,17 @@ QUERIES |= {f"against{n}": {**QUERIES[f"q{n}"], f"t{n % 3 + 1}": -0.5} for n in
 QUERIES |= {"copy": DOCUMENTS["d7"], "unknown": {"nowhere": 1.0}, "only against": {"t1": -1.0}}
 
 
+@cache
+def all_scores(query):
+    return {
+        doc: sum(weight * held.get(term, 0) for term, weight in QUERIES[query].items())
+        for doc, held in DOCUMENTS.items()
+    }
+
+
 def brute_force(k, min_score):
-    for query, asked in QUERIES.items():
-        scores = {
-            doc: sum(weight * held.get(term, 0) for term, weight in asked.items())
-            for doc, held in DOCUMENTS.items()
-        }
+    for query in QUERIES:
+        scores = all_scores(query)
         reaching = [doc for doc, score in scores.items() if score > 0 and score >= min_score]
         best = sorted(reaching, key=lambda doc: (-round(scores[doc], 9), doc))[:k]
         yield from ((query, doc, scores[doc], rank) for rank, doc in enumerate(best, 1))
@@ -47,6 +55,24 @@ def test_every_method_finds_the_true_best(spark, shards, k, min_score):
     assert_rows(matches, brute_force(k, min_score))
 
 
+@pytest.mark.parametrize("candidate_cost", [0, 10**9], ids=["by bounds", "by adding up"])
+@pytest.mark.parametrize("block_size", [1, 48])
+@pytest.mark.parametrize(("k", "bar"), [(1, 0.0), (10, 0.0), (4, 0.71)])
+def test_both_ways_of_scoring_a_shard_are_exact(monkeypatch, candidate_cost, block_size, k, bar):
+    def table(owner, vectors):
+        entries = [
+            [{"term": crc32(term.encode()), "weight": weight} for term, weight in held.items()]
+            for held in vectors.values()
+        ]
+        return pa.table({owner: list(vectors), "entries": entries, "bar": [bar] * len(vectors)})
+
+    monkeypatch.setattr(shard_scoring, "_CANDIDATE_COST", candidate_cost)
+    monkeypatch.setattr(shard_scoring, "_POSTINGS_PER_BLOCK", block_size)
+    scored = shard_scoring.score_shard(table("query", QUERIES), table("doc", DOCUMENTS), k, 9)
+    found = [tuple(row.values()) for row in scored.to_pylist() if row["score"] > 0]
+    assert_equal_rows(found, [row[:3] for row in brute_force(k, bar)])
+
+
 def test_a_large_join_is_sharded_and_busy_shards_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PLAIN_JOIN_ROWS", 0)
     monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 200)

@@ -28,6 +28,7 @@ def columns_read(plan):
         (events.daily_metrics_approx, 1),
         (events.heavy_users, 1),
         (events.daily_metrics_exact, 2),
+        (retail.int_order_enriched, 2),
         (retail.fct_orders_deduplicated, 2),
         (retail.customer_current_versions, 2),
     ],

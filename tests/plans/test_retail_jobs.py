@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant
 from retailmart.operators.merge import DuplicateKeyError
-from retailmart.plans.retail import build, order_changes, quality, queries, sql
+from retailmart.plans.retail import build, models, order_changes, quality, queries, sql
 from retailmart.plans.retail.customer_history import CUSTOMER_RULES, CustomerHistory
 from retailmart.plans.retail.order_fact import EARLIEST_MARK, OrderFact
 from retailmart.sources.raw import read_raw
@@ -171,6 +171,12 @@ def test_an_age_exactly_at_a_limit_is_within_it(spark):
     assert_rows(result.select("age_seconds", "status"), ages.items())
 
 
+def test_amounts_are_the_same_when_an_order_counts_as_hot(spark, odd_folder):
+    staged = queries.stg_orders(spark, odd_folder), queries.stg_order_items(spark, odd_folder)
+    result = models.enrich_orders(*staged, hot_rows=3)
+    assert_same(result, duck(odd_folder).sql(sql.INT_ORDER_ENRICHED))
+
+
 def test_status_durations_are_the_same_when_orders_are_sliced(spark, odd_folder):
     result = order_changes.status_durations(read_raw(spark, odd_folder, "order_loads"), hot_rows=3)
     assert_same(result, duck(odd_folder).sql(sql.ORDER_STATUS_DURATIONS))

@@ -31,7 +31,8 @@ def test_metrics_are_read_from_a_plain_file_and_a_missing_one_has_no_rows(spark,
     path = tmp_path / "metrics.jsonl"
     assert_rows(read_metrics(spark, str(path)), [])
     path.write_text('{"event_date": "soon", "event_count": "3", "unique_users": 2}\n\n{"event_co')
-    assert_rows(read_metrics(spark, str(path)), [("soon", None, None, 2)])
+    for location in (path, tmp_path):
+        assert_rows(read_metrics(spark, str(location)), [("soon", None, None, 2)])
 
 
 def test_slashes_around_a_prefix_do_not_matter():
