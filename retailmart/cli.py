@@ -72,6 +72,7 @@ OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "job": {"choices": STREAMS, "metavar": "JOB", "help": "one of %(choices)s"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "work through a backlog this many files at a time"},
 }
 
 
@@ -119,9 +120,9 @@ def merge_loads(
     lookback_days: int = 0,
     full_refresh: bool = False,
 ):
-    """Merge the order changes delivered so far into an order fact."""
+    """Merge the order changes delivered so far into an order fact of their own."""
     loads, items = read_raw(spark, raw, "order_loads"), read_raw(spark, raw, "raw_order_items")
-    fact = OrderFact(spark, f"{output}/fct_orders")
+    fact = OrderFact(spark, f"{output}/fct_orders_merged")
     fact.apply_load(loads, items, at or datetime.now(UTC), lookback_days, full_refresh)
 
 
@@ -191,10 +192,17 @@ def report(spark: SparkSession, name: str, raw: str, output: str):
     publish(REPORTS[name](spark, raw), f"{output}/{name}")
 
 
-def stream(spark: SparkSession, job: str, raw: str, output: str, every: str | None = None):
+def stream(
+    spark: SparkSession,
+    job: str,
+    raw: str,
+    output: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+):
     """Resume a streaming job on a raw table's files, by default until it has caught up."""
     running = STREAMS[job].for_raw_tables(spark, raw, f"{output}/{job}")
-    source = stream_raw(spark, raw, running.source_table)
+    source = stream_raw(spark, raw, running.source_table, files_per_batch)
     if every is None:
         running.catch_up(source)
     else:

@@ -62,7 +62,12 @@ class _Vectors:
 
 
 class _Shard:
-    """Documents and their postings. Terms are numbered by place, the commonest first."""
+    """Documents and their postings. Terms are numbered by place, the commonest first.
+
+    Postings lie in order of term and block. ``_postings`` holds their weights and remaining lengths
+    and ``_blocks`` the greatest of both. ``_term_blocks``, ``_block_postings`` and
+    ``_term_postings`` are offsets: where each term's blocks begin, and so on.
+    """
 
     def __init__(self, documents: pa.Table) -> None:
         owners, terms, weights = _entries(documents)

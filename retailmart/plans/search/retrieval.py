@@ -68,7 +68,8 @@ def search(index: SearchIndex, corpus: DataFrame, requests: DataFrame) -> DataFr
     """Answer each valid request (``request_id``, ``q``, ``k``) with its k best documents.
 
     Documents that share no term with the query score 0 and fill the list in path order. Returns
-    ``request_id``, ``rank``, ``doc_id``, ``title``, ``score`` and ``snippet``.
+    ``request_id``, ``rank``, ``doc_id``, ``title``, ``score`` and ``snippet``, which is null for an
+    indexed document that has since left the corpus.
     """
     valid = valid_requests(requests)
     # A list with m hits has room for k - m others, and at most m of the first k paths are hits.
@@ -89,7 +90,7 @@ def search(index: SearchIndex, corpus: DataFrame, requests: DataFrame) -> DataFr
     )
     ranked = top_per_group(scores, ["query"], [best_first("score"), "path"], MAX_RESULTS)
     shown = ranked.join(queries, "query").where(F.col("rank") <= F.col("depth"))
-    results = lookup(shown.withColumnRenamed("text", "phrase"), corpus, "path").select(
+    results = lookup(shown.withColumnRenamed("text", "phrase"), corpus, "path", "left").select(
         "query",
         "rank",
         doc_id("path").alias("doc_id"),

@@ -27,19 +27,27 @@ def suggest_spellings(
         .agg(F.count("*").alias("requests"))
         .join(vocabulary, "term", "left_anti")
     )
-    patterns = _patterns(unknown, with_swaps=True)
-    preference = F.struct((-F.col("df")).alias("rarity"), "term")
+    sought = _patterns(_near_in_length(unknown, vocabulary), with_swaps=True)
+    offered = _patterns(_near_in_length(vocabulary, unknown))
     offers = (
-        lookup(_patterns(vocabulary), patterns.select("pattern"), "pattern", "left_semi")
+        lookup(offered, sought.select("pattern"), "pattern", "left_semi")
         .groupBy("pattern")
-        .agg(F.min(preference).alias("offer"))
+        .agg(F.min(F.struct((-F.col("df")).alias("rarity"), "term")).alias("offer"))
     )
     best = F.min("offer")
-    return (
-        patterns.join(offers, "pattern", "left")
-        .groupBy("term", "requests")
+    suggestions = (
+        lookup(sought, offers, "pattern")
+        .groupBy("term")
         .agg(best["term"].alias("suggestion"), (-best["rarity"]).alias("documents"))
     )
+    return unknown.join(suggestions, "term", "left")
+
+
+def _near_in_length(terms: DataFrame, others: DataFrame) -> DataFrame:
+    """Only these can be one edit from another, which spares a pasted blob its many patterns."""
+    length = F.length("term")
+    lengths = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    return lookup(terms.withColumn("length", length), lengths.distinct(), "length", "left_semi")
 
 
 def _patterns(terms: DataFrame, with_swaps: bool = False) -> DataFrame:

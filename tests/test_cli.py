@@ -48,7 +48,7 @@ def test_failed_checks_set_the_exit_status(run, odd_folder, tmp_path):
     [
         ("store-metrics", "daily_metrics"),
         ("store-metrics --day 2025-04-01", "daily_metrics"),
-        ("merge-loads --lookback-days 7", "fct_orders"),
+        ("merge-loads --lookback-days 7", "fct_orders_merged"),
         ("snapshot-customers --at 2025-05-01T02:00", "customer_history/history"),
         ("stream --job closed-days", "closed-days/counts"),
     ],

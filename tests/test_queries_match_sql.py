@@ -35,7 +35,7 @@ def outcomes(request, spark, folder):
         result = STATED[name][0](spark, folder)
         return result.columns, rows_of(result), plan_of(result)
 
-    selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in names}
