@@ -58,7 +58,9 @@ def leave_one_out_labels(rows: DataFrame, key: str) -> DataFrame:
     commonest = [row.predicted for row in sizes.orderBy(F.desc("size"), "predicted").take(2)]
 
     words = rows.select(key, "label", F.explode("words").alias("word"))
-    seen = complete(words, "label").groupBy("word", F.col("label").alias("predicted")).count()
+    seen = materialize(
+        complete(words, "label").groupBy("word", F.col("label").alias("predicted")).count()
+    )
     own = F.col("label").eqNullSafe(F.col("predicted")).cast("int")
     evidence = lookup(words, seen, "word").withColumn("count", F.col("count") - own).drop("word")
     fallback = rows.select(

@@ -49,10 +49,11 @@ def field_census(lines: DataFrame) -> DataFrame:
     Readers have a declared schema, so a field that a collector adds or renames goes unnoticed. It
     shows here as one that is not ``declared``.
     """
-    objects = spread(lines).where(json_object("line", EVENT_FIELDS).isNotNull())
-    fields = F.array_distinct(F.json_object_keys(strip("line")))
+    is_object = json_object("line", EVENT_FIELDS).isNotNull()
+    fields = F.when(is_object, F.array_distinct(F.json_object_keys(strip("line"))))
     return (
-        objects.select("landed_at", F.explode(fields).alias("field"))
+        spread(lines)
+        .select("landed_at", F.explode(fields).alias("field"))
         .groupBy("field")
         .agg(
             F.col("field").isin(*EVENT_FIELDS).alias("declared"),

@@ -31,7 +31,7 @@ def learn_meanings(index: SearchIndex) -> DataFrame:
     weights = index.weights()
     # A term that only one document holds cannot lead from that document to another.
     shared = lookup(weights, index.vocabulary.where(F.col("df") > 1), "term", "left_semi")
-    subjects = _heaviest(shared, "doc", SUBJECT_TERMS)
+    subjects = materialize(_heaviest(shared, "doc", SUBJECT_TERMS))
     company = (
         weights.toDF("doc", "word", "presence")
         .join(subjects, "doc")

@@ -17,6 +17,9 @@ DIMENSIONS = 2**14
 
 _ITERATIONS = 12
 
+# Cosines ignore scale, so weights become whole numbers, whose sums do not depend on their order.
+_WEIGHT_STEPS = 1_000_000
+
 
 def cluster_topics(index: SearchIndex, topics: int = 12, seed: int = 0) -> DataFrame:
     """Give each document with terms a ``topic`` from 0, and its ``similarity`` to that topic.
@@ -72,7 +75,7 @@ def _hashed_vectors(weights: DataFrame) -> DataFrame:
     return (
         weights.repartition("doc")
         .groupBy("doc", F.pmod(F.hash("term"), F.lit(DIMENSIONS)).alias("index"))
-        .agg(F.sum("weight").cast("float").alias("value"))
+        .agg(F.sum(F.ceil(F.col("weight") * _WEIGHT_STEPS)).alias("value"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("cells"))
         .select("doc", features.alias("features"), F.xxhash64("cells").alias("contents"))
