@@ -131,7 +131,11 @@ def _routes(queries: DataFrame, documents: DataFrame, k: int, min_score: float)
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A negative weight could pull a document below the score that its peak suggests.
     attained = F.when(F.min(weight).over(whole) >= 0, F.max(weight * F.col("attained")).over(whole))
-    reach = F.sum(F.when(weight > 0, weight * F.col("highest"))).over(commoner)
+    # Commoner terms add no more than their peaks allow, nor than their length in the query.
+    gain = F.when(weight > 0, weight)
+    reach = F.least(
+        F.sum(gain * F.col("highest")).over(commoner), F.sqrt(F.sum(gain * gain).over(commoner))
+    )
     bounded = lookup(queries, limits, "term").withColumns(
         {"bar": F.greatest(attained, F.lit(min_score)), "reach": F.coalesce(reach, F.lit(0.0))}
     )

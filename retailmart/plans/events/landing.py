@@ -11,8 +11,8 @@ from retailmart.sources.event_logs import (
     MISSING_TIME,
     parse_log_lines,
 )
-from retailmart.sources.tables import Table, publish
-from retailmart.workspace import in_parallel, materialize
+from retailmart.sources.tables import publish
+from retailmart.workspace import in_parallel, materialize, scratch_scope
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "session_id", "event_ts", "event_date")
 
@@ -42,12 +42,14 @@ def land_events(lines: DataFrame, root: str) -> DataFrame:
 
 def land_with_quarantine(lines: DataFrame, events_root: str, quarantine_root: str) -> DataFrame:
     """Store the dated events and the rejected lines apart, and return the stored quarantine."""
-    spark, parsed = lines.sparkSession, parse_for_routing(lines)
-    _, quarantine = in_parallel(
-        spark,
-        lambda: Table(spark, events_root, "event_date").replace(typed_events(parsed, ACCEPTED)),
-        lambda: publish(rejected_lines(parsed), quarantine_root),
-    )
+    spark = lines.sparkSession
+    with scratch_scope(spark):
+        parsed = parse_for_routing(lines)
+        _, quarantine = in_parallel(
+            spark,
+            lambda: publish(typed_events(parsed, ACCEPTED), events_root, "event_date"),
+            lambda: publish(rejected_lines(parsed), quarantine_root),
+        )
     return quarantine
 
 

@@ -19,7 +19,7 @@ from retailmart.sources.files import Location
 from retailmart.sources.manifests import commit_manifest, newest_manifest
 from retailmart.sources.raw import read_raw
 from retailmart.sources.tables import Table, publish
-from retailmart.workspace import in_parallel, materialize
+from retailmart.workspace import in_parallel, materialize, scratch_scope
 
 
 def term_counts(texts: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
@@ -115,18 +115,18 @@ class SearchIndex:
         release = f"releases/{uuid4().hex}"
         folder = f"{root}/{release}"
 
-        counted, corpus_size, documents, ignored = in_parallel(
-            spark,
-            lambda: materialize(counts),
-            listed.count,
-            lambda: publish(listed, f"{folder}/documents"),
-            lambda: publish(stop_words, f"{folder}/stop_words"),
-        )
-        known_terms = publish(vocabulary(counted, corpus_size), f"{folder}/vocabulary")
-        postings = publish(weigh(counted, "path", known_terms), f"{folder}/postings")
-        index = cls(documents, ignored, known_terms, postings)
+        with scratch_scope(spark):
+            counted, corpus_size, documents, ignored = in_parallel(
+                spark,
+                lambda: materialize(counts),
+                listed.count,
+                lambda: publish(listed, f"{folder}/documents"),
+                lambda: publish(stop_words, f"{folder}/stop_words"),
+            )
+            known_terms = publish(vocabulary(counted, corpus_size), f"{folder}/vocabulary")
+            postings = publish(weigh(counted, "path", known_terms), f"{folder}/postings")
         commit_manifest(location, {"version": version, "release": release})
-        return index
+        return cls(documents, ignored, known_terms, postings)
 
     def weights(self) -> DataFrame:
         """The documents as vectors of (``doc``, ``term``, ``weight``), named by their paths."""

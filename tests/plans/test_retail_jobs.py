@@ -123,6 +123,18 @@ def test_a_load_takes_the_orders_from_the_mark_on(spark, tmp_path, options, expe
         assert_statuses(fact().read(), expected)
 
 
+def test_a_load_finds_recent_orders_whose_ids_are_scattered(spark, tmp_path):
+    def scattered(table, rows):
+        return raw(spark, table, rows).withColumn("order_id", F.col("order_id") * 10**9)
+
+    changes = [(n, *order, order[-1]) for n, order in enumerate(FIRST_ORDERS + SECOND_ORDERS)]
+    sources = scattered("order_loads", changes), scattered("raw_order_items", LINES)
+    fact = OrderFact(spark, str(tmp_path))
+    for loaded_at in (FIRST, SECOND):
+        fact.apply_load(*sources, loaded_at)
+    assert_statuses(fact.read(), {order * 10**9: status for order, status in AFTER_MERGE.items()})
+
+
 def test_a_history_run_can_be_stopped_and_repeated(spark, tmp_path):
     def history():
         return CustomerHistory(spark, str(tmp_path))
