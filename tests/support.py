@@ -1,10 +1,9 @@
 """Helpers for building small inputs and for comparing results with DuckDB."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -101,9 +100,9 @@ def assert_same(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; once the result has been collected, the plan that really ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    # ``explain`` can only print, and capturing that is unsafe while several threads do it.
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
