@@ -97,7 +97,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each ``node`` with the node of least priority that the task's edges connect it to."""
+    """Label both ends of each edge with the least-priority node that the task links them to."""
     while held := list(islice(batches, _BATCHES_AT_A_TIME)):
         edges = pa.Table.from_batches(held)
         ends = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()
@@ -107,11 +107,9 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         by_priority = np.argsort(priority)
         left, right = np.argsort(by_priority)[codes].reshape(2, -1)
-        sources = np.unique(left)
-        nodes = by_priority[sources]
-        labels = by_priority[_least_reachable(left, right, len(priority))[sources]]
+        labels = by_priority[_least_reachable(left, right, len(priority))]
         yield pa.record_batch(
-            [ends.dictionary.take(nodes), ends.dictionary.take(labels), priority[labels]],
+            [ends.dictionary.take(by_priority), ends.dictionary.take(labels), priority[labels]],
             names=["node", "label", "priority"],
         )
 
