@@ -15,7 +15,7 @@ _SLOT_COLUMNS = ("slot_length", "first", "last", "each", "first_sequence", "firs
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 1 / 16
+    pieces: DataFrame, capacity: int, groups: int = 512, small_share: float = 1 / 16
 ) -> DataFrame:
     """Give each row with a ``length`` its ``sequence_id`` and its ``offset`` there, both from 0.
 

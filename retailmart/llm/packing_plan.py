@@ -13,9 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 # The program is solved until it is provably within this share of its optimum.
-_OPTIMALITY_GAP = 2e-4
+_OPTIMALITY_GAP = 5e-4
 # Every basis is a valid packing, so stopping a stalled search loses only a little room.
-_MAX_PRICINGS = 200
+_MAX_PRICINGS = 100
 _TOLERANCE = 1e-9
 
 
@@ -62,9 +62,8 @@ def best_configurations(
 
     This is the revised simplex method with column generation (Gilmore and Gomory, 1961).
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    counts = inverse @ demand
+    basis, counts = _greedy_basis(sizes.tolist(), demand, capacity)
+    inverse = np.linalg.inv(basis.T)
     lower_bound = sizes @ demand / capacity
     for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -87,6 +86,32 @@ def best_configurations(
     return basis, counts
 
 
+def _greedy_basis(sizes: list[int], demand: np.ndarray, capacity: int):
+    """A start near the optimum: use the fullest configuration until one of its sizes runs out."""
+    basis, counts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    unmet, available = demand.astype(float), list(range(len(sizes)))[::-1]
+    for row, configuration in enumerate(basis):
+        room = capacity - sizes[available[0]]
+        # Bit n of fills[k] tells whether the k largest sizes can fill exactly n of the room.
+        fills = [1]
+        for group in available:
+            fills.append(fills[-1])
+            for _ in range(room // sizes[group]):
+                fills[-1] |= (fills[-1] << sizes[group]) & ((2 << room) - 1)
+        configuration[available[0]] = 1
+        rest = fills[-1].bit_length() - 1
+        while rest:
+            group = available[bisect_left(fills, 1, key=lambda fill: fill >> rest & 1) - 1]
+            configuration[group] += 1
+            rest -= sizes[group]
+
+        used = np.flatnonzero(configuration)
+        counts[row], spent = min(zip(unmet[used] / configuration[used], used))
+        unmet = np.maximum(unmet - counts[row] * configuration, 0)
+        available.remove(spent)
+    return basis, counts
+
+
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the configuration of the highest total price that holds it: a knapsack."""
     value = np.zeros(capacity + 1)
