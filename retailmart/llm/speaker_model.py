@@ -69,10 +69,10 @@ class SpeakerModel:
     def from_counts(cls, counts: Iterable[tuple[int | None, int, int, int]]) -> SpeakerModel:
         """Estimate the model from rows of (previous state or none, state, symbol, lines).
 
-        One is added to every count, and some more for a marker that opens a turn of its own role,
+        A little is added to every count, and more for a marker that opens a turn of its own role,
         so even without counts the model follows plain markers.
         """
-        steps = np.ones((STATES + 1, STATES))
+        steps = np.full((STATES + 1, STATES), 0.1)
         seen = np.zeros((STATES, *_FEATURES))
         for previous, state, symbol_number, lines in counts:
             seen[(state, *np.unravel_index(symbol_number, _FEATURES))] += lines

@@ -160,8 +160,8 @@ def _stretches(blocks: DataFrame) -> DataFrame:
 
     def stretch(start: Column, end: Column) -> Column:
         text = F.array_join(F.slice("lines", start + 1, end - start), "\n")
-        state = F.col("states")[start]
-        return F.when(start < end, F.struct(state.alias("state"), text.alias("text")))
+        role = F.lit(list(ROLES))[(F.col("states")[start] / len(PHASES)).cast("int")]
+        return F.struct(F.when(start < end, role).alias("role"), text.alias("text"))
 
     starts, ends = F.array_prepend("cuts", 0), F.array_append("cuts", F.size("lines"))
     stretches = F.posexplode(F.zip_with(starts, ends, stretch)).alias("number", "stretch")
@@ -173,7 +173,7 @@ def _stretches(blocks: DataFrame) -> DataFrame:
             "conv_id",
             "block",
             (F.col("turns_before") + number - 1).cast("long").alias("turn"),
-            F.lit(list(ROLES))[(F.col("stretch.state") / len(PHASES)).cast("int")].alias("role"),
+            "stretch.role",
             F.when(number > 0, speakers.without_marker(text)).otherwise(text).alias("text"),
         )
         .where(F.col("role").isNotNull() & (F.col("turn") >= 0))
