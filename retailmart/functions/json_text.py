@@ -1,6 +1,7 @@
 """Strict reading and canonical writing of JSON objects, one per line."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+_SEAL = uuid4().hex[:12]
+
+# A field's number that the parser would respell: one with a fraction or an exponent, or -0.
+_INEXACT = r"(?:-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_INEXACT = rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_INEXACT}))*+:\s*)({_INEXACT})'
+
 # JSON's two-character escapes.
 _SHORT_ESCAPES = {
     '"': r"\"",
@@ -41,24 +49,30 @@ def json_object(line: Column | str, fields: Mapping[str, str]) -> Column:
     """The named top-level fields as a struct, or null unless the line is exactly one object.
 
     ``from_json`` stops after the first value and so accepts trailing text. Parsing the line inside
-    an envelope makes the parser read all of it before it can reach the closing field.
+    an envelope makes the parser read all of it before it can reach the seal, a random value that
+    no line can forge. Numbers that are read as text keep their digits.
     """
     record = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
+    quoted = F.regexp_replace(line, _UP_TO_INEXACT, '$1"$2"')
+    exact = F.when(F.rlike(line, F.lit(rf":\s*{_INEXACT}")), quoted)
+    closing = F.lit(f',{{"seal":"{_SEAL}"}}]}}')
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), strip(line), F.lit('],"closed":true}')),
-        f"values array<struct<{record}>>, closed boolean, unreadable string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), strip(F.coalesce(exact, line)), closing),
+        f"`{_SEAL}` array<struct<{record}, seal: string>>, unreadable string",
         _STANDARD_JSON,
     )
-    intact = F.filter(
-        F.array(envelope),
-        lambda e: e["closed"] & e["unreadable"].isNull() & (F.size(e["values"]) == 1),
-    )
-    return F.get(F.get(intact, 0)["values"], 0)
+
+    def is_intact(parsed: Column) -> Column:
+        values = parsed[_SEAL]
+        return parsed["unreadable"].isNull() & (F.get(values, 1)["seal"] == _SEAL)
+
+    intact = F.filter(F.array(envelope), is_intact)
+    return F.get(F.transform(intact, lambda parsed: parsed[_SEAL][0].dropFields("seal")), 0)
 
 
-def json_integer(value: Column) -> Column:
-    """A variant as a bigint if it was written as an integer within 64 bits; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def json_integer(line: Column | str, field: str) -> Column:
+    """An object's field if it was written as an integer within 64 bits; otherwise null."""
+    return F.from_json(strip(line), f"`{field}` bigint", _STANDARD_JSON)[field]
 
 
 def canonical_json(value: Column, kind: DataType) -> Column:

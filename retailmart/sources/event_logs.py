@@ -39,8 +39,11 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_log_lines(lines: DataFrame, folder: str) -> None:
-    """Restore archived lines, unchanged, as log files in a new folder."""
-    lines.select("line").write.text(folder)
+    """Restore archived lines as log files in a new folder.
+
+    A line feed would split its line, so it becomes a tab, which JSON allows in the same places.
+    """
+    lines.select(F.replace("line", F.lit("\n"), F.lit("\t"))).write.text(folder)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ def test_only_a_line_that_is_exactly_one_object_is_read(spark):
 def test_only_integers_within_64_bits_count(spark):
     expected = {"-3": -3, f"{2**63 - 1}": 2**63 - 1, f"{2**63}": None}
     expected |= dict.fromkeys(["5.0", "1e3", '"5"', "true", "null", "[1]", "9" * 60])
-    record = json_object("line", {"n": "variant", "text": "string"})
+    record = json_object("line", {"text": "string"})
     lines = [(f'{{"n": {text}, "text": {json.dumps(text)}}}',) for text in expected]
-    result = frame(spark, "line string", lines).select(record["text"], json_integer(record["n"]))
+    result = frame(spark, "line string", lines).select(record["text"], json_integer("line", "n"))
     assert_rows(result, expected.items())
 
 
