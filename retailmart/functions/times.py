@@ -2,7 +2,8 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -76,6 +77,11 @@ def utc_date(moment: datetime) -> date:
     return utc(moment).astimezone(UTC).date()
 
 
+def day_number(day: date | str) -> int:
+    """Days since the epoch, of a date or of ISO text with any year, such as 0 or +10000."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
 def to_micros(moment: datetime) -> int:
     """Microseconds since the epoch."""
     return (utc(moment) - _EPOCH) // timedelta(microseconds=1)
@@ -89,3 +95,9 @@ def from_micros(micros: int) -> datetime:
 def instant(moment: datetime) -> Column:
     """A timestamp literal that does not depend on this machine's time zone."""
     return F.timestamp_micros(F.lit(to_micros(moment)))
+
+
+def distinct_times(deliveries: DataFrame, column: str) -> list[datetime]:
+    """The values of a timestamp column that has one for each delivery, in order."""
+    times = deliveries.select(F.unix_micros(column)).distinct().collect()
+    return [from_micros(micros) for (micros,) in sorted(times)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +42,28 @@ def complete(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, (F.col(column).isNotNull() for column in columns)))
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, parts)
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str, ranges: int = 1) -> DataFrame:
+    """The rows whose key is null or lies in one of a few ranges that cover the ``wanted`` keys.
+
+    Unlike a join, this filter reaches the scan, which skips the files and pages outside the ranges
+    if the rows are stored in the order of the key. Keys may be numbers, text or dates.
+    """
+    keys = complete(wanted, key).select(key)
+    groups = keys.groupBy()
+    if ranges > 1:
+        groups = keys.repartitionByRange(ranges, key).groupBy(F.spark_partition_id())
+    # Bounds travel as text, because Python's dates do not cover all of Spark's.
+    bounds = groups.agg(F.array(F.min(key), F.max(key)).cast("array<string>").alias("ends"))
+    kind = keys.schema[key].dataType
+    within = (
+        F.col(key).between(*(F.lit(end).cast(kind) for end in row.ends)) for row in bounds.collect()
+    )
+    return rows.where(reduce(or_, within, F.col(key).isNull()))
+
+
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more DataFrames by column name. Nulls may fill in for missing columns."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), parts)
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

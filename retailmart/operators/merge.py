@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.joins import lookup
-from retailmart.sources.tables import Table
+from retailmart.operators.joins import lookup, near_keys
+from retailmart.sources.tables import Partitions, Table, days_of
 from retailmart.workspace import in_parallel, materialize
 
 
@@ -21,6 +21,7 @@ def upsert(
     run: int | None = None,
     obsolete: DataFrame | None = None,
     known_unique: bool = False,
+    within: Partitions | None = None,
 ) -> None:
     """Insert the batch into a partitioned table, replacing the stored rows with the same keys.
 
@@ -30,7 +31,8 @@ def upsert(
 
     A row may move to another partition, so a scan of the stored keys finds the partitions that
     lose a row. Only those are rewritten; rows for other partitions are appended. The scan skips
-    files by the first key, which should therefore be a day or an id that grows with time.
+    files by the first key, which should therefore be a day or an id that grows with time. A caller
+    that knows the partitions ``within`` which the keys may be stored spares it the others.
     """
     if table.includes(run):
         return
@@ -44,26 +46,29 @@ def upsert(
     replaced = batch.select(keys)
     if obsolete is not None:
         replaced = replaced.unionByName(obsolete.select(keys))
-    nearby = _in_range(table, replaced, keys[0])
+    nearby = near_keys(table.read(within), replaced, keys[0])
     losing = lookup(nearby, replaced, keys, "left_semi", match_nulls=True)
     checks = [] if known_unique else [lambda: require_unique(batch, keys)]
-    find_partitions = losing.select(table.partition_by).distinct().collect
-    found, *_ = in_parallel(table.spark, find_partitions, *checks)
-    partitions = {row[table.partition_by] for row in found}
+    partitions, *_ = in_parallel(table.spark, lambda: days_of(losing, table.partition_by), *checks)
     kept = lookup(table.read(partitions), replaced, keys, "left_anti", match_nulls=True)
     table.replace_partitions(partitions, kept.unionByName(batch), run)
 
 
 def superseding(
-    table: Table, batch: DataFrame, key: str, order: Sequence[str], least_wins: bool = False
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    order: Sequence[str],
+    least_wins: bool = False,
+    within: Partitions | None = None,
 ) -> DataFrame:
-    """The batch rows whose key is new, or that beat the stored row in the ``order`` columns."""
+    """The rows of a stored batch whose key is new, or that beat the table's row in ``order``."""
     if not table.exists():
         return batch
     # While the batch's keys are few enough to broadcast, the table is scanned but not shuffled.
-    batch = materialize(batch)
+    nearby = near_keys(table.read(within), batch, key)
     offered, stored = F.struct(*order), F.col("_stored")
-    rivals = lookup(_in_range(table, batch, key), batch.select(key), key, "left_semi")
+    rivals = lookup(nearby, batch.select(key), key, "left_semi")
     holds_out = stored <= offered if least_wins else stored >= offered
     return lookup(batch, rivals.select(key, offered.alias("_stored")), key, "left_anti", holds_out)
 
@@ -87,9 +92,3 @@ def require_unique(batch: DataFrame, keys: list[str]) -> None:
     example = counts.where(F.col("count") > 1).agg(F.min(F.struct(*keys))).first()[0]
     if example is not None:
         raise DuplicateKeyError(f"The batch holds {example.asDict()} more than once")
-
-
-def _in_range(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows that the batch's keys may match, as a filter that reaches the scan."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.read().where(F.col(key).between(lowest, highest) | F.col(key).isNull())

@@ -1,5 +1,7 @@
 """The searchable corpus: the Markdown files at the top level of a folder."""
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +19,15 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     # A recursive lookup stops Spark from taking subfolders for partitions; they are left out below.
     reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
     texts = reader.text(folder, wholetext=True)
-    url_path = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    relative = F.substr(url_path, F.lit(len(location.url_path()) + 2))
-    files = texts.where(~relative.contains("/")).select(
-        percent_decode(relative).alias("path"), F.col("value").alias("content")
-    )
-    # Spark's readers pass over empty files and over names that start with "_" or ".".
-    passed_over = [
-        (name, (location / name).read_text())
-        for name, size in location.file_sizes(pattern).items()
-        if size == 0 or name.startswith(("_", "."))
-    ]
-    if passed_over:
-        files = files.union(spark.createDataFrame(passed_over, files.schema))
-    return corpus_of(files)
+    absolute = percent_decode(F.parse_url("url", F.lit("PATH")))
+    path = F.substr(absolute, F.lit(len(location.absolute_path()) + 2)).alias("path")
+    found = texts.select("_metadata.file_path", "value").toDF("url", "content")
+    # The scan passes over empty files, but Spark's listing has them.
+    files = _listing(texts).select(path).join(found.select(path, "content"), "path", "left")
+    if hidden := list(location.entries(f"{{[_.]{pattern},{SUFFIX}}}", files_only=True)):
+        urls = pa.table({"url": [(location / name).qualified_url() for name in hidden]})
+        files = files.union(_with_content(spark.createDataFrame(urls)).select(path, "content"))
+    return corpus_of(files.fillna({"content": ""}))
 
 
 def corpus_of(files: DataFrame) -> DataFrame:
@@ -49,3 +46,25 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     """Spark's English stop list as a table with the column ``word``."""
     words = StopWordsRemover.loadDefaultStopWords("english")
     return spark.range(1).select(F.explode(F.lit(words)).alias("word"))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``url`` of each file of a scan, handed from the JVM's listing straight to a table."""
+    spark = scan.sparkSession
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    urls = sequence.unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, encoder).toDF(), spark).toDF("url")
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    """Have tasks read the files whose names start with "_" or ".", which Spark's readers refuse."""
+
+    def read(urls: pa.Array) -> pa.Array:
+        contents = []
+        for file_system, path in map(FileSystem.from_uri, urls.to_pylist()):
+            with file_system.open_input_file(path) as file:
+                contents.append(file.read().decode(errors="replace"))
+        return pa.array(contents, pa.string())
+
+    return files.withColumn("content", F.arrow_udf(read, "string")("url"))

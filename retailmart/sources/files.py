@@ -34,22 +34,23 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in order, or none if it is absent."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The size of this file, or of each file directly in this folder, whose name matches."""
-        if not self.exists():
-            return {}
-        matches = getattr(self._context._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        entries = self._file_system.listStatus(self._path, matches)
-        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
-
-    def url_path(self) -> str:
-        """The absolute path without scheme and host, percent-encoded."""
-        return self._file_system.makeQualified(self._path).toUri().getRawPath()
+        return sorted(self.entries("*"))
+
+    def entries(self, pattern: str, files_only: bool = False) -> Iterator[str]:
+        """The names in this folder, or of this file, that match. The others stay in the JVM."""
+        if self.exists():
+            matches = getattr(self._context._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            for entry in self._file_system.listStatus(self._path, matches):
+                if not files_only or entry.isFile():
+                    yield entry.getPath().getName()
+
+    def qualified_url(self) -> str:
+        """The absolute URL with its scheme, percent-encoded."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+    def absolute_path(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._file_system.makeQualified(self._path).toUri().getPath()
 
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
@@ -60,11 +61,19 @@ class Location:
         """Create a small file that appears whole or not at all. An existing file is an error."""
         folder, _, name = self.url.rpartition("/")
         draft = Location(self._context, f"{folder}/.{name}.{uuid4().hex}")
-        with closing(self._file_system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+        draft.overwrite_text(text)
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self.url)
 
+    def overwrite_text(self, text: str) -> None:
+        """Write a small file in place. A reader may catch it half written."""
+        with closing(self._file_system.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only for what the caller has made in the same run."""
+        self._file_system.delete(self._path, True)
+
     def make_temporary_child(self, label: str) -> Location:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         child = self / f"{label}-{uuid4().hex}"
@@ -79,5 +88,5 @@ class Location:
         try:
             yield child
         finally:
-            self._file_system.delete(child._path, True)
+            child.remove()
             self._file_system.cancelDeleteOnExit(child._path)

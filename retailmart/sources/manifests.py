@@ -2,16 +2,38 @@
 
 import json
 
+from py4j.protocol import Py4JJavaError
+
 from retailmart.sources.files import Location
 
+# A file that holds a recent version's number, so that readers need not list all versions.
+_POINTER = "newest"
+
+
+def manifest_file(root: Location, version: int) -> Location:
+    """Where one version's manifest lies."""
+    return root / f"versions/{version:010d}.json"
+
+
+def read_manifest(root: Location, version: int) -> dict:
+    """One version's manifest. Version 0, from before the first write, has an empty one."""
+    return json.loads(manifest_file(root, version).read_text()) if version else {}
+
 
 def newest_manifest(root: Location) -> dict:
     """The manifest with the highest ``version``, empty if nothing has been published."""
-    versions = root / "versions"
-    names = [name for name in versions.names() if name.endswith(".json")]
-    return json.loads((versions / names[-1]).read_text()) if names else {}
+    try:
+        version = int((root / _POINTER).read_text())
+    except (Py4JJavaError, ValueError):
+        # The pointer is absent, or is being rewritten just now.
+        names = [name for name in (root / "versions").names() if name.endswith(".json")]
+        version = int(names[-1].removesuffix(".json")) if names else 0
+    while manifest_file(root, version + 1).exists():
+        version += 1
+    return read_manifest(root, version)
 
 
 def commit_manifest(root: Location, manifest: dict) -> None:
     """Make a version visible. Raises ``FileExistsError`` if another writer took its number."""
-    (root / f"versions/{manifest['version']:010d}.json").create_text(json.dumps(manifest))
+    manifest_file(root, manifest["version"]).create_text(json.dumps(manifest))
+    (root / _POINTER).overwrite_text(str(manifest["version"]))

@@ -14,13 +14,9 @@ from retailmart.sources.tables import Table, no_rows
 DEFAULT_PREFIX = "aggregates"
 METRICS_NAME = "metrics_by_day.jsonl"
 
-# Counts are read as variants, so that one of the wrong type does not spoil the rest of its line.
-METRIC_FIELDS = {
-    "event_date": "string",
-    "event_type": "string",
-    "event_count": "variant",
-    "unique_users": "variant",
-}
+# Counts are parsed one by one, so that one of the wrong type does not spoil the rest of its line.
+LABEL_FIELDS = {"event_date": "string", "event_type": "string"}
+COUNT_FIELDS = ("event_count", "unique_users")
 
 
 def metrics_location(folder: str, prefix: str = DEFAULT_PREFIX) -> str:
@@ -31,7 +27,7 @@ def metrics_location(folder: str, prefix: str = DEFAULT_PREFIX) -> str:
 def publish_metrics(metrics: DataFrame, location: str) -> None:
     """Replace the metrics at ``location`` with JSON lines ordered by date and type."""
     ordered = metrics.orderBy("event_date", "event_type")
-    lines = ordered.select(F.to_json(F.struct(*METRIC_FIELDS)).alias("line"))
+    lines = ordered.select(F.to_json(F.struct(*LABEL_FIELDS, *COUNT_FIELDS)).alias("line"))
     Table(metrics.sparkSession, location, file_format="text").replace(lines)
 
 
@@ -40,7 +36,7 @@ def read_metric_lines(spark: SparkSession, location: str) -> DataFrame:
     published = Table(spark, location, file_format="text")
     if published.exists():
         return published.read()
-    if Location(spark.sparkContext, location).file_sizes("*"):
+    if any(Location(spark.sparkContext, location).entries("*", files_only=True)):
         return spark.read.text(location, lineSep="\n").toDF("line")
     return no_rows(spark, StructType().add("line", "string"))
 
@@ -48,12 +44,11 @@ def read_metric_lines(spark: SparkSession, location: str) -> DataFrame:
 def parse_metric_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the four metric fields, ``is_record`` and any ``malformed_line``."""
     record = F.col("record")
-    return lines.withColumn("record", once(json_object("line", METRIC_FIELDS))).select(
+    return lines.withColumn("record", once(json_object("line", LABEL_FIELDS))).select(
         *(name for name in lines.columns if name != "line"),
         "record.event_date",
         "record.event_type",
-        json_integer(record["event_count"]).alias("event_count"),
-        json_integer(record["unique_users"]).alias("unique_users"),
+        *(F.when(record.isNotNull(), json_integer("line", n)).alias(n) for n in COUNT_FIELDS),
         record.isNotNull().alias("is_record"),
         F.when(record.isNull() & (strip("line") != ""), F.col("line")).alias("malformed_line"),
     )

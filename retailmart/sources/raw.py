@@ -1,5 +1,6 @@
-"""The raw tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
+"""The raw tables: ``<folder>/<name>.parquet``, a file or a folder, or tables of a catalog."""
 
+from dataclasses import dataclass
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,17 +63,27 @@ SCHEMAS = {
 }
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table with its declared columns and types.
+@dataclass(frozen=True)
+class Catalog:
+    """Raw tables that the session knows by name, in a ``schema`` or else in the current one."""
 
-    Imposing the schema on the scan would turn a missing column into nulls, so the files' own
+    schema: str = ""
+
+
+def read_raw(spark: SparkSession, source: str | Catalog, name: str) -> DataFrame:
+    """Read a raw table of a folder or a catalog with its declared columns and types.
+
+    Imposing the schema on the scan would turn a missing column into nulls, so the table's own
     schema is checked against it instead.
     """
-    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    if isinstance(source, Catalog):
+        rows = spark.table(f"{source.schema}.{name}" if source.schema else name)
+    else:
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
     present = {column.lower() for column in rows.columns}
     missing = [column for column in SCHEMAS[name] if column not in present]
     if missing:
-        raise ValueError(f"{name} in {folder} lacks the columns {', '.join(missing)}")
+        raise ValueError(f"{name} in {source} lacks the columns {', '.join(missing)}")
     return rows.selectExpr(
         *(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in SCHEMAS[name].items())
     )

@@ -6,43 +6,60 @@ So every write goes to a new folder, and becomes visible when a small manifest n
     <root>/data/write=<id>/[<partition>=<value>/]part-*
     <root>/versions/0000000007.json
 
-Nothing is ever deleted. A table takes one writer at a time.
+What an earlier run stored is never deleted. A table takes one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retailmart.functions.times import day_number
+from retailmart.operators.joins import lookup
 from retailmart.sources.files import Location
-from retailmart.sources.manifests import commit_manifest, newest_manifest
+from retailmart.sources.manifests import (
+    commit_manifest,
+    manifest_file,
+    newest_manifest,
+    read_manifest,
+)
 
 # Spark's name for the folder of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Partitions = Collection[date | None]
+ROWS_PER_FILE = 1_000_000
+
+# This many folders of one generation in a partition are merged into one of the next generation.
+FOLDERS_PER_GENERATION = 16
+
+# Days are dates or day numbers. Only the numbers reach beyond the years 1 to 9999, as events do.
+Partitions = Collection[date | int | None]
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its schema, its data folders and the last run that it includes."""
+    """One version of a table: its layout, its data folders and the last run that it includes."""
 
     version: int = 0
     schema: dict | None = None
     folders: Collection[str] = ()
     run: int | None = None
+    partition_by: str | None = None
 
 
 class Table:
-    """A table under one stable name, optionally divided by a date column.
+    """A table under one stable name, optionally divided by a date column or sorted by a key.
 
-    An instance shows the version that was current when it was made, plus its own writes. Every
+    An instance shows the ``version`` that was current when it was made, plus its own writes. Every
     write takes an optional ``run``, a number that grows from run to run. It is stored with the
     rows, and a write whose run the table already includes does nothing, which makes retries safe.
+    The folders of such runs are merged as they pile up, so their number grows only with the
+    logarithm of the runs, as does the number of times that a row is rewritten.
 
     Rebalancing gives a small partition one file and splits a large one among many tasks. A table
     whose writes touch only a few partitions can spare itself that shuffle.
@@ -55,103 +72,206 @@ class Table:
         partition_by: str | None = None,
         file_format: str = "parquet",
         rebalance: bool = True,
+        sorted_by: str | None = None,
+        version: int | None = None,
     ) -> None:
         self.spark = spark
-        self.partition_by = partition_by
         self._format = file_format
         self._rebalance = rebalance
-        self._root = Location(spark.sparkContext, root)
-        self._manifest = Manifest(**newest_manifest(self._root))
+        self._sorted_by = sorted_by
+        self._root = home = Location(spark.sparkContext, root)
+        stored = newest_manifest(home) if version is None else read_manifest(home, version)
+        self._manifest = Manifest(**stored)
+        self.partition_by = partition_by or self._manifest.partition_by
+        self._own_writes: set[str] = set()
+        self._own_versions: list[int] = []
+
+    @property
+    def version(self) -> int:
+        """The number of the version shown, 0 before the first write."""
+        return self._manifest.version
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._manifest.version > 0
+        return self.version > 0
 
     def includes(self, run: int | None) -> bool:
         """Whether this run, or a later one, has been stored."""
         return None not in (run, self._manifest.run) and run <= self._manifest.run
 
-    def partitions(self) -> set[date | None]:
-        """The values of the partition column that have rows."""
+    def partitions(self) -> set[int | None]:
+        """The day numbers of the partitions that have rows."""
         return {_partition_of(folder) for folder in self._manifest.folders}
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of the given partitions without listing the others."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been published at {self._root.url}")
-        schema = StructType.fromJson(self._manifest.schema)
-        data = f"{self._root.url}/data"
-        paths = [
-            f"{data}/{folder}"
-            for folder in self._manifest.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            return no_rows(self.spark, schema)
-        stored = StructType(list(schema)).add("write", "string")
-        return self.spark.read.load(paths, self._format, stored, basePath=data).select(schema.names)
+        return self._load(self._manifest.folders if partitions is None else self._in(partitions))
 
     def replace(self, rows: DataFrame, run: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, [], run)
+        self._write(rows, self._manifest.folders, run)
+
+    def restart(self, rows: DataFrame, run: int | None = None) -> None:
+        """Make ``rows`` the whole table as of ``run``, forgetting any later runs."""
+        self._commit(rows, self._write_files(rows), run)
 
     def append(self, rows: DataFrame, run: int | None = None) -> None:
-        """Add ``rows`` without touching stored files."""
-        self._write(rows, self._manifest.folders, run)
+        """Add ``rows`` to the stored ones."""
+        self._write(rows, (), run)
+
+    def append_apart(self, rows: DataFrame, delivery: Column) -> None:
+        """Add ``rows`` in one step, but with files of its own for each ``delivery`` number."""
+        rows, write = self._in_stored_layout(rows), uuid4().hex
+        data, levels = self._root / "data", ["write", *filter(None, [self.partition_by])]
+        named = rows.withColumn("write", F.concat_ws("_", F.lit(write), delivery))
+        named.hint("rebalance", *levels).write.save(data.url, self._format, "append", levels)
+        writes = list(data.entries(f"write={write}*"))
+        self._own_writes.update(writes)
+        added = [folder for name in writes for folder in self._folders_of(name)]
+        self._commit(rows, [*self._manifest.folders, *added], self._manifest.run)
 
     def replace_partitions(
         self, partitions: Partitions, rows: DataFrame, run: int | None = None
     ) -> None:
-        """Drop the given partitions and add ``rows`` in one step. Other files stay as they are."""
-        kept = [f for f in self._manifest.folders if _partition_of(f) not in partitions]
-        self._write(rows, kept, run)
-
-    def compact(self) -> None:
-        """Rewrite the small files that many appends leave behind."""
-        self.replace(self.read().hint("rebalance"))
+        """Drop the given partitions and add ``rows`` in one step. Other rows stay as they are."""
+        self._write(rows, self._in(partitions), run)
+
+    def file_counts(self) -> DataFrame:
+        """The ``rows`` and data ``files`` of each partition, named by its ``day`` number."""
+        per_file = self.read().groupBy(self._day().alias("day"), "_metadata.file_path").count()
+        totals = F.sum("count").alias("rows"), F.count("*").alias("files")
+        return per_file.groupBy("day").agg(*totals)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite the partitions that have more files than their rows need, and only those."""
+        needed = F.ceil(F.col("rows") / rows_per_file)
+        wanted = self.file_counts().where(F.col("files") > needed).select("day", needed).toArrow()
+        if not wanted.num_rows:
+            return
+        folders = self._in(wanted["day"].to_pylist())
+        rows = self._load(folders)
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        dealt = lookup(
+            rows.select("*", self._day().alias("_day"), place.alias("_place")),
+            self.spark.createDataFrame(wanted).toDF("_day", "_files"),
+            "_day",
+            match_nulls=True,
+        ).repartition("_day", F.pmod("_place", "_files"))
+        self._rewrite(folders, dealt.select(rows.columns))
 
     def superseded_folders(self) -> list[str]:
         """Writes that the current version does not use, for a retention policy to expire."""
-        used = {folder.partition("/")[0] for folder in self._manifest.folders}
         data = self._root / "data"
-        return [(data / name).url for name in data.names() if name not in used]
+        unused = set(data.entries("write=*")) - self._used_writes()
+        return [(data / name).url for name in sorted(unused)]
+
+    def remove_own_superseded(self) -> None:
+        """Delete the files and versions that this very instance wrote and has since replaced.
+
+        Readers of those versions will fail. Anything older is left to ``superseded_folders``.
+        """
+        *superseded, _ = self._own_versions or [None]
+        for version in superseded:
+            manifest_file(self._root, version).remove()
+        for write in self._own_writes - self._used_writes():
+            (self._root / f"data/{write}").remove()
+        self._own_writes &= self._used_writes()
+        own_folders = {folder for write in self._own_writes for folder in self._folders_of(write)}
+        for folder in own_folders.difference(self._manifest.folders):
+            (self._root / f"data/{folder}").remove()
+
+    def _day(self) -> Column:
+        return F.unix_date(self.partition_by or F.lit(None).cast("date"))
+
+    def _in(self, partitions: Partitions) -> list[str]:
+        days = {day_number(day) if isinstance(day, date) else day for day in partitions}
+        return [folder for folder in self._manifest.folders if _partition_of(folder) in days]
+
+    def _without(self, folders: Collection[str]) -> list[str]:
+        dropped = set(folders)
+        return [folder for folder in self._manifest.folders if folder not in dropped]
+
+    def _used_writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self._manifest.folders}
+
+    def _load(self, folders: Collection[str]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been published at {self._root.url}")
+        schema = StructType.fromJson(self._manifest.schema)
+        data = f"{self._root.url}/data"
+        if not folders:
+            return self.spark.read.load([], self._format, schema).limit(0)
+        paths = [f"{data}/{folder}" for folder in folders]
+        stored = StructType(list(schema)).add("write", "string")
+        return self.spark.read.load(paths, self._format, stored, basePath=data).select(schema.names)
 
-    def _write(self, rows: DataFrame, kept: Collection[str], run: int | None) -> None:
+    def _write(self, rows: DataFrame, dropped: Collection[str], run: int | None) -> None:
         if self.includes(run):
             return
-        if kept:
+        if kept := self._without(dropped):
             rows = self._in_stored_layout(rows)
-        manifest = Manifest(
-            version=self._manifest.version + 1,
-            schema=rows.schema.jsonValue(),
-            folders=[*kept, *self._write_files(rows)],
-            run=self._manifest.run if run is None else run,
-        )
+        last_run = self._manifest.run if run is None else run
+        self._commit(rows, [*kept, *self._write_files(rows)], last_run)
+        if run is not None:
+            self._merge_generations()
+
+    def _merge_generations(self) -> None:
+        peers = defaultdict(list)
+        for folder in self._manifest.folders:
+            peers[_generation_of(folder), _partition_of(folder)].append(folder)
+        due = defaultdict(list)
+        for (generation, _), folders in peers.items():
+            if len(folders) >= FOLDERS_PER_GENERATION:
+                due[generation] += folders
+        for folders in due.values():
+            self._rewrite(folders, self._arranged(self._load(folders), rebalance=True))
+
+    def _rewrite(self, folders: Collection[str], rows: DataFrame) -> None:
+        merged = self._save(rows, max(map(_generation_of, folders)) + 1)
+        self._commit(rows, [*self._without(folders), *merged], self._manifest.run)
+
+    def _commit(self, rows: DataFrame, folders: list[str], run: int | None) -> None:
+        schema = rows.schema.jsonValue()
+        manifest = Manifest(self.version + 1, schema, folders, run, self.partition_by)
         commit_manifest(self._root, asdict(manifest))
         self._manifest = manifest
+        self._own_versions.append(manifest.version)
 
     def _in_stored_layout(self, rows: DataFrame) -> DataFrame:
+        if not self.exists():
+            return rows
         schema = StructType.fromJson(self._manifest.schema)
         stored = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self._root.url} holds {stored}, not {dict(rows.dtypes)}")
         return rows.select(schema.names)
 
+    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        if self._sorted_by:
+            return rows.orderBy(self._sorted_by)
+        return rows.hint("rebalance", *filter(None, [self.partition_by])) if rebalance else rows
+
     def _write_files(self, rows: DataFrame) -> list[str]:
-        folder = f"write={uuid4().hex}"
-        target = self._root / f"data/{folder}"
-        if self.partition_by is None:
-            rows.write.save(target.url, self._format)
-            return [folder]
-        if self._rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
+        return self._save(self._arranged(rows, self._rebalance and bool(self.partition_by)), 0)
+
+    def _save(self, rows: DataFrame, generation: int) -> list[str]:
+        write = f"write={uuid4().hex}g{generation}"
+        target = self._root / f"data/{write}"
         rows.write.save(target.url, self._format, partitionBy=self.partition_by)
-        return [f"{folder}/{name}" for name in target.names() if "=" in name]
+        self._own_writes.add(write)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if self.partition_by is None:
+            return [write]
+        return [f"{write}/{name}" for name in (self._root / f"data/{write}").entries("*=*")]
 
 
-def publish(rows: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
+def publish(
+    rows: DataFrame, root: str, partition_by: str | None = None, sorted_by: str | None = None
+) -> DataFrame:
     """Replace the Parquet table at ``root`` with ``rows`` and return it as stored."""
-    table = Table(rows.sparkSession, root, partition_by)
+    table = Table(rows.sparkSession, root, partition_by, sorted_by=sorted_by)
     table.replace(rows)
     return table.read()
 
@@ -162,6 +282,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def _partition_of(folder: str) -> date | None:
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else date.fromisoformat(value)
+def days_of(rows: DataFrame, column: str) -> set[int | None]:
+    """The distinct dates of a column as day numbers, to choose partitions by."""
+    return {day for (day,) in rows.select(F.unix_date(column)).distinct().collect()}
+
+
+def _partition_of(folder: str) -> int | None:
+    value = folder.partition("/")[2].rpartition("=")[2]
+    return None if value in ("", NULL_PARTITION) else day_number(value)
+
+
+def _generation_of(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("g")[2] or 0)

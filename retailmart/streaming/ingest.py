@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import utc_day
-from retailmart.operators.joins import complete
+from retailmart.operators.joins import complete, lookup, near_keys
 from retailmart.operators.merge import summed, superseding, upsert
 from retailmart.operators.ranking import least_per_key
 from retailmart.plans.events.landing import parse_for_routing, rejected_lines, typed_events
@@ -16,9 +16,12 @@ from retailmart.sources.event_logs import (
     MALFORMED,
     MISSING_TIME,
 )
-from retailmart.sources.tables import Table
+from retailmart.sources.tables import Table, days_of
 from retailmart.streaming.job import StreamJob
-from retailmart.workspace import in_parallel
+from retailmart.workspace import in_parallel, materialize
+
+# A batch's ids are looked up in this many ranges of the stored ids.
+_ID_RANGES = 64
 
 
 class LogIngestStream(StreamJob):
@@ -69,16 +72,29 @@ class EventDedupStream(StreamJob):
     ``dropDuplicates`` would keep the first one read instead, and every id in its state for good.
     Here the table is the state. New events are appended; a day is rewritten only when an earlier
     delivery of one of its events turns up.
+
+    Ids say nothing of their day, so a narrow table sorted by id remembers it. A batch looks its
+    ids up there once, and reads only the days on which some of them were seen.
     """
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._events()
+        events, ids = self._events(), Table(self.spark, f"{self.root}/ids", sorted_by="event_id")
         earliest = least_per_key(complete(batch, "event_id"), "event_id", DELIVERY_ORDER)
-        news = superseding(events, earliest, "event_id", DELIVERY_ORDER, least_wins=True)
-        by_day = news.withColumn("landed_on", utc_day("landed_at"))
+        earliest = materialize(earliest.withColumn("landed_on", utc_day("landed_at")))
+        if events.exists() and not ids.exists():
+            ids.replace(events.read().select("event_id", "landed_on"))
+        days = set()
+        if ids.exists():
+            nearby = near_keys(ids.read(), earliest, "event_id", _ID_RANGES)
+            seen = lookup(nearby, earliest.select("event_id"), "event_id", "left_semi")
+            days = days_of(seen, "landed_on")
+        # Ids are stored first: one without its event does no harm, but the reverse would.
+        ids.append(earliest.select("event_id", "landed_on"), batch_id)
+
+        news = superseding(events, earliest, "event_id", DELIVERY_ORDER, True, within=days)
         in_parallel(
             self.spark,
-            lambda: upsert(events, by_day, ["event_id"], batch_id, known_unique=True),
+            lambda: upsert(events, news, ["event_id"], batch_id, known_unique=True, within=days),
             lambda: self._without_id().append(batch.where(F.col("event_id").isNull()), batch_id),
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import utc_midnight
-from retailmart.operators.joins import lookup
+from retailmart.operators.joins import lookup, near_keys
 from retailmart.operators.merge import superseding
 from retailmart.plans.retail.customer_history import CustomerHistory, by_end_day, by_extract_day
 from retailmart.plans.retail.models import FACT_COLUMNS, order_totals
@@ -32,9 +32,9 @@ class OrderUpsertStream(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         fact = self._fact()
-        latest = latest_states(batch.drop("loaded_at"))
+        latest = materialize(latest_states(batch.drop("loaded_at")))
         news = materialize(superseding(fact.table, latest, "order_id", CHANGE_ORDER))
-        lines = lookup(self.order_items, news, "order_id", "left_semi")
+        lines = lookup(near_keys(self.order_items, news, "order_id"), news, "order_id", "left_semi")
         facts = news.join(order_totals(lines), "order_id")
         fact.merge(facts.select(*FACT_COLUMNS, *CHANGE_ORDER), batch_id, known_unique=True)
 
@@ -60,17 +60,17 @@ class CustomerHistoryStream(StreamJob):
         history = CustomerHistory(self.spark, self.root)
         extracts.append(by_extract_day(batch), batch_id)
 
-        first_day = by_extract_day(batch).agg(F.min("extracted_on")).first()[0]
+        first_day = by_extract_day(batch).agg(F.unix_date(F.min("extracted_on"))).first()[0]
 
         def redone(table: Table) -> set:
-            return {day for day in table.partitions() if first_day and day >= first_day}
+            return {day for day in table.partitions() if first_day is not None and day >= first_day}
 
         rows = extracts.read(redone(extracts)).drop("extracted_on")
         replayed = rows
         if history.versions.exists():
             # Replayed as a row of the extract that opened it, a version comes out as it was.
             open_then = history.versions.read(redone(history.versions)).where(
-                F.col("valid_from") < utc_midnight(F.lit(first_day))
+                F.col("valid_from") < utc_midnight(F.date_from_unix_date(F.lit(first_day)))
             )
             seeds = open_then.withColumnRenamed("valid_from", "extracted_at").select(rows.columns)
             replayed = rows.unionByName(seeds)

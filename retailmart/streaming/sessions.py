@@ -1,7 +1,5 @@
 """Activity over time per user: sessions, and the page views that led to each purchase."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from retailmart.operators.joins import complete, lookup
 from retailmart.operators.merge import upsert
 from retailmart.operators.sequences import merge_spans
 from retailmart.sources.event_logs import with_event_time
-from retailmart.sources.tables import Table
+from retailmart.sources.tables import Table, days_of
 from retailmart.streaming.job import StreamJob
 from retailmart.workspace import in_parallel, materialize
 
@@ -82,7 +80,7 @@ class PurchaseAttributionStream(StreamJob):
         touches, known = self._touches(), batch
         if touches.exists():
             affected = materialize(batch.select("user_id", "day").distinct())
-            days = {row.day for row in affected.select("day").distinct().collect()}
+            days = days_of(affected, "day")
             earlier = lookup(touches.read(days), affected, ["user_id", "day"], "left_semi")
             known = batch.unionByName(earlier)
         keys = ["day", "user_id", "purchased_at"]
@@ -108,8 +106,8 @@ def _within_reach(sessions: Table, spans: DataFrame) -> DataFrame:
         seconds_after(F.min("started_at"), -SESSION_GAP_SECONDS).alias("reach_from"),
         seconds_after(F.max("ended_at"), SESSION_GAP_SECONDS).alias("reach_to"),
     )
-    first_day = spans.agg(utc_day(F.min("started_at"))).first()[0] or date.max
-    days = {day for day in sessions.partitions() if first_day - day <= timedelta(1)}
+    first_day = spans.agg(F.unix_date(utc_day(F.min("started_at")))).first()[0]
+    days = {day for day in sessions.partitions() if first_day is not None and day >= first_day - 1}
     near = (F.col("ended_at") >= F.col("reach_from")) & (F.col("started_at") <= F.col("reach_to"))
     return lookup(sessions.read(days), reach, "user_id", "left_semi", near)
 

@@ -4,6 +4,8 @@ from datetime import date
 
 import pytest
 
+from retailmart.sources import tables
+from retailmart.sources.files import Location
 from retailmart.sources.tables import Table, publish
 from tests.support import assert_rows, frame, stopping_before_commit
 
@@ -56,6 +58,24 @@ def test_compaction_keeps_the_rows_and_the_run_in_fewer_files(reopen, days):
     assert reopen().includes(7)
 
 
+def test_many_small_runs_leave_few_folders_and_need_no_listing(reopen, days, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_GENERATION", 3)
+    monkeypatch.delattr(Location, "names")
+    for run in range(17):
+        reopen().append(days((MONDAY, run)), run)
+        assert len(reopen().read({MONDAY}).inputFiles()) <= 5
+    assert_rows(reopen().read(), [*ROWS, *((MONDAY, run) for run in range(17))])
+
+
+@pytest.mark.parametrize("pointer", ["1", ""], ids=["stale", "half written"])
+def test_the_newest_version_is_found_whatever_the_pointer_says(
+    spark, reopen, days, tmp_path, pointer
+):
+    reopen().replace(days((MONDAY, 9)))
+    Location(spark.sparkContext, f"{tmp_path}/newest").overwrite_text(pointer)
+    assert_rows(reopen().read(), [(MONDAY, 9)])
+
+
 def test_the_slower_of_two_writers_fails(reopen, days):
     slow = reopen()
     reopen().append(days((MONDAY, 8)))

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ from retailmart.sources.raw import SCHEMAS
 
 def data_dir(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -105,6 +108,24 @@ def plan_of(result: DataFrame) -> str:
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_writes(look: Callable[[str], None]) -> Iterator[None]:
+    """Show ``look`` the plan of everything that the block writes, scratch tables included."""
+    initialize = DataFrameWriter.__init__
+
+    def watched(writer: DataFrameWriter, rows: DataFrame) -> None:
+        look(plan_of(rows))
+        initialize(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", watched):
+        yield
+
+
+def pushed_filters(plans: Iterable[str], column: str) -> list[str]:
+    """The filters pushed to each scan in the plans that reads the column."""
+    return re.findall(rf"(PushedFilters: .*\n|)ReadSchema: .*\b{column}:", "\n".join(plans))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for one block."""
