@@ -26,11 +26,11 @@ _CANDIDATE_COST = 50
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def score_shard(queries: pa.Table, documents: pa.Table, k: int, decimals: int) -> pa.Table:
+def score_shard(queries: pa.Table, documents: pa.Table, k: int, margin: float) -> pa.Table:
     """Each ``query`` with the ``doc`` and ``score`` of its ``k`` best that reach its ``bar``.
 
-    Both tables hold vectors as ``entries`` of an integer ``term`` and a ``weight``. Scores rank at
-    the given number of decimals, and ties go to the least ``doc``.
+    Both tables hold vectors as ``entries`` of ``term`` and ``weight``. Scores within ``margin`` of
+    the k-th are returned too, for the caller to rank. Equal scores go to the least ``doc``.
     """
     documents = documents.sort_by("doc")
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
@@ -38,8 +38,8 @@ def score_shard(queries: pa.Table, documents: pa.Table, k: int, decimals: int) -
         shard = _Shard(documents)
         for start in range(0, len(queries), _QUERIES_AT_A_TIME):
             batch = queries.slice(start, _QUERIES_AT_A_TIME)
-            for askers, docs, scores in shard.matches(batch, k, margin=2 * 10.0**-decimals):
-                best, _ = _top(askers, scores.round(decimals), k)
+            for askers, docs, scores in shard.matches(batch, k, margin):
+                best = _contenders(askers, scores, k, margin)
                 found.append((start + askers[best], docs[best], scores[best]))
     askers, docs, scores = map(np.concatenate, zip(*found))
     columns = [queries["query"].take(askers), documents["doc"].take(docs), scores]
@@ -71,8 +71,9 @@ class _Shard:
 
     def __init__(self, documents: pa.Table) -> None:
         owners, terms, weights = _entries(documents)
-        self._terms, codes, holders = np.unique(terms, return_inverse=True, return_counts=True)
-        self._places = np.argsort(np.argsort(-holders, kind="stable"))
+        self._terms = {term: code for code, term in enumerate(terms.dictionary.to_pylist())}
+        codes = terms.indices.to_numpy()
+        self._places = np.argsort(np.argsort(-np.bincount(codes), kind="stable"))
         self._docs = docs = _Vectors(len(documents), owners, self._places[codes], weights)
         rests = np.sqrt(docs.sums_before(docs.weights**2))
 
@@ -125,8 +126,9 @@ class _Shard:
 
     def _known_terms(self, batch: pa.Table) -> _Vectors:
         owners, terms, weights = _entries(batch)
-        codes = np.searchsorted(self._terms[:-1], terms)
-        known = self._terms[codes] == terms
+        distinct = [self._terms.get(term, -1) for term in terms.dictionary.to_pylist()]
+        codes = np.array(distinct)[terms.indices]
+        known = codes >= 0
         return _Vectors(len(batch), owners[known], self._places[codes[known]], weights[known])
 
     def _attained(self, queries: _Vectors, k: int) -> np.ndarray:
@@ -160,11 +162,12 @@ class _Shard:
         return np.full(len(docs), asker), docs, totals[docs]
 
 
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
     """The row number, term and weight of every entry."""
     entries = vectors["entries"].combine_chunks()
-    terms, weights = (field.to_numpy() for field in entries.flatten().flatten())
-    return np.arange(len(entries)).repeat(entries.value_lengths()), terms, weights
+    terms, weights = entries.flatten().flatten()
+    owners = np.arange(len(entries)).repeat(entries.value_lengths())
+    return owners, terms.dictionary_encode(), weights.to_numpy()
 
 
 def _sizes(offsets: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -183,3 +186,12 @@ def _top(groups: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np
     order = np.lexsort((-values, groups))
     ranks = np.arange(1, len(groups) + 1) - np.searchsorted(groups, groups)
     return order[ranks <= k], order[ranks == k]
+
+
+def _contenders(groups: np.ndarray, values: np.ndarray, k: int, margin: float) -> np.ndarray:
+    """Where each group comes within ``margin`` of its k-th value, at most k times per value."""
+    order, kth = np.lexsort((-values, groups)), _top(groups, values, k)[1]
+    bars = np.bincount(groups[kth], values[kth], _QUERIES_AT_A_TIME) - margin
+    is_spare = np.zeros(len(order), bool)
+    is_spare[order[k:]] = (values[order[k:]] == values[order[:-k]]) & (groups[k:] == groups[:-k])
+    return np.flatnonzero((values >= bars[groups]) & ~is_spare)

@@ -1,7 +1,7 @@
 """The exact best documents for many sparse query vectors, by dot product.
 
-Joining queries to documents on their terms is quadratic in the common terms. When that join would
-be much larger than its inputs, the search proves most of it unnecessary:
+Joining queries to documents on their terms is quadratic in the common terms. This search proves
+most of that work unnecessary:
 
 1. Documents are dealt into shards of bounded size, and each term's peak weight in each shard is
    noted. A term's k-th highest peak shows a score that k documents attain: a bar that every result
@@ -12,11 +12,9 @@ be much larger than its inputs, the search proves most of it unnecessary:
    shards' best documents are merged.
 
 The ideas are those of MaxScore (Turtle and Flood, 1995), block-max indexes (Ding and Suel, 2011)
-and L2AP (Anastasiu and Karypis, 2014). Both ways return the same rows.
+and L2AP (Anastasiu and Karypis, 2014).
 """
 
-from math import ceil
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -27,86 +25,39 @@ from retailmart.operators.ranking import SCORE_DECIMALS, best_first, top_per_gro
 from retailmart.operators.shard_scoring import score_shard
 from retailmart.workspace import materialize
 
-# The plain join is used while it has at most this many rows per input row, or is small anyway.
-PLAIN_JOIN_GROWTH = 8
-PLAIN_JOIN_ROWS = 5_000_000
-
 # The postings in a shard, and the query terms that one task brings to it.
 ENTRIES_PER_TASK = 2_000_000
 
-# Up to this many shards, working out where a query need not go costs more than it saves.
-FEW_SHARDS = 16
-
 # Scores this close to the bar may still tie with it once they are rounded.
 _TIE_MARGIN = 2 * 10**-SCORE_DECIMALS
 
 
 def top_matches(
-    queries: DataFrame,
-    postings: DataFrame,
-    k: int,
-    min_score: float = 0.0,
-    shards: int | None = None,
+    queries: DataFrame, postings: DataFrame, k: int, min_score: float = 0.0, shards: int = 1
 ) -> DataFrame:
     """Each query's ``k`` best documents among those with a positive score of ``min_score`` or more.
 
-    ``queries`` has (``query``, ``term``, ``weight``) and ``postings`` (``doc``, ``term``,
-    ``weight``); both are read more than once. Documents have positive weights and at most unit
-    length. A negative query weight counts against the documents that hold the term. Giving
-    ``shards`` forces the sharded search. Returns ``query``, ``doc``, ``score`` and ``rank``, with
-    ties going to the least ``doc``.
+    ``queries`` has (``query``, ``term``, ``weight``) and is read more than once. ``postings`` has
+    (``doc``, ``term``, ``weight``), about ``ENTRIES_PER_TASK`` for each of the ``shards``.
+    Documents have positive weights and at most unit length. A negative query weight counts against
+    the documents that hold the term. Returns ``query``, ``doc``, ``score`` and ``rank``, with ties
+    going to the least ``doc``.
     """
-    asked = materialize(queries.groupBy("term").agg(F.count("*").alias("askers")))
-    shards = shards or _shards_needed(asked, postings)
-    if shards:
-        relevant = lookup(postings, asked, "term", "left_semi")
-        scores = _sharded_scores(queries, relevant, k, float(min_score), shards)
-    else:
-        scores = (
-            postings.join(queries.withColumnRenamed("weight", "asked"), "term")
-            .groupBy("query", "doc")
-            .agg(F.sum(F.col("asked") * F.col("weight")).alias("score"))
-        )
+    # Equal vectors tie for every query, so only the first k of them can ever be results.
+    distinct = top_per_group(_vectors(postings, "doc"), ["entries"], ["doc"], k).drop("rank")
+    shard = F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int")
+    documents = materialize(distinct.withColumn("shard", shard))
+    routes = _routes(queries, documents, k, float(min_score))
+    asking = materialize(_vectors(queries, "query").join(routes, "query"))
+    scores = _score_in_tiles(asking, documents, k, shards)
     reaching = scores.where((F.col("score") > 0) & (F.col("score") >= min_score))
     return top_per_group(reaching, ["query"], [best_first("score"), "doc"], k)
 
 
-def _shards_needed(asked: DataFrame, postings: DataFrame) -> int:
-    """The shards that the postings of the asked terms fill, or 0 if the plain join will do."""
-    askers, holders = F.col("askers").cast("double"), F.col("count")
-    terms = postings.groupBy("term").count().join(asked, "term")
-    pairs, asking, held = terms.agg(F.sum(askers * holders), F.sum(askers), F.sum(holders)).first()
-    if pairs is None or pairs <= max(PLAIN_JOIN_GROWTH * (asking + held), PLAIN_JOIN_ROWS):
-        return 0
-    return ceil(held / ENTRIES_PER_TASK)
-
-
-def _sharded_scores(
-    queries: DataFrame, postings: DataFrame, k: int, min_score: float, shards: int
-) -> DataFrame:
-    hashed = {"term": F.xxhash64("term")}
-    queries, postings = queries.withColumns(hashed), postings.withColumns(hashed)
-    documents = _without_spare_copies(_vectors(postings, "doc"), k)
-    documents = documents.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int"))
-    asking = _vectors(queries, "query")
-    if shards > FEW_SHARDS:
-        documents = materialize(documents)
-        asking = asking.join(_routes(queries, documents, k, min_score), "query")
-    else:
-        every_shard = F.explode(F.lit(list(range(shards))))
-        asking = asking.withColumn("shard", every_shard).withColumn("bar", F.lit(min_score))
-    return _score_in_tiles(materialize(asking), documents, k, shards)
-
-
 def _vectors(weights: DataFrame, owner: str) -> DataFrame:
     """One row per text with its ``entries``, which are no more than the words the text had."""
-    return weights.groupBy(owner).agg(F.collect_list(F.struct("term", "weight")).alias("entries"))
-
-
-def _without_spare_copies(documents: DataFrame, k: int) -> DataFrame:
-    """Equal vectors tie for every query, so only the first ``k`` of them can ever be results."""
-    hashed = documents.withColumn("contents", F.xxhash64(F.sort_array("entries")))
-    return top_per_group(hashed, ["contents"], ["doc"], k).select(documents.columns)
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
+    return weights.groupBy(owner).agg(entries.alias("entries"))
 
 
 def _routes(queries: DataFrame, documents: DataFrame, k: int, min_score: float) -> DataFrame:
@@ -163,7 +114,7 @@ def _score_in_tiles(asking: DataFrame, documents: DataFrame, k: int, shards: int
         )
 
     def score_tile(tile_queries: pa.Table, tile_documents: pa.Table) -> pa.Table:
-        return score_shard(tile_queries, tile_documents, k, SCORE_DECIMALS)
+        return score_shard(tile_queries, tile_documents, k, _TIE_MARGIN)
 
     dealt = in_tiles(asking, F.pmod(F.hash("query"), F.col("tiles")))
     copied = in_tiles(documents, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.text import terms
-from retailmart.operators.joins import lookup
+from retailmart.operators.joins import lookup, near_keys
 from retailmart.sources.documents import corpus_of
 from retailmart.sources.files import Location
 from retailmart.sources.manifests import commit_manifest, newest_manifest
@@ -21,6 +21,9 @@ from retailmart.sources.raw import read_raw
 from retailmart.sources.tables import Table, publish
 from retailmart.workspace import in_parallel, materialize, scratch_scope
 
+# A search reads at most this many stretches of the postings: one per term, if it has no more.
+_TERM_RANGES = 16
+
 
 def term_counts(texts: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
     """``term`` and ``term_count`` for the ``text`` under each key, without the stop words."""
@@ -66,7 +69,8 @@ class SearchIndex:
     """One release of a stored index. Its tables are published together and never change.
 
     ``documents`` has each ``path`` and whether this release ``added`` it. ``postings`` has
-    ``path``, ``term``, ``term_count``, ``weight`` and the document's ``norm``.
+    ``path``, ``term``, ``term_count``, ``weight`` and the document's ``norm``. It is stored in
+    the order of the terms, so that a search reads only the stretches of the terms it asks for.
     """
 
     documents: DataFrame
@@ -124,7 +128,8 @@ class SearchIndex:
                 lambda: publish(stop_words, f"{folder}/stop_words"),
             )
             known_terms = publish(vocabulary(counted, corpus_size), f"{folder}/vocabulary")
-            postings = publish(weigh(counted, "path", known_terms), f"{folder}/postings")
+            weighed = weigh(counted, "path", known_terms)
+            postings = publish(weighed, f"{folder}/postings", sorted_by="term")
         commit_manifest(location, {"version": version, "release": release})
         return cls(documents, ignored, known_terms, postings)
 
@@ -137,6 +142,16 @@ class SearchIndex:
         counts = term_counts(queries, "query", self.stop_words)
         return weigh(counts, "query", self.vocabulary).select("query", "term", "weight")
 
+    def postings_for(self, queries: DataFrame) -> tuple[DataFrame, int]:
+        """The ``weights`` of the terms of some stored query vectors, and how many there are."""
+        asked = materialize(self.vocabulary.join(queries, "term", "left_semi"))
+        nearby, count = in_parallel(
+            queries.sparkSession,
+            lambda: near_keys(self.weights(), asked, "term", _TERM_RANGES),
+            lambda: asked.agg(F.sum("df")).first()[0],
+        )
+        return lookup(nearby, asked, "term", "left_semi"), count or 0
+
     def describe(self) -> DataFrame:
         """Each document with the number of its distinct ``terms`` and its ``norm``."""
         sizes = self.postings.groupBy("path").agg(

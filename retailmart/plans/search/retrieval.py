@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from retailmart.functions.text import snippet, title
 from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import best_first, top_per_group
-from retailmart.operators.similarity import top_matches
+from retailmart.operators.similarity import ENTRIES_PER_TASK, top_matches
 from retailmart.plans.search.index import SearchIndex, term_counts
 from retailmart.sources.documents import doc_id, english_stop_words, read_corpus
 from retailmart.workspace import in_parallel, materialize
@@ -150,4 +150,6 @@ def unanswered(requests: DataFrame, known_terms: DataFrame, stop_words: DataFram
 
 
 def _hits(index: SearchIndex, queries: DataFrame, k: int) -> DataFrame:
-    return top_matches(materialize(index.weigh_queries(queries)), index.weights(), k)
+    vectors = materialize(index.weigh_queries(queries))
+    postings, count = index.postings_for(vectors)
+    return top_matches(vectors, postings, k, shards=count // ENTRIES_PER_TASK + 1)

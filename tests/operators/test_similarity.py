@@ -1,9 +1,9 @@
 """Top matches against scoring every query with every document."""
 
 from functools import cache
+from itertools import groupby
 from math import hypot
 from random import Random
-from zlib import crc32
 
 import pyarrow as pa
 import pytest
@@ -47,7 +47,7 @@ def weights(spark, owner, vectors):
     return frame(spark, f"{owner} string, term string, weight double", rows)
 
 
-@pytest.mark.parametrize("shards", [None, 2, 20], ids=["joined", "few shards", "routed"])
+@pytest.mark.parametrize("shards", [1, 2, 20])
 @pytest.mark.parametrize(("k", "min_score"), [(1, 0), (10, 0), (4, 0.71)])
 def test_every_method_finds_the_true_best(spark, shards, k, min_score):
     queries, postings = weights(spark, "query", QUERIES), weights(spark, "doc", DOCUMENTS)
@@ -61,26 +61,28 @@ def test_every_method_finds_the_true_best(spark, shards, k, min_score):
 def test_both_ways_of_scoring_a_shard_are_exact(monkeypatch, candidate_cost, block_size, k, bar):
     def table(owner, vectors):
         entries = [
-            [{"term": crc32(term.encode()), "weight": weight} for term, weight in held.items()]
+            [{"term": term, "weight": weight} for term, weight in held.items()]
             for held in vectors.values()
         ]
         return pa.table({owner: list(vectors), "entries": entries, "bar": [bar] * len(vectors)})
 
     monkeypatch.setattr(shard_scoring, "_CANDIDATE_COST", candidate_cost)
     monkeypatch.setattr(shard_scoring, "_POSTINGS_PER_BLOCK", block_size)
-    scored = shard_scoring.score_shard(table("query", QUERIES), table("doc", DOCUMENTS), k, 9)
-    found = [tuple(row.values()) for row in scored.to_pylist() if row["score"] > 0]
+    scored = shard_scoring.score_shard(table("query", QUERIES), table("doc", DOCUMENTS), k, 2e-9)
+    contenders = [tuple(row.values()) for row in scored.to_pylist() if row["score"] > 0]
+    contenders.sort(key=lambda row: (row[0], -round(row[2], 9), row[1]))
+    found = [row for _, own in groupby(contenders, lambda row: row[0]) for row in list(own)[:k]]
     assert_equal_rows(found, [row[:3] for row in brute_force(k, bar)])
+    assert len(contenders) < 1.2 * len(found)
 
 
-def test_a_large_join_is_sharded_and_busy_shards_are_tiled(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "PLAIN_JOIN_ROWS", 0)
+def test_busy_shards_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(similarity, "ENTRIES_PER_TASK", 200)
     queries, postings = weights(spark, "query", QUERIES), weights(spark, "doc", DOCUMENTS)
-    assert_rows(similarity.top_matches(queries, postings, 3), brute_force(3, 0))
+    assert_rows(similarity.top_matches(queries, postings, 3, shards=9), brute_force(3, 0))
 
 
-@pytest.mark.parametrize("shards", [None, 2, 20])
+@pytest.mark.parametrize("shards", [1, 2, 20])
 def test_no_documents_give_no_matches(spark, shards):
     queries, postings = weights(spark, "query", QUERIES), weights(spark, "doc", {})
     assert_rows(similarity.top_matches(queries, postings, 3, shards=shards), [])
