@@ -1,11 +1,10 @@
-"""Ways into the corpus without a query: the listing, keywords and related documents."""
+"""Ways into the corpus without a query: the listing and keywords."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.text import title
 from retailmart.operators.ranking import best_first, top_per_group, with_position
-from retailmart.operators.similarity import top_matches
 from retailmart.plans.search.index import SearchIndex
 from retailmart.sources.documents import doc_id
 
@@ -25,16 +24,3 @@ def keywords(index: SearchIndex, per_document: int = 5) -> DataFrame:
     """Each document's heaviest terms, ranked; ties go to the least term."""
     top = top_per_group(index.weights(), ["doc"], [best_first("weight"), "term"], per_document)
     return top.select(doc_id("doc").alias("doc_id"), "rank", "term", "weight")
-
-
-def related(index: SearchIndex, per_document: int = 3, min_score: float = 0.3) -> DataFrame:
-    """Each document's most similar others, exactly: ``related_id``, ``rank`` and ``score``."""
-    weights = index.weights().withColumn("doc", doc_id("doc"))
-    queries = weights.withColumnRenamed("doc", "query")
-    # One match more than wanted makes up for a document finding itself.
-    matches = top_matches(queries, weights, per_document + 1, min_score)
-    others = matches.where(F.col("doc") != F.col("query"))
-    best = top_per_group(others, ["query"], [best_first("score"), "doc"], per_document)
-    return best.select(
-        F.col("query").alias("doc_id"), F.col("doc").alias("related_id"), "rank", "score"
-    )

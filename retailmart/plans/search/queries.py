@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import instant, utc
-from retailmart.plans.search import browsing, retrieval, semantic, spelling, topics
+from retailmart.plans.search import browsing, related, retrieval, semantic, spelling, topics
 from retailmart.plans.search.index import SearchIndex, index_raw_documents, term_counts, vocabulary
 from retailmart.sources.documents import corpus_of, doc_id
 from retailmart.sources.raw import read_raw
@@ -76,7 +76,7 @@ def doc_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three similar documents for each document."""
-    return browsing.related(_index(spark, data_dir))
+    return related.related(_index(spark, data_dir))
 
 
 def doc_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,77 +1,149 @@
 """Search by meaning: the documents on a request's subject that keyword search cannot find.
 
-A word's meaning is learned from the corpus as the company it keeps: the mean of the keywords of
-the documents that use it. A request stands for the sum of its words' meanings, and that vector is
-searched in the index. Unlike a low-rank embedding, this sparse representation keeps rare names
-apart, and it can be searched exactly.
+Latent semantic analysis gives every word a short vector, learned from all postings, such that words
+that keep the same company point the same way. A request or a document stands for the weighted sum
+of its words. Random planes cut that space into nested cells, and a request is scored only against
+the documents of its own cells.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.text import title
+from retailmart.operators.cells import cell_mates
 from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import best_first, top_per_group
-from retailmart.operators.similarity import top_matches
-from retailmart.plans.search.index import SearchIndex, to_unit_length
+from retailmart.plans.search.index import SearchIndex
 from retailmart.plans.search.retrieval import MAX_RESULTS, deal_results, valid_requests
 from retailmart.sources.documents import doc_id
-from retailmart.workspace import materialize
+from retailmart.workspace import in_parallel, materialize
+
+# The size of the model: the numbers that stand for a word.
+DIMENSIONS = 48
 
-# The model's size: the terms that stand for a document's subject, and for a word's meaning.
-SUBJECT_TERMS = 6
-MEANING_TERMS = 8
+_POWER_STEPS = 2
+# Smaller scores, and directions of a smaller relative strength, are rounding errors.
+_NEGLIGIBLE = 1e-6
 
-# A query weight that outweighs any agreement, and so rules out the documents holding the term.
-_VETO = -1e12
+_PATHS = 4
+_PLANES_PER_PATH = 36
+_PLANES_PER_CELL = 3
+_CELL_SIZE = 128
 
 
 def learn_meanings(index: SearchIndex) -> DataFrame:
-    """Each ``word`` of the corpus as a unit vector of (``term``, ``weight``) over other terms."""
+    """Each ``term`` of the corpus with its ``vector``.
+
+    Passing random vectors from terms to documents and back finds the corpus's main directions
+    (Halko, Martinsson and Tropp, 2011). Each direction then counts by its strength.
+    """
     weights = index.weights()
-    # A term that only one document holds cannot lead from that document to another.
-    shared = lookup(weights, index.vocabulary.where(F.col("df") > 1), "term", "left_semi")
-    subjects = materialize(_heaviest(shared, "doc", SUBJECT_TERMS))
-    company = (
-        weights.toDF("doc", "word", "presence")
-        .join(subjects, "doc")
-        .where(F.col("word") != F.col("term"))
-        .groupBy("word", "term")
-        .agg(F.sum(F.col("presence") * F.col("weight")).alias("weight"))
+    signs = (2.0 * F.getbit(F.xxhash64("term"), F.lit(bit)) - 1 for bit in range(DIMENSIONS))
+    terms = index.vocabulary.select("term", F.array(*signs).alias("vector"))
+    for _ in range(_POWER_STEPS):
+        terms = materialize(_summed(weights, _summed(weights, terms, "doc"), "term"))
+    documents = _summed(weights, terms, "doc")
+
+    overlaps, energies = in_parallel(
+        weights.sparkSession, lambda: _gram_matrix(terms), lambda: _gram_matrix(documents)
     )
-    return to_unit_length(_heaviest(company, "word", MEANING_TERMS), "word").drop("norm")
+    spans, axes = np.linalg.eigh(overlaps)
+    whitening = axes / np.sqrt(np.where(spans > spans[-1] * _NEGLIGIBLE**2, spans, np.inf))
+    strengths, directions = np.linalg.eigh(whitening.T @ energies @ whitening)
+    scaled = whitening @ directions * np.sqrt(np.maximum(strengths, 0))
+    return materialize(terms.withColumn("vector", _times(scaled)))
 
 
 def search_by_meaning(index: SearchIndex, meanings: DataFrame, requests: DataFrame) -> DataFrame:
     """For each valid request, up to k documents that hold none of its words, nearest first.
 
     Returns ``request_id``, ``rank``, ``doc_id``, ``title`` and ``score``, the cosine between the
-    request's meaning and the document. A request without a known word gets no rows.
+    meanings of the request and the document. A request without a known word gets no rows.
     """
     valid = valid_requests(requests)
-    literal = materialize(index.weigh_queries(valid.select("query", "text").distinct()))
-    implied = (
-        lookup(literal.toDF("query", "word", "emphasis"), meanings, "word")
-        .groupBy("query", "term")
-        .agg(F.sum(F.col("emphasis") * F.col("weight")).alias("weight"))
+    words = materialize(index.weigh_queries(valid.select("query", "text").distinct()))
+    queries, documents = in_parallel(
+        requests.sparkSession,
+        lambda: _located(words, meanings, "query").toDF("seeker", "asked", "words", "paths"),
+        lambda: _located(index.weights(), meanings, "doc").toDF("target", "held", "terms", "paths"),
     )
-    vetoes = literal.withColumn("weight", F.lit(_VETO))
-    queries = (
-        to_unit_length(implied, "query")
-        .drop("norm")
-        .unionByName(vetoes)
-        .groupBy("query", "term")
-        .agg(F.min("weight").alias("weight"))
+
+    def paths(located: DataFrame) -> DataFrame:
+        return located.select(located.columns[0], F.explode("paths").alias("cells"))
+
+    pairs = cell_mates(paths(queries), paths(documents), _CELL_SIZE)
+    pairs = lookup(lookup(pairs, queries.drop("paths"), "seeker"), documents, "target")
+    scores = pairs.where(~F.arrays_overlap("words", "terms")).select(
+        F.col("seeker").alias("query"), "target", _dot("asked", "held").alias("score")
     )
-    matches = top_matches(materialize(queries), index.weights(), MAX_RESULTS)
+    related = scores.where(F.col("score") > _NEGLIGIBLE)
+    matches = top_per_group(related, ["query"], [best_first("score"), "target"], MAX_RESULTS)
     return deal_results(valid, matches).select(
         "request_id",
         "rank",
-        doc_id("doc").alias("doc_id"),
-        title(doc_id("doc")).alias("title"),
+        doc_id("target").alias("doc_id"),
+        title(doc_id("target")).alias("title"),
         "score",
     )
 
 
-def _heaviest(weights: DataFrame, key: str, terms: int) -> DataFrame:
-    return top_per_group(weights, [key], [best_first("weight"), "term"], terms).drop("rank")
+def _summed(weights: DataFrame, vectors: DataFrame, owner: str, *also: Column) -> DataFrame:
+    """Each ``owner``'s weighted sum of the ``vectors``, which are named by their first column."""
+    sums = ", ".join(f"sum(weight * vector[{n}])" for n in range(DIMENSIONS))
+    weighted = lookup(weights, vectors, vectors.columns[0])
+    return weighted.groupBy(owner).agg(F.expr(f"array({sums})").alias("vector"), *also)
+
+
+def _located(weights: DataFrame, meanings: DataFrame, owner: str) -> DataFrame:
+    """Each text's unit vector, its terms and its paths of cells."""
+    planes = np.random.default_rng(0).normal(size=(DIMENSIONS, _PATHS * _PLANES_PER_PATH))
+    cells = ", ".join(
+        f"xxhash64(path, slice(sides, path * {_PLANES_PER_PATH} + 1, {depth}))"
+        for depth in range(0, _PLANES_PER_PATH + 1, _PLANES_PER_CELL)
+    )
+    return materialize(
+        _summed(weights, meanings, owner, F.collect_list("term").alias("terms"))
+        .withColumn("length", F.sqrt(_dot("vector", "vector")))
+        .where(F.col("length") > 0)
+        .withColumn("sides", F.transform(_times(planes), lambda height: height > 0))
+        .selectExpr(
+            owner,
+            "transform(vector, x -> x / length) AS vector",
+            "terms",
+            f"transform(sequence(0, {_PATHS - 1}), path -> array({cells})) AS paths",
+        )
+    )
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.expr(" + ".join(f"{left}[{n}] * {right}[{n}]" for n in range(DIMENSIONS)))
+
+
+def _times(matrix: np.ndarray) -> Column:
+    """The product of each ``vector`` with a small matrix."""
+
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(vectors.flatten().to_numpy().reshape(-1, DIMENSIONS) @ matrix))
+
+    return F.arrow_udf(multiply, "array<double>")("vector")
+
+
+def _gram_matrix(vectors: DataFrame) -> np.ndarray:
+    """The sum of the outer products of all vectors with themselves."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((DIMENSIONS, DIMENSIONS))
+        for batch in batches:
+            rows = batch["vector"].flatten().to_numpy().reshape(-1, DIMENSIONS)
+            total += rows.T @ rows
+        yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
+
+    parts = vectors.select("vector").mapInArrow(add_up, "entry long, value double")
+    gram = np.zeros((DIMENSIONS, DIMENSIONS))
+    for entry, value in parts.groupBy("entry").sum("value").collect():
+        gram.flat[entry] = value
+    return gram

@@ -110,7 +110,8 @@ SELECT doc_id,
 FROM weights QUALIFY rank <= 5
 """
 
-RELATED_DOCUMENTS = f"""
+# The ideal lists, of which ``related_documents`` may miss a few entries.
+BEST_RELATED_DOCUMENTS = f"""
 WITH {_INDEX},
 alike AS (
     SELECT a.doc_id, b.doc_id AS related_id, sum(a.weight * b.weight) AS score

@@ -7,17 +7,21 @@ from random import Random
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
-from retailmart.plans.search import queries, retrieval, semantic, spelling, sql, topics
+from retailmart.plans.search import queries, related, retrieval, semantic, spelling, sql, topics
 from retailmart.plans.search.index import SearchIndex
 from tests.support import (
     assert_equal_rows,
     assert_rows,
+    configured,
     data_dir,
     duck,
     frame,
+    pushed_filters,
     rows_of,
     stopping_before_commit,
+    watching_writes,
 )
 
 REQUESTS = "request_id bigint, q string, k int"
@@ -59,6 +63,18 @@ def test_a_single_query_is_checked_and_gets_at_most_the_whole_corpus(spark, tmp_
             retrieval.search_text(index, notes, query, k)
 
 
+def test_a_search_for_one_term_can_skip_most_files_of_the_index(spark, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index, plans = index_of(spark, NOTES, tmp_path), []
+    files = index.postings.groupBy("_metadata.file_path")
+    spans = rows_of(files.agg(F.lit("disk").between(F.min("term"), F.max("term"))))
+    assert sorted(holds for _, holds in spans) == [False, False, False, True]
+    with watching_writes(plans.append):
+        retrieval.search_text(index, corpus(spark, NOTES), "disk")
+    (pushed,) = pushed_filters([plan for plan in plans if "/postings/" in plan], "path")
+    assert "GreaterThanOrEqual(term,disk),LessThanOrEqual(term,disk)" in pushed
+
+
 def test_a_refresh_equals_a_rebuild_and_appears_all_at_once(spark, tmp_path):
     root, arrivals = f"{tmp_path}/live", {"volume.md": "A revised disk note", "empty.md": ""}
     old_postings = rows_of(index_of(spark, NOTES, root).postings)
@@ -108,6 +124,14 @@ def test_meaning_finds_the_document_on_the_subject_that_lacks_the_word(spark, tm
     assert_rows(found.select("request_id", "doc_id"), [(1, "volume"), (2, "payments")])
 
 
+def test_even_a_documents_lightest_term_shapes_meanings(spark, tmp_path):
+    heavy = " ".join(f"word{number}" for number in range(12))
+    texts = {"a.md": f"{heavy} " * 3 + "bridge", "b.md": heavy, "c.md": "bridge", "d.md": "other"}
+    index, requests = index_of(spark, texts, tmp_path), frame(spark, REQUESTS, [(1, "word0", 3)])
+    found = semantic.search_by_meaning(index, semantic.learn_meanings(index), requests)
+    assert_rows(found.select("doc_id"), [("c",)])
+
+
 def test_matches_by_meaning_are_ranked_and_share_no_word_with_the_request(spark, folder):
     scored = f"WITH {sql.SCORED_REQUESTS} SELECT request_id"
     keyword_hits = set(duck(folder).sql(f"{scored}, doc_id FROM hits").fetchall())
@@ -142,6 +166,42 @@ def document_vectors(folder):
     return vectors
 
 
+def assert_related_documents_are_true_and_nearly_all_found(spark, folder):
+    ideal = duck(folder).sql(sql.BEST_RELATED_DOCUMENTS).fetchall()
+    vectors = document_vectors(folder)
+    last = {doc: score for doc, _, _, score in sorted(ideal, key=lambda row: row[2])}
+    lists, good = defaultdict(list), 0
+    found = rows_of(queries.related_documents(spark, folder))
+    for doc, other, rank, score in sorted(found, key=lambda row: (-round(row[3], 9), row[1])):
+        lists[doc].append(other)
+        assert rank == len(set(lists[doc])) <= 3 and doc != other and score >= 0.3
+        products = (weight * vectors[other].get(term, 0) for term, weight in vectors[doc].items())
+        assert score == pytest.approx(sum(products))
+        good += score >= last[doc] - 1e-9
+    assert good >= 0.95 * len(ideal)
+
+
+def test_related_documents_on_small_and_awkward_corpora(spark, folder):
+    assert_related_documents_are_true_and_nearly_all_found(spark, folder)
+
+
+def test_related_documents_among_thousands(spark):
+    assert_related_documents_are_true_and_nearly_all_found(spark, data_dir("sf0.1"))
+
+
+def test_candidates_for_related_documents_grow_in_proportion(spark):
+    def candidates(documents):
+        random = Random(0)
+        rows = [
+            (n, [(f"t{int(300 ** random.random())}", random.random(), True) for _ in range(8)])
+            for n in range(documents)
+        ]
+        entries = "array<struct<term: string, weight: double, is_shared: boolean>>"
+        return related.candidates(frame(spark, f"original long, entries {entries}", rows)).count()
+
+    assert candidates(8000) < 14 * candidates(800)
+
+
 def similarities(vectors, topic_of):
     centres = defaultdict(Counter)
     for doc, vector in vectors.items():
