@@ -1,9 +1,10 @@
 """Predictions from the event log: which sessions will buy, and how many events to expect."""
 
 from datetime import date, datetime
-from statistics import fmean, geometric_mean
+from math import exp, log
+from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.times import MINUTE, instant, seconds_between
@@ -29,6 +30,9 @@ _WEEK = 7
 # A faster weekly change in traffic is not expected to last.
 _LASTING_GROWTH = 1.1
 
+# What a day of history weighs against the day a week after it.
+_WEEKLY_DECAY = 0.7
+
 
 def purchase_propensity(
     events: DataFrame, learn_before: datetime, opening_seconds: int = 2 * MINUTE
@@ -51,61 +55,67 @@ def purchase_propensity(
     )
 
 
-def forecast_volume(events: DataFrame, first_day: date, history_weeks: int = 4) -> DataFrame:
+def forecast_volume(events: DataFrame, first_day: date) -> DataFrame:
     """The ``forecast`` and ``actual`` daily count of each known type for a week from ``first_day``.
 
-    A forecast is the type's level times the site's expected traffic. The level is a median over the
-    last week, so a day of lost events does not carry over, and traffic is gauged by each day's
-    busiest type, so neither does a burst of errors.
+    A forecast is the type's level times the site's expected traffic. Both are learned from all
+    earlier days, the recent ones weighing more. The level is a median, so a day of lost events does
+    not carry over, and traffic is gauged by each day's busiest type, so neither do error bursts.
     """
-    # Days are counted from the first day. All older history folds into one day before the weeks
-    # that are used, where it still makes a type known.
-    oldest = -history_weeks * _WEEK
-    day = F.greatest(F.datediff("event_date", F.lit(first_day)), F.lit(oldest - 1))
+    day = F.col("day")
     counts = materialize(
         complete(events, "event_date", "event_type")
-        .groupBy("event_type", day.alias("day"))
+        .groupBy("event_type", F.datediff("event_date", F.lit(first_day)).alias("day"))
         .count()
-        .where(F.col("day") < _WEEK)
+        .where(day < _WEEK)
+    )
+    past = counts.where(day < 0)
+    busiest = past.groupBy("day").agg(F.max("count").alias("traffic"))
+    seen = dict(busiest.collect())
+    latest = max(seen, default=0)
+
+    # The window sees one row per day. Days without the type weigh in as zeros, below all others.
+    share = F.col("count") / F.col("traffic")
+    from_the_top = Window.partitionBy("event_type").orderBy(share.desc())
+    at_least = F.sum(_WEEKLY_DECAY ** ((latest - day) / _WEEK)).over(from_the_top)
+    half = sum(_recency(list(seen))) / 2
+    levels = (
+        lookup(past, busiest, "day")
+        .withColumn("level", F.when(at_least >= half, share).otherwise(0.0))
+        .groupBy("event_type")
+        .agg(F.max("level").alias("level"))
     )
-    busiest = counts.where(F.col("day").between(oldest, -1)).groupBy("day").agg(F.max("count"))
-    traffic = _expected_traffic(dict(busiest.collect()))
-
-    def count_on(day: Column | int) -> Column:
-        return F.coalesce(F.col("counts")[day], F.lit(0))
-
-    level = _median([count_on(past) / usual for past, usual in traffic.items() if past < 0])
-    coming = F.lit([traffic.get(ahead, 0.0) for ahead in range(_WEEK)])
     return (
-        counts.groupBy("event_type")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"))
-        .where(F.array_min(F.map_keys("counts")) < 0)
-        .select("*", F.posexplode(coming).alias("day", "traffic"))
+        levels.select("*", F.posexplode(F.lit(_expected_traffic(seen))).alias("day", "traffic"))
+        .join(counts, ["event_type", "day"], "left")
         .select(
             "event_type",
-            F.date_add(F.lit(first_day), F.col("day")).alias("event_date"),
-            count_on(F.col("day")).alias("actual"),
-            (level * F.col("traffic")).alias("forecast"),
+            F.date_add(F.lit(first_day), day).alias("event_date"),
+            F.coalesce("count", F.lit(0)).alias("actual"),
+            (F.col("level") * F.col("traffic")).alias("forecast"),
         )
     )
 
 
-def _expected_traffic(seen: dict[int, int]) -> dict[int, float]:
-    """For the week before and from day 0: the mean of the same weekdays, moved along the trend."""
-    changes = [count / seen[day - _WEEK] for day, count in seen.items() if day - _WEEK in seen]
-    growth = min(max(geometric_mean(changes or [1]), 1 / _LASTING_GROWTH), _LASTING_GROWTH)
-    expected = {}
-    for day in range(-_WEEK, _WEEK):
-        if alike := [other for other in seen if (day - other) % _WEEK == 0]:
-            expected[day] = fmean(seen[d] * growth ** ((day - d) / _WEEK) for d in alike)
+def _expected_traffic(seen: dict[int, int]) -> list[float]:
+    """For the week from day 0: the weighted mean of the same weekdays, moved along the trend."""
+    growth = 1.0
+    if compared := [day for day in seen if day - _WEEK in seen]:
+        changes = [log(seen[day] / seen[day - _WEEK]) for day in compared]
+        growth = exp(fmean(changes, _recency(compared)))
+        growth = min(max(growth, 1 / _LASTING_GROWTH), _LASTING_GROWTH)
+    expected = [0.0] * _WEEK
+    for weekday in range(_WEEK):
+        if alike := [day for day in seen if day % _WEEK == weekday]:
+            grown = zip(alike, _recency(alike, _WEEKLY_DECAY * growth))
+            expected[weekday] = growth * sum(seen[d] * w for d, w in grown) / sum(_recency(alike))
     return expected
 
 
-def _median(values: list[Column]) -> Column:
-    if not values:
-        return F.lit(0.0)
-    ordered = F.sort_array(F.array(*values))
-    return (ordered[(len(values) - 1) // 2] + ordered[len(values) // 2]) / 2
+def _recency(days: list[int], weekly: float = _WEEKLY_DECAY) -> list[float]:
+    """The days' weights: 1 for the latest, and a ``weekly`` factor less for each week before."""
+    latest = max(days, default=0)
+    return [weekly ** ((latest - day) / _WEEK) for day in days]
 
 
 def _openings(events: DataFrame, opening_seconds: int) -> DataFrame:

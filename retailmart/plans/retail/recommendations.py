@@ -5,6 +5,10 @@ of all its products, and a customer gets its best entries that they have not bou
 run out, the whole shop's chart competes too. Work grows with the number of purchases: neither a
 customer's products are paired with each other nor customers with the catalogue, as matrix
 factorisation would need to rank its recommendations.
+
+An order id may be shared by any number of customers, who have then all bought all its products.
+Those are never multiplied out. Customers who share the same orders form a *party*, and what the
+party bought is struck from its charts once.
 """
 
 from datetime import date
@@ -17,37 +21,33 @@ from retailmart.operators.ranking import SCORE_DECIMALS, top_per_group, with_pos
 from retailmart.workspace import materialize
 
 _PASSES = 2
+_AUDIENCE = ["party", "segment"]
 
 # The weighted purchases at which a segment's own chart is half trusted.
 _HALF_TRUST = 5.0
 
 
-def purchases(orders: DataFrame, order_items: DataFrame, before: date) -> DataFrame:
-    """Each ``customer_id`` and ``product_id`` with the number of earlier ``orders`` of it."""
-    earlier = complete(orders, "customer_id").where(F.col("order_date") < before)
-    buyers = earlier.select("order_id", "customer_id").distinct()
-    contents = complete(order_items, "product_id").select("order_id", "product_id").distinct()
-    return (
-        contents.join(buyers, "order_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("orders"))
-    )
-
-
-def recommend(bought: DataFrame, per_customer: int = 10) -> DataFrame:
-    """For each customer in ``purchases``, the best products that only others have bought."""
-    links = _with_degrees(bought)
+def recommend(
+    orders: DataFrame, order_items: DataFrame, before: date, per_customer: int = 10
+) -> DataFrame:
+    """For each customer who bought ``before`` a day, the best products that only others bought."""
+    own, parties, shared = _purchases(orders, order_items, before)
+    links = _with_degrees(own)
     segments = _taste_segments(links)
-    charts = with_position(_charts(links, segments), "segment", F.desc("score"), "product_id")
-    extents = charts.groupBy("segment").agg(
-        F.min("position").alias("top"), F.max("position").alias("bottom")
+    readers = materialize(
+        segments.select("customer_id", "segment", "products")
+        .join(parties, "customer_id", "full")
+        .withColumn("depth", F.coalesce("products", F.lit(0)) + per_customer)
     )
+    charts = _party_charts(_charts(links, segments, shared), readers, shared)
+    extents = _extents(charts, _AUDIENCE)
+
     # This far down a chart there are enough products that the customer has not bought.
     top, bottom = F.col("top"), F.col("bottom")
-    enough = top + F.col("products") + per_customer - 1
-    own = lookup(segments, extents, "segment")
-    short = own.where(bottom < enough).withColumn("segment", F.lit(None)).drop("top", "bottom")
-    reading = own.unionByName(lookup(short, extents, "segment", match_nulls=True))
+    enough = top + F.col("depth") - 1
+    by_taste = lookup(readers, extents, _AUDIENCE, "left", match_nulls=True)
+    short = _in_whole_shop(by_taste.where(top.isNull() | (bottom < enough))).drop("top", "bottom")
+    reading = by_taste.unionByName(lookup(short, extents, _AUDIENCE, match_nulls=True))
     positions = explode_range(reading, "position", top, F.least(bottom, enough))
     candidates = (
         lookup(positions.select("customer_id", "position"), charts, "position")
@@ -59,6 +59,58 @@ def recommend(bought: DataFrame, per_customer: int = 10) -> DataFrame:
     return best.select("customer_id", "rank", "product_id")
 
 
+def _purchases(
+    orders: DataFrame, order_items: DataFrame, before: date
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What customers bought in orders of their own, their ``party``, and what parties bought."""
+    earlier = complete(orders, "customer_id").where(F.col("order_date") < before)
+    contents = complete(order_items, "product_id").select("order_id", "product_id").distinct()
+    placed = earlier.select("order_id", "customer_id").distinct()
+    buyers = materialize(lookup(placed, contents.select("order_id").distinct(), "order_id"))
+    claims = buyers.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), (F.count("*") > 1).alias("is_shared")
+    )
+    own = (
+        lookup(contents, claims.where(~F.col("is_shared")), "order_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.count("*").alias("orders"))
+    )
+    sharing = lookup(buyers, claims.where("is_shared").select("order_id"), "order_id")
+    party = F.bit_xor(F.xxhash64("order_id")).alias("party")
+    parties = materialize(sharing.groupBy("customer_id").agg(party))
+    party_orders = lookup(sharing, parties, "customer_id").groupBy("party", "order_id").count()
+    shared = (
+        lookup(contents, party_orders, "order_id")
+        .groupBy("party", "product_id")
+        .agg(F.max("count").alias("buyers"))
+    )
+    return own, parties, materialize(shared)
+
+
+def _party_charts(charts: DataFrame, readers: DataFrame, shared: DataFrame) -> DataFrame:
+    """As much of each chart as each party's readers need, without what the party bought."""
+    ranked = with_position(charts, "segment", F.desc("score"), "product_id")
+    audiences = readers.unionByName(_in_whole_shop(readers)).groupBy(_AUDIENCE)
+    needs = audiences.agg(F.max("depth").alias("depth"))
+    needs = lookup(needs, shared.groupBy("party").count(), "party", "left")
+    needs = lookup(needs, _extents(ranked, ["segment"]), "segment", match_nulls=True)
+    enough = F.col("top") + F.col("depth") + F.coalesce("count", F.lit(0)) - 1
+    places = explode_range(needs, "position", F.col("top"), F.least("bottom", enough))
+    entries = lookup(places.select("party", "position"), ranked, "position")
+    unbought = lookup(entries, shared.drop("buyers"), ["party", "product_id"], "left_anti")
+    unbought = materialize(unbought.withColumnRenamed("position", "place"))
+    return with_position(unbought, "party", "place")
+
+
+def _extents(charts: DataFrame, keys: list[str]) -> DataFrame:
+    ends = F.min("position").alias("top"), F.max("position").alias("bottom")
+    return charts.groupBy(keys).agg(*ends)
+
+
+def _in_whole_shop(readers: DataFrame) -> DataFrame:
+    return readers.withColumn("segment", F.lit(None))
+
+
 def _with_degrees(bought: DataFrame) -> DataFrame:
     """Add the customer's number of ``products`` and the product's number of ``buyers``."""
     bought = materialize(bought)
@@ -95,7 +147,7 @@ def _elect(ballots: DataFrame, voter: list[str], votes: Column) -> DataFrame:
     )
 
 
-def _charts(links: DataFrame, segments: DataFrame) -> DataFrame:
+def _charts(links: DataFrame, segments: DataFrame, shared: DataFrame) -> DataFrame:
     """Each ``segment``'s products by ``score``. The null segment is the whole shop.
 
     A score is the product's buyers, plus those it would have if everyone bought like the segment.
@@ -110,7 +162,8 @@ def _charts(links: DataFrame, segments: DataFrame) -> DataFrame:
     by_taste = lookup(sales, totals, "segment").select(
         "segment", "product_id", (F.ceil(share * links.count()) + F.col("buyers")).alias("score")
     )
-    overall = sales.select("product_id", F.col("buyers").alias("score")).distinct()
+    buyers = sales.select("product_id", "buyers").distinct().unionByName(shared.drop("party"))
+    overall = buyers.groupBy("product_id").agg(F.sum("buyers").alias("score"))
     return by_taste.unionByName(overall, allowMissingColumns=True)
 
 

@@ -90,6 +90,18 @@ def test_the_forecast_keeps_up_with_repeating_the_last_week(spark, larger_folder
     assert sum(abs(actual - forecast) for *_, actual, forecast in rows) <= 1.25 * naive
 
 
+def test_the_forecast_learns_from_every_week_of_history(spark):
+    def forecast(*weekly_counts):
+        first = date(2025, 4, 21)
+        days = [first - timedelta(7 * n) for n, c in enumerate(weekly_counts, 1) for _ in range(c)]
+        log = frame(spark, "event_date date", zip([*days, date(1, 1, 1)]))
+        result = prediction.forecast_volume(log.withColumn("event_type", F.lit("login")), first)
+        return rows_of(result)[0][-1]
+
+    assert forecast(50, 50, 50, 50, 50, 50, 50) == pytest.approx(50)
+    assert forecast(50, 50, 50, 50, 50, 50, 10) != pytest.approx(50, rel=0.01)
+
+
 def test_repeat_purchases_cover_every_earlier_customer(spark, folder):
     past, returning = defaultdict(set), set()
     for order, customer, day, *_ in duck(folder).sql(retail_sql.STG_ORDERS).fetchall():
@@ -160,10 +172,23 @@ def test_recommendations_beat_the_bestsellers(spark, larger_folder):
     assert hits[0] > 1.3 * hits[1]
 
 
+def recommended(spark, buyers, contents, per_customer):
+    orders = frame(spark, "order_id long, customer_id long", buyers)
+    items = frame(spark, "order_id long, product_id long", contents)
+    dated = orders.withColumn("order_date", F.lit(date(2025, 1, 1)))
+    return recommendations.recommend(dated, items, date(2025, 4, 1), per_customer)
+
+
 def test_taste_outweighs_popularity(spark):
-    campers = [(customer, product, 1) for customer in range(8) for product in (1, 2, 3)]
-    cooks = [(customer, product, 1) for customer in range(10, 22) for product in (7, 8)]
-    newcomer = [(99, 1, 1), (99, 2, 1)]
-    schema = "customer_id bigint, product_id bigint, orders bigint"
-    advice = recommendations.recommend(frame(spark, schema, campers + cooks + newcomer), 2)
+    campers = [(customer, product) for customer in range(8) for product in (1, 2, 3)]
+    cooks = [(customer, product) for customer in range(10, 22) for product in (7, 8)]
+    bought = [*campers, *cooks, (99, 1), (99, 2)]
+    advice = recommended(spark, [(customer, customer) for customer, _ in bought], bought, 2)
     assert_rows(advice.where("customer_id = 99"), [(99, 1, 3), (99, 2, 7)])
+
+
+def test_an_order_of_very_many_customers_and_products_is_not_multiplied_out(spark):
+    crowd = [(1, number) for number in range(20_000)]
+    advice = recommended(spark, [*crowd, (2, 0), (3, -1)], [*crowd, (2, -2), (3, -3)], 2)
+    expected = [(customer, rank, rank - 4) for customer in range(1, 20_000) for rank in (1, 2)]
+    assert_rows(advice, [*expected, (0, 1, -3), (-1, 1, 0), (-1, 2, 1)])
