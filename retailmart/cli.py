@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from retailmart.functions.times import utc
 from retailmart.plans.events import landing, metrics, summary
 from retailmart.plans.events import queries as event_queries
+from retailmart.plans.events.maintenance import EventArchive
 from retailmart.plans.retail import build, quality
 from retailmart.plans.retail import queries as retail_queries
 from retailmart.plans.retail.customer_history import CustomerHistory
 from retailmart.plans.retail.order_fact import OrderFact
+from retailmart.plans.retail.schedule import Warehouse
 from retailmart.plans.search import browsing, retrieval
 from retailmart.plans.search import queries as search_queries
 from retailmart.plans.search.index import SearchIndex
@@ -23,8 +25,8 @@ from retailmart.sources.documents import english_stop_words, read_corpus
 from retailmart.sources.event_logs import read_log_lines
 from retailmart.sources.exports import sorted_json_lines
 from retailmart.sources.metric_files import DEFAULT_PREFIX
-from retailmart.sources.raw import read_raw, stream_raw
-from retailmart.sources.tables import publish
+from retailmart.sources.raw import Catalog, read_raw, stream_raw
+from retailmart.sources.tables import Table, publish
 from retailmart.streaming.ingest import EventDedupStream, LogIngestStream
 from retailmart.streaming.metrics import ClosedDaysStream, DailyMetricsStream
 from retailmart.streaming.retail import CustomerHistoryStream, OrderUpsertStream
@@ -54,6 +56,11 @@ STREAMS = {
 OPTIONS = {
     "logs": {"help": "folder of JSON-lines event logs"},
     "raw": {"help": "folder of raw tables, each named <table>.parquet"},
+    "schema": {"help": "without --raw, the catalog schema of the raw tables; else the current one"},
+    "snapshot": {"action": "store_true", "help": "serve the views from a copy of the raw tables"},
+    "sql": {"help": "query over the ten models, by their names"},
+    "table": {"help": "folder of one stored table"},
+    "into": {"help": "folder of a table to store the rows in, instead of printing them"},
     "docs": {"help": "folder of Markdown documents"},
     "index": {"help": "folder of the search index"},
     "output": {"help": "folder of the job's stored results"},
@@ -106,12 +113,46 @@ def land_events(spark: SparkSession, logs: str, output: str):
     landing.land_with_quarantine(lines, f"{output}/events", f"{output}/quarantine")
 
 
-def build_marts(spark: SparkSession, raw: str, output: str, incremental: bool = False):
+def archive_events(spark: SparkSession, raw: str, output: str):
+    """Add the raw events to a table divided by day, delivery by delivery."""
+    EventArchive(spark, f"{output}/event_archive").deliver(read_raw(spark, raw, "raw_events"))
+
+
+def compact_table(spark: SparkSession, table: str):
+    """Merge a stored table's small files, and print the folders that it no longer needs."""
+    stored = Table(spark, table)
+    stored.compact()
+    for folder in stored.superseded_folders():
+        print(folder)
+
+
+def build_marts(
+    spark: SparkSession,
+    output: str,
+    raw: str | None = None,
+    schema: str = "",
+    incremental: bool = False,
+    snapshot: bool = False,
+):
     """Build the retail models and load the order status lookup."""
-    build.build_retail(spark, raw, output, incremental)
+    build.build_retail(spark, raw or Catalog(schema), output, incremental, snapshot)
     build.store_order_statuses(spark, output)
 
 
+def query_marts(spark: SparkSession, output: str, sql: str, into: str | None = None):
+    """Answer a query from the models of an earlier build."""
+    build.open_models(spark, output)
+    _deliver(spark.sql(sql), into)
+
+
+def run_warehouse(spark: SparkSession, raw: str, output: str, at: datetime | None = None):
+    """Update the order fact and the customers, test them, and print the log of all runs."""
+    warehouse = Warehouse(spark, f"{output}/warehouse")
+    sources = ("order_loads", "raw_order_items", "customer_extracts")
+    warehouse.run(*(read_raw(spark, raw, name) for name in sources), at or datetime.now(UTC))
+    _print(warehouse.read_log().orderBy("loaded_at"))
+
+
 def merge_loads(
     spark: SparkSession,
     raw: str,
@@ -157,9 +198,9 @@ def check_freshness(
     return 1 if verdict.first().status == "error" else 0
 
 
-def list_documents(spark: SparkSession, docs: str):
-    """Print the searchable documents in corpus order."""
-    _print(browsing.list_documents(read_corpus(spark, docs)).orderBy("position"))
+def list_documents(spark: SparkSession, docs: str, into: str | None = None):
+    """List the searchable documents in corpus order."""
+    _deliver(browsing.list_documents(read_corpus(spark, docs)).orderBy("position"), into)
 
 
 def build_index(spark: SparkSession, docs: str, index: str, stop_words: str | None = None):
@@ -215,7 +256,11 @@ COMMANDS = (
     summarize_metrics,
     store_metrics,
     land_events,
+    archive_events,
+    compact_table,
     build_marts,
+    query_marts,
+    run_warehouse,
     merge_loads,
     snapshot_customers,
     check_marts,
@@ -260,6 +305,13 @@ def _dashed(name: str) -> str:
     return name.replace("_", "-")
 
 
+def _deliver(rows: DataFrame, into: str | None) -> None:
+    if into:
+        publish(rows, into)
+    else:
+        _print(rows)
+
+
 def _print(rows: DataFrame) -> None:
     for (line,) in sorted_json_lines(rows).toLocalIterator():
         print(line)

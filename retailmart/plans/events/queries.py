@@ -17,6 +17,7 @@ from retailmart.plans.events import (
     sessions,
     summary,
 )
+from retailmart.plans.events.maintenance import EventArchive
 from retailmart.sources.event_logs import EVENT_FIELDS, with_event_time, write_log_lines
 from retailmart.sources.exports import export_sorted_json
 from retailmart.sources.metric_files import read_metrics
@@ -83,6 +84,13 @@ def event_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_with_quarantine(lines, f"{root}/events", f"{root}/quarantine")
 
 
+def event_table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events delivery by delivery, merge each day's files and report on every day."""
+    archive = EventArchive(spark, scratch_path(spark, "events"))
+    archive.deliver(read_raw(spark, data_dir, "raw_events"))
+    return archive.compact(remove_superseded=True)
+
+
 def events_sorted_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events exported as JSON lines with sorted keys."""
     logged = read_raw(spark, data_dir, "raw_events").select(*EVENT_FIELDS)

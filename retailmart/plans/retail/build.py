@@ -1,5 +1,7 @@
 """The retail build: four raw tables to ten models, three of them stored and all queryable."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from retailmart.functions.money import MONEY, total
 from retailmart.operators.joins import union_all
 from retailmart.plans.retail import models
 from retailmart.plans.retail.order_fact import OrderFact
-from retailmart.sources.raw import read_order_statuses, read_raw
+from retailmart.sources.files import Location
+from retailmart.sources.manifests import commit_manifest, newest_manifest
+from retailmart.sources.raw import Catalog, read_order_statuses, read_raw
 from retailmart.sources.tables import Table, publish
 from retailmart.workspace import in_parallel
 
@@ -15,40 +19,50 @@ RAW_TABLES = ("raw_customers", "raw_products", "raw_orders", "raw_order_items")
 
 
 def build_retail(
-    spark: SparkSession, raw_folder: str, output_folder: str, incremental: bool = False
+    spark: SparkSession,
+    source: str | Catalog,
+    output_folder: str,
+    incremental: bool = False,
+    snapshot: bool = False,
 ) -> dict[str, DataFrame]:
-    """Build every model, register each as a temporary view, and return them by name.
+    """Build every model from a raw folder or catalog, and return them as ``open_models`` does.
 
     All raw tables are checked before anything is written. With ``incremental``, an existing order
-    fact is merged from its mark instead of being rebuilt.
+    fact is merged from its mark instead of being rebuilt. The models that are not stored are views
+    of the raw tables, or with ``snapshot`` of a stored copy, which outlasts any change to those.
     """
-    customers, products, orders, items = (read_raw(spark, raw_folder, name) for name in RAW_TABLES)
-    staged_products = models.stage_products(products)
-    staged_orders, staged_items = models.stage_orders(orders), models.stage_order_items(items)
-    enriched = models.enrich_orders(staged_orders, staged_items)
-
+    raw = {name: read_raw(spark, source, name) for name in RAW_TABLES}
     fact = OrderFact(spark, f"{output_folder}/fct_orders")
-    staged_customers, with_email, _ = in_parallel(
+    customers, _, orders, items = raw.values()
+    copies = [partial(publish, rows, f"{output_folder}/{name}") for name, rows in raw.items()]
+    in_parallel(
         spark,
         lambda: store_staged_customers(customers, output_folder),
         lambda: store_customers_with_email(customers, output_folder),
-        lambda: fact.update(enriched.select(*models.FACT_COLUMNS), full_refresh=not incremental),
+        lambda: fact.update(orders, items, full_refresh=not incremental),
+        *(copies if snapshot else []),
     )
-    built = {
-        "customers_copy": customers,
-        "customers_with_email": with_email,
-        "stg_customers": staged_customers,
-        "stg_products": staged_products,
-        "stg_orders": staged_orders,
-        "stg_order_items": staged_items,
-        "int_order_enriched": enriched,
-        "dim_customers": models.customer_dimension(staged_customers),
-        "dim_products": models.product_dimension(staged_products),
-        "fct_orders": fact.read(),
-    }
-    for name, model in built.items():
-        model.createOrReplaceTempView(name)
-    return built
+    builds = Location(spark.sparkContext, f"{output_folder}/builds")
+    origin = {"schema": source.schema} if isinstance(source, Catalog) else {"folder": source}
+    version = newest_manifest(builds).get("version", 0) + 1
+    commit_manifest(builds, {"version": version, "snapshot": snapshot, **origin})
+    return open_models(spark, output_folder) if snapshot else _register(spark, raw, output_folder)
+
+
+def open_models(spark: SparkSession, output_folder: str) -> dict[str, DataFrame]:
+    """Register the ten models of an earlier build as temporary views, and return them by name.
+
+    Nothing is rebuilt or written.
+    """
+    built = newest_manifest(Location(spark.sparkContext, f"{output_folder}/builds"))
+    if not built:
+        raise FileNotFoundError(f"No build has finished in {output_folder}")
+    if built["snapshot"]:
+        raw = {name: Table(spark, f"{output_folder}/{name}").read() for name in RAW_TABLES}
+    else:
+        source = built.get("folder") or Catalog(built["schema"])
+        raw = {name: read_raw(spark, source, name) for name in RAW_TABLES}
+    return _register(spark, raw, output_folder)
 
 
 def store_staged_customers(raw_customers: DataFrame, output_folder: str) -> DataFrame:
@@ -81,6 +95,30 @@ def measure_models(built: dict[str, DataFrame]) -> DataFrame:
     return union_all(_measure(name, model) for name, model in built.items())
 
 
+def _register(
+    spark: SparkSession, raw: dict[str, DataFrame], output_folder: str
+) -> dict[str, DataFrame]:
+    customers = Table(spark, f"{output_folder}/stg_customers").read()
+    products = models.stage_products(raw["raw_products"])
+    orders = models.stage_orders(raw["raw_orders"])
+    items = models.stage_order_items(raw["raw_order_items"])
+    built = {
+        "customers_copy": raw["raw_customers"],
+        "customers_with_email": Table(spark, f"{output_folder}/customers_with_email").read(),
+        "stg_customers": customers,
+        "stg_products": products,
+        "stg_orders": orders,
+        "stg_order_items": items,
+        "int_order_enriched": models.enrich_orders(orders, items, hot_rows=0),
+        "dim_customers": models.customer_dimension(customers),
+        "dim_products": models.product_dimension(products),
+        "fct_orders": OrderFact(spark, f"{output_folder}/fct_orders").read(),
+    }
+    for name, model in built.items():
+        model.createOrReplaceTempView(name)
+    return built
+
+
 def _measure(name: str, model: DataFrame) -> DataFrame:
     key = F.col(model.columns[0])
     amount = total("order_amount") if "order_amount" in model.columns else F.lit(None).cast(MONEY)

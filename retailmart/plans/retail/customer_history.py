@@ -37,13 +37,15 @@ class CustomerHistory:
 
     def apply_extract(self, extract: DataFrame, extracted_at: datetime) -> None:
         """Merge one full extract. One that is no newer than the last changes nothing."""
+        run = to_micros(extracted_at)
+        if self.versions.includes(run) and self.quarantine.includes(run):
+            return
         rows = extract.withColumn("extracted_at", instant(extracted_at))
         still_open = {utc_date(self.rules.open_end)}
         if self.versions.exists():
             versions = self.rules.advance(self.versions.read(still_open), rows, extracted_at)
         else:
             versions = self.rules.replay(rows)
-        run = to_micros(extracted_at)
         in_parallel(
             extract.sparkSession,
             lambda: self.versions.replace_partitions(still_open, by_end_day(versions), run),

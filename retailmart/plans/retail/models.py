@@ -87,9 +87,13 @@ def enrich_orders(
 
     The result is that of joining orders to lines and summing, so an order row that occurs twice
     doubles its amount. Lines are totalled first, so that the join never multiplies rows.
+
+    The orders are sampled for ids with ``hot_rows`` rows. With 0 any id may be hot, which costs
+    more shuffles but reads nothing until the result is used.
     """
     # Unless an order id is hot, one shuffle of each table serves the join and both aggregates.
-    join = lookup if hot_keys(staged_orders, "order_id", hot_rows) else DataFrame.join
+    may_be_hot = hot_rows == 0 or hot_keys(staged_orders, "order_id", hot_rows)
+    join = lookup if may_be_hot else DataFrame.join
     return (
         join(staged_orders, order_totals(order_items), "order_id")
         .groupBy(*ORDER_KEYS)

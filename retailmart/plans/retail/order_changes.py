@@ -1,17 +1,18 @@
 """What the delivered order changes tell: handling times, backlogs and how late changes come."""
 
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.functions.times import seconds_between, utc_day
+from retailmart.functions.times import distinct_times, instant, seconds_between, utc_day
 from retailmart.operators.joins import complete, lookup
 from retailmart.operators.ranking import exact_quantiles
 from retailmart.operators.sequences import HOT_KEY_ROWS, hot_keys, with_previous
 from retailmart.plans.retail.models import with_order_date
-from retailmart.plans.retail.order_fact import CHANGE_ORDER
-from retailmart.workspace import materialize
+from retailmart.plans.retail.order_fact import CHANGE_ORDER, OrderFact
+from retailmart.workspace import materialize, scratch_path, scratch_scope
 
 
 def status_durations(order_loads: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -71,24 +72,28 @@ def daily_backlog(order_loads: DataFrame) -> DataFrame:
     )
 
 
-def lookback_coverage(order_loads: DataFrame) -> DataFrame:
+def lookback_coverage(order_loads: DataFrame, order_items: DataFrame) -> DataFrame:
     """How many ``changes`` need each number of ``lookback_days``, and the share it has ``covered``.
 
-    A change needs as many days as its order is dated before the newest date of the earlier loads.
-    Undated changes are left out, since only a full refresh takes them.
+    A change needs as many days as it is dated before the mark that its load met. The marks come
+    from replaying the loads through the incremental merge itself. Left out are the first load,
+    which is stored whole, and what no merge takes: undated changes and orders without lines.
     """
-    dated = complete(with_order_date(order_loads), "order_id", "order_date")
-    # The windows see one row per load and one per day.
-    days = materialize(dated.groupBy("loaded_at", "order_date").count())
-    earlier_loads = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    loads = days.groupBy("loaded_at").agg(F.max("order_date").alias("newest"))
-    marks = loads.withColumn("mark", F.max("newest").over(earlier_loads))
+    spark, marks = order_loads.sparkSession, []
+    with scratch_scope(spark):
+        fact = OrderFact(spark, scratch_path(spark, "fct_orders"))
+        for earlier, loaded_at in pairwise(distinct_times(order_loads, "loaded_at")):
+            fact.apply_load(order_loads, order_items, earlier)
+            marks.append(F.when(F.col("loaded_at") == instant(loaded_at), fact.mark()))
+    mark = F.coalesce(*marks, F.lit(None).cast("date"))
+    dated = complete(with_order_date(order_loads).withColumn("mark", mark), "order_date", "mark")
+    # The windows see one row per number of days.
     needed = F.greatest(F.datediff("mark", "order_date"), F.lit(0))
     changes = F.sum("changes")
     return (
-        lookup(days, complete(marks, "mark"), "loaded_at")
+        lookup(dated, order_items.select("order_id").distinct(), "order_id", "left_semi")
         .groupBy(needed.alias("lookback_days"))
-        .agg(F.sum("count").alias("changes"))
+        .agg(F.count("*").alias("changes"))
         .withColumn("covered", changes.over(Window.orderBy("lookback_days")))
         .withColumn("covered", F.col("covered") / changes.over(Window.partitionBy()))
     )

@@ -5,6 +5,7 @@ table. That is cheap, but blind to late orders and to changes of older ones. Loo
 from the mark catches most of them, and a full refresh all.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from retailmart.functions.times import instant, to_micros
 from retailmart.operators.joins import complete, lookup
 from retailmart.operators.merge import upsert
 from retailmart.operators.ranking import greatest_per_key
-from retailmart.plans.retail.models import FACT_COLUMNS, order_totals, with_order_date
+from retailmart.plans.retail.models import FACT_COLUMNS, order_facts, order_totals, with_order_date
 from retailmart.sources.tables import Table
 from retailmart.workspace import materialize, scratch_scope
 
@@ -39,8 +40,8 @@ class OrderFact:
         return self.table.read().drop("order_month")
 
     def rebuild(self, facts: DataFrame, run: int | None = None) -> None:
-        """Replace the whole table."""
-        self.table.replace(_with_month(facts), run)
+        """Replace the whole table. Loads after ``run`` can then be applied, even once more."""
+        self.table.restart(_with_month(facts), run)
 
     def merge(self, facts: DataFrame, run: int | None = None, known_unique: bool = False) -> None:
         """Insert or replace by ``order_id``. A batch that holds an order twice is refused."""
@@ -53,13 +54,20 @@ class OrderFact:
             newest = self.table.read({max(months)}).agg(F.max("order_date")).first()[0]
         return date.fromordinal(max(newest.toordinal() - lookback_days, 1))
 
-    def update(self, facts: DataFrame, lookback_days: int = 0, full_refresh: bool = False) -> None:
-        """One run on the source's current facts: all of them at first, then those from the mark."""
+    def update(
+        self,
+        raw_orders: DataFrame,
+        order_items: DataFrame,
+        lookback_days: int = 0,
+        full_refresh: bool = False,
+    ) -> None:
+        """One run on the source as it is now: all orders at first, then those from the mark."""
         if full_refresh or not self.table.exists():
-            self.rebuild(facts)
+            self.rebuild(order_facts(raw_orders, order_items))
         else:
             with scratch_scope(self.table.spark):
-                self.merge(facts.where(F.col("order_date") >= self.mark(lookback_days)))
+                mark = self.mark(lookback_days)
+                self.merge(_facts_since(order_facts, raw_orders, order_items, mark))
 
     def apply_load(
         self,
@@ -76,13 +84,13 @@ class OrderFact:
         """
         changes = order_loads.where(F.col("loaded_at") <= instant(loaded_at))
         columns = [*FACT_COLUMNS, instant(loaded_at).alias("merged_at")]
-        run = None if self.table.includes(to_micros(loaded_at)) else to_micros(loaded_at)
+        run = to_micros(loaded_at)
         if full_refresh or not self.table.exists():
             self.rebuild(latest_facts(changes, order_items).select(columns), run)
-        elif run is not None:
+        elif not self.table.includes(run):
             with scratch_scope(self.table.spark):
-                batch = _latest_facts_since(changes, order_items, self.mark(lookback_days))
-                self.merge(batch.select(columns), run)
+                batch = _facts_since(latest_facts, changes, order_items, self.mark(lookback_days))
+                self.merge(batch.select(columns), run, known_unique=True)
 
 
 def latest_states(changes: DataFrame) -> DataFrame:
@@ -115,23 +123,28 @@ def audit_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def _latest_facts_since(changes: DataFrame, order_items: DataFrame, mark: date) -> DataFrame:
-    """The facts whose latest state is dated from the mark on.
+def _facts_since(
+    facts_of: Callable[[DataFrame, DataFrame], DataFrame],
+    orders: DataFrame,
+    order_items: DataFrame,
+    mark: date,
+) -> DataFrame:
+    """The ``facts_of`` the raw order rows and lines that are dated from the mark on.
 
-    The date cannot filter the changes themselves, since a later change may correct it. But such an
-    order has some change with such a date. Where ids grow with time, the range of those orders' ids
+    The date cannot filter the rows themselves, since a later change may correct it. But such an
+    order has some row with such a date. Where ids grow with time, the range of those orders' ids
     lets both scans skip most of the files. Where they are scattered, a semi-join picks them out.
     """
     is_recent = F.col("order_date") >= mark
-    maybe_recent = with_order_date(changes.where(F.col("order_date") >= mark.isoformat()))
+    maybe_recent = with_order_date(orders.where(F.col("order_date") >= mark.isoformat()))
     ids = complete(maybe_recent.where(is_recent), "order_id").select("order_id")
     lowest, highest, count = ids.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
     in_range = F.col("order_id").between(lowest, highest)
-    sources = [changes.where(in_range), order_items.where(in_range)]
+    sources = [orders.where(in_range), order_items.where(in_range)]
     if count and highest - lowest > _SCATTERED * count:
         wanted = materialize(ids.distinct())
         sources = [lookup(rows, wanted, "order_id", "left_semi") for rows in sources]
-    return latest_facts(*sources).where(is_recent)
+    return facts_of(*sources).where(is_recent)
 
 
 def _with_month(facts: DataFrame) -> DataFrame:

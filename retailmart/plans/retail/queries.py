@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.functions.times import from_micros, instant, utc
+from retailmart.functions.times import distinct_times, from_micros, instant, utc
 from retailmart.operators import checks
 from retailmart.operators.baskets import Baskets
 from retailmart.operators.history import VALIDITY, as_of
@@ -23,7 +23,8 @@ from retailmart.plans.retail import (
 )
 from retailmart.plans.retail.customer_history import CUSTOMER_RULES, CustomerHistory
 from retailmart.plans.retail.order_fact import OrderFact, audit_drift, latest_facts
-from retailmart.sources.raw import read_raw
+from retailmart.plans.retail.schedule import Warehouse
+from retailmart.sources.raw import Catalog, read_raw
 from retailmart.workspace import materialize, scratch_path
 
 # The times that these runs report on or predict from.
@@ -38,6 +39,28 @@ def retail_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.measure_models(build.build_retail(spark, data_dir, scratch_path(spark, "retail")))
 
 
+def marts_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models from tables given by name, and serve the order list in another session."""
+    building, serving, output = spark.newSession(), spark.newSession(), scratch_path(spark, "marts")
+    for name in build.RAW_TABLES:
+        read_raw(building, data_dir, name).createTempView(name)
+    build.build_retail(building, Catalog(), output, snapshot=True)
+
+    build.open_models(serving, output)
+    needed = ("fct_orders", "stg_order_items", "dim_customers", "dim_products")
+    return sales.order_list(*map(serving.table, needed))
+
+
+def retail_scheduled_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the warehouse's runs, one for each load of order changes."""
+    loads, items = read_raw(spark, data_dir, "order_loads"), stg_order_items(spark, data_dir)
+    extracts = read_raw(spark, data_dir, "customer_extracts")
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    for loaded_at in distinct_times(loads, "loaded_at"):
+        warehouse.run(loads, items, extracts, loaded_at)
+    return warehouse.read_log()
+
+
 def customers_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customers as they are, under their declared schema."""
     return read_raw(spark, data_dir, "raw_customers")
@@ -245,7 +268,8 @@ def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of order changes that merges catch for each number of days they look back."""
-    return order_changes.lookback_coverage(read_raw(spark, data_dir, "order_loads"))
+    loads = read_raw(spark, data_dir, "order_loads")
+    return order_changes.lookback_coverage(loads, stg_order_items(spark, data_dir))
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +317,7 @@ def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each customer."""
     orders, items = stg_orders(spark, data_dir), stg_order_items(spark, data_dir)
-    return recommendations.recommend(recommendations.purchases(orders, items, RECOMMEND_FROM))
+    return recommendations.recommend(orders, items, RECOMMEND_FROM)
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,5 +354,4 @@ def _merge_loads(spark: SparkSession, data_dir: str, lookback_days: int) -> Data
 
 def _run_times(deliveries: DataFrame, column: str) -> list[datetime]:
     """The time of each delivery in order. Without any, one empty run still creates the table."""
-    times = deliveries.select(F.unix_micros(column)).distinct().collect()
-    return [from_micros(micros) for (micros,) in sorted(times)] or [from_micros(0)]
+    return distinct_times(deliveries, column) or [from_micros(0)]

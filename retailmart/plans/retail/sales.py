@@ -118,6 +118,30 @@ def top_products(
     return best.select("category", "rank", "product_id", "product_name", "units", "revenue")
 
 
+def order_list(
+    facts: DataFrame, order_items: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Each fact with its customer's ``email``, its number of ``lines`` and its ``top_category``.
+
+    That is the category with the most revenue in the order, the least one on ties. Both dimensions
+    are reduced to one row per id first, so they neither drop nor multiply facts.
+    """
+    categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
+    standing = F.when(F.col("category").isNotNull(), F.struct(-F.col("revenue"), "category"))
+    contents = (
+        lookup(order_items, categories, "product_id", "left")
+        .groupBy("order_id", "category")
+        .agg(F.count("*").alias("lines"), total_or_zero(line_amount()).alias("revenue"))
+        .groupBy("order_id")
+        .agg(F.sum("lines").alias("lines"), F.min(standing)["category"].alias("top_category"))
+    )
+    contacts = customers.groupBy("customer_id").agg(
+        F.lit(True).alias("customer_known"), F.min("email").alias("email")
+    )
+    addressed = lookup(facts, contacts, "customer_id", "left").fillna({"customer_known": False})
+    return lookup(addressed, contents, "order_id", "left").fillna({"lines": 0})
+
+
 def amount_quantiles(facts: DataFrame) -> DataFrame:
     """The approximate median and upper percentiles of order value by month and status."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -52,8 +52,8 @@ QUALIFY 1 = row_number() OVER (
 """
 
 
-def _merged_loads(lookback_days: int) -> str:
-    """The fact after all incremental runs; each step of the recursion holds one whole table."""
+def _after_each_load(lookback_days: int) -> str:
+    """The fact after each incremental run; each step of the recursion holds one whole table."""
     return f"""
 WITH RECURSIVE {ORDER_TOTALS},
 runs AS (
@@ -81,10 +81,15 @@ kept AS (
         ) ON run = next_run AND order_date >= mark
     ) QUALIFY 1 = row_number() OVER (PARTITION BY order_id ORDER BY merged_at DESC)
 )
-SELECT * EXCLUDE (run) FROM kept WHERE run = (SELECT max(run) FROM runs)
+SELECT * FROM kept
 """
 
 
+def _merged_loads(lookback_days: int) -> str:
+    is_last = "run = (SELECT count(DISTINCT loaded_at) FROM order_loads)"
+    return f"SELECT * EXCLUDE (run) FROM ({_after_each_load(lookback_days)}) WHERE {is_last}"
+
+
 FCT_ORDERS_INCREMENTAL_MERGE = f"SELECT * EXCLUDE (merged_at) FROM ({_merged_loads(0)})"
 
 FCT_ORDERS_LOOKBACK_MERGE = _merged_loads(7)
@@ -363,13 +368,14 @@ WHERE "day" IN (SELECT changed_on FROM changes) GROUP BY 1, 2 HAVING entered + d
 """
 
 ORDER_LOOKBACK_COVERAGE = f"""
-WITH dated AS (
-    SELECT loaded_at, {leading_date("order_date")} AS ordered_on FROM order_loads
-    WHERE order_id IS NOT NULL
+WITH marks AS (
+    SELECT run + 1 AS run, max(order_date) AS mark FROM ({_after_each_load(0)}) GROUP BY 1
 ),
 lags AS (
-    SELECT (SELECT max(ordered_on) FROM dated e WHERE e.loaded_at < d.loaded_at) - ordered_on AS lag
-    FROM dated d
+    SELECT coalesce(mark, DATE '1900-01-01') - {leading_date("order_date")} AS lag
+    FROM (SELECT *, dense_rank() OVER (ORDER BY loaded_at) AS run FROM order_loads)
+    LEFT JOIN marks USING (run)
+    WHERE run > 1 AND order_id IN (SELECT order_id FROM raw_order_items)
 ),
 needs AS (
     SELECT greatest(lag, 0)::int AS lookback_days, count(*) AS changes
@@ -478,3 +484,60 @@ step_0 AS (SELECT product_id, 1 / count(*) OVER () AS score FROM linked),
 {_RANK_STEPS}
 SELECT * FROM step_10
 """
+
+MARTS_SERVING_JOB = f"""
+WITH {_FACTS},
+revenues AS (
+    SELECT order_id, category, sum(coalesce(quantity::hugeint * price, 0)) AS revenue
+    FROM raw_order_items
+    JOIN (SELECT product_id, min(category) AS category FROM raw_products GROUP BY 1)
+        USING (product_id)
+    WHERE category IS NOT NULL GROUP BY ALL
+)
+SELECT *,
+    EXISTS (FROM raw_customers c WHERE c.customer_id = f.customer_id) AS customer_known,
+    (SELECT min(lower(c.email)) FROM raw_customers c WHERE c.customer_id = f.customer_id) AS email,
+    (SELECT count(*) FROM raw_order_items i WHERE i.order_id = f.order_id) AS lines,
+    (SELECT first(category ORDER BY revenue DESC, category) FROM revenues r
+        WHERE r.order_id = f.order_id) AS top_category
+FROM facts f
+"""
+
+RETAIL_SCHEDULED_RUN_JOB = f"""
+WITH {HISTORY},
+stored AS ({_after_each_load(0)}),
+runs AS (
+    SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS run,
+        max(max(updated_at)) OVER (ORDER BY loaded_at) AS updated_at,
+        (SELECT max(extracted_at) FROM customer_extracts WHERE extracted_at <= loaded_at) AS taken
+    FROM order_loads GROUP BY loaded_at
+),
+customers AS (SELECT run, customer_id FROM runs JOIN customer_extracts ON extracted_at = taken),
+customer_checks AS (
+    SELECT run, (count(*) > count(customer_id))::int
+        + (count(customer_id) > count(DISTINCT customer_id))::int AS failed
+    FROM customers GROUP BY run
+),
+facts AS (
+    SELECT f.run, f.order_id, f.order_amount, was.order_id IS NULL AS is_new,
+        (f.customer_id, f.order_date, f.status)
+            IS DISTINCT FROM (was.customer_id, was.order_date, was.status) AS differs,
+        f.customer_id IS NOT NULL AND NOT EXISTS (
+            FROM customers c WHERE c.run = f.run AND c.customer_id = f.customer_id) AS is_orphan
+    FROM stored f LEFT JOIN stored was ON was.run = f.run - 1 AND was.order_id = f.order_id
+)
+SELECT {in_utc("loaded_at")} AS loaded_at,
+    CASE WHEN {seconds_between("updated_at", "loaded_at")} <= 24 * 3600 THEN 'pass'
+        WHEN {seconds_between("updated_at", "loaded_at")} <= 48 * 3600 THEN 'warn'
+        ELSE 'error' END AS freshness,
+    count(order_id) AS facts, count(*) FILTER (is_new) AS inserted,
+    count(*) FILTER (differs AND NOT is_new) AS changed,
+    coalesce(sum(order_amount), 0)::decimal(38, 2) AS total_amount,
+    (SELECT count(*) FROM history WHERE valid_from <= {in_utc("runs.loaded_at")})
+        AS history_versions,
+    (coalesce(failed, 0) + (count(*) FILTER (is_orphan) > 0)::int
+        + (count(*) FILTER (order_amount < 0) > 0)::int)::int AS failed_checks,
+    count(*) FILTER (is_orphan) AS orphan_facts
+FROM runs LEFT JOIN facts USING (run) LEFT JOIN customer_checks USING (run)
+GROUP BY runs.loaded_at, updated_at, failed
+"""

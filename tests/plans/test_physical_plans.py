@@ -1,16 +1,20 @@
 """Properties of the plans that decide their cost on large data."""
 
 import re
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from retailmart.plans.events import metrics
 from retailmart.plans.events import queries as events
 from retailmart.plans.retail import queries as retail
+from retailmart.plans.retail.order_fact import OrderFact
 from retailmart.sources.raw import read_raw
 from retailmart.sources.tables import Table
-from tests.support import configured, plan_of
+from retailmart.streaming.ingest import EventDedupStream
+from retailmart.streaming.retail import OrderUpsertStream
+from tests.support import configured, plan_of, pushed_filters, raw, watching_writes, write_raw
 
 
 def shuffles(plan):
@@ -71,3 +75,48 @@ def test_rerunning_a_day_pushes_its_range_to_the_scan(spark, sample_folder, tmp_
     monkeypatch.setattr(Table, "read", lambda table: None)
     metrics.rerun_day(read_raw(spark, sample_folder, "raw_events"), str(tmp_path), date(2025, 4, 1))
     assert "GreaterThanOrEqual(timestamp,2025-03-31)" in plans[0]
+
+
+@pytest.fixture
+def order_sources(spark, tmp_path):
+    tables = {
+        "raw_orders": [(day, 10, f"2025-03-0{day}", "NEW", None) for day in range(1, 10)],
+        "raw_order_items": [(day, 100, 1, Decimal(1)) for day in range(1, 10)],
+    }
+    return [read_raw(spark, write_raw(tmp_path / name, tables), name) for name in tables]
+
+
+def test_an_incremental_build_pushes_its_id_range_to_both_scans(spark, order_sources, tmp_path):
+    fact, plans = OrderFact(spark, f"{tmp_path}/fact"), []
+    fact.update(*order_sources)
+    with watching_writes(plans.append):
+        fact.update(*order_sources, lookback_days=2)
+    for column in ("status", "price"):
+        (pushed,) = pushed_filters(plans[:1], column)
+        assert "GreaterThanOrEqual(order_id,7), LessThanOrEqual(order_id,9)" in pushed
+
+
+def test_a_batch_of_changes_reads_only_its_own_range_of_lines(spark, order_sources, tmp_path):
+    job, plans = OrderUpsertStream(spark, f"{tmp_path}/job", order_sources[1]), []
+    with watching_writes(plans.append):
+        job.merge(raw(spark, "order_loads", [(1, 4, 10, "2025-03-04", "NEW", None, None)]), 0)
+    (pushed,) = pushed_filters(plans, "price")
+    assert "GreaterThanOrEqual(order_id,4),LessThanOrEqual(order_id,4)" in pushed
+
+
+def test_deduplication_reads_only_the_days_of_the_ids_it_has_seen(spark, tmp_path, monkeypatch):
+    def deliveries(*rows):
+        times = [(name, *[None] * 4, datetime(1970, 1, 1 + day)) for name, day in rows]
+        return raw(spark, "raw_events", times)
+
+    job, days_read, read = EventDedupStream(spark, str(tmp_path)), set(), Table.read
+    job.merge(deliveries(("a", 1), ("b", 2), ("c", 3)), 0)
+
+    def noting(table, partitions=None):
+        if table.partition_by:
+            days_read.update(table.partitions() if partitions is None else partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", noting)
+    job.merge(deliveries(("b", 4), ("0", 4), ("z", 4)), 1)
+    assert days_read == {2}

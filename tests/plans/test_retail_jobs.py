@@ -123,6 +123,15 @@ def test_a_load_takes_the_orders_from_the_mark_on(spark, tmp_path, options, expe
         assert_statuses(fact().read(), expected)
 
 
+def test_a_refresh_as_of_an_earlier_load_lets_the_later_one_apply_again(spark, tmp_path):
+    changes = [(n, *order, order[-1]) for n, order in enumerate(FIRST_ORDERS + SECOND_ORDERS)]
+    sources = raw(spark, "order_loads", changes), raw(spark, "raw_order_items", LINES)
+    for loaded_at, refresh in [(FIRST, False), (SECOND, False), (FIRST, True), (SECOND, False)]:
+        fact = OrderFact(spark, str(tmp_path))
+        fact.apply_load(*sources, loaded_at, full_refresh=refresh)
+        assert_statuses(fact.read(), AFTER_FIRST if loaded_at == FIRST else AFTER_MERGE)
+
+
 def test_a_load_finds_recent_orders_whose_ids_are_scattered(spark, tmp_path):
     def scattered(table, rows):
         return raw(spark, table, rows).withColumn("order_id", F.col("order_id") * 10**9)

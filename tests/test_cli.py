@@ -1,6 +1,7 @@
 """The commands, run as a scheduler would chain them."""
 
 import json
+import shlex
 
 import pytest
 
@@ -15,7 +16,7 @@ def run(spark, capsys):
     """Runs a command line and returns the JSON lines that it printed."""
 
     def run(line, status=0):
-        assert main(line.split(), spark) == status
+        assert main(shlex.split(line), spark) == status
         printed = capsys.readouterr().out.splitlines()
         return [json.loads(text) for text in printed if text.startswith("{")]
 
@@ -38,6 +39,8 @@ def test_logs_to_summary(spark, run, tmp_path):
 def test_failed_checks_set_the_exit_status(run, odd_folder, tmp_path):
     run(f"build-marts --raw {odd_folder} --output {tmp_path}")
     assert len(run(f"check-marts --output {tmp_path}", status=1)) == 6
+    (product,) = run(f"query-marts --output {tmp_path} --sql 'FROM dim_products SELECT * LIMIT 1'")
+    assert "category" in product
     freshness = f"check-freshness --raw {odd_folder} --at 2025-04-29"
     assert run(freshness)[0]["status"] == "warn"
     assert run(f"{freshness} --error-hours 30", status=1)[0]["status"] == "error"
@@ -50,11 +53,14 @@ def test_failed_checks_set_the_exit_status(run, odd_folder, tmp_path):
         ("store-metrics --day 2025-04-01", "daily_metrics"),
         ("merge-loads --lookback-days 7", "fct_orders_merged"),
         ("snapshot-customers --at 2025-05-01T02:00", "customer_history/history"),
+        ("run-warehouse --at 2025-04-04", "warehouse/run_log"),
+        ("archive-events", "event_archive"),
         ("stream --job closed-days", "closed-days/counts"),
     ],
 )
 def test_jobs_store_their_tables(spark, run, odd_folder, tmp_path, command, table):
     run(f"{command} --raw {odd_folder} --output {tmp_path}")
+    run(f"compact-table --table {tmp_path}/{table}")
     assert not Table(spark, f"{tmp_path}/{table}").read().isEmpty()
 
 

@@ -12,7 +12,7 @@ from retailmart.plans.search import queries as search
 from retailmart.plans.search import sql as search_sql
 from retailmart.streaming import queries as streaming
 from retailmart.streaming import sql as streaming_sql
-from tests.support import assert_equal_rows, duck, plan_of, rows_of
+from tests.support import assert_equal_rows, duck, plan_of, rows_of, watching_writes
 
 STATED = {
     name.lower(): (getattr(queries, name.lower()), statement)
@@ -27,6 +27,11 @@ STATED = {
 }
 
 
+def assert_scalable(plan):
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folder):
     """The selected queries' columns, rows and plans. Several small queries fit on Spark at once."""
@@ -38,8 +43,9 @@ def outcomes(request, spark, folder):
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scalable):
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -48,5 +54,4 @@ def test_query_returns_what_its_statement_says(folder, outcomes, name):
     expected = duck(folder).sql(STATED[name][1])
     assert columns == list(expected.columns)
     assert_equal_rows(rows, expected.fetchall())
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    assert_scalable(plan)
