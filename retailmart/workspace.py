@@ -53,7 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _open_scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Besides cutting the lineage, this tells the planner the result's true size, so later joins
@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
