@@ -62,8 +62,25 @@ def best_configurations(
 
     This is the revised simplex method with column generation (Gilmore and Gomory, 1961).
     """
-    basis, counts = _greedy_basis(sizes.tolist(), demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes))
+    counts = demand.astype(float)
+
+    def pivot(configuration: np.ndarray, direction: np.ndarray) -> int:
+        """Use a configuration as often as possible, in place of the one that then runs out."""
+        limiting, changed = np.flatnonzero(direction > 1e-7), np.flatnonzero(direction)
+        leaving = limiting[np.argmin(counts[limiting] / direction[limiting])]
+        step, row = counts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+        counts[:] = np.maximum(counts - step * direction, 0)
+        inverse[changed] -= np.outer(direction[changed], row)
+        basis[leaving], counts[leaving], inverse[leaving] = configuration, step, row
+        return leaving
+
+    # Filling sequences greedily, until every size has run out, gives a start near the optimum.
+    available = list(range(len(sizes)))[::-1]
+    while available:
+        fullest = _fullest(sizes.tolist(), available, capacity)
+        available.remove(pivot(fullest, fullest))
+
     lower_bound = sizes @ demand / capacity
     for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -75,41 +92,25 @@ def best_configurations(
         for configuration in offered[np.argsort(-values)]:
             used = np.flatnonzero(configuration)
             direction = inverse[:, used] @ configuration[used]
-            if direction.sum() <= 1 + _TOLERANCE:
-                continue
-            limiting = np.flatnonzero(direction > 1e-7)
-            leaving = limiting[np.argmin(counts[limiting] / direction[limiting])]
-            step, row = counts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            counts = np.maximum(counts - step * direction, 0)
-            inverse -= np.outer(direction, row)
-            basis[leaving], counts[leaving], inverse[leaving] = configuration, step, row
+            if direction.sum() > 1 + _TOLERANCE:
+                pivot(configuration, direction)
     return basis, counts
 
 
-def _greedy_basis(sizes: list[int], demand: np.ndarray, capacity: int):
-    """A start near the optimum: use the fullest configuration until one of its sizes runs out."""
-    basis, counts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
-    unmet, available = demand.astype(float), list(range(len(sizes)))[::-1]
-    for row, configuration in enumerate(basis):
-        room = capacity - sizes[available[0]]
-        # Bit n of fills[k] tells whether the k largest sizes can fill exactly n of the room.
-        fills = [1]
-        for group in available:
-            fills.append(fills[-1])
-            for _ in range(room // sizes[group]):
-                fills[-1] |= (fills[-1] << sizes[group]) & ((2 << room) - 1)
-        configuration[available[0]] = 1
-        rest = fills[-1].bit_length() - 1
-        while rest:
-            group = available[bisect_left(fills, 1, key=lambda fill: fill >> rest & 1) - 1]
-            configuration[group] += 1
-            rest -= sizes[group]
-
-        used = np.flatnonzero(configuration)
-        counts[row], spent = min(zip(unmet[used] / configuration[used], used))
-        unmet = np.maximum(unmet - counts[row] * configuration, 0)
-        available.remove(spent)
-    return basis, counts
+def _fullest(sizes: list[int], available: list[int], capacity: int) -> np.ndarray:
+    """The largest ``available`` size, with the largest ones that best fill the room it leaves."""
+    room = capacity - sizes[available[0]]
+    # Bit n of fills[k] tells whether the k largest sizes can fill exactly n of the room.
+    fills = [1]
+    for group in available:
+        fills.append(fills[-1])
+        for _ in range(room // sizes[group]):
+            fills[-1] |= (fills[-1] << sizes[group]) & ((2 << room) - 1)
+    chosen, rest = available[:1], fills[-1].bit_length() - 1
+    while rest:
+        chosen.append(available[bisect_left(fills, 1, key=lambda fill: fill >> rest & 1) - 1])
+        rest -= sizes[chosen[-1]]
+    return np.bincount(chosen, minlength=len(sizes))
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
