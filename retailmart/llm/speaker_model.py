@@ -82,6 +82,7 @@ class SpeakerModel:
         role, phase = np.divmod(np.arange(STATES), len(PHASES))
         speakers, shapes, lengths = (seen.sum(axis=rest) + 1 for rest in ((2, 3), (1, 3), (1, 2)))
         speakers[np.arange(STATES), np.where(phase == OPENS, role, -1)] += 20
+        shapes[phase == PAUSES, 1:] = 0
         speakers, shapes, lengths = map(_log_shares, (speakers, shapes, lengths))
         joint = speakers[:, :, None, None] + shapes[:, None, :, None] + lengths[:, None, None, :]
 
