@@ -63,6 +63,10 @@ class Tiling:
         """A member's tile. Each bucket deals differently, which lets links spread across tiles."""
         return F.pmod(F.xxhash64("bucket", "item"), tiles)
 
+    def own_cells(self, members: DataFrame) -> DataFrame:
+        """Give each member, which knows its bucket's number of ``tiles``, its tile's ``cell``."""
+        return members.withColumn("cell", F.xxhash64("bucket", self.tile(F.col("tiles"))))
+
     def cross_cells(self, members: DataFrame) -> DataFrame:
         """Repeat members so that each that ``is_open`` shares a ``cell`` with all of its bucket."""
         is_open, open_tiles = F.col("is_open"), F.col("open_tiles")
@@ -100,8 +104,8 @@ def later_matches(groups: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 def _with_texts(groups: DataFrame, texts: DataFrame) -> DataFrame:
     # A few near copies meet in most of their buckets, and need comparing only once.
-    distinct = groups.select("items").where(F.size("items") > 1).distinct()
-    members = distinct.withColumn("cell", F.xxhash64("items"))
+    groups = groups.select(F.array_distinct("items").alias("items")).where(F.size("items") > 1)
+    members = groups.distinct().withColumn("cell", F.xxhash64("items"))
     return members.select("cell", F.explode("items").alias("item")).join(texts, "item")
 
 

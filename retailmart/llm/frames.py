@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from retailmart.workspace import materialize
 
-_STORE_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -17,14 +14,13 @@ def store(rows: DataFrame) -> DataFrame:
     Steps that shuffle a whole corpus then need the disk of the largest step, not of all together.
     """
     conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _STORE_SETTINGS}
+    before = conf.get(_FREE_SHUFFLE_FILES)
+    conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        for name, value in _STORE_SETTINGS.items():
-            conf.set(name, value)
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
     finally:
-        for name, value in before.items():
-            conf.set(name, value)
+        if before != "true":
+            conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:

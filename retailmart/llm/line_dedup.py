@@ -18,6 +18,8 @@ from retailmart.operators.joins import complete, lookup
 # Together, 128 bits that identify a set of words.
 _DIGEST = ["digest_a", "digest_b"]
 
+_WORTHWHILE_THINNING = 4
+
 
 def remove_similar_lines(
     documents: DataFrame, threshold: float = 0.8, tiling: Tiling = Tiling()
@@ -31,7 +33,8 @@ def remove_similar_lines(
     Returns every row with its new ``text``, its former ``n_lines``, ``n_removed_lines`` and the
     ``removed_lines``' numbers from 0. Lines of any length count whole, and lines without words
     always stay. A row with a null id or text takes no part and is unchanged. Repeated rows get the
-    same answer; other rows that share an id are ordered by a hash of their text.
+    same answer; other rows that share an id are ordered by a hash of their text. Other columns
+    stay unless they are named like a result, and an empty table gives no rows.
     """
     return disclose(
         _rewritten(documents, threshold, tiling),
@@ -137,11 +140,31 @@ def _preceded_sets(
     matched = store(later_matches(groups, texts, similarity).distinct())
     if tiles.isEmpty():
         return matched
+    return _across_tiles(crowded, matched, texts, similarity, tiling)
+
 
+def _across_tiles(
+    crowded: DataFrame, matched: DataFrame, texts: DataFrame, similarity: Similarity, tiling: Tiling
+) -> DataFrame:
+    """Add to the ``matched`` items those whose match lies in another tile of a crowded bucket."""
+
+    def with_matches_in(cells: DataFrame) -> DataFrame:
+        found = prefix_filter.candidate_groups(cells.drop("bucket", "tiles"), similarity)
+        return store(matched.union(later_matches(found, texts, similarity)).distinct())
+
+    # Even in a crowd of near copies, the first line of each tile is still open. These meet each
+    # other for as long as that thins them out, so that few have to meet their whole bucket.
+    open_before = crowded.count()
+    while True:
+        still_open = store(crowded.join(matched, "item", "left_anti"))
+        open_now = still_open.count()
+        if not tiling.items < open_now <= open_before // _WORTHWHILE_THINNING:
+            break
+        tiles = still_open.groupBy("bucket").agg(tiling.tiles().alias("tiles"))
+        matched = with_matches_in(tiling.own_cells(lookup(still_open, tiles, "bucket")))
+        open_before = open_now
     crowded = crowded.join(matched.withColumn("is_open", F.lit(False)), "item", "left")
-    cross_cells = tiling.cross_cells(crowded.fillna({"is_open": True}))
-    groups = prefix_filter.candidate_groups(cross_cells.drop("bucket"), similarity)
-    return matched.union(later_matches(groups, texts, similarity)).distinct()
+    return with_matches_in(tiling.cross_cells(crowded.fillna({"is_open": True})))
 
 
 def _line_texts(sets: DataFrame, documents: DataFrame) -> DataFrame:

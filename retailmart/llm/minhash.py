@@ -128,12 +128,12 @@ def _label_items(
 
     def merged(cells: DataFrame, labelled: DataFrame) -> DataFrame:
         groups = cells.groupBy("cell").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        components = component_labels(connecting_links(groups, labelled, similarity))
+        # A retried task may choose other links, which must not mix with those of its first try.
+        components = component_labels(store(connecting_links(groups, labelled, similarity)))
         found = lookup(labelled, components.toDF("label", "component"), "label", "left")
         return store(found.select("item", F.coalesce("component", "label").alias("label")))
 
-    own_cells = members.withColumn("cell", F.xxhash64("bucket", tiling.tile(F.col("tiles"))))
-    labels = merged(own_cells, texts.withColumn("label", F.col("item")))
+    labels = merged(tiling.own_cells(members), texts.withColumn("label", F.col("item")))
     crowded = members.where(F.col("tiles") > 1)
     if crowded.isEmpty():
         return labels

@@ -51,6 +51,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     Returns one row per appearance, with the ``target_share`` and ``rate`` of its source and its
     ``copy`` number from 0, in the order of a pseudo-random ``shuffle_key``. Null ids, and null,
     empty or long texts, are drawn like any others. Repeated rows each appear equally often.
+    Other columns stay unless they are named like a result, and an empty table gives no rows.
     """
     added = ("target_share", "rate", "copy", "shuffle_key")
     return disclose(_drawn(documents, mixture), **{name: F.col(name) for name in added})

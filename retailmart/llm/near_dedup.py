@@ -23,7 +23,8 @@ def near_duplicate_groups(
 
     A text of any length counts whole. A null text or one without words has no shingles and is
     linked to nothing. Repeated rows get the same answer; other rows that share an id are judged
-    each by its own text. A null id names a group only if the group has no other.
+    each by its own text. A null id names a group only if the group has no other. Other columns are
+    ignored, and an empty table gives no rows.
     """
     clustered = _clustered(documents, similarity, tiling).withColumn("doc_id", F.col("key.doc_id"))
     least = clustered.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))

@@ -40,7 +40,7 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the
     smaller id. A row takes no part if its id is null or its vector is null, empty or zero, or has
     a null or non-finite component. An id that is repeated counts with its least vector. Shorter
-    vectors count as padded with zeros.
+    vectors count as padded with zeros. Other columns are ignored, and an empty table gives no rows.
     """
     queries = store(usable(queries))
     index = VectorIndex.build(usable(vectors), k)

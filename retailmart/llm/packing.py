@@ -25,7 +25,9 @@ def pack_pieces(
     a length that most pieces share burdens no single task.
 
     Repeated rows are each placed. A row whose length is null or not positive gets no place, and a
-    length above the capacity is an error.
+    length above the capacity is an error. Pieces of one length take their places in the order in
+    which they were read. Other columns stay unless they are named like a result, and an empty
+    table gives no rows.
     """
     rows = store_numbered(enclose(pieces, length=F.col("length").cast("long")), "serial")
     lengths = rows.select("length", "serial").where(F.col("length") > 0)

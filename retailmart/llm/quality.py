@@ -68,7 +68,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     ``reason`` for a rejection.
 
     A null text counts as empty: all counts are 0, it has no ratio and is too short. Rows are
-    judged one by one, so repeated rows get the same answer and other columns may hold anything.
+    judged one by one, so repeated rows get the same answer, and a ratio exactly at a limit is
+    within it. Other columns stay unless they are named like a result; an empty table stays empty.
     """
     judged = _judged(documents, rules)
     return disclose(judged, **{name: F.col(name) for name in judged.columns if name != "row"})

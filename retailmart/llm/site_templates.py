@@ -48,7 +48,8 @@ def extract_main_text(
     other blocks are joined by blank lines, with character references decoded and single spaces.
 
     Pages of any length are read whole, and null html gives an empty text. A page without a host
-    belongs to no site. Repeated pages each get a row but count once towards the template.
+    belongs to no site. Repeated pages each get a row but count once towards the template. Other
+    columns stay unless they are named like a result, and an empty table gives no rows.
     """
     templates = store(site_templates(pages, around, inside))
     rows = enclose(pages, host=urls.host(F.col("url")), outline=_outline("html"))

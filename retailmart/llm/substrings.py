@@ -40,7 +40,9 @@ def remove_repeated_text(
     on both sides of a cut, the side with more line breaks stays.
 
     Texts of any length count whole, and one that is all repeats becomes empty. A row with a null
-    id or text takes no part and is unchanged. Repeated rows get the same answer.
+    id or text takes no part and is unchanged. Repeated rows get the same answer, and rows that
+    share an id take no passages from each other. Other columns stay unless they are named like a
+    result, and an empty table gives no rows.
     """
     texts = complete(documents, "doc_id", "text").select(F.col("doc_id").cast("long"), "text")
     paragraphs = (

@@ -63,7 +63,8 @@ def recover_turns(
 
     Rows with a null text are ignored and a blank transcript has no turns. Repeated rows count
     once, other rows with one part number are read in the order of their texts, and a null part
-    comes first. Rows with a null ``conv_id`` form one transcript. Other columns are left out.
+    comes first. Rows with a null ``conv_id`` form one transcript. Other columns are left out,
+    and an empty table gives no rows.
     """
     parts = F.sort_array(F.collect_set(F.struct("part", "text")))
     blocks = store(

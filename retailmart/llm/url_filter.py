@@ -37,7 +37,8 @@ def judge_urls(
     Also adds ``host``, ``path``, the longest fitting ``rule`` (the first given, among equally long
     ones), ``canonical_url`` and ``is_listed``. A null URL or one without ``://`` has an empty host
     and path and is allowed. Null and repeated entries of the list change nothing, and repeated
-    pages are each judged.
+    pages are each judged. URLs may have any length, and either table may be empty. Other columns
+    stay unless they are named like a result.
     """
     url = F.col("url")
     with_scheme = F.when(url.rlike("^[^/?#]*://"), url).otherwise(F.concat(F.lit("://"), url))

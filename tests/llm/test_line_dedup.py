@@ -52,6 +52,13 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, tiling):
     assert_equal_rows(results, brute_force(rows, threshold))
 
 
+def test_a_crowd_of_near_copies_keeps_its_first_line_and_its_outsiders(spark):
+    line = " ".join(f"w{number}" for number in range(20))
+    rows = [(n, edited(line, n, 3 if n % 100 == 7 else 1)) for n in range(1500)]
+    found = remove_similar_lines(documents(spark, rows), tiling=Tiling(items=8))
+    assert_rows(found.select(RESULT), brute_force(rows, 0.8))
+
+
 def test_emptied_documents_go_and_odd_ids_have_a_defined_result(spark):
     rows = [
         *[(1, "a b c d\nx y z")] * 2,
