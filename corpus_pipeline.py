@@ -1,9 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents, extra ones of any name included.
+
+Null and empty texts go in the first stage, and long ones count whole in all. Ties go to the least
+``doc_id``. A repeated row stays once after the third stage. A document with a null id keeps its
+lines, a null source is a source of its own, and an empty table passes through empty.
+
+Run as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` to store the finished sequences.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +19,10 @@ from retailmart.llm.frames import store
 from retailmart.llm.line_dedup import drop_similar_lines
 from retailmart.llm.mixing import mixed_documents
 from retailmart.llm.near_dedup import drop_near_duplicates
-from retailmart.llm.packing import pack_pieces
+from retailmart.llm.packing import assemble_sequences, pack_pieces
 from retailmart.llm.quality import drop_low_quality
 from retailmart.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
+from retailmart.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    _, data_dir, output = sys.argv
+    assemble_sequences(run(build_session(), data_dir)).write.parquet(output)
