@@ -1,6 +1,8 @@
 """Turn documents into pieces of token ids that each fit one training sequence."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from pathlib import Path
 from struct import pack
 
@@ -29,16 +31,15 @@ def tokenize_pieces(
     ``length``, and the ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is
     one piece of just ``end_id``. Rows with a null or repeated id are tokenized like any others.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
+    shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]):
-        encoder = None
         for rows in text_portions(batches):
-            encoder = _Encoder(shared.value) if encoder is None else encoder
             pieces = []
             for doc_id, text in zip(rows["doc_id"].to_pylist(), utf8(rows["text"])):
-                ids = encoder.encode(text) + pack("<I", end_id)
+                ids = shared.value.encode(text) + pack("<I", end_id)
                 for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                     piece = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
                     pieces.append((doc_id, number, start, len(piece) // ID_BYTES, piece))
@@ -48,27 +49,38 @@ def tokenize_pieces(
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-class _Encoder(dict):
+class _Encoder:
     """A tokenizer that remembers the ids of words, if white space means nothing else to it."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._is_word_by_word = self._by_words(_SPACING_SAMPLE) == self._whole(_SPACING_SAMPLE)
+        self._definition = definition
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        return self._by_words(text) if self._is_word_by_word else self._whole(text)
-
-    def _by_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _WORDS_REMEMBERED:
-            self.clear()
-        ids = self[word] = self._whole(word)
-        return ids
+        if not self._is_word_by_word:
+            return self._encode_each([text])[0]
+        if len(self._known) > _WORDS_REMEMBERED:
+            self._known.clear()
+        words = text.split()
+        new = set(words).difference(self._known)
+        self._known.update(zip(new, self._encode_each(new)))
+        return b"".join(map(self._known.__getitem__, words))
+
+    def _encode_each(self, texts: Iterable[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _is_word_by_word(self) -> bool:
+        whole, *words = self._encode_each([_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])
+        return whole == b"".join(words)
