@@ -34,6 +34,9 @@ _ENDS_SIBLING = {"li": {"li"}, "tr": {"tr"}} | {
 }
 _CONTAINERS = {"ul", "ol", "menu", "dl", "table"}
 
+# The zones of a page: around a marked article, anywhere on a page without one, and inside it.
+AROUND, UNMARKED, INSIDE = _ZONES = range(3)
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -60,12 +63,13 @@ class Outline:
     """A page's ``blocks`` of text, its ``subtrees`` and the blocks that may be ``main`` text.
 
     A subtree is a block-level element with text: a hash of its tags and text without attributes,
-    its first and last block, and whether it lies in an element that is marked as the article.
+    and its first and last block. The hash's remainder by three is the subtree's zone, so the same
+    content counts apart in each.
     """
 
     def __init__(self, html: str) -> None:
         self.blocks: list[str] = []
-        self.subtrees: list[tuple[int, int, int, bool]] = []
+        self._closed: list[tuple[int, int, int, bool]] = []
         self._marked: list[int] = []
         self._unmarked: list[int] = []
         self._open = [_Element("")]
@@ -85,6 +89,15 @@ class Outline:
         self._add_text(html[position:])
         self._close_through("")
 
+    @property
+    def subtrees(self) -> list[tuple[int, int, int]]:
+        """Each subtree's hash, first block and last block."""
+        outside = AROUND if self._marked else UNMARKED
+        return [
+            (digest * len(_ZONES) + (INSIDE if in_article else outside), first, last)
+            for digest, first, last, in_article in self._closed
+        ]
+
     @property
     def main(self) -> list[int]:
         """The blocks that the markup does not rule out: the marked article's, if there is one."""
@@ -140,11 +153,11 @@ class Outline:
             self._open_tags[element.tag] -= 1
             if element.content and self._open:
                 content = "\0".join([element.tag, *element.content]).encode()
-                digest = xxhash.xxh3_64_intdigest(content) >> 1
+                digest = xxhash.xxh3_64_intdigest(content) >> 3
                 self._open[-1].content.append(str(digest))
                 if is_block:
                     last = len(self.blocks) - 1
-                    self.subtrees.append((digest, element.first_block, last, element.in_article))
+                    self._closed.append((digest, element.first_block, last, element.in_article))
             if element.tag == tag:
                 return
 

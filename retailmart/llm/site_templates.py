@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from retailmart.llm import urls
 from retailmart.llm.frames import disclose, enclose, store
-from retailmart.llm.html_outline import Outline
+from retailmart.llm.html_outline import AROUND, INSIDE, UNMARKED, Outline
 from retailmart.llm.kernels import text_function
 from retailmart.llm.words import utf8
 from retailmart.operators.joins import lookup
 
 _OUTLINE = (
     "blocks array<string>, main array<int>, "
-    "subtrees array<struct<hash: long, first: int, last: int, in_article: boolean>>"
+    "subtrees array<struct<hash: long, first: int, last: int>>"
 )
 
 
@@ -32,14 +32,24 @@ class Recurrence:
         return (pages >= self.pages) & (pages / F.col("host_pages") >= self.share)
 
 
-# Articles may well quote one another, so it takes more to remove something from inside one.
-AROUND_ARTICLES = Recurrence(pages=3, share=0.3)
-INSIDE_ARTICLES = Recurrence(pages=10, share=0.8)
+@dataclass(frozen=True)
+class TemplateRules:
+    """The recurrence that it takes in each zone of a page.
+
+    Around a marked article even a menu of one section is template. Articles may well quote one
+    another, so it takes more where one may be, and most where one surely is.
+    """
+
+    around: Recurrence = Recurrence(pages=2, share=0.005)
+    unmarked: Recurrence = Recurrence(pages=3, share=0.3)
+    inside: Recurrence = Recurrence(pages=10, share=0.8)
 
+    def by_zone(self) -> dict[int, Recurrence]:
+        """The recurrences under the numbers of their zones."""
+        return {AROUND: self.around, UNMARKED: self.unmarked, INSIDE: self.inside}
 
-def extract_main_text(
-    pages: DataFrame, around: Recurrence = AROUND_ARTICLES, inside: Recurrence = INSIDE_ARTICLES
-) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Add the main ``text`` of each page (``url``, ``html``) and its length, ``n_chars``.
 
     The subtrees of the host's template are deleted; ``n_template_blocks`` of the page's
@@ -51,11 +61,11 @@ def extract_main_text(
     belongs to no site. Repeated pages each get a row but count once towards the template. Other
     columns stay unless they are named like a result, and an empty table gives no rows.
     """
-    templates = store(site_templates(pages, around, inside))
+    templates = store(site_templates(pages, rules))
     rows = enclose(pages, host=urls.host(F.col("url")), outline=_outline("html"))
     rows = lookup(rows.select("row", "host", "outline.*"), templates, "host", "left")
 
-    recurring = F.filter("subtrees", lambda tree: F.array_contains("template", _identity(tree)))
+    recurring = F.filter("subtrees", lambda tree: F.array_contains("template", tree["hash"]))
     spanned = F.transform(recurring, lambda tree: F.sequence(tree["first"], tree["last"]))
     staying = F.transform(F.array_except("main", "deleted"), lambda block: F.col("blocks")[block])
     rows = rows.withColumn("deleted", F.array_distinct(F.flatten(spanned)))
@@ -68,18 +78,15 @@ def extract_main_text(
     )
 
 
-def site_templates(
-    pages: DataFrame, around: Recurrence = AROUND_ARTICLES, inside: Recurrence = INSIDE_ARTICLES
-) -> DataFrame:
+def site_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each ``host`` with the hashes of the subtrees that make up its ``template``.
 
     Counts are added up before they are shuffled, so a huge host loads no task. A template has at
     most as many entries as its host's average page, divided by the least share.
     """
-    subtrees = F.transform(
-        "subtrees",
-        lambda tree: F.struct(_identity(tree).alias("hash"), tree["in_article"].alias("inside")),
-    )
+    zones = rules.by_zone()
+    zone = F.col("hash") % len(zones)
+    reached = (F.when(zone == number, needed.reached()) for number, needed in zones.items())
     article = F.xxhash64(F.transform("main", lambda block: F.col("blocks")[block]))
     # An article that is served under many addresses must not pass for its site's template.
     distinct_pages = store(
@@ -87,30 +94,25 @@ def site_templates(
         .where(F.col("host") != "")
         .select("host", _outline("html").alias("outline"))
         .select("host", "outline.*")
-        .select("host", article.alias("article"), F.array_distinct(subtrees).alias("subtrees"))
+        .select("host", article.alias("article"), F.array_distinct("subtrees.hash").alias("hashes"))
         .groupBy("host", "article")
-        .agg(F.min("subtrees").alias("subtrees"))
+        .agg(F.min("hashes").alias("hashes"))
     )
     hosts = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = (
-        distinct_pages.select("host", F.inline("subtrees"))
-        .groupBy("host", "hash", "inside")
+        distinct_pages.select("host", F.explode("hashes").alias("hash"))
+        .groupBy("host", "hash")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(around.pages, inside.pages))
+        .where(F.col("pages") >= min(needed.pages for needed in zones.values()))
     )
     return (
         lookup(counts, hosts, "host")
-        .where(F.when(F.col("inside"), inside.reached()).otherwise(around.reached()))
+        .where(F.coalesce(*reached))
         .groupBy("host")
         .agg(F.collect_list("hash").alias("template"))
     )
 
 
-def _identity(subtree: Column) -> Column:
-    """The same content inside and outside an article is counted apart."""
-    return F.xxhash64(subtree["hash"], subtree["in_article"])
-
-
 def _outline(html: str) -> Column:
     def read(pages: pa.Array):
         outlines = [Outline(page.decode(errors="replace")) for page in utf8(pages)]

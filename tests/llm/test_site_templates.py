@@ -63,5 +63,15 @@ def test_a_sites_template_goes_and_its_articles_stay(spark):
     assert all(map(keeps_clashing, found))
 
 
+def test_menus_that_take_turns_around_articles_are_template_too(spark):
+    def page(number: int) -> tuple[str, str]:
+        around = f"<div><p>Menu {number % 20}<p>Seen {number} times</div>"
+        return "http://a.test/", f"{around}<article>{prose(number, 9)}</article>"
+
+    found = extract_main_text(frame(spark, "url string, html string", map(page, range(40))))
+    expected = [(prose(number, 9), 3, 1) for number in range(40)]
+    assert_rows(found.select("text", "n_blocks", "n_template_blocks"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(extract_main_text(frame(spark, "url string, html string", [])), [])
