@@ -7,8 +7,9 @@ shape and its length. The three count as independent, given the state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column
@@ -91,17 +92,14 @@ class SpeakerModel:
         possible = (phase == OPENS) | np.vstack([same_turn, phase == PAUSES])
         return cls(_log_shares(steps * possible), joint.reshape(STATES, -1).T.copy())
 
-    def transfer(self, symbols: Sequence[int]) -> np.ndarray:
-        """The best score over a block of lines, from each state before it to each last state."""
-        scores = self.transitions + self.emissions[symbols[0]]
-        for emission in self.emissions[symbols[1:]]:
-            scores = (scores[:, :, None] + self.transitions[:STATES]).max(axis=1) + emission
-        return scores
-
-    def decode(self, symbols: Sequence[int], before: int = START, last: int | None = None):
-        """The likeliest state of each line, given the state ``before`` and maybe the ``last``."""
-        steps = (self.transitions + emission for emission in self.emissions[symbols])
-        return viterbi(steps, before, last)
+    def steps(self, symbols: Sequence[int]) -> Iterator[np.ndarray]:
+        """For each line, its scores by (previous state, state)."""
+        return (self.transitions + emission for emission in self.emissions[symbols])
+
+
+def transfer(steps: Iterable[np.ndarray]) -> np.ndarray:
+    """Many steps as one: the best score from each state before them to each last state."""
+    return reduce(lambda scores, step: (scores[:, :, None] + step[:STATES]).max(axis=1), steps)
 
 
 def viterbi(steps: Iterable[np.ndarray], before: int = START, last: int | None = None) -> list[int]:

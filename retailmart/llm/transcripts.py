@@ -5,6 +5,8 @@ and ``part`` numbers the rows of a transcript in order. Markers may use any comm
 names, may be missing, and may be quoted inside a turn; the likeliest reading of the whole decides.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from retailmart.operators.joins import lookup
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _PARTS_PER_BLOCK = 256
+_PLACE = ["conv_id", "block"]
 
 
 def fit_speaker_model(turns: DataFrame) -> SpeakerModel:
@@ -75,13 +78,13 @@ def recover_turns(
         .withColumn("symbols", F.transform("lines", speakers.symbol))
     )
     long = store(blocks.groupBy("conv_id").count().where(F.col("count") > 1))
-    whole = lookup(blocks, long, "conv_id", "left_anti", match_nulls=True).withColumns(
-        {"states": _decoded(model, F.lit(START), F.lit(None).cast("int")), "turns_before": F.lit(0)}
+    whole = _unbounded(lookup(blocks, long, "conv_id", "left_anti", match_nulls=True)).withColumns(
+        {"states": _best_path(model.steps, "symbols"), "turns_before": F.lit(0)}
     )
-    split = _decode_across(lookup(blocks, long, "conv_id", "left_semi", match_nulls=True), model)
+    split = lookup(blocks, long, "conv_id", "left_semi", match_nulls=True)
     in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     rejoined = (
-        _stretches(split)
+        _stretches(_decode_across(split, model, max(parts_per_block, 2)))
         .groupBy("conv_id", "turn", "role")
         .agg(F.array_join(in_order, "\n").alias("text"))
     )
@@ -108,47 +111,67 @@ def _block(parts_per_block: int) -> Column:
     return F.coalesce(F.floor(F.col("part") / parts_per_block), F.lit(-(2**62)))
 
 
-def _decoded(model: SpeakerModel, before: Column, last: Column) -> Column:
-    def decode(*columns: pa.Array) -> pa.Array:
-        paths = map(model.decode, *(column.to_pylist() for column in columns))
+def _unbounded(blocks: DataFrame) -> DataFrame:
+    """Blocks that are whole transcripts: nothing comes ``before`` and any state may be ``last``."""
+    return blocks.withColumns({"before": F.lit(START), "last": F.lit(None).cast("int")})
+
+
+def _best_path(steps_of: Callable, column: str) -> Column:
+    def decode(values: pa.Array, before: pa.Array, last: pa.Array) -> pa.Array:
+        steps = (steps_of(row.values.to_numpy()) for row in values)
+        paths = map(speakers.viterbi, steps, before.to_pylist(), last.to_pylist())
         return pa.array(paths, pa.list_(pa.int32()))
 
-    return F.arrow_udf(decode, "array<int>").asNondeterministic()("symbols", before, last)
+    return F.arrow_udf(decode, "array<int>").asNondeterministic()(column, "before", "last")
+
+
+def _as_one_step(steps_of: Callable, column: str) -> Column:
+    def transfer(values: pa.Array) -> pa.Array:
+        steps = (steps_of(row.values.to_numpy()) for row in values)
+        return pa.array([speakers.transfer(block).ravel() for block in steps])
+
+    return F.arrow_udf(transfer, "array<double>")(column).alias("step")
 
 
-def _decode_across(blocks: DataFrame, model: SpeakerModel) -> DataFrame:
-    """Add the ``states`` and ``turns_before`` to the blocks of long transcripts.
+def _decode_across(blocks: DataFrame, model: SpeakerModel, fan_in: int) -> DataFrame:
+    """Add the ``states`` and ``turns_before`` to the blocks of long transcripts, in parallel."""
+    borders = _borders(blocks.select(*_PLACE, _as_one_step(model.steps, "symbols")), fan_in)
+    bounded = lookup(blocks, borders, _PLACE, match_nulls=True)
+    decoded = store(bounded.withColumn("states", _best_path(model.steps, "symbols")))
+    opened = F.size(F.filter("states", _opens_turn))
+    # The window streams over one number per block.
+    so_far = F.sum("opened").over(Window.partitionBy("conv_id").orderBy("block"))
+    counted = decoded.select(*_PLACE, opened.alias("opened"))
+    counted = counted.withColumn("turns_before", so_far - F.col("opened"))
+    return lookup(decoded, counted, _PLACE, match_nulls=True)
+
+
+def _borders(blocks: DataFrame, fan_in: int) -> DataFrame:
+    """The states ``before`` and ``last`` in each block, which is given as one ``step``.
 
-    Each block is reduced to a small matrix in parallel. The best path through a transcript's
-    matrices fixes the state in which each block ends, and the blocks are then decoded in parallel.
+    Groups of blocks are themselves reduced to steps, until each transcript is a single group.
     """
 
-    def transfer(symbols: pa.Array) -> pa.Array:
-        return pa.array([model.transfer(block).ravel() for block in symbols.to_pylist()])
-
-    def chain(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("block")
-        scores = rows["transfer"].combine_chunks().flatten().to_numpy()
-        path = np.int32([START, *speakers.viterbi(scores.reshape(-1, STATES + 1, STATES))])
-        places = rows.select(["conv_id", "block"])
-        return places.append_column("before", [path[:-1]]).append_column("last", [path[1:]])
-
-    place = ["conv_id", "block"]
-    matrix = F.arrow_udf(transfer, "array<double>")("symbols")
-    matrices = blocks.select(*place, matrix.alias("transfer"))
-    kind = blocks.schema["conv_id"].dataType.simpleString()
-    borders = matrices.groupBy("conv_id").applyInArrow(
-        chain, f"conv_id {kind}, block long, before int, last int"
+    def matrices(scores: np.ndarray) -> np.ndarray:
+        return scores.reshape(-1, STATES + 1, STATES)
+
+    members = F.sort_array(F.collect_list(F.struct("block", "step")))
+    groups = store(
+        blocks.groupBy("conv_id", F.expr(f"block DIV {fan_in}"))
+        .agg(members["block"], F.flatten(members["step"]))
+        .toDF(*_PLACE, "members", "steps")
     )
-    opened = F.size(F.filter("states", _opens_turn))
-    so_far = F.sum(opened).over(Window.partitionBy("conv_id").orderBy("block"))
-    decoded = store(
-        lookup(blocks, borders, place, match_nulls=True).withColumn(
-            "states", _decoded(model, F.col("before"), F.col("last"))
-        )
+    if groups.groupBy("conv_id").count().where(F.col("count") > 1).isEmpty():
+        bounded = _unbounded(groups)
+    else:
+        outer = _borders(groups.select(*_PLACE, _as_one_step(matrices, "steps")), fan_in)
+        bounded = lookup(groups, outer, _PLACE, match_nulls=True)
+    starts = F.slice(F.array_prepend("path", F.col("before")), 1, F.size("path"))
+    return store(
+        bounded.withColumn("path", _best_path(matrices, "steps"))
+        .select("conv_id", F.inline(F.arrays_zip("members", starts, "path")))
+        .toDF(*_PLACE, "before", "last")
     )
-    counted = decoded.select(*place, (so_far - opened).alias("turns_before"))
-    return lookup(decoded, counted, place, match_nulls=True)
 
 
 def _opens_turn(state: Column) -> Column:

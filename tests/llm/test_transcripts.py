@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from retailmart.llm.speaker_model import START, STATES, SpeakerModel
+from retailmart.llm.speaker_model import START, STATES, SpeakerModel, transfer, viterbi
 from retailmart.llm.transcripts import fit_speaker_model, recover_turns
 from tests.llm.corpora import prose, with_clashing
 from tests.support import assert_rows, frame, rows_of
@@ -97,5 +97,5 @@ def test_viterbi_finds_the_best_of_all_paths(model):
     for seed in range(5):
         symbols = random.Random(seed).choices(range(len(model.emissions)), k=3)
         best = max(score(path, symbols) for path in product(range(STATES), repeat=3))
-        assert score(model.decode(symbols), symbols) == pytest.approx(best)
-        assert model.transfer(symbols)[START].max() == pytest.approx(best)
+        assert score(viterbi(model.steps(symbols)), symbols) == pytest.approx(best)
+        assert transfer(model.steps(symbols))[START].max() == pytest.approx(best)
