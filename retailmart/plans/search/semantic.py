@@ -120,7 +120,8 @@ def _located(weights: DataFrame, meanings: DataFrame, owner: str) -> DataFrame:
 
 
 def _dot(left: str, right: str) -> Column:
-    return F.expr(" + ".join(f"{left}[{n}] * {right}[{n}]" for n in range(DIMENSIONS)))
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
 def _times(matrix: np.ndarray) -> Column:
