@@ -17,6 +17,7 @@ from retailmart.llm.words import utf8
 ID_BYTES = 4
 
 _WORDS_REMEMBERED = 1_000_000
+_SEPARATOR = b" ~ "
 _SPACING_SAMPLE = b" One word,  two\twords\r\n\nand 3 more "
 
 
@@ -60,12 +61,21 @@ class _Encoder:
         if not self._is_word_by_word:
             return self._encode_each([text])[0]
         if len(self._known) > _WORDS_REMEMBERED:
-            self._known.clear()
+            # The words met last are the rarest.
+            for _ in range(len(self._known) - _WORDS_REMEMBERED * 9 // 10):
+                self._known.popitem()
         words = text.split()
         new = set(words).difference(self._known)
-        self._known.update(zip(new, self._encode_each(new)))
+        self._known.update(zip(new, self._encode_words(new)))
         return b"".join(map(self._known.__getitem__, words))
 
+    def _encode_words(self, words: set[bytes]) -> list[bytes]:
+        """One long text is quicker to encode than many words, if a separator can split it again."""
+        joined, separator = self._encode_each([_SEPARATOR.join(words), _SEPARATOR])
+        parts = joined.split(separator) if separator else []
+        is_clean = len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts)
+        return parts if is_clean else self._encode_each(words)
+
     def _encode_each(self, texts: Iterable[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from retailmart.llm import tokens
 from retailmart.llm.packing import assemble_sequences, pack_pieces
 from retailmart.llm.packing_plan import best_fit, linear_groups, plan_lots
 from retailmart.llm.queries import training_pieces
@@ -22,6 +23,7 @@ from tests.support import assert_rows, frame
 TEXTS = [
     *ODD_TEXTS,
     "It's <|endoftext|>e\u0301 \u0301x ΟΔΟΣ İ 123,45 don 't",
+    "about ~ 5 x~ ~~ new",
     *("a " * words for words in (2046, 2047, 2048)),
     prose("long", 30_000),
     *(prose(number, 9 * number) for number in range(60)),
@@ -53,6 +55,12 @@ def test_a_tokenizer_that_minds_white_space_sees_whole_texts(spark):
     assert_rows(pieces, plain_pieces(name))
 
 
+def test_forgetting_words_changes_no_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_WORDS_REMEMBERED", 10)
+    pieces = training_pieces(documents(spark, ROWS)).drop("ids_crc32")
+    assert_rows(pieces, plain_pieces("word_bpe_49k.json"))
+
+
 def test_every_piece_can_be_read_back_from_its_place(spark):
     packed = materialize(pack_pieces(training_pieces(documents(spark, ROWS)), 2048))
     expected = [(*piece, zlib.crc32(piece[-1])) for piece in plain_pieces("word_bpe_49k.json")]
