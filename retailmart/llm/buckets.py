@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.llm import ragged
-from retailmart.llm.kernels import map_cells
+from retailmart.llm.kernels import map_cells, text_portions
 from retailmart.llm.words import Words
 from retailmart.operators.joins import lookup
 
@@ -116,7 +116,7 @@ def _spanning_forest(rows: pa.RecordBatch, cell_sizes: np.ndarray, similarity: S
     def unconnected(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return root[node[left]] != root[node[right]]
 
-    for left, right in _similar_pairs(rows["text"], cell_sizes, similarity, unconnected):
+    for left, right in _similar_pairs(rows, cell_sizes, similarity, unconnected):
         ragged.unite(root, node[left], node[right])
     linked = root != np.arange(len(labels))
     return labels[linked], labels[root[linked]]
@@ -124,17 +124,20 @@ def _spanning_forest(rows: pa.RecordBatch, cell_sizes: np.ndarray, similarity: S
 
 def _preceded(rows: pa.RecordBatch, cell_sizes: np.ndarray, similarity: Similarity):
     matched = np.zeros(rows.num_rows, bool)
-    for _, later in _similar_pairs(rows["text"], cell_sizes, similarity, lambda _, b: ~matched[b]):
+    for _, later in _similar_pairs(rows, cell_sizes, similarity, lambda _, b: ~matched[b]):
         matched[later] = True
     return [rows["item"].filter(matched)]
 
 
 def _similar_pairs(
-    texts: pa.Array, cell_sizes: np.ndarray, similarity: Similarity, still_wanted: Callable
+    rows: pa.RecordBatch, cell_sizes: np.ndarray, similarity: Similarity, still_wanted: Callable
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Portions of the similar (earlier, later) rows of each cell, among those ``still_wanted``."""
-    shingles = Words(texts, fold_case=True).shingles(similarity.shingle_words)
-    values, sizes = ragged.sorted_sets(*shingles)
+    sets = [
+        ragged.sorted_sets(*Words(some["text"], fold_case=True).shingles(similarity.shingle_words))
+        for some in text_portions([rows])
+    ]
+    values, sizes = map(np.concatenate, zip(*sets))
     cell = ragged.owners(cell_sizes)
     bits, widths = _shared_bits(values, sizes, cell)
     starts = ragged.offsets(widths)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +127,7 @@ def _preceded_sets(
     tiles = store(
         frequent.groupBy("bucket").agg(tiling.tiles().alias("tiles")).where(F.col("tiles") > 1)
     )
+    # Unlike a hash, this sum stays short in the largest shuffle. Cells that coincide do no harm.
     tile = F.coalesce(tiling.tile(F.col("tiles")), F.lit(0))
     own_cells = lookup(members, tiles, "bucket", "left").withColumn("cell", F.col("bucket") + tile)
     groups = store(
