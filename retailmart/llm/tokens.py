@@ -6,17 +6,23 @@ from functools import cached_property
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from retailmart.llm import ragged
 from retailmart.llm.kernels import map_batches, text_portions
-from retailmart.llm.words import utf8
+from retailmart.llm.words import Words, utf8
 
 ID_BYTES = 4
 
-_WORDS_REMEMBERED = 1_000_000
+# What a worker remembers: 96 MB of slots, each with a word's fingerprint and the start and number
+# of its ids, and up to 64 MB of those ids.
+_WORD_SLOTS = 2**22
+_ID_BYTES_REMEMBERED = 2**26
+
 _SEPARATOR = b" ~ "
 _SPACING_SAMPLE = b" One word,  two\twords\r\n\nand 3 more "
 
@@ -32,15 +38,16 @@ def tokenize_pieces(
     ``length``, and the ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is
     one piece of just ``end_id``. Rows with a null or repeated id are tokenized like any others.
     """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]):
+        # A worker keeps its copy of a broadcast from task to task, and so the words it has met.
+        encoder = shared.value.setdefault("encoder", _Encoder(shared.value["definition"]))
         for rows in text_portions(batches):
             pieces = []
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), utf8(rows["text"])):
-                ids = shared.value.encode(text) + pack("<I", end_id)
+            for doc_id, own in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
+                ids = own + pack("<I", end_id)
                 for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                     piece = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
                     pieces.append((doc_id, number, start, len(piece) // ID_BYTES, piece))
@@ -55,21 +62,36 @@ class _Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._slots: np.ndarray | None = None
+        self._ids = bytearray()
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._is_word_by_word:
-            return self._encode_each([text])[0]
-        if len(self._known) > _WORDS_REMEMBERED:
-            # The words met last are the rarest.
-            for _ in range(len(self._known) - _WORDS_REMEMBERED * 9 // 10):
-                self._known.popitem()
-        words = text.split()
-        new = set(words).difference(self._known)
-        self._known.update(zip(new, self._encode_words(new)))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _encode_words(self, words: set[bytes]) -> list[bytes]:
+            return self._encode_each(utf8(texts))
+        words = Words(texts)
+        _, starts, counts = self._look_up(words).T
+        ids = np.frombuffer(self._ids, "<u4")[ragged.ranges(starts, counts)]
+        ends = np.cumsum(ragged.sums(counts, words.per_text))
+        return [own.tobytes() for own in np.split(ids, ends[:-1])]
+
+    def _look_up(self, words: Words) -> np.ndarray:
+        """Each word's entry. A new word is tokenized and takes over its slot."""
+        if self._slots is None or len(self._ids) > _ID_BYTES_REMEMBERED:
+            self._slots, self._ids = np.zeros((_WORD_SLOTS, 3), np.int64), bytearray()
+        fingerprints = words.fingerprints.view(np.int64)
+        entries = self._slots.take(fingerprints & (_WORD_SLOTS - 1), axis=0)
+        unknown = np.flatnonzero(entries[:, 0] != fingerprints)
+        new, first, which = np.unique(fingerprints[unknown], return_index=True, return_inverse=True)
+
+        encoded = self._encode_words(words.take(unknown[first]))
+        counts = np.fromiter(map(len, encoded), np.int64) // ID_BYTES
+        starts = len(self._ids) // ID_BYTES + ragged.offsets(counts)[:-1]
+        self._ids += b"".join(encoded)
+        self._slots[new & (_WORD_SLOTS - 1)] = added = np.column_stack([new, starts, counts])
+        entries[unknown] = added[which]
+        return entries
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """One long text is quicker to encode than many words, if a separator can split it again."""
         joined, separator = self._encode_each([_SEPARATOR.join(words), _SEPARATOR])
         parts = joined.split(separator) if separator else []

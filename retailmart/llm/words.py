@@ -31,6 +31,11 @@ class Words:
         self.starts, self.ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
         self.per_text = np.diff(np.searchsorted(self.starts, self.text_starts))
 
+    def take(self, numbers: np.ndarray) -> list[bytes]:
+        """The bytes of the words with these numbers."""
+        joined, starts, ends = self._bytes.tobytes(), self.starts[numbers], self.ends[numbers]
+        return [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of words in each line, and of lines in each text. Line feeds end lines."""
         line_ends = np.flatnonzero(self._bytes == ord("\n"))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from retailmart.llm import tokens
+from retailmart.llm import kernels, tokens
 from retailmart.llm.packing import assemble_sequences, pack_pieces
 from retailmart.llm.packing_plan import best_fit, linear_groups, plan_lots
 from retailmart.llm.queries import training_pieces
@@ -56,7 +56,9 @@ def test_a_tokenizer_that_minds_white_space_sees_whole_texts(spark):
 
 
 def test_forgetting_words_changes_no_ids(spark, monkeypatch):
-    monkeypatch.setattr(tokens, "_WORDS_REMEMBERED", 10)
+    monkeypatch.setattr(tokens, "_WORD_SLOTS", 64)
+    monkeypatch.setattr(tokens, "_ID_BYTES_REMEMBERED", 10_000)
+    monkeypatch.setattr(kernels, "_TEXT_BYTES_AT_A_TIME", 1)
     pieces = training_pieces(documents(spark, ROWS)).drop("ids_crc32")
     assert_rows(pieces, plain_pieces("word_bpe_49k.json"))
 
