@@ -11,7 +11,7 @@ import pytest
 from retailmart.plans.events import queries as events
 from retailmart.plans.retail import queries as retail
 from retailmart.streaming import queries as streaming
-from tests.support import assert_rows, write_raw
+from tests.support import assert_rows, rows_of, write_raw
 
 MONDAY = datetime(2025, 3, 3)
 SECOND, DAY, WEEK = timedelta(seconds=1), timedelta(1), timedelta(7)
@@ -92,6 +92,15 @@ def test_an_incident_needs_three_slots_of_more_than_two_percent(run):
     assert_rows(run(events.error_rate_incidents, raw_events=rows), expected)
 
 
+def test_nine_in_ten_estimates_of_unique_users_are_within_a_tenth_or_one(run):
+    sizes = range(1, 601, 4)
+    rows = [event(MONDAY, str(size), f"{size}-{user}") for size in sizes for user in range(size)]
+    result = run(events.daily_metrics_approx, raw_events=rows)
+    errors = [(abs(users - size), size) for *_, size, users in rows_of(result)]
+    assert all(error <= max(size / 4, 3) for error, size in errors)
+    assert sum(error <= max(size / 10, 1) for error, size in errors) >= 0.9 * len(sizes)
+
+
 def test_a_redelivery_repeats_or_contradicts_the_first(run):
     later = MONDAY + DAY
     rows = [event(MONDAY), event(MONDAY), event(MONDAY, event_id=None)]
