@@ -30,26 +30,27 @@ def fit_speaker_model(turns: DataFrame) -> SpeakerModel:
     without text or with an unknown role are ignored.
     """
     role = F.array_position(F.lit(list(ROLES)), F.col("role")) - 1
-    lines = _lines(F.col("text"))
+    symbols = F.transform(_lines(F.col("text")), speakers.symbol)
     spoken = F.size(_lines(F.rtrim(F.col("text"), F.lit(" \t\r\n"))))
     labelled = turns.where((role >= 0) & F.col("text").isNotNull()).select(
-        "conv_id", "part", role.alias("role"), lines.alias("lines"), spoken.alias("spoken")
+        "conv_id", "part", role.alias("role"), symbols.alias("symbols"), spoken.alias("spoken")
     )
 
     def state(number: Column) -> Column:
         within = F.when(number < F.col("spoken"), speakers.CONTINUES).otherwise(speakers.PAUSES)
         return F.col("role") * len(PHASES) + F.when(number == 0, speakers.OPENS).otherwise(within)
 
-    block = Window.partitionBy("conv_id", _block(_PARTS_PER_BLOCK)).orderBy("part", "role", "lines")
-    previous_end = F.lag(state(F.size("lines") - 1)).over(block)
+    block = Window.partitionBy("conv_id", _block(_PARTS_PER_BLOCK))
+    in_order = block.orderBy("part", "role", "symbols", "spoken")
+    previous_end = F.lag(state(F.size("symbols") - 1)).over(in_order)
     number = F.col("number")
     counts = (
         labelled.withColumn("before", F.when(F.col("part") == 0, START).otherwise(previous_end))
-        .select("role", "spoken", "before", F.posexplode("lines").alias("number", "line"))
+        .select("role", "spoken", "before", F.posexplode("symbols").alias("number", "symbol"))
         .groupBy(
             F.when(number == 0, F.col("before")).otherwise(state(number - 1)).alias("previous"),
             state(number).alias("state"),
-            speakers.symbol(F.col("line")).alias("symbol"),
+            "symbol",
         )
         .count()
     )
@@ -69,19 +70,15 @@ def recover_turns(
     comes first. Rows with a null ``conv_id`` form one transcript. Other columns are left out,
     and an empty table gives no rows.
     """
-    parts = F.sort_array(F.collect_set(F.struct("part", "text")))
-    blocks = store(
-        transcripts.where(F.col("text").isNotNull())
-        .groupBy("conv_id", _block(parts_per_block).alias("block"))
-        .agg(_lines(F.array_join(parts["text"], "\n")).alias("lines"))
-        .where(F.exists("lines", lambda line: line.rlike(r"\S")))
-        .withColumn("symbols", F.transform("lines", speakers.symbol))
-    )
-    long = store(blocks.groupBy("conv_id").count().where(F.col("count") > 1))
-    whole = _unbounded(lookup(blocks, long, "conv_id", "left_anti", match_nulls=True)).withColumns(
+    rows = transcripts.select("conv_id", "part", "text", _block(parts_per_block).alias("block"))
+    # The keys alone tell which transcripts span blocks. Only the text of those is ever stored.
+    spans = rows.groupBy("conv_id").agg((F.min("block") < F.max("block")).alias("is_long"))
+    long = store(spans.where("is_long"))
+    short = _blocks(lookup(rows, long, "conv_id", "left_anti", match_nulls=True))
+    whole = _unbounded(short).withColumns(
         {"states": _best_path(model.steps, "symbols"), "turns_before": F.lit(0)}
     )
-    split = lookup(blocks, long, "conv_id", "left_semi", match_nulls=True)
+    split = store(_blocks(lookup(rows, long, "conv_id", "left_semi", match_nulls=True)))
     in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     rejoined = (
         _stretches(_decode_across(split, model, max(parts_per_block, 2)))
@@ -111,6 +108,18 @@ def _block(parts_per_block: int) -> Column:
     return F.coalesce(F.floor(F.col("part") / parts_per_block), F.lit(-(2**62)))
 
 
+def _blocks(rows: DataFrame) -> DataFrame:
+    """The ``lines`` and their ``symbols`` of each block that is not blank."""
+    parts = F.sort_array(F.collect_set(F.struct("part", "text")))
+    return (
+        rows.where(F.col("text").isNotNull())
+        .groupBy(*_PLACE)
+        .agg(_lines(F.array_join(parts["text"], "\n")).alias("lines"))
+        .where(F.exists("lines", lambda line: line.rlike(r"\S")))
+        .withColumn("symbols", F.transform("lines", speakers.symbol))
+    )
+
+
 def _unbounded(blocks: DataFrame) -> DataFrame:
     """Blocks that are whole transcripts: nothing comes ``before`` and any state may be ``last``."""
     return blocks.withColumns({"before": F.lit(START), "last": F.lit(None).cast("int")})
