@@ -35,7 +35,7 @@ class CrossPolytopeHash:
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """The likeliest buckets of each vector's neighbours, as (vector, table, probe).
 
-        The first probe is the vector's own bucket. No two tables share a bucket number.
+        The first probe is the vector's own bucket. Above its ``bits``, a bucket names its table.
         """
         found = []
         for table in range(self.tables):

@@ -17,7 +17,7 @@ from retailmart.llm import ragged
 from retailmart.llm.cross_polytope import CrossPolytopeHash
 from retailmart.llm.frames import store
 from retailmart.llm.kernels import flattened, lists, map_batches, map_cells
-from retailmart.operators.joins import complete, lookup
+from retailmart.operators.joins import complete, lookup, union_all
 from retailmart.operators.ranking import top_per_group
 
 _SCORED = "query_id long, vec_id long, score double"
@@ -26,6 +26,7 @@ _NUMBERS_AT_A_TIME = 2_000_000
 # A matrix product may differ from the cosine of a single pair in its last digits.
 _PRODUCT_ERROR = 1e-9
 # Every query also probes this bucket of a few vectors, so that none gets a short list.
+# It forms a table of its own, with the same number.
 _RESERVE_BUCKET = -1
 
 
@@ -84,6 +85,7 @@ class VectorIndex:
 
         A task scores about ``tile_size`` queries against as many vectors at most, so a crowded
         bucket is shared among tasks. It returns only each query's best, never all candidates.
+        Tables are searched one after another, so the disks hold one shuffled copy of the vectors.
         """
         reserve = self.entries.orderBy("vec_id").limit(self.k + 1)
         entries = self.entries.union(reserve.withColumn("buckets", F.array(F.lit(_RESERVE_BUCKET))))
@@ -111,9 +113,14 @@ class VectorIndex:
         cells = (
             lookup(members, store(tiles.where(query_tiles * entry_tiles > 0)), "bucket")
             .withColumn("other", F.explode(to_meet))
-            .select("vec_id", "embedding", "is_query", cell.alias("cell"))
+            .select("vec_id", "embedding", "is_query", "bucket", cell.alias("cell"))
         )
-        return self._ranked(map_cells(cells, partial(_score_cells, k=self.k), _SCORED))
+
+        def best_in(table: int) -> DataFrame:
+            own = cells.where(F.shiftright("bucket", self.hashing.bits) == table).drop("bucket")
+            return store(self._top(map_cells(own, partial(_score_cells, k=self.k), _SCORED)))
+
+        return self._ranked(union_all(map(best_in, range(_RESERVE_BUCKET, self.hashing.tables))))
 
     def probes_for(self, queries: DataFrame, recall: float, sample_size: int = 500) -> int:
         """The fewest probes that reach ``recall`` against brute force on a sample of queries."""
@@ -146,6 +153,9 @@ class VectorIndex:
 
     def _ranked(self, scored: DataFrame) -> DataFrame:
         distinct = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return self._top(distinct)
+
+    def _top(self, distinct: DataFrame) -> DataFrame:
         ranked = top_per_group(distinct, ["query_id"], [F.desc("score"), "vec_id"], self.k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
