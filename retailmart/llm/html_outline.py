@@ -27,6 +27,8 @@ _FURNITURE_WORDS = set(
 )
 # A name such as "has-sidebar" describes the layout around the article.
 _LAYOUT_WORDS = {"has", "no", "with", "without"}
+# Blogs name an article after its subjects, as in "category-social-media".
+_SUBJECT_PREFIXES = ("category-", "tag-", "topic-")
 
 # Start tags that end an open element of these kinds, and the containers that shield it.
 _ENDS_SIBLING = {"li": {"li"}, "tr": {"tr"}} | {
@@ -169,7 +171,8 @@ def _child(parent: _Element, tag: str, attributes: str, first_block: int) -> _El
     if values and tag not in ("html", "body"):
         for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if not words & _LAYOUT_WORDS:
+            is_subject = tag == "article" and name.startswith(_SUBJECT_PREFIXES)
+            if not is_subject and not words & _LAYOUT_WORDS:
                 signs |= words & _FURNITURE_WORDS
     if parent.in_article:
         signs.discard("header")

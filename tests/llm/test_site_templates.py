@@ -22,6 +22,7 @@ from tests.support import assert_equal_rows, assert_rows, frame
         ("<div class='has-sidebar shadow'>a <span class=ad>buy</span>b</div>", ["a b"]),
         ("<p hidden>h</p><p style='display: none'>h</p><p>a<svg/> b<button>x</button>", ["a b"]),
         ("<form><main>a</main></form>", ["a"]),
+        ("<article class='post tag-cookies'>a<div class=tag-widget>t</div></article>", ["a"]),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table>", ["a", "b"]),
         ("<p>a<noscript><div>n</div></noscript> b<script>never closed", ["a b"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
