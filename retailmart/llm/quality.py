@@ -2,17 +2,19 @@
 
 Prose compresses to a ratio that depends mostly on its length. Text far below that band repeats
 itself, and text far above it is noise, such as encoded data. A long text may average out, so its
-chunks are judged as well.
+chunks are judged as well. The default bands suit any prose and are therefore wide; ``calibrate``
+raises their floors to what the prose of one corpus shows.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm import ragged
@@ -36,17 +38,28 @@ _REPEAT_WORDS = 8
 _SYMBOLS = b"#*$%&|<>"
 _SPACE_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = "ratio double, chunks array<double>, family long"
+
+_STRATA_PER_DOUBLING = 4
+_STRATA_PER_SCRIPT = 1000
+# The median absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_SPREAD = 0.6745
+# However alike a stratum's texts are, its floor lies this share below their median ratio.
+_LEAST_MARGIN = 0.05
+# A floor learned from n texts is lowered by this ratio divided by n.
+_FEW_TEXTS_MARGIN = 0.5
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must meet."""
+    """The limits that a document must meet. ``floors`` holds the least ratios of some strata."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 30
+    floors: Mapping[int, float] = field(default_factory=dict)
 
     def band(self, n_bytes: Column) -> tuple[Column, Column]:
         """The least and greatest ratio for a length, interpolated on a logarithmic scale."""
@@ -57,6 +70,47 @@ class QualityRules:
             low, high = low + progress * (low_1 - low_0), high + progress * (high_1 - high_0)
         return low, high
 
+    def floor(self, stratum: Column) -> Column:
+        """The calibrated least ratio of a stratum, or null if it has none."""
+        strata = F.lit(list(self.floors)).cast("array<long>")
+        ratios = F.lit(list(self.floors.values())).cast("array<double>")
+        return F.try_element_at(F.map_from_arrays(strata, ratios), stratum)
+
+
+def calibrate(
+    documents: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 3.5
+) -> QualityRules:
+    """The rules with a floor for each *stratum*: texts of like length and bytes a character.
+
+    A floor lies ``deviations`` robust standard deviations below the median ratio of all texts that
+    the rules keep; 3.5 is the usual bar for outliers (Iglewicz and Hoaglin, 1993). This catches
+    text padded with separators or filler, which repeats no words and is still too predictable.
+
+    Copies and most near copies count once. A floor is never higher than its two neighbours', so a
+    crowd of similar texts cannot set the standard for their length. Null and empty texts and other
+    columns take no part; few texts give low floors and an empty table gives none.
+    """
+    kept = _judged(documents.select("text"), rules).where("kept")
+    # Rounding bounds a stratum's histogram, and there are some hundred strata at most.
+    ratio = F.round(F.min("compression_ratio"), 3).alias("ratio")
+    histogram = kept.groupBy("stratum", "family").agg(ratio).groupBy("stratum", "ratio").count()
+
+    def median_of(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.col("count"))
+
+    middle = median_of(F.col("ratio")).over(Window.partitionBy("stratum"))
+    strata = (
+        histogram.withColumn("median", middle)
+        .groupBy("stratum", "median")
+        .agg(median_of(F.abs(F.col("ratio") - F.col("median"))), F.sum("count"))
+    )
+    own = {}
+    for stratum, median, spread, texts in strata.collect():
+        margin = max(deviations * spread / _NORMAL_SPREAD, _LEAST_MARGIN * median)
+        own[stratum] = median - margin - _FEW_TEXTS_MARGIN / texts
+    floors = {at: min(own.get(at + step, 0.0) for step in (-1, 0, 1)) for at in sorted(own)}
+    return replace(rules, floors=floors)
+
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure each row's whole ``text`` and decide whether it is ``kept``, without a shuffle.
@@ -71,7 +125,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     judged one by one, so repeated rows get the same answer, and a ratio exactly at a limit is
     within it. Other columns stay unless they are named like a result; an empty table stays empty.
     """
-    judged = _judged(documents, rules)
+    judged = _judged(documents, rules).drop("stratum", "family")
     return disclose(judged, **{name: F.col(name) for name in judged.columns if name != "row"})
 
 
@@ -81,10 +135,11 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
 
 
 def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    schema = ", ".join(f"{name} long" for name in _COUNTS) + ", ratio double, chunks array<double>"
+    schema = ", ".join([*(f"{name} long" for name in _COUNTS), _MEASURES])
     measure = text_function(partial(_measure, chunk_bytes=rules.chunk_bytes), schema)
     rows = enclose(documents, measured=measure("text")).select("row", "measured.*")
 
+    stratum = _stratum(F.col("row.text"))
     low, high = rules.band(F.octet_length("row.text"))
     chunk_band = rules.band(F.lit(rules.chunk_bytes))
     odd_chunks = F.size(F.filter("chunks", lambda ratio: ~ratio.between(*chunk_band)))
@@ -93,7 +148,7 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
     reason = (
         F.when(too_short, "too short")
         .when(repeats, "repeated words")
-        .when(F.col("ratio") < low, "repetitive")
+        .when(F.col("ratio") < F.greatest(low, rules.floor(stratum)), "repetitive")
         .when(F.col("ratio") > high, "incompressible")
         .when(100 * odd_chunks > rules.max_odd_chunk_percent * F.size("chunks"), "odd chunks")
     )
@@ -106,9 +161,17 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
         F.size("chunks").alias("n_chunks"),
         odd_chunks.alias("n_odd_chunks"),
         reason.alias("reason"),
+        stratum.alias("stratum"),
+        "family",
     )
 
 
+def _stratum(text: Column) -> Column:
+    n_bytes = F.octet_length(text)
+    script = F.round(F.try_divide(n_bytes, F.length(text))).cast("long")
+    return script * _STRATA_PER_SCRIPT + F.floor(F.log2(n_bytes) * _STRATA_PER_DOUBLING)
+
+
 def _measure(texts: pa.Array, chunk_bytes: int):
     compressor = zstandard.ZstdCompressor(level=_ZSTD_LEVEL, write_content_size=False)
 
@@ -122,14 +185,20 @@ def _measure(texts: pa.Array, chunk_bytes: int):
         return [ratio(text[start : start + chunk_bytes]) for start in starts]
 
     words = Words(texts)
+    starts, per_text = words.window_starts(_REPEAT_WORDS)
+    windows, owners = sliding(words.fingerprints, _REPEAT_WORDS)[starts], ragged.owners(per_text)
+    # A text's least window names its family, which its near copies are likely to share.
+    families = np.full(len(per_text), np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(families, owners, windows)
     return (
         words.per_text,
         [len(text.translate(None, _SPACE_AND_CONTINUATION_BYTES)) for text in words.texts],
         [len(text) - len(text.translate(None, _SYMBOLS)) for text in words.texts],
         [_duplicate_lines(text) for text in words.texts],
-        _repeated_words(words),
+        _repeated_words(words, starts, windows, owners),
         [ratio(text) for text in words.texts],
         [chunk_ratios(text) for text in words.texts],
+        families,
     )
 
 
@@ -138,9 +207,9 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    starts, per_text = words.window_starts(_REPEAT_WORDS)
-    windows, text = sliding(words.fingerprints, _REPEAT_WORDS)[starts], ragged.owners(per_text)
+def _repeated_words(
+    words: Words, starts: np.ndarray, windows: np.ndarray, text: np.ndarray
+) -> np.ndarray:
     order = ragged.order_within(windows, text)
     is_new = ragged.run_starts(windows[order], text)
     repeated = starts[order[~(is_new & np.roll(is_new, -1))]]

@@ -5,7 +5,7 @@ import random
 
 import duckdb
 
-from retailmart.llm.quality import drop_low_quality, judge_quality
+from retailmart.llm.quality import QualityRules, calibrate, drop_low_quality, judge_quality
 from retailmart.llm.sql import DOCUMENT_QUALITY_COUNTS
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing, prose, records
 from tests.support import arrow_table, assert_rows, assert_same
@@ -63,6 +63,41 @@ def test_prose_of_any_length_is_kept_and_junk_gets_its_reason(spark):
     assert_rows(judged.select("doc_id", "kept", "reason"), expected)
 
 
+def varied_prose() -> list[str]:
+    return [prose(number, 150 + number, 10**6) for number in range(900)]
+
+
+def rejected(spark, texts: list[str | None], calibrated: bool = True) -> set[int]:
+    rows = documents(spark, enumerate(texts))
+    judged = judge_quality(rows, calibrate(rows)) if calibrated else judge_quality(rows)
+    return {row.doc_id for row in judged.where("NOT kept").select("doc_id").collect()}
+
+
+def test_calibrated_floors_catch_padded_text_that_the_wide_bands_keep(spark):
+    padded = [prose(-number, 200, 10**6).replace(" ", " *** ") for number in range(1, 21)]
+    texts = [*padded, None, "", *varied_prose()]
+    assert rejected(spark, texts, calibrated=False) == {20, 21}
+    assert rejected(spark, texts) == set(range(22))
+
+
+def test_a_crowd_of_near_copies_sets_no_floor_for_other_texts(spark):
+    dense = f"{prose(-1, 300, 10**6)} {noise(8)}".split(" ")
+    crowd = [" ".join(random.Random(seed).sample(dense, len(dense))) for seed in range(1000)]
+    assert rejected(spark, [*crowd, *[crowd[0]] * 1000, *varied_prose()]) == set()
+
+
+def test_a_rare_script_is_not_held_to_the_floors_of_the_common_one(spark):
+    to_cyrillic = {ord("a") + letter: ord("а") + letter for letter in range(26)}
+    rare = [prose(-number, 300, 10**6).translate(to_cyrillic) for number in range(1, 11)]
+    rows = documents(spark, enumerate([*rare, *varied_prose()]))
+    # Open bands leave the verdict to the floors alone.
+    rules = calibrate(rows, QualityRules(bands=((64, 0.0, 2.0),)))
+    judged = records(judge_quality(rows, rules))
+    assert all(row["kept"] for row in judged)
+    lowest_floor = min(floor for floor in rules.floors.values() if floor > 0)
+    assert sum(row["compression_ratio"] < lowest_floor for row in judged) == len(rare)
+
+
 def test_dropping_keeps_repeated_rows_and_their_own_columns(spark):
     rows = documents(spark, [(None, prose(0, 99, 10**6))] * 2 + [(1, None)])
     kept = records(drop_low_quality(rows.selectExpr("*", "'own' AS kept")))
@@ -72,4 +107,6 @@ def test_dropping_keeps_repeated_rows_and_their_own_columns(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert_rows(judge_quality(documents(spark, [])), [])
+    nothing = documents(spark, [])
+    assert_rows(judge_quality(nothing), [])
+    assert_rows(judge_quality(nothing, calibrate(nothing)), [])
