@@ -20,14 +20,14 @@ from retailmart.llm.line_dedup import drop_similar_lines
 from retailmart.llm.mixing import mixed_documents
 from retailmart.llm.near_dedup import drop_near_duplicates
 from retailmart.llm.packing import assemble_sequences, pack_pieces
-from retailmart.llm.quality import drop_low_quality
+from retailmart.llm.quality import calibrate, drop_low_quality
 from retailmart.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
 from retailmart.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or incompressible."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, calibrate(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
