@@ -3,6 +3,8 @@
 A kernel returns one NumPy array, Arrow array or list for each column of its declared schema.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -46,6 +48,7 @@ def text_function(kernel: Callable[..., Sequence], schema: str) -> Callable[...,
             _batch(kernel(*(column[part] for column in columns)), fields)
             for part in slices(_byte_lengths(columns[0]), _TEXT_BYTES_AT_A_TIME)
         ]
+        _return_free_memory()
         return pa.concat_batches(results).to_struct_array()
 
     # Otherwise the optimizer copies the call into every filter on its result and runs it twice.
@@ -57,7 +60,12 @@ def map_batches(
 ) -> DataFrame:
     """The rows that ``kernel`` yields, any number at a time, for the batches of each task."""
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_batch(out, fields) for out in kernel(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, fields) for columns in kernel(batches))
+        _return_free_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_cells(
@@ -94,6 +102,13 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield last, np.array([last.num_rows])
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and while idle would hold on to the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
