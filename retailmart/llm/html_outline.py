@@ -17,6 +17,7 @@ _INLINE = set(
 )
 _UNSEEN = set("audio button canvas noscript object select svg template video".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # Words by which the class, id or role of an element commonly marks it as no part of the article.
 _FURNITURE_WORDS = set(
@@ -29,6 +30,8 @@ _FURNITURE_WORDS = set(
 _LAYOUT_WORDS = {"has", "no", "with", "without"}
 # Blogs name an article after its subjects, as in "category-social-media".
 _SUBJECT_PREFIXES = ("category-", "tag-", "topic-")
+# Signs of furniture that also stand on wrappers of a whole page, as in "content-sidebar-wrap".
+_WRAPPER_SIGNS = {"ad", "ads", "form", "sidebar", "widget"}
 
 # Start tags that end an open element of these kinds, and the containers that shield it.
 _ENDS_SIBLING = {"li": {"li"}, "tr": {"tr"}} | {
@@ -55,9 +58,12 @@ class _Element:
     tag: str
     first_block: int = 0
     is_unseen: bool = False
-    is_furniture: bool = False
+    furniture_signs: frozenset[str] = frozenset()
     in_article: bool = False
     in_link: bool = False
+    in_code: bool = False
+    # Inside an article whose wrapper looks like furniture, that article's blocks so far.
+    wrapped: list[int] | None = None
     content: list[str] = field(default_factory=list)
 
 
@@ -74,6 +80,7 @@ class Outline:
         self._closed: list[tuple[int, int, int, bool]] = []
         self._marked: list[int] = []
         self._unmarked: list[int] = []
+        self._headlined: dict[int, list[int]] = {}
         self._open = [_Element("")]
         self._open_tags = Counter()
         self._text: list[str] = []
@@ -90,6 +97,7 @@ class Outline:
                 self._start(tag.lower(), attributes)
         self._add_text(html[position:])
         self._close_through("")
+        self._marked = self._marked or self._wrapped_article()
 
     @property
     def subtrees(self) -> list[tuple[int, int, int]]:
@@ -105,6 +113,14 @@ class Outline:
         """The blocks that the markup does not rule out: the marked article's, if there is one."""
         return self._marked or self._unmarked
 
+    def _wrapped_article(self) -> list[int]:
+        """An article in seeming furniture counts if it has a headline and outweighs the rest."""
+        longest = max(
+            [self._unmarked, *self._headlined.values()],
+            key=lambda numbers: sum(len(self.blocks[number]) for number in numbers),
+        )
+        return [] if longest is self._unmarked else longest
+
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_unseen:
             self._text.append(unescape(text))
@@ -114,12 +130,22 @@ class Outline:
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             around = self._open[-1]
-            if not around.is_furniture and (around.in_article or not self._only_links):
-                (self._marked if around.in_article else self._unmarked).append(len(self.blocks))
+            if not around.furniture_signs:
+                self._consider(len(self.blocks), around)
             around.content.append(text)
             self.blocks.append(text)
         self._text, self._only_links = [], True
 
+    def _consider(self, block: int, around: _Element) -> None:
+        if around.wrapped is not None:
+            around.wrapped.append(block)
+            if self._open_tags["h1"]:
+                self._headlined[around.wrapped[0]] = around.wrapped
+        elif around.in_article:
+            self._marked.append(block)
+        elif not self._only_links:
+            self._unmarked.append(block)
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._add_text(" ")
@@ -133,8 +159,9 @@ class Outline:
             self._open_tags[tag] += 1
 
     def _end_sibling(self, tag: str) -> None:
-        for element in reversed(self._open) if tag in _ENDS_SIBLING else ():
-            if element.tag in _ENDS_SIBLING[tag]:
+        siblings = _ENDS_SIBLING.get(tag, ())
+        for element in reversed(self._open) if any(map(self._open_tags.get, siblings)) else ():
+            if element.tag in siblings:
                 return self._close_through(element.tag)
             if element.tag in _CONTAINERS:
                 return None
@@ -168,16 +195,19 @@ def _child(parent: _Element, tag: str, attributes: str, first_block: int) -> _El
     """A new element, with what it inherits and what its own tag and attributes say of it."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     signs = {tag} & _FURNITURE
-    if values and tag not in ("html", "body"):
-        for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            is_subject = tag == "article" and name.startswith(_SUBJECT_PREFIXES)
-            if not is_subject and not words & _LAYOUT_WORDS:
-                signs |= words & _FURNITURE_WORDS
+    # In a listing, a class such as "comment" only colours the code.
+    if values and tag not in ("html", "body") and not (parent.in_code and tag in _INLINE):
+        signs |= _named_signs(tag, values)
     if parent.in_article:
         signs.discard("header")
 
     is_main = tag == "main" or values.get("role") == "main"
+    inherited, wrapped = parent.furniture_signs, parent.wrapped
+    if is_main:
+        inherited, wrapped = frozenset(), None
+    elif tag == "article" and inherited and inherited <= _WRAPPER_SIGNS:
+        inherited, wrapped = frozenset(), []
+
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # An inline element is no block of its own, so it can only be dropped by hiding its text.
     is_hidden |= tag in _INLINE and bool(signs)
@@ -185,7 +215,21 @@ def _child(parent: _Element, tag: str, attributes: str, first_block: int) -> _El
         tag,
         first_block,
         is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden,
-        is_furniture=not is_main and (parent.is_furniture or bool(signs)),
+        furniture_signs=inherited | signs,
         in_article=parent.in_article or is_main or tag == "article",
         in_link=parent.in_link or tag == "a",
+        in_code=parent.in_code or tag in ("code", "pre"),
+        wrapped=wrapped,
     )
+
+
+def _named_signs(tag: str, values: dict[str, str]) -> set[str]:
+    """The words of furniture in an element's names. A heading's id only repeats its text."""
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    signs = set()
+    for name in " ".join(values.get(key, "") for key in keys).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        is_subject = tag == "article" and name.startswith(_SUBJECT_PREFIXES)
+        if not is_subject and not words & _LAYOUT_WORDS:
+            signs |= words & _FURNITURE_WORDS
+    return signs

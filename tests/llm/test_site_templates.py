@@ -23,6 +23,14 @@ from tests.support import assert_equal_rows, assert_rows, frame
         ("<p hidden>h</p><p style='display: none'>h</p><p>a<svg/> b<button>x</button>", ["a b"]),
         ("<form><main>a</main></form>", ["a"]),
         ("<article class='post tag-cookies'>a<div class=tag-widget>t</div></article>", ["a"]),
+        ("<form><label>Find</label><article><h1>T</h1>a<form>f</form></article>", ["T", "a"]),
+        ("x<div class=content-sidebar-wrap><article><h1>T</h1>a</article>s</div>", ["T", "a"]),
+        ("<p>the text<div class=sidebar><article><h1>T</h1>a</article></div>", ["the text"]),
+        ("<div class=sidebar><article><h3>A teaser</h3></article></div>", []),
+        ("<div id=comments><article><h1>A reader</h1>wrote this</article></div>", []),
+        ("<pre>x = 1 <span class=hljs-comment># one</span></pre>", ["x = 1 # one"]),
+        ("<h2 id=related-work>Related work</h2><h2 class=widget-title>w</h2>", ["Related work"]),
+        ("<div>" * 50_000 + "<li></li>" * 50_000 + "wide", ["wide"]),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table>", ["a", "b"]),
         ("<p>a<noscript><div>n</div></noscript> b<script>never closed", ["a b"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
