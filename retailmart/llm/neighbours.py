@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,8 @@ from retailmart.llm import ragged
 from retailmart.llm.cross_polytope import CrossPolytopeHash
 from retailmart.llm.frames import store
 from retailmart.llm.kernels import flattened, lists, map_batches, map_cells
-from retailmart.operators.joins import complete, lookup, union_all
+from retailmart.llm.vectors import Vectors, n_components, unpacked, usable
+from retailmart.operators.joins import lookup, union_all
 from retailmart.operators.ranking import top_per_group
 
 _SCORED = "query_id long, vec_id long, score double"
@@ -40,24 +40,15 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the
     smaller id. A row takes no part if its id is null or its vector is null, empty or zero, or has
-    a null or non-finite component. An id that is repeated counts with its least vector. Shorter
-    vectors count as padded with zeros. Other columns are ignored, and an empty table gives no rows.
+    a null or non-finite component. A repeated id counts with the vector whose bytes sort first.
+    Shorter vectors count as padded with zeros. Other columns are ignored, and an empty table gives
+    no rows.
     """
     queries = store(usable(queries))
     index = VectorIndex.build(usable(vectors), k)
     return index.search(queries, index.probes_for(queries, recall))
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """One row for each ``vec_id`` that has an ``embedding`` with a direction."""
-    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    has_length = F.exists("embedding", lambda component: component != 0)
-    rows = complete(vectors, "vec_id").where(is_finite & has_length)
-    return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.min("embedding").alias("embedding")
-    )
-
-
 @dataclass(frozen=True)
 class VectorIndex:
     """Stored vectors with their bucket in each table, ready to give ``k`` neighbours."""
@@ -75,7 +66,7 @@ class VectorIndex:
             raise ValueError("k must be at least 1")
         # Among equal vectors only the least ids can ever be returned, one being the query's own.
         vectors = store(top_per_group(vectors, ["embedding"], ["vec_id"], k + 1).drop("rank"))
-        count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        count, dimensions = vectors.agg(F.count("*"), F.max(n_components())).first()
         bits = max(_MIN_BITS, round(math.log2(max(count, 1) / bucket_size)))
         hashing = CrossPolytopeHash(dimensions or 1, bits, tables, seed)
         return cls(store(vectors.withColumn("buckets", _buckets(hashing, 1))), hashing, k)
@@ -128,7 +119,7 @@ class VectorIndex:
         truth = self.brute_force(sample).join(self.entries.drop("embedding"), "vec_id").toArrow()
         if not truth.num_rows:
             return 1
-        asked = _Vectors.of(sample.sort_by("vec_id"), self.hashing.dimensions)
+        asked = Vectors.of(sample.sort_by("vec_id"), self.hashing.dimensions)
         asker = np.searchsorted(asked.ids, truth["query_id"].to_numpy())
         homes = flattened(truth["buckets"].combine_chunks())[0].reshape(truth.num_rows, -1, 1)
         probes = 1
@@ -143,11 +134,11 @@ class VectorIndex:
     def brute_force(self, queries: pa.Table) -> DataFrame:
         """The true neighbours of a few ``usable`` queries, from one scan of all vectors."""
         k, dimensions = self.k, self.hashing.dimensions
-        asked = _Vectors.of(queries, dimensions)
+        asked = Vectors.of(queries, dimensions)
 
         def scan(batches: Iterator[pa.RecordBatch]):
             for batch in batches:
-                yield _best(_near_pairs(asked, _Vectors.of(batch, asked.matrix.shape[1]), k), k)
+                yield _best(_near_pairs(asked, Vectors.of(batch, asked.matrix.shape[1]), k), k)
 
         return self._ranked(map_batches(self.entries.drop("buckets"), scan, _SCORED))
 
@@ -160,35 +151,12 @@ class VectorIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-class _Vectors(NamedTuple):
-    ids: np.ndarray
-    matrix: np.ndarray
-    norms: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch, min_dimensions: int = 1) -> _Vectors:
-        embeddings = pa.chunked_array(pa.table(rows)["embedding"]).combine_chunks()
-        matrix = _matrix(embeddings, min_dimensions)
-        return cls(rows["vec_id"].to_numpy(), matrix, np.sqrt((matrix * matrix).sum(axis=1)))
-
-    def take(self, rows: np.ndarray | slice) -> _Vectors:
-        return _Vectors(self.ids[rows], self.matrix[rows], self.norms[rows])
-
-
-def _matrix(embeddings: pa.ListArray, min_dimensions: int) -> np.ndarray:
-    """Padded rows, each scaled by a power of two, which keeps cosines exact and squares finite."""
-    values, sizes = flattened(embeddings)
-    matrix = np.zeros((len(sizes), sizes.max(initial=min_dimensions)))
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
 def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
     """The buckets that an ``embedding`` probes in all tables."""
     work_per_row = probes * max(hashing.tables, 2 * hashing.dimensions)
 
     def hash_vectors(embeddings: pa.Array) -> pa.Array:
-        matrix = _matrix(embeddings, hashing.dimensions)[:, : hashing.dimensions]
+        matrix = unpacked(embeddings, hashing.dimensions)[:, : hashing.dimensions]
         parts = ragged.slices(np.full(len(matrix), work_per_row), _NUMBERS_AT_A_TIME // 8)
         buckets = np.concatenate([hashing.buckets(matrix[part], probes) for part in parts])
         return lists(buckets.ravel(), np.full(len(matrix), buckets[0].size))
@@ -197,7 +165,7 @@ def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
 
 
 def _score_cells(rows: pa.RecordBatch, cell_sizes: np.ndarray, k: int):
-    vectors, is_query = _Vectors.of(rows), rows["is_query"].to_numpy(zero_copy_only=False)
+    vectors, is_query = Vectors.of(rows), rows["is_query"].to_numpy(zero_copy_only=False)
     found = []
     for cell in np.split(np.arange(rows.num_rows), np.cumsum(cell_sizes)[:-1]):
         asks = is_query[cell]
@@ -205,7 +173,7 @@ def _score_cells(rows: pa.RecordBatch, cell_sizes: np.ndarray, k: int):
     return _best(found, k)
 
 
-def _near_pairs(queries: _Vectors, entries: _Vectors, k: int) -> list[tuple]:
+def _near_pairs(queries: Vectors, entries: Vectors, k: int) -> list[tuple]:
     """Portions of (query ids, vector ids, scores) that hold each query's ``k`` best entries."""
     found = []
     if not len(entries.ids):

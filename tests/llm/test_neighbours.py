@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from retailmart.llm.cross_polytope import CrossPolytopeHash, hadamard
-from retailmart.llm.neighbours import VectorIndex, nearest_neighbours, usable
+from retailmart.llm.neighbours import VectorIndex, nearest_neighbours
+from retailmart.llm.vectors import usable
 from tests.llm.corpora import with_clashing
 from tests.support import assert_rows, frame, rows_of
 
@@ -56,6 +57,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, [*expected, (50, 2, 10, -0.6)])
 
 
+@pytest.mark.parametrize("kind", ["float", "int"])
+def test_queries_keep_digits_that_the_vectors_type_lacks(spark, kind):
+    vectors = frame(spark, SCHEMA, [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [1.0, 1.0]), (3, [None])])
+    vectors = vectors.selectExpr("vec_id", f"CAST(embedding AS array<{kind}>) AS embedding")
+    found = nearest_neighbours(vectors, frame(spark, SCHEMA, [(0, [1.0, 1.0 + 1e-10])]), k=3)
+    assert_rows(found.select("rank", "vec_id"), [(1, 2), (2, 1)])
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_a_tiny_table_gives_all_candidates(spark, count):
     vectors = frame(spark, SCHEMA, [(0, [1.0, 1.0]), (1, [-1.0, -1.0])][:count])
