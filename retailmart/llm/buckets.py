@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.llm import ragged
-from retailmart.llm.kernels import map_cells, text_portions
+from retailmart.llm.kernels import map_batches, map_cells, text_portions
 from retailmart.llm.words import Words
 from retailmart.operators.joins import lookup
 
@@ -84,6 +84,40 @@ class Tiling:
         )
 
 
+def linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members (``item``, ``size``) that may be similar to another, and whether each ``is_hub``.
+
+    No pair overlaps in a shingle that only one member holds, so a member with too many of those is
+    left out. A hub shares enough to be similar to a set of its own size. The smaller set of a
+    similar pair does, so every link has a hub at one end. Counting takes linear time.
+    """
+
+    def count_holders(batches: Iterator[pa.RecordBatch]):
+        for rows in text_portions(batches):
+            values, sizes = _shingle_sets(rows, similarity)
+            shingles, first, holders = np.unique(values, return_index=True, return_counts=True)
+            yield shingles, np.repeat(rows["item"].to_numpy(), sizes)[first], holders
+
+    own_texts = texts.join(members, "item", "left_semi")
+    unshared = (
+        map_batches(own_texts, count_holders, "shingle long, item long, holders long")
+        .groupBy("shingle")
+        .agg(F.min("item").alias("item"), F.sum("holders").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("item")
+        .agg(F.count("*").alias("unshared"))
+    )
+    numerator, denominator = similarity.ratio
+    size = F.col("size")
+    shared = size - F.coalesce("unshared", F.lit(0))
+    is_hub = shared * denominator >= numerator * (2 * size - shared)
+    return (
+        members.join(unshared, "item", "left")
+        .where(shared * denominator >= numerator * size)
+        .select(*members.columns, is_hub.alias("is_hub"))
+    )
+
+
 def connecting_links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``node``, ``other``) that connect the labels of all similar items of each group.
 
@@ -133,10 +167,7 @@ def _similar_pairs(
     rows: pa.RecordBatch, cell_sizes: np.ndarray, similarity: Similarity, still_wanted: Callable
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Portions of the similar (earlier, later) rows of each cell, among those ``still_wanted``."""
-    sets = [
-        ragged.sorted_sets(*Words(some["text"], fold_case=True).shingles(similarity.shingle_words))
-        for some in text_portions([rows])
-    ]
+    sets = [_shingle_sets(some, similarity) for some in text_portions([rows])]
     values, sizes = map(np.concatenate, zip(*sets))
     cell = ragged.owners(cell_sizes)
     bits, widths = _shared_bits(values, sizes, cell)
@@ -153,6 +184,11 @@ def _similar_pairs(
         yield left[similar], right[similar]
 
 
+def _shingle_sets(rows: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(rows["text"], fold_case=True)
+    return ragged.sorted_sets(*words.shingles(similarity.shingle_words))
+
+
 def _shared_bits(values: np.ndarray, sizes: np.ndarray, cell: np.ndarray):
     """Each set as 64-bit words with one bit per value that two or more sets of its cell hold."""
     row = ragged.owners(sizes)

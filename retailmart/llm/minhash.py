@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.llm.buckets import Similarity, Tiling, connecting_links
+from retailmart.llm.buckets import Similarity, Tiling, connecting_links, linkable
 from retailmart.llm.frames import store, store_numbered
 from retailmart.llm.kernels import lists, text_function
 from retailmart.llm.ragged import GOLDEN, mix, offsets, sorted_sets
@@ -138,15 +138,30 @@ def _label_items(
     if crowded.isEmpty():
         return labels
 
-    # A crowd of near copies fills a bucket in every band. Naming each bucket after its largest
-    # component makes these one, so that an outsider meets the crowd once instead of per band.
-    crowded = crowded.join(labels, "item")
+    # A link that is still missing has an outsider at one end, and also a hub. So it is enough that
+    # the rarer kind meets the whole crowd: the few strays, or the one original of many variants.
+    crowds = store(linkable(_crowds(crowded.join(labels, "item")), texts, similarity))
+    fewer_hubs = (F.count_if("is_hub") < F.count_if("is_outsider")).alias("fewer_hubs")
+    crowds = lookup(crowds, crowds.groupBy("bucket").agg(fewer_hubs), "bucket")
+    is_open = F.when(F.col("fewer_hubs"), F.col("is_hub")).otherwise(F.col("is_outsider"))
+    crowds = crowds.select("bucket", "item", "size", is_open.alias("is_open"))
+    if crowds.where("is_open").isEmpty():
+        return labels
+    return merged(tiling.cross_cells(crowds), texts.join(labels, "item"))
+
+
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """Name each bucket after its largest component; a member of another one ``is_outsider``.
+
+    A crowd of near copies fills a bucket in every band. Under one name these become one bucket, so
+    that an outsider meets the crowd once instead of per band.
+    """
     shares = crowded.groupBy("bucket", "label").count().groupBy("bucket")
     largest = shares.agg(F.max(F.struct("count", "label"))["label"].alias("crowd"))
     crowds = lookup(crowded, largest, "bucket").select(
         F.col("crowd").alias("bucket"),
         "item",
         "size",
-        (F.col("label") != F.col("crowd")).alias("is_open"),
+        (F.col("label") != F.col("crowd")).alias("is_outsider"),
     )
-    return merged(tiling.cross_cells(store(crowds.distinct())), texts.join(labels, "item"))
+    return store(crowds.distinct())

@@ -50,6 +50,26 @@ def test_groups_are_the_components_of_all_similar_pairs(spark, tiling):
     assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(0.85), tiling), expected)
 
 
+def test_variants_of_one_text_and_its_quoters_cost_linear_work(spark):
+    compared = []
+
+    class CountingTiling(Tiling):
+        def cross_cells(self, members):
+            cells = super().cross_cells(members)
+            compared.append(cells.count())
+            return cells
+
+    # A variant shares exactly 85% with the original and less with any other; a quoter falls short.
+    original = counted("w", 89)
+    variants = [(n, f"{original} {counted(f'v{n}_', 15)}") for n in range(1, 400)]
+    quoters = [(n, f"{original} {counted(f'q{n}_', 16)}") for n in range(400, 800)]
+    rows = [(0, original), *variants, *quoters]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(0.85), CountingTiling(items=8))
+    expected = [(doc_id, 0 if doc_id < 400 else doc_id) for doc_id, _ in rows]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+    assert 0 < sum(compared) < len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(None, text), (4, text), (3, edited(text, 0, 1)), (5, other), (5, other)]
