@@ -27,14 +27,44 @@ def canonical(url: Column) -> Column:
     """One spelling for the URLs of a page, or null if there is no host.
 
     Dropped are the scheme, credentials, ``www.``, the host's final dot, default ports, repeated and
-    final slashes, tracking parameters and the fragment. The other parameters are sorted.
+    final slashes, tracking parameters and the fragment. The other parameters are sorted. Dot
+    segments are resolved and needless percent escapes decoded, as in RFC 3986, section 6.2.2.
     """
     site = F.regexp_replace(host(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
-    place = F.regexp_replace(path(url), r"/(?=/|$)", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
+    place = _resolved(_unescaped(path(url)))
+    given = F.split(_unescaped(_part(url, 3)), "&")
+    parameters = F.filter(given, lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(site != "", F.concat_ws("?", F.concat(site, place), query))
 
 
+def _unescaped(text: Column) -> Column:
+    """Decode the escapes of letters, digits and ``-._~``, and put the others in upper case."""
+
+    def respelled(piece: Column) -> Column:
+        digits = F.upper(F.substring(piece, 2, 2))
+        character = F.char(F.conv(digits, 16, 10).cast("int"))
+        plain = F.when(character.rlike(r"[A-Za-z0-9._~-]"), character)
+        start = F.coalesce(plain, F.concat(F.lit("%"), digits))
+        is_escape = piece.rlike("^%[0-9A-Fa-f]{2}")
+        return F.when(is_escape, F.overlay(piece, start, 1, 3)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), respelled), "")
+
+
+def _resolved(place: Column) -> Column:
+    """A path without empty and dot segments. Read from the end, each ``..`` skips one segment."""
+
+    def prepend(so_far: Column, segment: Column) -> Column:
+        step = F.when(segment == "..", 1).when(so_far["skip"] > 0, -1).otherwise(0)
+        kept = F.when(step == 0, F.concat(F.lit("/"), segment))
+        rest = F.concat_ws("", kept, so_far["rest"])
+        return F.struct((so_far["skip"] + step).alias("skip"), rest.alias("rest"))
+
+    segments = F.filter(F.split(place, "/"), lambda segment: ~segment.isin("", "."))
+    nothing = F.struct(F.lit(0).alias("skip"), F.lit("").alias("rest"))
+    return F.aggregate(F.reverse(segments), nothing, prepend)["rest"]
+
+
 def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
