@@ -57,7 +57,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` of packed token pieces, as a trainer reads it.
 
     ``ids`` holds its ``n_tokens`` ids without padding. ``doc_ids`` and ``offsets`` tell where each
-    piece begins, for attention masks.
+    piece begins, for attention masks. Sequences are numbered by the lengths of their pieces, so
+    the rows come in the order of a hash instead: any stretch of them is a fair sample.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
@@ -72,6 +73,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
+        .sortWithinPartitions(F.xxhash64("sequence_id"))
     )
 
 

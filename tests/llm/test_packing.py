@@ -122,3 +122,11 @@ def test_a_large_corpus_wastes_under_one_percent():
 def test_groups_hold_equally_many_pieces():
     counts = {5: 1, 6: 1, 7: 2, 8: 1, 9: 1}
     assert linear_groups(sorted(counts), counts, 3) == [[5, 6], [7], [8, 9]]
+
+
+def test_assembled_sequences_do_not_come_in_the_order_of_their_lengths(spark):
+    rows = [(n, length, bytes(4 * length)) for n, length in enumerate([8] * 800 + [4] * 1600)]
+    packed = pack_pieces(frame(spark, "doc_id long, length long, ids binary", rows), capacity=8)
+    is_whole = [len(row["doc_ids"]) == 1 for row in assemble_sequences(packed).collect()]
+    assert len(is_whole) == 1600
+    assert all(30 <= sum(is_whole[start : start + 100]) <= 70 for start in range(0, 1600, 100))
