@@ -2,21 +2,20 @@
 
 Latent semantic analysis gives every word a short vector, learned from all postings, such that words
 that keep the same company point the same way. A request or a document stands for the weighted sum
-of its words. Random planes cut that space into nested cells, and a request is scored only against
-the documents of its own cells.
+of its words. Every request is scored against every document, in tiles of bounded size, so the
+results are exact and the work grows with distinct requests times documents.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from retailmart.functions.text import title
-from retailmart.operators.cells import cell_mates
 from retailmart.operators.joins import lookup
-from retailmart.operators.ranking import best_first, top_per_group
+from retailmart.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 from retailmart.plans.search.index import SearchIndex
 from retailmart.plans.search.retrieval import MAX_RESULTS, deal_results, valid_requests
 from retailmart.sources.documents import doc_id
@@ -29,10 +28,12 @@ _POWER_STEPS = 2
 # Smaller scores, and directions of a smaller relative strength, are rounding errors.
 _NEGLIGIBLE = 1e-6
 
-_PATHS = 4
-_PLANES_PER_PATH = 36
-_PLANES_PER_CELL = 3
-_CELL_SIZE = 128
+# Scores this close to the last result's may still tie with it once they are rounded.
+_TIE_MARGIN = 2 * 10**-SCORE_DECIMALS
+
+# About this many queries meet as many documents in a tile, a few queries at a time.
+_TILE_SIDE = 8192
+_QUERIES_AT_A_TIME = 256
 
 
 def learn_meanings(index: SearchIndex) -> DataFrame:
@@ -62,31 +63,23 @@ def search_by_meaning(index: SearchIndex, meanings: DataFrame, requests: DataFra
     """For each valid request, up to k documents that hold none of its words, nearest first.
 
     Returns ``request_id``, ``rank``, ``doc_id``, ``title`` and ``score``, the cosine between the
-    meanings of the request and the document. A request without a known word gets no rows.
+    meanings of the request and the document. Ties go to the least path. A request without a known
+    word gets no rows.
     """
     valid = valid_requests(requests)
     words = materialize(index.weigh_queries(valid.select("query", "text").distinct()))
     queries, documents = in_parallel(
         requests.sparkSession,
-        lambda: _located(words, meanings, "query").toDF("seeker", "asked", "words", "paths"),
-        lambda: _located(index.weights(), meanings, "doc").toDF("target", "held", "terms", "paths"),
+        lambda: _located(words, meanings, "query"),
+        lambda: _located(index.weights(), meanings, "doc"),
     )
-
-    def paths(located: DataFrame) -> DataFrame:
-        return located.select(located.columns[0], F.explode("paths").alias("cells"))
-
-    pairs = cell_mates(paths(queries), paths(documents), _CELL_SIZE)
-    pairs = lookup(lookup(pairs, queries.drop("paths"), "seeker"), documents, "target")
-    scores = pairs.where(~F.arrays_overlap("words", "terms")).select(
-        F.col("seeker").alias("query"), "target", _dot("asked", "held").alias("score")
-    )
-    related = scores.where(F.col("score") > _NEGLIGIBLE)
-    matches = top_per_group(related, ["query"], [best_first("score"), "target"], MAX_RESULTS)
+    scores = _contenders(queries, documents, MAX_RESULTS)
+    matches = top_per_group(scores, ["query"], [best_first("score"), "doc"], MAX_RESULTS)
     return deal_results(valid, matches).select(
         "request_id",
         "rank",
-        doc_id("target").alias("doc_id"),
-        title(doc_id("target")).alias("title"),
+        doc_id("doc").alias("doc_id"),
+        title(doc_id("doc")).alias("title"),
         "score",
     )
 
@@ -99,23 +92,60 @@ def _summed(weights: DataFrame, vectors: DataFrame, owner: str, *also: Column) -
 
 
 def _located(weights: DataFrame, meanings: DataFrame, owner: str) -> DataFrame:
-    """Each text's unit vector, its terms and its paths of cells."""
-    planes = np.random.default_rng(0).normal(size=(DIMENSIONS, _PATHS * _PLANES_PER_PATH))
-    cells = ", ".join(
-        f"xxhash64(path, slice(sides, path * {_PLANES_PER_PATH} + 1, {depth}))"
-        for depth in range(0, _PLANES_PER_PATH + 1, _PLANES_PER_CELL)
-    )
+    """Each text's unit ``vector`` and its ``terms``."""
     return materialize(
         _summed(weights, meanings, owner, F.collect_list("term").alias("terms"))
         .withColumn("length", F.sqrt(_dot("vector", "vector")))
         .where(F.col("length") > 0)
-        .withColumn("sides", F.transform(_times(planes), lambda height: height > 0))
-        .selectExpr(
-            owner,
-            "transform(vector, x -> x / length) AS vector",
-            "terms",
-            f"transform(sequence(0, {_PATHS - 1}), path -> array({cells})) AS paths",
-        )
+        .selectExpr(owner, "transform(vector, x -> x / length) AS vector", "terms")
+    )
+
+
+def _contenders(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+    """From every tile, each query's ``k`` nearest documents without its terms, and their ties."""
+    spark = queries.sparkSession
+    rows, columns = (
+        count // _TILE_SIDE + 1 for count in in_parallel(spark, queries.count, documents.count)
+    )
+
+    def in_tiles(texts: DataFrame, row: Column, column: Column) -> GroupedData:
+        placed = texts.withColumn("row", row).withColumn("column", column)
+        tile = (F.col("row").cast("long") * columns + F.col("column")).alias("tile")
+        tasks = min(rows * columns, 4 * spark.sparkContext.defaultParallelism)
+        return placed.select(*texts.columns, tile).repartition(tasks, "tile").groupBy("tile")
+
+    def matrix(texts: pa.Table) -> np.ndarray:
+        return texts["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+
+    def score_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
+        terms = held["terms"].combine_chunks()
+        postings = pa.table({"term": terms.flatten(), "doc": terms.value_parent_indices()})
+        lists = postings.group_by("term", use_threads=False).aggregate([("doc", "list")])
+        holders = dict(zip(lists["term"].to_pylist(), lists["doc_list"]))
+        vectors, found = matrix(held), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for start in range(0, len(asking), _QUERIES_AT_A_TIME):
+            batch = asking.slice(start, _QUERIES_AT_A_TIME)
+            scored = zip(batch["terms"].to_pylist(), matrix(batch) @ vectors.T)
+            for asker, (words, scores) in enumerate(scored, start):
+                for word in holders.keys() & words:
+                    scores[holders[word].values.to_numpy()] = 0
+                last = np.partition(scores, -k)[-k] if len(scores) > k else 0
+                best = np.flatnonzero((scores > _NEGLIGIBLE) & (scores >= last - _TIE_MARGIN))
+                found.append((np.full(len(best), asker), best, scores[best]))
+        askers, docs, scores = map(np.concatenate, zip(*found))
+        pairs = [asking["query"].take(askers), held["doc"].take(docs), scores]
+        return pa.table(pairs, names=["query", "doc", "score"])
+
+    def dealt(key: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts))
+
+    def copied(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    return (
+        in_tiles(queries, dealt("query", rows), copied(columns))
+        .cogroup(in_tiles(documents, copied(rows), dealt("doc", columns)))
+        .applyInArrow(score_tile, "query binary, doc string, score double")
     )
 
 

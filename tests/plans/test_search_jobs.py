@@ -6,11 +6,13 @@ from os.path import commonprefix
 from random import Random
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retailmart.plans.search import queries, related, retrieval, semantic, spelling, sql, topics
-from retailmart.plans.search.index import SearchIndex
+from retailmart.plans.search.index import SearchIndex, index_raw_documents
+from retailmart.sources.raw import read_raw
 from tests.support import (
     assert_equal_rows,
     assert_rows,
@@ -159,6 +161,43 @@ def test_meaning_recovers_documents_whose_subject_word_was_held_out(spark, tmp_p
     assert sum(row.doc_id.startswith(f"{row.request_id}_") for row in found) >= 0.9 * 30
 
 
+def nearest_in_meaning(index, meanings, requests):
+    """Every request's results from scoring all documents."""
+    known = {row.term: np.array(row.vector) for row in meanings.collect()}
+
+    def located(weights):
+        sums, terms = defaultdict(float), defaultdict(set)
+        for owner, term, weight in weights.collect():
+            sums[owner] += weight * known[term]
+            terms[owner].add(term)
+        return {owner: (sums[owner] / np.linalg.norm(sums[owner]), terms[owner]) for owner in sums}
+
+    valid = retrieval.valid_requests(requests)
+    asked = located(index.weigh_queries(valid.select("query", "text").distinct()))
+    held = located(index.weights())
+    paths = sorted(held)
+    vectors = np.array([held[path][0] for path in paths])
+    for request, query, k in valid.select("request_id", "query", "effective_k").collect():
+        if query in asked:
+            vector, words = asked[query]
+            scores = vectors @ vector
+            order = np.argsort(-scores.round(9), kind="stable")
+            allowed = (n for n in order if scores[n] > 1e-6 and words.isdisjoint(held[paths[n]][1]))
+            for rank, n in zip(range(1, k + 1), allowed):
+                yield request, rank, paths[n].removesuffix(".md"), float(scores[n])
+
+
+@pytest.mark.parametrize(("size", "tile_side"), [("sf0.1", 700), ("sf0.001", 2)])
+def test_meaning_finds_the_true_nearest_documents(spark, tmp_path, monkeypatch, size, tile_side):
+    index = index_raw_documents(spark, data_dir(size), str(tmp_path))
+    requests = read_raw(spark, data_dir(size), "search_requests")
+    inputs = index, semantic.learn_meanings(index), requests
+    expected = list(nearest_in_meaning(*inputs))
+    assert_rows(semantic.search_by_meaning(*inputs).drop("title"), expected)
+    monkeypatch.setattr(semantic, "_TILE_SIDE", tile_side)
+    assert_rows(semantic.search_by_meaning(*inputs).drop("title"), expected)
+
+
 def document_vectors(folder):
     vectors = defaultdict(dict)
     for doc, term, _, weight in duck(folder).sql(sql.TFIDF_INDEX_BUILD).fetchall():
