@@ -7,7 +7,7 @@ raises their floors to what the prose of one corpus shows.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -48,11 +48,17 @@ _NORMAL_SPREAD = 0.6745
 _LEAST_MARGIN = 0.05
 # A floor learned from n texts is lowered by this ratio divided by n.
 _FEW_TEXTS_MARGIN = 0.5
+# A stratum of this many texts can lend its floor to others, and it takes this many lenders.
+_WELL_FILLED = 30
+_LENDERS = 3
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must meet. ``floors`` holds the least ratios of some strata."""
+    """The limits that a document must meet.
+
+    ``floors`` holds the least ratios of some strata's texts, and ``chunk_floors`` of their chunks.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -60,6 +66,7 @@ class QualityRules:
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 30
     floors: Mapping[int, float] = field(default_factory=dict)
+    chunk_floors: Mapping[int, float] = field(default_factory=dict)
 
     def band(self, n_bytes: Column) -> tuple[Column, Column]:
         """The least and greatest ratio for a length, interpolated on a logarithmic scale."""
@@ -72,9 +79,11 @@ class QualityRules:
 
     def floor(self, stratum: Column) -> Column:
         """The calibrated least ratio of a stratum, or null if it has none."""
-        strata = F.lit(list(self.floors)).cast("array<long>")
-        ratios = F.lit(list(self.floors.values())).cast("array<double>")
-        return F.try_element_at(F.map_from_arrays(strata, ratios), stratum)
+        return _of_stratum(self.floors, stratum)
+
+    def chunk_floor(self, stratum: Column) -> Column:
+        """The calibrated least ratio of the chunks of a stratum's texts, or null if it has none."""
+        return _of_stratum(self.chunk_floors, stratum)
 
 
 def calibrate(
@@ -85,31 +94,52 @@ def calibrate(
     A floor lies ``deviations`` robust standard deviations below the median ratio of all texts that
     the rules keep; 3.5 is the usual bar for outliers (Iglewicz and Hoaglin, 1993). This catches
     text padded with separators or filler, which repeats no words and is still too predictable.
+    The texts' chunks get floors of their own in the same way.
 
-    Copies and most near copies count once. A floor is never higher than its two neighbours', so a
-    crowd of similar texts cannot set the standard for their length. Null and empty texts and other
-    columns take no part; few texts give low floors and an empty table gives none.
+    Copies and most near copies count once. A floor is the least of three strata's, so a crowd of
+    similar texts cannot set the standard for their length. These are the stratum and its two
+    neighbours or, if that gives more, the nearest well-filled strata of its script, so that texts
+    of a rare length are judged too. Null and empty texts and other columns take no part; few texts
+    give low floors and an empty table gives none.
     """
     kept = _judged(documents.select("text"), rules).where("kept")
+    measured = F.min(F.array_prepend("chunks", F.col("compression_ratio"))).alias("ratios")
     # Rounding bounds a stratum's histogram, and there are some hundred strata at most.
-    ratio = F.round(F.min("compression_ratio"), 3).alias("ratio")
-    histogram = kept.groupBy("stratum", "family").agg(ratio).groupBy("stratum", "ratio").count()
+    histogram = (
+        kept.groupBy("stratum", "family")
+        .agg(measured)
+        .select("stratum", F.posexplode("ratios"))
+        .groupBy("stratum", (F.col("pos") > 0).alias("is_chunk"), F.round("col", 3).alias("ratio"))
+        .count()
+    )
 
     def median_of(value: Column) -> Column:
         return F.percentile(value, 0.5, F.col("count"))
 
-    middle = median_of(F.col("ratio")).over(Window.partitionBy("stratum"))
+    middle = median_of(F.col("ratio")).over(Window.partitionBy("stratum", "is_chunk"))
     strata = (
         histogram.withColumn("median", middle)
-        .groupBy("stratum", "median")
+        .groupBy("stratum", "is_chunk", "median")
         .agg(median_of(F.abs(F.col("ratio") - F.col("median"))), F.sum("count"))
+        .collect()
     )
-    own = {}
-    for stratum, median, spread, texts in strata.collect():
+    texts = {stratum: count for stratum, is_chunk, _, _, count in strata if not is_chunk}
+    of_texts, of_chunks = {}, {}
+    for stratum, is_chunk, median, spread, _ in strata:
         margin = max(deviations * spread / _NORMAL_SPREAD, _LEAST_MARGIN * median)
-        own[stratum] = median - margin - _FEW_TEXTS_MARGIN / texts
-    floors = {at: min(own.get(at + step, 0.0) for step in (-1, 0, 1)) for at in sorted(own)}
-    return replace(rules, floors=floors)
+        own = of_chunks if is_chunk else of_texts
+        own[stratum] = median - margin - _FEW_TEXTS_MARGIN / texts[stratum]
+
+    def band_floor(stratum: int) -> float:
+        lengths, lows, _ = zip(*rules.bands)
+        doublings = stratum % _STRATA_PER_SCRIPT / _STRATA_PER_DOUBLING
+        return float(np.interp(doublings, np.log2(lengths), lows))
+
+    return replace(
+        rules,
+        floors=_agreed_floors(of_texts, texts, band_floor),
+        chunk_floors=_agreed_floors(of_chunks, texts, lambda _: 1.0),
+    )
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -125,7 +155,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     judged one by one, so repeated rows get the same answer, and a ratio exactly at a limit is
     within it. Other columns stay unless they are named like a result; an empty table stays empty.
     """
-    judged = _judged(documents, rules).drop("stratum", "family")
+    judged = _judged(documents, rules).drop("stratum", "family", "chunks")
     return disclose(judged, **{name: F.col(name) for name in judged.columns if name != "row"})
 
 
@@ -134,6 +164,35 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return disclose(_judged(documents, rules).where("kept"))
 
 
+def _agreed_floors(
+    own: Mapping[int, float], texts: Mapping[int, int], trend: Callable[[int], float]
+) -> dict[int, float]:
+    """Each stratum's floor, from the ``own`` floors of its neighbours or of well-filled strata.
+
+    Longer texts compress better, so a floor that is lent to them falls in step with ``trend``.
+    """
+
+    def lent(lender: int, to: int) -> float:
+        return own[lender] * (trend(to) / trend(lender) if trend(to) < trend(lender) else 1)
+
+    floors = {}
+    filled = [at for at in sorted(own) if texts[at] >= _WELL_FILLED and trend(at) > 0]
+    for at in sorted(own):
+        script = at // _STRATA_PER_SCRIPT
+        alike = [other for other in filled if other // _STRATA_PER_SCRIPT == script]
+        lenders = sorted(alike, key=lambda other: abs(other - at))[:_LENDERS]
+        floors[at] = min(own.get(at + step, 0.0) for step in (-1, 0, 1))
+        if len(lenders) == _LENDERS:
+            floors[at] = max(floors[at], min(lent(lender, at) for lender in lenders))
+    return floors
+
+
+def _of_stratum(floors: Mapping[int, float], stratum: Column) -> Column:
+    strata = F.lit(list(floors)).cast("array<long>")
+    ratios = F.lit(list(floors.values())).cast("array<double>")
+    return F.try_element_at(F.map_from_arrays(strata, ratios), stratum)
+
+
 def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
     schema = ", ".join([*(f"{name} long" for name in _COUNTS), _MEASURES])
     measure = text_function(partial(_measure, chunk_bytes=rules.chunk_bytes), schema)
@@ -141,7 +200,8 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
     stratum = _stratum(F.col("row.text"))
     low, high = rules.band(F.octet_length("row.text"))
-    chunk_band = rules.band(F.lit(rules.chunk_bytes))
+    chunk_low, chunk_high = rules.band(F.lit(rules.chunk_bytes))
+    chunk_band = F.greatest(chunk_low, rules.chunk_floor(stratum)), chunk_high
     odd_chunks = F.size(F.filter("chunks", lambda ratio: ~ratio.between(*chunk_band)))
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -163,6 +223,7 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
         reason.alias("reason"),
         stratum.alias("stratum"),
         "family",
+        "chunks",
     )
 
 

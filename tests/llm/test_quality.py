@@ -80,6 +80,16 @@ def test_calibrated_floors_catch_padded_text_that_the_wide_bands_keep(spark):
     assert rejected(spark, texts) == set(range(22))
 
 
+def test_texts_of_a_rare_length_are_held_to_the_floors_of_common_lengths(spark):
+    # Prose padded with symbols, wholly or in part, made up for the test.
+    padded = [prose(-words, words, 10**6).replace(" ", " *** ") for words in (1500, 4000)]
+    partly_padded = f"{prose(-1, 8000, 10**6)} {padded[1]}"
+    sound = [prose(-words, words, 10**6) for words in (3000, 30_000)]
+    texts = [*padded, partly_padded, *sound, *varied_prose()]
+    assert rejected(spark, texts, calibrated=False) == set()
+    assert rejected(spark, texts) == {0, 1, 2}
+
+
 def test_a_crowd_of_near_copies_sets_no_floor_for_other_texts(spark):
     dense = f"{prose(-1, 300, 10**6)} {noise(8)}".split(" ")
     crowd = [" ".join(random.Random(seed).sample(dense, len(dense))) for seed in range(1000)]
