@@ -21,15 +21,15 @@ _OUTLINE = (
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on this many ``pages`` of a host, and on this ``share``."""
+    """A subtree is template if it is on this many ``pages`` of a group, and on this ``share``."""
 
     pages: int
     share: float
 
-    def reached(self) -> Column:
-        """Whether a subtree's ``pages`` are enough among its ``host_pages``."""
+    def reached(self, among: str = "host_pages") -> Column:
+        """Whether a subtree's ``pages`` are enough ``among`` those of its host or section."""
         pages = F.col("pages")
-        return (pages >= self.pages) & (pages / F.col("host_pages") >= self.share)
+        return (pages >= self.pages) & (pages / F.col(among) >= self.share)
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,17 @@ class TemplateRules:
 
     Around a marked article even a menu of one section is template. Articles may well quote one
     another, so it takes more where one may be, and most where one surely is.
+
+    The menus of a large host vary, so that none need reach a share of all its pages. On unmarked
+    pages it is therefore enough to recur in one ``section``, the pages below a folder of any
+    depth, or to be on ``many_pages`` of the host, whatever their share.
     """
 
     around: Recurrence = Recurrence(pages=2, share=0.005)
     unmarked: Recurrence = Recurrence(pages=3, share=0.3)
     inside: Recurrence = Recurrence(pages=10, share=0.8)
+    section: Recurrence = Recurrence(pages=10, share=0.3)
+    many_pages: int = 50
 
     def by_zone(self) -> dict[int, Recurrence]:
         """The recurrences under the numbers of their zones."""
@@ -61,11 +67,15 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     belongs to no site. Repeated pages each get a row but count once towards the template. Other
     columns stay unless they are named like a result, and an empty table gives no rows.
     """
-    templates = store(site_templates(pages, rules))
+    templates, local = site_templates(pages, rules)
     rows = enclose(pages, host=urls.host(F.col("url")), outline=_outline("html"))
-    rows = lookup(rows.select("row", "host", "outline.*"), templates, "host", "left")
+    rows = rows.select("row", "host", "outline.*").withColumn("layout", F.xxhash64(_hashes()))
+    rows = lookup(lookup(rows, templates, "host", "left"), local, ["host", "layout"], "left")
+
+    def is_template(tree: Column) -> Column:
+        return F.array_contains("template", tree["hash"]) | F.array_contains("local", tree["hash"])
 
-    recurring = F.filter("subtrees", lambda tree: F.array_contains("template", tree["hash"]))
+    recurring = F.filter("subtrees", is_template)
     spanned = F.transform(recurring, lambda tree: F.sequence(tree["first"], tree["last"]))
     staying = F.transform(F.array_except("main", "deleted"), lambda block: F.col("blocks")[block])
     rows = rows.withColumn("deleted", F.array_distinct(F.flatten(spanned)))
@@ -78,39 +88,77 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     )
 
 
-def site_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Each ``host`` with the hashes of the subtrees that make up its ``template``.
+def site_templates(
+    pages: DataFrame, rules: TemplateRules = TemplateRules()
+) -> tuple[DataFrame, DataFrame]:
+    """The hashes of the subtrees to delete, in two stored tables.
 
-    Counts are added up before they are shuffled, so a huge host loads no task. A template has at
-    most as many entries as its host's average page, divided by the least share.
+    The first has each ``host`` with its ``template``, of at most as many entries as the host's
+    average page, divided by the least share. What recurs on only a part of a host has no such
+    bound, so the second lists it as ``local`` for each ``layout``, a hash of all a page's subtrees.
+    Counts are added up before they are shuffled, so a huge host loads no task.
     """
     zones = rules.by_zone()
     zone = F.col("hash") % len(zones)
     reached = (F.when(zone == number, needed.reached()) for number, needed in zones.items())
     article = F.xxhash64(F.transform("main", lambda block: F.col("blocks")[block]))
+    outlines = store(
+        pages.select(urls.host(F.col("url")).alias("host"), "url", "html")
+        .where(F.col("host") != "")
+        .select("host", _sections(F.col("url")).alias("sections"), _outline("html").alias("page"))
+        .select("host", "sections", "page.*")
+        .select("host", "sections", article.alias("article"), _hashes().alias("hashes"))
+    )
     # An article that is served under many addresses must not pass for its site's template.
     distinct_pages = store(
-        pages.select(urls.host(F.col("url")).alias("host"), "html")
-        .where(F.col("host") != "")
-        .select("host", _outline("html").alias("outline"))
-        .select("host", "outline.*")
-        .select("host", article.alias("article"), F.array_distinct("subtrees.hash").alias("hashes"))
-        .groupBy("host", "article")
-        .agg(F.min("hashes").alias("hashes"))
+        outlines.groupBy("host", "article")
+        .agg(F.min(F.struct("hashes", "sections")).alias("page"))
+        .select("host", "page.*")
     )
     hosts = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    counts = (
-        distinct_pages.select("host", F.explode("hashes").alias("hash"))
-        .groupBy("host", "hash")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(needed.pages for needed in zones.values()))
+    subtrees = distinct_pages.select("host", "sections", F.explode("hashes").alias("hash"))
+    least = min(rules.many_pages, *(needed.pages for needed in (rules.section, *zones.values())))
+    counts = subtrees.groupBy("host", "hash").agg(F.count("*").alias("pages"))
+    counts = lookup(counts.where(F.col("pages") >= least), hosts, "host")
+    counts = store(counts.withColumn("host_wide", F.coalesce(*reached)))
+    wide = counts.where("host_wide").groupBy("host").agg(F.collect_list("hash").alias("template"))
+
+    def per_section(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        placed = rows.withColumn("section", F.explode("sections"))
+        counted = placed.groupBy("host", "section", *keys).agg(F.count("*").alias(name))
+        return counted.where(F.col(name) >= rules.section.pages)
+
+    in_sections = lookup(
+        per_section(subtrees.where(zone == UNMARKED), "pages", "hash"),
+        per_section(distinct_pages, "section_pages"),
+        ["host", "section"],
+        "left_semi",
+        where=rules.section.reached("section_pages"),
     )
-    return (
-        lookup(counts, hosts, "host")
-        .where(F.coalesce(*reached))
-        .groupBy("host")
-        .agg(F.collect_list("hash").alias("template"))
+    frequent = counts.where((zone == UNMARKED) & (F.col("pages") >= rules.many_pages))
+    key = ["host", "hash"]
+    partial = in_sections.select(key).union(frequent.select(key))
+    partial = store(partial.subtract(counts.where("host_wide").select(key)))
+    held = outlines.select(
+        "host", F.xxhash64("hashes").alias("layout"), F.explode("hashes").alias("hash")
     )
+    local = (
+        lookup(held.where(zone == UNMARKED), partial, key, "left_semi")
+        .groupBy("host", "layout")
+        .agg(F.collect_set("hash").alias("local"))
+    )
+    return store(wide), store(local)
+
+
+def _hashes() -> Column:
+    return F.array_distinct("subtrees.hash")
+
+
+def _sections(url: Column) -> Column:
+    """A hash of each folder that a page lies below, the root included."""
+    segments = F.split(urls.path(url), "/")
+    depths = F.sequence(F.lit(1), F.greatest(F.size(segments) - 1, F.lit(1)))
+    return F.transform(depths, lambda depth: F.xxhash64(depth, F.slice(segments, 1, depth)))
 
 
 def _outline(html: str) -> Column:

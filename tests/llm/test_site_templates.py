@@ -82,5 +82,20 @@ def test_menus_that_take_turns_around_articles_are_template_too(spark):
     assert_rows(found.select("text", "n_blocks", "n_template_blocks"), expected)
 
 
+def test_menus_of_a_part_of_a_host_go_from_unmarked_pages(spark):
+    def page(path: str, menu: str, quoted: bool = False) -> tuple[str, str, str]:
+        blocks = [prose(path, 20), "A popular quotation"][: 1 + quoted]
+        html = f"<div>{menu}</div><div><p>{'<p>'.join(blocks)}</div>"
+        return f"http://a.test/{path}", html, "\n\n".join(blocks)
+
+    # No menu is on 30% of the host's pages. Five take turns, and the others keep to a folder.
+    cases = [page(f"{n}", f"Menu {n % 5}", quoted=n < 49) for n in range(250)]
+    cases += [page(f"en/topic{n % 5}/{n}", f"Topic {n % 5}") for n in range(50)]
+    cases += [page(f"fr/{n}/", "Bienvenue") for n in range(10)]
+    cases += [("http://b.test/fr/0/", "<div>Bienvenue</div>", "Bienvenue")]
+    found = extract_main_text(frame(spark, "url string, html string", [case[:2] for case in cases]))
+    assert_rows(found.select("url", "html", "text"), cases)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(extract_main_text(frame(spark, "url string, html string", [])), [])
