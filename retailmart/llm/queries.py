@@ -73,7 +73,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the paragraphs and passages of 50 words that came before."""
+    """Every document without the paragraphs of 5 words and passages of 50 that came before."""
     return remove_repeated_text(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

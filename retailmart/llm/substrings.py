@@ -20,6 +20,9 @@ from retailmart.operators.joins import complete, lookup
 _MISS_CHANCE = 1e-4
 _SIGNATURE_VALUES = 80
 
+# One whole shingle. Shorter lines, such as headings, recur without being copied.
+MIN_PARAGRAPH_WORDS = 5
+
 _CUT = "text string, n_words long, spans array<struct<start: long, end: long>>"
 
 
@@ -28,12 +31,13 @@ def remove_repeated_text(
     min_words: int = 50,
     similarity: Similarity = Similarity(),
     tiling: Tiling = Tiling(),
+    min_paragraph_words: int = MIN_PARAGRAPH_WORDS,
 ) -> DataFrame:
-    """Cut repeats of at least ``min_words`` words out of documents (``doc_id``, ``text``).
+    """Cut repeated paragraphs and passages out of documents (``doc_id``, ``text``).
 
-    All ``duplicate_paragraphs`` go. A passage pasted into the middle of a paragraph, or spread
-    over short ones, makes no two paragraphs similar, so any run of ``min_words`` words that a
-    document with a smaller id holds verbatim goes as well.
+    All ``duplicate_paragraphs`` of at least ``min_paragraph_words`` words go. A passage pasted into
+    the middle of a paragraph, or broken into other lines, makes no two paragraphs similar, so any
+    run of ``min_words`` words that a document with a smaller id holds verbatim goes as well.
 
     Returns every row with its new ``text``, ``n_removed_words``, ``n_duplicate_paragraphs`` and
     the ``removed_spans``, as half-open ranges of code points in the old text. Of the white space
@@ -46,7 +50,7 @@ def remove_repeated_text(
     """
     texts = complete(documents, "doc_id", "text").select(F.col("doc_id").cast("long"), "text")
     paragraphs = (
-        duplicate_paragraphs(texts, min_words, similarity, tiling)
+        duplicate_paragraphs(texts, min_paragraph_words, similarity, tiling)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("version", "paragraph")).alias("duplicates"))
     )
@@ -67,7 +71,7 @@ def remove_repeated_text(
 
 def duplicate_paragraphs(
     documents: DataFrame,
-    min_words: int = 50,
+    min_words: int = MIN_PARAGRAPH_WORDS,
     similarity: Similarity = Similarity(),
     tiling: Tiling = Tiling(),
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, records, word
 from tests.support import assert_rows
 
 MIN_WORDS = 50
+MIN_PARAGRAPH_WORDS = 5
 
 
 def awkward_corpus() -> list[tuple]:
@@ -33,7 +34,7 @@ def words_left(rows: list[tuple]) -> dict[int, list[str]]:
         start, words = 0, words_of(text)
         for line in (text or "").split("\n"):
             end = start + len(words_of(line))
-            if end - start >= MIN_WORDS:
+            if end - start >= MIN_PARAGRAPH_WORDS:
                 paragraphs.append((doc_id, range(start, end), corpora.shingles_of(line, 5)))
             start = end
         windows = [tuple(words[n : n + MIN_WORDS]) for n in range(len(words) - MIN_WORDS + 1)]
@@ -64,6 +65,18 @@ def test_exactly_the_later_paragraphs_and_passages_go(spark):
         assert corpora.keeps_clashing(row)
 
 
+def test_copies_made_of_short_paragraphs_go_and_headings_stay(spark):
+    lines, note = [prose(number, 20) for number in range(4)], prose("note", 5)
+    # A word added to each paragraph leaves no long run verbatim.
+    copy = [f"{line} indeed" for line in lines]
+    texts = ["\n".join(["In short", *lines]), "\n".join(["In short", *copy]), note, note]
+    result = remove_repeated_text(documents(spark, enumerate(texts)))
+    assert_rows(
+        result.select("doc_id", "text", "n_duplicate_paragraphs"),
+        [(0, texts[0], 0), (1, "In short", 4), (2, note, 0), (3, "", 1)],
+    )
+
+
 def test_cuts_keep_line_breaks_and_odd_ids_have_a_defined_result(spark):
     rows = [
         *[(1, "x a b c y")] * 2,
