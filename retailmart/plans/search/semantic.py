@@ -3,19 +3,21 @@
 Latent semantic analysis gives every word a short vector, learned from all postings, such that words
 that keep the same company point the same way. A request or a document stands for the weighted sum
 of its words. Every request is scored against every document, in tiles of bounded size, so the
-results are exact and the work grows with distinct requests times documents.
+results are exact and the scoring grows with distinct requests times documents. What is shuffled and
+stored grows only with their sum.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.text import title
-from retailmart.operators.joins import lookup
 from retailmart.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
+from retailmart.operators.text_blocks import TextBlocks, as_column, as_matrix, terms_of
 from retailmart.plans.search.index import SearchIndex
 from retailmart.plans.search.retrieval import MAX_RESULTS, deal_results, valid_requests
 from retailmart.sources.documents import doc_id
@@ -31,7 +33,7 @@ _NEGLIGIBLE = 1e-6
 # Scores this close to the last result's may still tie with it once they are rounded.
 _TIE_MARGIN = 2 * 10**-SCORE_DECIMALS
 
-# About this many queries meet as many documents in a tile, a few queries at a time.
+# Up to this many queries meet as many documents in a tile, a few queries at a time.
 _TILE_SIDE = 8192
 _QUERIES_AT_A_TIME = 256
 
@@ -42,15 +44,18 @@ def learn_meanings(index: SearchIndex) -> DataFrame:
     Passing random vectors from terms to documents and back finds the corpus's main directions
     (Halko, Martinsson and Tropp, 2011). Each direction then counts by its strength.
     """
-    weights = index.weights()
+    corpus = TextBlocks.of(index.weights(), "doc")
     signs = (2.0 * F.getbit(F.xxhash64("term"), F.lit(bit)) - 1 for bit in range(DIMENSIONS))
     terms = index.vocabulary.select("term", F.array(*signs).alias("vector"))
     for _ in range(_POWER_STEPS):
-        terms = materialize(_summed(weights, _summed(weights, terms, "doc"), "term"))
-    documents = _summed(weights, terms, "doc")
+        terms = corpus.there_and_back(terms, DIMENSIONS)
+    terms = materialize(terms)
+    documents = corpus.map_sums(
+        terms, lambda _, sums: pa.table({"vector": as_column(sums)}), "vector array<double>"
+    )
 
     overlaps, energies = in_parallel(
-        weights.sparkSession, lambda: _gram_matrix(terms), lambda: _gram_matrix(documents)
+        terms.sparkSession, lambda: _gram_matrix(terms), lambda: _gram_matrix(documents)
     )
     spans, axes = np.linalg.eigh(overlaps)
     whitening = axes / np.sqrt(np.where(spans > spans[-1] * _NEGLIGIBLE**2, spans, np.inf))
@@ -84,74 +89,106 @@ def search_by_meaning(index: SearchIndex, meanings: DataFrame, requests: DataFra
     )
 
 
-def _summed(weights: DataFrame, vectors: DataFrame, owner: str, *also: Column) -> DataFrame:
-    """Each ``owner``'s weighted sum of the ``vectors``, which are named by their first column."""
-    sums = ", ".join(f"sum(weight * vector[{n}])" for n in range(DIMENSIONS))
-    weighted = lookup(weights, vectors, vectors.columns[0])
-    return weighted.groupBy(owner).agg(F.expr(f"array({sums})").alias("vector"), *also)
+def _located(weights: DataFrame, meanings: DataFrame, owner: str) -> DataFrame:
+    """Each text's ``name``, unit ``vector`` and ``terms``, one side of a tile to a ``pack``."""
+    side = _TILE_SIDE
 
+    def in_packs(texts: pa.Table, sums: np.ndarray) -> pa.Table:
+        lengths = np.linalg.norm(sums, axis=1)
+        known = lengths > 0
+        vectors = as_column(sums[known] / lengths[known, None])
+        located = texts.select(["name", "terms"]).filter(known).append_column("vector", vectors)
+        packs = [_packed(located.slice(start, side)) for start in range(0, len(located), side)]
+        return pa.table({"pack": pa.array(packs, pa.binary())})
 
-def _located(weights: DataFrame, meanings: DataFrame, owner: str) -> DataFrame:
-    """Each text's unit ``vector`` and its ``terms``."""
-    return materialize(
-        _summed(weights, meanings, owner, F.collect_list("term").alias("terms"))
-        .withColumn("length", F.sqrt(_dot("vector", "vector")))
-        .where(F.col("length") > 0)
-        .selectExpr(owner, "transform(vector, x -> x / length) AS vector", "terms")
-    )
+    packs = TextBlocks.of(weights, owner).map_sums(meanings, in_packs, "pack binary")
+    return materialize(packs.withColumn("number", F.monotonically_increasing_id()), "zstd")
 
 
 def _contenders(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """From every tile, each query's ``k`` nearest documents without its terms, and their ties."""
-    spark = queries.sparkSession
-    rows, columns = (
-        count // _TILE_SIDE + 1 for count in in_parallel(spark, queries.count, documents.count)
-    )
-
-    def in_tiles(texts: DataFrame, row: Column, column: Column) -> GroupedData:
-        placed = texts.withColumn("row", row).withColumn("column", column)
-        tile = (F.col("row").cast("long") * columns + F.col("column")).alias("tile")
-        tasks = min(rows * columns, 4 * spark.sparkContext.defaultParallelism)
-        return placed.select(*texts.columns, tile).repartition(tasks, "tile").groupBy("tile")
-
-    def matrix(texts: pa.Table) -> np.ndarray:
-        return texts["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-
-    def score_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
-        terms = held["terms"].combine_chunks()
-        postings = pa.table({"term": terms.flatten(), "doc": terms.value_parent_indices()})
-        lists = postings.group_by("term", use_threads=False).aggregate([("doc", "list")])
-        holders = dict(zip(lists["term"].to_pylist(), lists["doc_list"]))
-        vectors, found = matrix(held), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for start in range(0, len(asking), _QUERIES_AT_A_TIME):
-            batch = asking.slice(start, _QUERIES_AT_A_TIME)
-            scored = zip(batch["terms"].to_pylist(), matrix(batch) @ vectors.T)
-            for asker, (words, scores) in enumerate(scored, start):
-                for word in holders.keys() & words:
-                    scores[holders[word].values.to_numpy()] = 0
-                last = np.partition(scores, -k)[-k] if len(scores) > k else 0
-                best = np.flatnonzero((scores > _NEGLIGIBLE) & (scores >= last - _TIE_MARGIN))
-                found.append((np.full(len(best), asker), best, scores[best]))
-        askers, docs, scores = map(np.concatenate, zip(*found))
-        pairs = [asking["query"].take(askers), held["doc"].take(docs), scores]
-        return pa.table(pairs, names=["query", "doc", "score"])
-
-    def dealt(key: str, parts: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(parts))
-
-    def copied(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    return (
-        in_tiles(queries, dealt("query", rows), copied(columns))
-        .cogroup(in_tiles(documents, copied(rows), dealt("doc", columns)))
-        .applyInArrow(score_tile, "query binary, doc string, score double")
-    )
+    """From every share of the documents, each query's ``k`` nearest without its terms.
 
+    A task reads its share pack by pack and carries the best matches of its own queries along, so
+    no text is copied through a shuffle. The shares fill the cores and do not grow in number.
+    """
 
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    def search_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, best = {}, {}
+        for batch in batches:
+            for number, *packs in zip(batch["number"].to_pylist(), batch["pack"], batch["held"]):
+                asking, held = (pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in packs)
+                best[number] = _improved(best.get(number), asking, held, k)
+                if number not in names:
+                    names[number] = pa.array(asking["name"].to_pylist(), pa.binary())
+        for number, found in best.items():
+            columns = [names[number].take(found["asker"]), found["doc"], found["score"]]
+            yield from pa.table(columns, names=["query", "doc", "score"]).to_batches()
+
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    shares = max(2, 2 * cores // max(queries.rdd.getNumPartitions(), 1))
+    held = documents.select(F.col("pack").alias("held")).coalesce(shares)
+    tiles = held.crossJoin(queries.hint("shuffle_replicate_nl"))
+    return tiles.mapInArrow(search_share, "query binary, doc string, score double")
+
+
+def _improved(earlier: pa.Table | None, asking: pa.Table, held: pa.Table, k: int) -> pa.Table:
+    """Each ``asker``'s ``k`` best among its ``earlier`` matches and the documents of one tile."""
+    bars, found = np.full((len(asking), 1), _NEGLIGIBLE), []
+    if earlier is not None:
+        last = earlier.filter(_places(earlier) == k - 1)
+        reached = last["score"].to_numpy() - _TIE_MARGIN
+        bars[last["asker"].to_numpy(), 0] = np.maximum(reached, _NEGLIGIBLE)
+        found.append(earlier)
+
+    queries, documents = as_matrix(asking["vector"]), as_matrix(held["vector"])
+    for part, allowed in _without_shared_terms(asking, held):
+        scores = queries[part] @ documents.T
+        allowed &= scores > bars[part]
+        if np.count_nonzero(allowed) > 8 * k * len(scores):
+            least = np.partition(scores * allowed, -k)[:, -k, None]
+            allowed &= scores >= least - _TIE_MARGIN
+        askers, docs = np.divmod(np.flatnonzero(allowed), len(held))
+        columns = [askers + part.start, held["name"].take(docs), scores[askers, docs]]
+        found.append(_first(pa.table(columns, names=["asker", "doc", "score"]), k))
+    return _first(pa.concat_tables(found), k)
+
+
+def _without_shared_terms(asking: pa.Table, held: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few queries at a time, with whether each document holds none of each one's terms."""
+    words, terms = terms_of(asking), terms_of(held)
+    asked = pc.is_in(terms.flatten(), words.flatten())
+    shared = terms.flatten().filter(asked).dictionary_encode()
+    docs = terms.value_parent_indices().filter(asked).to_numpy()
+    # One bit per term and document. The last row stands for the words that no document holds.
+    holders = np.zeros((len(shared.dictionary) + 1, len(held) // 64 + 1), "<i8")
+    np.add.at(holders, (shared.indices.to_numpy(), docs // 64), 1 << docs % 64)
+    rows = pc.index_in(words.flatten(), shared.dictionary).fill_null(-1).to_numpy()
+    bounds = np.append(0, np.cumsum(words.value_lengths().to_numpy()))
+    for start in range(0, len(asking), _QUERIES_AT_A_TIME):
+        edges = bounds[start : start + _QUERIES_AT_A_TIME + 1]
+        free = ~np.bitwise_or.reduceat(holders[rows[edges[0] : edges[-1]]], edges[:-1] - edges[0])
+        bits = np.unpackbits(free.view(np.uint8), axis=1, count=len(held), bitorder="little")
+        yield slice(start, start + _QUERIES_AT_A_TIME), bits.view(bool)
+
+
+def _first(matches: pa.Table, k: int) -> pa.Table:
+    """Each ``asker``'s first ``k`` matches, in the order of the results."""
+    keys = matches.append_column("distance", [-matches["score"].to_numpy().round(SCORE_DECIMALS)])
+    order = [(name, "ascending") for name in ("asker", "distance", "doc")]
+    ranked = matches.take(pc.sort_indices(keys.combine_chunks(), order))
+    return ranked.filter(_places(ranked) < k)
+
+
+def _places(ranked: pa.Table) -> np.ndarray:
+    askers = ranked["asker"].to_numpy()
+    return np.arange(len(askers)) - np.searchsorted(askers, askers)
+
+
+def _packed(texts: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema) as writer:
+        writer.write_table(texts.combine_chunks())
+    return sink.getvalue().to_pybytes()
 
 
 def _times(matrix: np.ndarray) -> Column:

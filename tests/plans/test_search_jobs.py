@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailmart.plans.search import queries, related, retrieval, semantic, spelling, sql, topics
 from retailmart.plans.search.index import SearchIndex, index_raw_documents
 from retailmart.sources.raw import read_raw
+from retailmart.workspace import materialize
 from tests.support import (
     assert_equal_rows,
     assert_rows,
@@ -22,6 +23,7 @@ from tests.support import (
     frame,
     pushed_filters,
     rows_of,
+    shuffled_bytes,
     stopping_before_commit,
     watching_writes,
 )
@@ -198,6 +200,22 @@ def test_meaning_finds_the_true_nearest_documents(spark, tmp_path, monkeypatch,
     assert_rows(semantic.search_by_meaning(*inputs).drop("title"), expected)
 
 
+def test_more_tiles_shuffle_no_more_bytes_and_break_ties_alike(spark, tmp_path, monkeypatch):
+    random = Random(0)
+    texts = {f"{n}.md": " ".join(f"w{random.randrange(300)}" for _ in range(9)) for n in range(300)}
+    index = index_of(spark, texts | {f"copy{n}.md": "w1 w2 w3" for n in range(200)}, tmp_path)
+    requests = frame(spark, REQUESTS, [(n, f"w{n}", 10) for n in range(300)])
+    inputs, results = (index, semantic.learn_meanings(index), requests), []
+
+    def search():
+        results.append(materialize(semantic.search_by_meaning(*inputs)))
+
+    few_tiles = shuffled_bytes(spark, search)
+    monkeypatch.setattr(semantic, "_TILE_SIDE", 20)
+    assert 0 < shuffled_bytes(spark, search) < 1.5 * few_tiles
+    assert_rows(results[1], rows_of(results[0]))
+
+
 def document_vectors(folder):
     vectors = defaultdict(dict)
     for doc, term, _, weight in duck(folder).sql(sql.TFIDF_INDEX_BUILD).fetchall():

@@ -4,7 +4,7 @@ import math
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -108,6 +108,26 @@ def plan_of(result: DataFrame) -> str:
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files behind all the tables that ``action`` writes."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+    write, sizes = DataFrameWriter.parquet, {}
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def measured(writer: DataFrameWriter, *arguments, **options) -> None:
+        write(writer, *arguments, **options)
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    earlier = files()
+    with patch.object(DataFrameWriter, "parquet", measured):
+        action()
+    return sum(sizes.values())
+
+
 @contextmanager
 def watching_writes(look: Callable[[str], None]) -> Iterator[None]:
     """Show ``look`` the plan of everything that the block writes, scratch tables included."""
