@@ -11,28 +11,38 @@ from pyspark.sql import functions as F
 from retailmart.operators.joins import lookup
 from retailmart.workspace import materialize
 
+# A tile of a crowded cell holds about as many rows as this many full cells.
+_CELLS_PER_TILE = 8
 
-def cell_mates(seekers: DataFrame, targets: DataFrame, cell_size: int) -> DataFrame:
-    """The distinct pairs of a ``seeker`` and a ``target``, each given as rows with ``cells``.
 
-    A path that ends while its cell is still crowded meets that whole cell, in tiles.
+def cell_mates(paths: DataFrame, cell_size: int) -> DataFrame:
+    """Distinct groups of bounded size, in each of which all ``seekers`` meet all ``targets``.
+
+    ``paths`` has an ``item`` and its ``cells``, and every item both seeks and is a target. A path
+    that ends while its cell is still crowded meets that whole cell, in tiles.
     """
-    members = targets.select("target", F.explode("cells").alias("cell"))
-    tiles = F.ceil(F.count("*") / cell_size).alias("tiles")
-    sizes = materialize(members.groupBy("cell").agg(tiles))
-    steps = seekers.select(
-        "seeker", F.col("cells")[0].alias("path"), F.posexplode("cells").alias("depth", "cell")
-    )
-    stops = (
-        lookup(steps, sizes, "cell")
-        .groupBy("seeker", "path")
-        .agg(F.min(F.struct("tiles", "depth", "cell")).alias("stop"))
+    steps = paths.select(
+        "item", F.col("cells")[0].alias("path"), F.posexplode("cells").alias("depth", "cell")
     )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("stop.tiles") - 1))
-    tiled = lookup(members, sizes, "cell").withColumn("tile", F.pmod(F.xxhash64("target"), "tiles"))
-    return (
-        stops.select("seeker", "stop.cell", every_tile.alias("tile"))
-        .join(tiled, ["cell", "tile"])
-        .select("seeker", "target")
-        .distinct()
+    load, is_crowded = F.ceil(F.count("*") / cell_size).alias("load"), F.col("load") > 1
+    crowded = materialize(steps.groupBy("cell").agg(load).where(is_crowded))
+    stops = materialize(
+        lookup(steps, crowded, "cell", "left")
+        .fillna({"load": 1})
+        .groupBy("item", "path")
+        .agg(F.min(F.struct("load", "depth", "cell")).alias("stop"))
+        .select("item", "stop.cell", "stop.load")
     )
+    # Cells are nested, so where one path stops for want of a crowd, all that reach the cell do.
+    small = _tiles(stops.where(~is_crowded), "seekers").drop("cell").distinct()
+    stuck = stops.where(is_crowded)
+    members = lookup(steps, materialize(stuck.select("cell", "load").distinct()), "cell")
+    large = lookup(_tiles(stuck, "seekers"), _tiles(members, "targets"), "cell").drop("cell")
+    return small.withColumn("targets", F.col("seekers")).unionByName(large.distinct())
+
+
+def _tiles(members: DataFrame, name: str) -> DataFrame:
+    """Each tile's ``cell`` and, under ``name``, its sorted items."""
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("load") / _CELLS_PER_TILE))
+    items = F.sort_array(F.collect_list("item"))
+    return members.groupBy("cell", tile).agg(items.alias(name)).select("cell", name)

@@ -2,15 +2,20 @@
 
 Each document draws terms in several lotteries. All its terms take part, with better chances the
 heavier they are, and a term has the same luck in every document. Similar documents therefore tend
-to draw the same terms, and only those that do are scored, exactly.
+to draw the same terms, and only those that do are scored, exactly. A document's weights travel once
+to each group in which it meets others, not once for each pair.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from retailmart.operators.cells import cell_mates
 from retailmart.operators.joins import lookup, spread
 from retailmart.operators.ranking import best_first, top_per_group
+from retailmart.operators.text_blocks import terms_of
 from retailmart.plans.search.index import SearchIndex
 from retailmart.sources.documents import doc_id
 from retailmart.workspace import materialize
@@ -19,6 +24,10 @@ _LOTTERIES = 16
 _DRAWS = 4
 _CELL_SIZE = 32
 
+# A task scores a batch of groups with about this many members, and so many terms at a time.
+_MEMBERS_PER_BATCH = 16_384
+_TERMS_AT_A_TIME = 500_000
+
 
 def related(index: SearchIndex, per_document: int = 3, min_score: float = 0.3) -> DataFrame:
     """Each document's most similar others: ``related_id``, ``rank`` and their true ``score``.
@@ -31,25 +40,21 @@ def related(index: SearchIndex, per_document: int = 3, min_score: float = 0.3) -
         lookup(index.weights(), known, "term")
         .groupBy(doc_id("doc").alias("doc_id"))
         .agg(entries.alias("entries"))
+        .withColumn("digest", F.unhex(F.sha2(F.to_json("entries"), 256)))
     )
-    originals = materialize(documents.groupBy("entries").agg(F.min("doc_id").alias("original")))
-    copies = materialize(lookup(documents, originals, "entries").drop("entries"))
-
-    weights = originals.select("original", F.map_from_arrays("entries.term", "entries.weight"))
-    pairs = spread(materialize(candidates(originals)))
-    pairs = lookup(pairs, weights.toDF("seeker", "own"), "seeker")
-    products = F.map_zip_with("own", "other", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
-    score = F.aggregate(F.map_values(products), F.lit(0.0), lambda so_far, next_: so_far + next_)
+    firsts = materialize(documents.groupBy("digest").agg(F.min("doc_id").alias("original")))
+    copies = materialize(lookup(documents, firsts, "digest").select("doc_id", "original"))
+    later = materialize(copies.where(F.col("doc_id") != F.col("original")).select("doc_id"))
+    originals = documents.join(later, "doc_id", "left_anti").select("doc_id", "entries")
+    pairs = candidates(originals.toDF("original", "entries"))
     scored = materialize(
-        lookup(pairs, weights.toDF("target", "other"), "target").select(
-            F.col("seeker").alias("original"), "target", score.alias("score")
-        )
+        pairs.where(F.col("score") >= min_score).withColumnRenamed("seeker", "original")
     )
 
     # One match more than wanted makes up for a document finding itself.
     order, spare = [best_first("score"), "related_id"], per_document + 1
     first_copies = top_per_group(copies.toDF("related_id", "target"), ["target"], order[1:], spare)
-    matches = lookup(scored.where(F.col("score") >= min_score), first_copies.drop("rank"), "target")
+    matches = lookup(scored, first_copies.drop("rank"), "target")
     lists = top_per_group(matches, ["original"], order, spare).drop("rank")
     others = lookup(copies, lists, "original").where(F.col("doc_id") != F.col("related_id"))
     best = top_per_group(others, ["doc_id"], order, per_document)
@@ -57,7 +62,7 @@ def related(index: SearchIndex, per_document: int = 3, min_score: float = 0.3) -
 
 
 def candidates(originals: DataFrame) -> DataFrame:
-    """The pairs (``seeker``, ``target``) of each ``original`` whose ``entries`` draw alike."""
+    """Each ``seeker``, ``target`` and ``score`` among originals whose ``entries`` draw alike."""
     lottery = F.col("lottery")
     # A term that only one document holds cannot lead from that document to another.
     waits = F.transform(
@@ -71,7 +76,69 @@ def candidates(originals: DataFrame) -> DataFrame:
         .withColumn("drawn", F.sort_array(waits)["term"])
         .select("original", F.array_distinct(cells).alias("cells"))
     )
-    return cell_mates(paths.toDF("seeker", "cells"), paths.toDF("target", "cells"), _CELL_SIZE)
+    return _scored(materialize(cell_mates(paths.toDF("item", "cells"), _CELL_SIZE)), originals)
+
+
+def _scored(groups: DataFrame, originals: DataFrame) -> DataFrame:
+    """The distinct pairs of each group's ``seekers`` and ``targets``, with their ``score``."""
+    members = F.array_union("seekers", "targets")
+    load = groups.agg(F.sum(F.size(members))).first()[0] or 0
+    batches = max(groups.sparkSession.sparkContext.defaultParallelism, load // _MEMBERS_PER_BATCH)
+    # Groups that begin with the same documents mostly overlap, and in one batch share the weights.
+    batch = F.pmod(F.hash(F.col("seekers")[0], F.col("targets")[0]), F.lit(batches))
+    needs = groups.select(batch.alias("batch"), F.explode(members).alias("original")).distinct()
+    # Terms hold no spaces, and take less room in one string than in an array.
+    weights = originals.select(
+        "original", F.array_join("entries.term", " ").alias("terms"), "entries.weight"
+    )
+
+    def by_batch(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(batches, "batch").groupBy("batch")
+
+    name = originals.schema["original"].dataType.simpleString()
+    return (
+        by_batch(groups.withColumn("batch", batch))
+        .cogroup(by_batch(needs.join(weights, "original")))
+        .applyInArrow(_score_batch, f"seeker {name}, target {name}, score double")
+        .distinct()
+    )
+
+
+def _score_batch(groups: pa.Table, held: pa.Table) -> pa.Table:
+    names = held["original"].combine_chunks()
+
+    def listed(role: str) -> pa.Table:
+        lists = groups[role].combine_chunks()
+        rows = pc.index_in(lists.flatten(), names).cast(pa.int64())
+        return pa.table({"group": lists.value_parent_indices(), role: rows})
+
+    met = listed("seekers").join(listed("targets"), "group", use_threads=False)
+    pairs = np.unique(met["seekers"].to_numpy() * len(names) + met["targets"].to_numpy())
+    seekers, targets = np.divmod(pairs, len(names))
+    scores = _dot_products(held, seekers, targets)
+    return pa.table({"seeker": names.take(seekers), "target": names.take(targets), "score": scores})
+
+
+def _dot_products(held: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of rows, look up the shorter one's terms in the other and sum in their order."""
+    terms = terms_of(held)
+    codes = terms.flatten().dictionary_encode().indices.to_numpy()
+    weights, sizes = pc.list_flatten(held["weight"]).to_numpy(), terms.value_lengths().to_numpy()
+    keys = terms.value_parent_indices().to_numpy() * len(codes) + codes
+    order, ends = np.argsort(keys), np.cumsum(sizes)
+    keys, weights_by_key = keys[order], weights[order]
+
+    short, long = np.where(sizes[left] <= sizes[right], [left, right], [right, left])
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes[short]) // _TERMS_AT_A_TIME)) + 1
+    scores = []
+    for own, other in zip(np.split(short, cuts), np.split(long, cuts)):
+        pair = np.repeat(np.arange(len(own)), sizes[own])
+        entry = np.arange(len(pair)) + (ends[own] - np.cumsum(sizes[own]))[pair]
+        wanted = other[pair] * len(codes) + codes[entry]
+        place = np.searchsorted(keys[:-1], wanted)
+        products = weights[entry] * weights_by_key[place] * (keys[place] == wanted)
+        scores.append(np.bincount(pair, products, len(own)))
+    return np.concatenate(scores)
 
 
 def _wait(entry: Column, lottery: Column) -> Column:
