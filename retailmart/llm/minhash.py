@@ -21,7 +21,10 @@ from retailmart.llm.kernels import lists, text_function
 from retailmart.llm.ragged import GOLDEN, mix, offsets, sorted_sets
 from retailmart.llm.words import Words
 from retailmart.operators.graph import component_labels
-from retailmart.operators.joins import lookup
+from retailmart.operators.joins import lookup, union_all
+
+# The bucket keys of short texts outweigh the texts, so they are shuffled in this many portions.
+_BAND_PORTIONS = 3
 
 
 @dataclass(frozen=True)
@@ -93,9 +96,7 @@ def cluster_texts(
         .agg(F.min("serial").alias("item"))
     )
 
-    members = items.select("item", "size", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), tiling.tiles().alias("tiles"))
-    members = store(lookup(members, shared.where(F.col("n") > 1).drop("n"), "bucket"))
+    members = _shared_buckets(items, banding, tiling)
     colliding = signed.withColumnRenamed("serial", "item").join(members, "item", "left_semi")
     texts = store(
         rows.join(colliding, ["digest", "key"]).select("item", "text").dropDuplicates(["item"])
@@ -121,6 +122,22 @@ def _sign(texts: pa.Array, similarity: Similarity, banding: Banding, min_words:
     return sizes, lists(keys.ravel(), eligible * banding.bands)
 
 
+def _shared_buckets(items: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
+    """Each ``item`` and its ``size`` in every ``bucket`` that it shares, with the ``tiles``.
+
+    A bucket belongs to one band, so a few bands are settled and their shuffle files freed before
+    the next ones start.
+    """
+    width = -(-banding.bands // _BAND_PORTIONS)
+    counts, portions = (F.count("*").alias("n"), tiling.tiles().alias("tiles")), []
+    for first in range(1, banding.bands + 1, width):
+        bucket = F.explode(F.slice("buckets", first, width))
+        members = items.select("item", "size", bucket.alias("bucket"))
+        shared = members.groupBy("bucket").agg(*counts).where(F.col("n") > 1).drop("n")
+        portions.append(store(lookup(members, shared, "bucket")))
+    return union_all(portions)
+
+
 def _label_items(
     members: DataFrame, texts: DataFrame, similarity: Similarity, tiling: Tiling
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import random
 
+from retailmart.llm import minhash
 from retailmart.llm.buckets import Tiling
-from retailmart.llm.substrings import remove_repeated_text
+from retailmart.llm.substrings import duplicate_paragraphs, remove_repeated_text
+from retailmart.workspace import materialize
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, records, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, configured, shuffled_bytes
 
 MIN_WORDS = 50
 MIN_PARAGRAPH_WORDS = 5
@@ -100,3 +102,18 @@ def test_cuts_keep_line_breaks_and_odd_ids_have_a_defined_result(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert_rows(remove_repeated_text(documents(spark, [])), [])
+
+
+def test_short_paragraphs_do_not_shuffle_all_their_bands_at_once(spark, monkeypatch):
+    rows = [(n, "\n".join(prose(f"{n} {line}", 6) for line in range(50))) for n in range(200)]
+    steps, stored = [], []
+
+    def measured(table):
+        steps.append(shuffled_bytes(spark, lambda: stored.append(materialize(table))))
+        return stored[-1]
+
+    monkeypatch.setattr(minhash, "store", measured)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = duplicate_paragraphs(documents(spark, [*rows, (200, rows[0][1])]))
+        assert_rows(found.select("doc_id", "paragraph"), [(200, line) for line in range(50)])
+    assert 0 < max(steps) / (200 * 50) < 300
