@@ -34,9 +34,10 @@ def negative_values(rows: DataFrame, column: str) -> DataFrame:
 
 def report(failing_rows: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named check: ``check_name``, its ``failures`` and ``status`` pass or fail."""
-    counts = union_all(
-        rows.agg(F.lit(name).alias("check_name"), F.count("*").alias("failures"))
-        for name, rows in failing_rows.items()
+    counts = (
+        union_all(rows.select(F.lit(name).alias("failed")) for name, rows in failing_rows.items())
+        .agg(*(F.count_if(F.col("failed") == name).alias(name) for name in failing_rows))
+        .unpivot([], None, "check_name", "failures")
     )
     return counts.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailmart.functions.money import MONEY, total_or_zero
-from retailmart.functions.times import distinct_times, instant, to_micros
+from retailmart.functions.times import distinct_times, instant, seconds_after, to_micros
 from retailmart.operators import checks
 from retailmart.operators.joins import near_keys, union_all
 from retailmart.plans.retail import models, quality
@@ -54,7 +54,7 @@ class Warehouse:
         )
         loaded = order_loads.where(F.col("loaded_at") <= instant(at))
         figures = [
-            quality.order_freshness(loaded, at).select(F.col("status").alias("freshness")),
+            _freshness(loaded, at),
             self._totals(),
             self._changes(logged_facts, at),
             self._history_size(),
@@ -76,8 +76,14 @@ class Warehouse:
 
     def _apply_extracts(self, extracts: DataFrame, at: datetime) -> None:
         taken = F.col("extracted_at")
+        pending = extracts.where(taken <= instant(at))
+        # A stopped run may have stored an extract in only some of these tables.
+        tables = self.history.versions, self.history.quarantine, self.customers
+        applied = [table.last_run for table in tables]
+        if None not in applied:
+            pending = pending.where(taken > F.timestamp_micros(F.lit(min(applied))))
         latest, run = extracts.limit(0), None
-        for moment in distinct_times(extracts.where(taken <= instant(at)), "extracted_at"):
+        for moment in distinct_times(pending, "extracted_at"):
             latest, run = extracts.where(taken == instant(moment)), to_micros(moment)
             self.history.apply_extract(latest, moment)
         if run is not None or not self.customers.exists():
@@ -95,11 +101,12 @@ class Warehouse:
         return self.fact.read().agg(F.count("*").alias("facts"), amount.alias("total_amount"))
 
     def _changes(self, before: Table, at: datetime) -> DataFrame:
-        values = F.struct(*models.FACT_COLUMNS)
-        merged = self.fact.read().where(F.col("merged_at") == instant(at))
+        """A merge rewrites every folder that loses a row, so shared folders hold no change."""
+        values, now = F.struct(*models.FACT_COLUMNS), self.fact.table
+        merged = now.read_unshared(before).where(F.col("merged_at") == instant(at))
         earlier = merged.limit(0)
         if before.exists():
-            earlier = near_keys(before.read(), merged, "order_id")
+            earlier = near_keys(before.read_unshared(now), merged, "order_id")
         compared = merged.join(earlier.select("order_id", values.alias("was")), "order_id", "left")
         return compared.agg(
             F.count_if(F.col("was").isNull()).alias("inserted"),
@@ -117,3 +124,11 @@ class Warehouse:
             F.count_if(F.col("failures") > 0).cast("int").alias("failed_checks"),
             F.max(orphans).alias("orphan_facts"),
         )
+
+
+def _freshness(loaded: DataFrame, at: datetime) -> DataFrame:
+    """An update beyond the error limit rates like none at all, so the scan skips older files."""
+    # Ages are rounded down to whole seconds.
+    too_old = seconds_after(instant(at), -int(quality.ERROR_AFTER.total_seconds()) - 1)
+    recent = loaded.where(F.col("updated_at") > too_old)
+    return quality.order_freshness(recent, at).select(F.col("status").alias("freshness"))

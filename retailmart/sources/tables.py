@@ -91,6 +91,11 @@ class Table:
         """The number of the version shown, 0 before the first write."""
         return self._manifest.version
 
+    @property
+    def last_run(self) -> int | None:
+        """The latest run that has been stored, if any."""
+        return self._manifest.run
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self.version > 0
@@ -107,6 +112,10 @@ class Table:
         """All rows, or those of the given partitions without listing the others."""
         return self._load(self._manifest.folders if partitions is None else self._in(partitions))
 
+    def read_unshared(self, other: "Table") -> DataFrame:
+        """The rows in the folders that ``other``, another version of this table, does not use."""
+        return self._load(self._without(other._manifest.folders))
+
     def replace(self, rows: DataFrame, run: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, self._manifest.folders, run)

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from retailmart.operators import checks
 from retailmart.plans.events import metrics
 from retailmart.plans.events import queries as events
 from retailmart.plans.retail import queries as retail
@@ -14,7 +15,15 @@ from retailmart.sources.raw import read_raw
 from retailmart.sources.tables import Table
 from retailmart.streaming.ingest import EventDedupStream
 from retailmart.streaming.retail import OrderUpsertStream
-from tests.support import configured, plan_of, pushed_filters, raw, watching_writes, write_raw
+from tests.support import (
+    assert_rows,
+    configured,
+    plan_of,
+    pushed_filters,
+    raw,
+    watching_writes,
+    write_raw,
+)
 
 
 def shuffles(plan):
@@ -69,6 +78,13 @@ def test_scans_read_only_the_columns_needed(spark, sample_folder, query, columns
     assert columns_read(plan_of(query(spark, sample_folder))) == columns
 
 
+def test_all_checks_of_a_report_are_counted_in_one_shuffle(spark):
+    failures = {"orders.id": 3, "orders.amount": 0, "customers.id": 1}
+    report = checks.report({name: spark.range(rows) for name, rows in failures.items()})
+    assert shuffles(plan_of(report)) == 1
+    assert_rows(report, [(name, n, "fail" if n else "pass") for name, n in failures.items()])
+
+
 def test_rerunning_a_day_pushes_its_range_to_the_scan(spark, sample_folder, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(Table, "replace_partitions", lambda *call: plans.append(plan_of(call[-1])))

@@ -1,18 +1,32 @@
 """Jobs that look after stored tables: compaction, reopening the marts and the recurring run."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from retailmart.functions.times import distinct_times, utc
 from retailmart.plans.events import queries as events
 from retailmart.plans.events import sql as events_sql
 from retailmart.plans.events.maintenance import EventArchive
-from retailmart.plans.retail import build
+from retailmart.plans.retail import build, schedule
 from retailmart.plans.retail import sql as retail_sql
 from retailmart.plans.retail.schedule import Warehouse
 from retailmart.sources.raw import Catalog, read_raw
-from tests.support import assert_rows, duck, raw, rows_of, stopping_before_commit
+from retailmart.sources.tables import Table
+from tests.support import (
+    assert_rows,
+    duck,
+    plan_of,
+    pushed_filters,
+    raw,
+    rows_of,
+    stopping_before_commit,
+    write_raw,
+)
+
+FIRST, SECOND = datetime(2025, 3, 10), datetime(2025, 4, 10)
 
 
 def files_under(folder) -> set[Path]:
@@ -87,3 +101,78 @@ def test_a_run_that_stopped_before_its_log_gives_the_same_log(spark, odd_folder,
     for at in (second, second, first):
         Warehouse(spark, str(tmp_path)).run(*sources, at)
     assert_rows(Warehouse(spark, str(tmp_path)).read_log(), expected)
+
+
+@pytest.fixture
+def two_deliveries(spark, tmp_path):
+    """Order 2 moves to a new month, order 3 stays as it is, and ids are null or repeated."""
+    tables = {
+        "order_loads": [
+            (1, 1, 10, "2025-01-05", "NEW", None, FIRST),
+            (2, 2, 10, "2025-03-05", "NEW", FIRST, FIRST),
+            (3, 3, None, "2025-03-05", None, None, FIRST),
+            (4, 4, 10, None, "NEW", None, FIRST),
+            (5, 2, 10, "2025-04-05", "NEW", FIRST, SECOND),
+            (6, 5, 99, "2025-04-06", "NEW", None, SECOND),
+            (7, None, 10, "2025-04-06", "NEW", None, SECOND),
+        ],
+        "raw_order_items": [(order, 100, 1, Decimal(1)) for order in (1, 2, 3, 4, 5, 5, None)],
+        "customer_extracts": [
+            (customer, None, None, None, city, None, None, at)
+            for at, city in ((FIRST, "Leeds"), (SECOND, "York"))
+            for customer in (10, 11, 11, None)
+        ],
+    }
+    folder = write_raw(tmp_path / "raw", tables)
+    return [read_raw(spark, folder, name) for name in tables]
+
+
+def test_a_run_rereads_neither_applied_extracts_nor_untouched_months(
+    spark, two_deliveries, tmp_path, monkeypatch
+):
+    warehouse, listed = Warehouse(spark, str(tmp_path)), []
+    warehouse.run(*two_deliveries, FIRST)
+    before = Table(spark, f"{tmp_path}/fct_orders")
+
+    def noting(rows, column):
+        listed.extend(distinct_times(rows, column))
+        return listed
+
+    monkeypatch.setattr(schedule, "distinct_times", noting)
+    warehouse.run(*two_deliveries, SECOND)
+    expected = [(FIRST, "pass", 4, 4, 0, 4, 1, 2, 0), (SECOND, "error", 5, 1, 1, 6, 2, 3, 1)]
+    assert_rows(warehouse.read_log(), expected)
+    compared = warehouse._changes(before, SECOND).inputFiles()
+    months = {Path(file).parent.name for file in compared}
+    assert months == {"order_month=2025-03-01", "order_month=2025-04-01"}
+    assert listed == [utc(SECOND)]
+
+
+def test_an_extract_stays_pending_until_every_table_has_it(spark, two_deliveries, tmp_path):
+    extracts = two_deliveries[-1]
+    Warehouse(spark, str(tmp_path))._apply_extracts(extracts, FIRST)
+    for table in ("quarantine", "dim_customers"):
+        with stopping_before_commit(table):
+            Warehouse(spark, str(tmp_path))._apply_extracts(extracts, SECOND)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse._apply_extracts(extracts, SECOND)
+    assert_rows(warehouse.history.read().select("city"), [("Leeds",), ("York",)])
+    assert_rows(warehouse.history.read_quarantine().select("city"), [("Leeds",), ("York",)] * 3)
+    assert_rows(warehouse.customers.read().select("city"), [("York",)] * 4)
+
+
+@pytest.mark.parametrize(
+    ("age", "status"),
+    [
+        (timedelta(hours=-1), "pass"),
+        (timedelta(hours=48, microseconds=999_999), "warn"),
+        (timedelta(hours=48, seconds=1), "error"),
+    ],
+)
+def test_freshness_skips_only_updates_beyond_the_error_limit(spark, tmp_path, age, status):
+    loads = [(n, 1, 10, None, None, time, FIRST) for n, time in enumerate([None, SECOND - age])]
+    folder = write_raw(tmp_path, {"order_loads": loads})
+    freshness = schedule._freshness(read_raw(spark, folder, "order_loads"), SECOND)
+    (pushed,) = pushed_filters([plan_of(freshness)], "updated_at")
+    assert "GreaterThan(updated_at," in pushed
+    assert_rows(freshness, [(status,)])
