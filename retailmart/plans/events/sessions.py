session_summary: shuffle ordinary sessions once

Symptom: Summarising 39 MB of events wrote and read 192 MB of shuffle.
Evidence: Dropping redeliveries (98 MB) scattered each session over all tasks, so the aggregate by session and user moved 75 MB more and the one by session 19 MB.
Fix: Shuffle and sort once by session, carrying the parsed time and its zone instead of the whole text; sessions that a sample shows to be hot keep the spread-out aggregates, and nothing is broadcast.
Effect: at 1 GB of input CPU 384 -> 352 s, shuffle 2.06 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.41 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1407 -> 1222 s, shuffle 13.21 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.48 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 436 -> 422 s, shuffle 2.10 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.72 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -5,25 +5,52 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.times import HOUR, seconds_between, slot_start
 from retailmart.operators.joins import complete
+from retailmart.operators.ranking import top_per_group
 from retailmart.operators.sequences import HOT_KEY_ROWS, hot_keys, with_previous
 from retailmart.sources.event_logs import EVENT_FIELDS
 
 _LANES = 256
 
+# A session with fewer rows than this adds only a few megabytes to the task that sorts it.
+_HOT_SESSION_ROWS = HOT_KEY_ROWS // 10
 
-def summarize_sessions(events: DataFrame) -> DataFrame:
+_ZONE_STARTS_AT = len("yyyy-MM-ddTHH:mm:ss") + 1
+
+
+def summarize_sessions(events: DataFrame, hot_rows: int = _HOT_SESSION_ROWS) -> DataFrame:
     """One row per logged session: its span, size, first and last type, and whether it bought.
 
-    Events delivered again count once. Every step is an aggregate that tasks begin on their own
-    rows, so a huge session is never gathered in one place.
+    Events delivered again count once. Ordinary sessions are shuffled once. The events are sampled
+    for sessions with ``hot_rows`` rows; for those every step is an aggregate that tasks begin on
+    their own rows, so a huge session is never gathered in one place.
     """
+    # Beside the parsed time, only the zone of its text can tell two events apart.
+    rows = (
+        complete(events, "session_id", "event_ts")
+        .select(*EVENT_FIELDS, "event_ts")
+        .withColumn("zone", F.substr("timestamp", F.lit(_ZONE_STARTS_AT)))
+        .drop("timestamp")
+    )
+    hot = hot_keys(events, "session_id", hot_rows)
+    if not hot:
+        return _summaries(_distinct_by_session(rows))
+    is_hot = F.col("session_id").isin(hot)
+    ordinary = _summaries(_distinct_by_session(rows.where(~is_hot)))
+    return ordinary.unionByName(_summaries(rows.where(is_hot).distinct()))
+
+
+def _distinct_by_session(rows: DataFrame) -> DataFrame:
+    """Each row once, by a shuffle and a sort that also serve the aggregates of ``_summaries``."""
+    leading = ["session_id", "user_id"]
+    columns = [*leading, *rows.drop(*leading).columns]
+    return top_per_group(rows.repartition("session_id"), columns, ["event_ts"], 1).drop("rank")
+
+
+def _summaries(distinct_events: DataFrame) -> DataFrame:
     # Flags put null types last for the entry; for the exit they already sort lowest.
     entry = F.struct("event_ts", F.col("event_type").isNull().alias("untyped"), "event_type")
     return (
-        complete(events, "session_id", "event_ts")
-        .select(*EVENT_FIELDS, "event_ts")
-        .distinct()
-        .groupBy("session_id", "user_id")
+        distinct_events.groupBy("session_id", "user_id")
         .agg(
             F.count("*").alias("events"),
             F.min(entry).alias("entry"),

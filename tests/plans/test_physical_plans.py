@@ -40,6 +40,7 @@ def columns_read(plan):
         (retail.stg_orders, 0),
         (events.daily_metrics_approx, 1),
         (events.heavy_users, 1),
+        (events.session_summary, 1),
         (events.daily_metrics_exact, 2),
         (retail.int_order_enriched, 2),
         (retail.fct_orders_deduplicated, 2),
