@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm import ragged
-from retailmart.llm.frames import disclose, enclose
+from retailmart.llm.frames import disclose, enclose, store
 from retailmart.llm.kernels import text_function
 from retailmart.llm.words import Words, sliding
 
@@ -86,8 +86,28 @@ class QualityRules:
         return _of_stratum(self.chunk_floors, stratum)
 
 
+@dataclass(frozen=True)
+class Measurements:
+    """Documents with the counts and ratios of their texts, taken in chunks of ``chunk_bytes``."""
+
+    rows: DataFrame
+    chunk_bytes: int
+
+
+def store_measurements(documents: DataFrame, rules: QualityRules = QualityRules()) -> Measurements:
+    """Measure each ``text`` and store the figures in its place, beside the id and other columns.
+
+    ``calibrate`` and ``judge_quality`` take these instead of the documents, and then need not each
+    read and compress the corpus.
+    """
+    rows = _measured(documents, rules).withColumn("row", F.col("row").dropFields("text"))
+    return Measurements(store(rows), rules.chunk_bytes)
+
+
 def calibrate(
-    documents: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 3.5
+    documents: DataFrame | Measurements,
+    rules: QualityRules = QualityRules(),
+    deviations: float = 3.5,
 ) -> QualityRules:
     """The rules with a floor for each *stratum*: texts of like length and bytes a character.
 
@@ -102,7 +122,7 @@ def calibrate(
     of a rare length are judged too. Null and empty texts and other columns take no part; few texts
     give low floors and an empty table gives none.
     """
-    kept = _judged(documents.select("text"), rules).where("kept")
+    kept = _judged(documents, rules).where("kept")
     measured = F.min(F.array_prepend("chunks", F.col("compression_ratio"))).alias("ratios")
     # Rounding bounds a stratum's histogram, and there are some hundred strata at most.
     histogram = (
@@ -142,7 +162,9 @@ def calibrate(
     )
 
 
-def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    documents: DataFrame | Measurements, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Measure each row's whole ``text`` and decide whether it is ``kept``, without a shuffle.
 
     Adds ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines
@@ -193,13 +215,26 @@ def _of_stratum(floors: Mapping[int, float], stratum: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(strata, ratios), stratum)
 
 
-def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
+def _measured(documents: DataFrame | Measurements, rules: QualityRules) -> DataFrame:
+    """Each ``row`` with all that the rules need to know of its text."""
+    if isinstance(documents, Measurements):
+        if documents.chunk_bytes != rules.chunk_bytes:
+            raise ValueError(
+                f"The measured chunks have {documents.chunk_bytes} bytes, not {rules.chunk_bytes}"
+            )
+        return documents.rows
     schema = ", ".join([*(f"{name} long" for name in _COUNTS), _MEASURES])
     measure = text_function(partial(_measure, chunk_bytes=rules.chunk_bytes), schema)
-    rows = enclose(documents, measured=measure("text")).select("row", "measured.*")
+    text = F.col("text")
+    rows = enclose(
+        documents, measured=measure(text), n_bytes=F.octet_length(text), stratum=_stratum(text)
+    )
+    return rows.select("row", "measured.*", "n_bytes", "stratum")
+
 
-    stratum = _stratum(F.col("row.text"))
-    low, high = rules.band(F.octet_length("row.text"))
+def _judged(documents: DataFrame | Measurements, rules: QualityRules) -> DataFrame:
+    rows, stratum = _measured(documents, rules), F.col("stratum")
+    low, high = rules.band(F.col("n_bytes"))
     chunk_low, chunk_high = rules.band(F.lit(rules.chunk_bytes))
     chunk_band = F.greatest(chunk_low, rules.chunk_floor(stratum)), chunk_high
     odd_chunks = F.size(F.filter("chunks", lambda ratio: ~ratio.between(*chunk_band)))

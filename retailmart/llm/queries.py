@@ -11,7 +11,7 @@ from retailmart.llm.mixing import mix_sources
 from retailmart.llm.near_dedup import near_duplicate_groups
 from retailmart.llm.neighbours import nearest_neighbours
 from retailmart.llm.packing import pack_pieces
-from retailmart.llm.quality import calibrate, judge_quality
+from retailmart.llm.quality import calibrate, judge_quality, store_measurements
 from retailmart.llm.site_templates import extract_main_text
 from retailmart.llm.substrings import remove_repeated_text
 from retailmart.llm.tokens import tokenize_pieces
@@ -53,7 +53,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and compression ratios, and whether it is fit for training."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return judge_quality(documents, calibrate(documents)).drop("text")
+    measurements = store_measurements(documents)
+    return judge_quality(measurements, calibrate(measurements))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
